@@ -4,5 +4,47 @@ import sys
 
 from pyspark import cloudpickle
 
+from ordinal.operators.aggregates import Count, Latest, Max, Min, Next, Position, Previous, Sum, Total
+from ordinal.operators.products import matmul
+from ordinal.operators.scan import prefix_count, prefix_sum, scan
+from ordinal.operators.selection import kth_value
+from ordinal.operators.sequence import to_sequence
+from ordinal.operators.sorting import merge_sorted, sort_distinct, sort_sequence
+from ordinal.operators.strassen import strassen_matmul
+from ordinal.plans.ordering import desc
+from ordinal.plans.staging import materialize
+from ordinal.session import get_session
+from ordinal.sources.matrix_text import read_matrix, write_matrix
+from ordinal.sources.sequence_text import read_sequence, write_sequence
+
+__all__ = [
+    "Count",
+    "Latest",
+    "Max",
+    "Min",
+    "Next",
+    "Position",
+    "Previous",
+    "Sum",
+    "Total",
+    "desc",
+    "get_session",
+    "kth_value",
+    "materialize",
+    "matmul",
+    "merge_sorted",
+    "prefix_count",
+    "prefix_sum",
+    "read_matrix",
+    "read_sequence",
+    "scan",
+    "sort_distinct",
+    "sort_sequence",
+    "strassen_matmul",
+    "to_sequence",
+    "write_matrix",
+    "write_sequence",
+]
+
 # The few NumPy kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1 +1 @@
-"""Builders of Spark SQL expressions. Each takes and returns SQL text, for `selectExpr`, `where` or `expr`."""
+"""Builders of Spark SQL expressions. Each returns SQL text, for `selectExpr`, `where` or `expr`."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import DoubleType, FloatType, StructField
+
+from ordinal.functions.sql import quote
+
 LONG_MAX = 2**63 - 1
 WIDE_INTEGER = "decimal(38,0)"
 
@@ -15,9 +19,10 @@ def finite_or_zero(value: str) -> str:
     return f"if({is_finite(value)}, {value}, 0)"
 
 
-def unsigned_zero(value: str) -> str:
-    """The value, with -0.0 turned into 0.0."""
-    return f"({value} + 0)"
+def unsigned_zero(column: StructField) -> str:
+    """A column of any type, with -0.0 turned into 0.0."""
+    name = quote(column.name)
+    return f"({name} + 0F)" if isinstance(column.dataType, FloatType | DoubleType) else name
 
 
 def cents(price: str) -> str:

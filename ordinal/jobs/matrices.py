@@ -1,4 +1,4 @@
-"""From folders of matrix text files to tables of cells. Each job lists what it rejects, and why."""
+"""Importing and multiplying matrix text files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.sql import named
 from ordinal.operators.products import matmul
-from ordinal.plans.staging import store
-from ordinal.sources.matrix_text import read_matrix_files
+from ordinal.operators.strassen import strassen_matmul
+from ordinal.operators.tiles import extents
+from ordinal.plans.staging import materialize, store
+from ordinal.sources.matrix_text import read_matrix, read_matrix_files, write_matrix
 
 _PAIR_REASON = """CASE
     WHEN pair_id IS NULL THEN min(reason)
@@ -27,6 +29,18 @@ def import_matrices(spark: SparkSession, source: str, output: str) -> DataFrame:
     return store(files.cells(files.report.where("reason IS NULL").select(*files.by)), f"{output}/cells")
 
 
+def multiply_pair(spark: SparkSession, left: str, right: str, output: str, strassen_depth: int = 0) -> DataFrame:
+    """Write the product of two matrix files as text to `output/product`. Bad files or shapes raise ValueError."""
+    a, b = read_matrix(spark, left), read_matrix(spark, right)
+    shapes = tuple(extents(a, b))
+    if strassen_depth:
+        product = materialize(strassen_matmul(a, b, depth=strassen_depth, shapes=shapes))
+    else:
+        product = materialize(matmul(a, b, shapes=shapes))
+    write_matrix(product, f"{output}/product")
+    return product
+
+
 def multiply_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the product of every fitting pair in `output/products`, and list the others in `output/rejected`.
 

@@ -28,13 +28,13 @@ class Moments:
 
 
 def column_moments(rows: DataFrame, width: int) -> DataFrame:
-    """Per pair of columns of the complete rows: `n`, `mean_a`, the `gram` sum and the centred `scatter` sum.
+    """Per pair of columns of some complete rows: `n`, `mean_a`, the `gram` sum and the centred `scatter` sum.
 
     Each task condenses its rows around its own means, so a large offset costs no precision. The pieces
     are merged as in Chan, Golub and LeVeque, "Updating Formulae and a Pairwise Algorithm for Computing
     Sample Variances" (1979).
     """
-    vectors = complete_rows(rows, width).selectExpr("CAST(vals AS array<double>) AS vals")
+    vectors = rows.selectExpr("CAST(vals AS array<double>) AS vals")
     pair = "OVER (PARTITION BY col_a, col_b)"
     pieces = vectors.mapInArrow(partial(_condense, width=width), _PARTIAL).selectExpr(
         "*", *(f"sum(n * mean_{side}) {pair} / sum(n) {pair} AS centre_{side}" for side in "ab")
@@ -46,16 +46,16 @@ def column_moments(rows: DataFrame, width: int) -> DataFrame:
 
 
 def collect_moments(rows: DataFrame, width: int) -> Moments:
-    """`column_moments` as arrays, whose size depends on the width alone."""
+    """The moments of the complete rows as arrays, whose size depends on the width alone."""
     n, mean, scatter = 0, np.zeros(width), np.zeros((width, width))
-    for cell in column_moments(rows, width).collect():
+    for cell in column_moments(complete_rows(rows, width), width).collect():
         n, mean[cell.col_a], scatter[cell.col_a, cell.col_b] = cell.n, cell.mean_a, cell.scatter
     return Moments(n, mean, scatter)
 
 
 def covariance_matrix(rows: DataFrame, width: int) -> DataFrame:
     """The `gram` sum and sample `covariance` of every pair of columns, or no rows with under two complete rows."""
-    moments = column_moments(rows, width).where("n >= 2")
+    moments = column_moments(complete_rows(rows, width), width).where("n >= 2")
     return moments.selectExpr("col_a", "col_b", "gram", "scatter / (n - 1) AS covariance")
 
 

@@ -8,7 +8,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from ordinal.functions.numbers import exact_product, unsigned_zero
+from ordinal.functions.numbers import exact_product
 from ordinal.functions.sql import constant_array, quote, quoted
 from ordinal.plans.ordering import search_sorted
 
@@ -40,5 +40,4 @@ def approx_rank_against(probes: DataFrame, base: DataFrame, probe: str = "val",
 
 
 def _sketch(shares: Sequence[float], error: float) -> str:
-    number = f"if(isnan(val), NULL, {unsigned_zero('val')})"
-    return f"percentile_approx({number}, {constant_array(shares, 'double')}, {ceil(1 / error)})"
+    return f"percentile_approx(if(isnan(val), NULL, val), {constant_array(shares, 'double')}, {ceil(1 / error)})"

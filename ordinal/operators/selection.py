@@ -36,8 +36,9 @@ class Distribution:
     """
 
     def __init__(self, df: DataFrame, order: Order = "val", weight: str = "1", n_targets: int = 1) -> None:
-        self._keys = quoted(key.name for key in sort_keys(order))
-        self._rows = df.selectExpr(*self._keys, f"{weight} AS weight")
+        keys = {key.name: unsigned_zero(df.schema[key.name]) for key in sort_keys(order)}
+        self._keys = quoted(keys)
+        self._rows = df.select(*named(**keys, weight=weight))
         self._ranges = plan_ranges(self._rows, order, at_least=_RANGES_PER_TARGET * n_targets)
         self._scan = Scan(self._rows, self._ranges, weight_through=Sum("weight", may_widen=True))
         self.total = int(self._scan.total("weight_through") or 0)
@@ -87,7 +88,8 @@ def kth_by_sort(seq: DataFrame, k: int, *, descending: bool = False) -> DataFram
     """The `k` and `val` of `kth_value`, in a single pass if k is small. It fails when run on fewer than k values."""
     if not 1 <= k <= _SMALL_K:
         return kth_value(seq, k, descending=descending).drop("n")
-    nearest = seq.select("val").where("val IS NOT NULL").orderBy(SortKey("val", descending).column).limit(k)
+    values = seq.where("val IS NOT NULL").select(*named(val=unsigned_zero(seq.schema["val"])))
+    nearest = values.orderBy(SortKey("val", descending).column).limit(k)
     last = "min(val)" if descending else "max(val)"
     too_few = f"raise_error('k is {k}, but there are fewer values')"
     return nearest.selectExpr(f"{k:d}L AS k", f"if(count(1) < {k}, {too_few}, {last}) AS val")
@@ -115,7 +117,7 @@ def quantiles_by(seq: DataFrame, by: Sequence[str], **shares: Fraction) -> DataF
     picks = {}
     for name, share in shares.items():
         k = f"greatest(1, {ceil_div(f'_n * {share.numerator}', share.denominator)})"
-        picks[name] = f"max(if(_before + 1 = {k}, {unsigned_zero('val')}, NULL))"
+        picks[name] = f"max(if(_before + 1 = {k}, {unsigned_zero(seq.schema['val'])}, NULL))"
     return ranked.groupBy(*quoted(by)).agg(*named(n="count(val)", **picks))
 
 
@@ -127,7 +129,7 @@ def kth_per_lookup(seq: DataFrame, lookups: DataFrame, by: Sequence[str]) -> Dat
     values = seq.where(" AND ".join(f"{name} IS NOT NULL" for name in quoted([*by, "val"])))
     sizes = values.groupBy(*quoted(by)).agg(*named(n="count(1)"))
     ranked = scan(values, ["val", "idx"], by, _before=Position())
-    answers = ranked.selectExpr(*quoted(by), "_before + 1 AS k", f"{unsigned_zero('val')} AS val")
+    answers = ranked.selectExpr(*quoted(by), "_before + 1 AS k", f"{unsigned_zero(seq.schema['val'])} AS val")
     answered = lookup_join(lookup_join(lookups, sizes, by, "left"), answers, [*by, "k"], "left")
     return answered.selectExpr(*quoted(lookups.columns), "coalesce(n, 0) AS n", "val IS NOT NULL AS is_valid", "val")
 

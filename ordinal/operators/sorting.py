@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal.functions.numbers import exact_product
+from ordinal.functions.numbers import exact_product, unsigned_zero
 from ordinal.functions.sql import named, quoted
 from ordinal.operators.aggregates import Position, Previous
 from ordinal.operators.scan import Scan, cumulative_weights, scan
@@ -41,7 +41,7 @@ def sort_values(seq: DataFrame, *, descending: bool = False) -> DataFrame:
 
 def sort_distinct(seq: DataFrame, *, descending: bool = False) -> DataFrame:
     """Each distinct value once, in order and numbered without gaps. Null counts as one last value."""
-    distinct = materialize(seq.select("val").distinct())
+    distinct = materialize(seq.select(*named(val=unsigned_zero(seq.schema["val"]))).distinct())
     return to_sequence(distinct, SortKey("val", descending)).select("idx", "val")
 
 

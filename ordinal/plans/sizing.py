@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import SparkSession
@@ -33,19 +31,3 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     for_memory = ceil(n_rows / rows_per_task(spark))
     for_speed = min(cores * ceil(for_memory / cores), ceil(n_rows / MIN_ROWS_PER_TASK))
     return min(MAX_TASKS, max(1, for_memory, for_speed))
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -93,6 +93,6 @@ def _salting(sizes: DataFrame, on: Sequence[str], pairs_per_piece: int) -> Salti
             pieces("left", "right"),
             pieces("right", "left"),
         )
-        .toArrow()
     )
-    return Salting(tuple(on), sizes.sparkSession.createDataFrame(hot) if hot.num_rows else None)
+    found = hot.toArrow()
+    return Salting(tuple(on), hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None)

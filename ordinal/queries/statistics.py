@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordinal.functions.numbers import is_finite, unsigned_zero
+from ordinal.functions.numbers import is_finite
 from ordinal.jobs.sorting import confirmed_kth
 from ordinal.operators import approximate, selection, statistics
 from ordinal.operators.sequence import zip_sequences
@@ -27,8 +27,7 @@ FROM float_sequence WHERE val IS NOT NULL QUALIFY k = (n + 1) // 2
 
 def kth_from_either_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100th smallest and the 100th largest finite measurement."""
-    seq = load_table(spark, sf_dir, "float_sequence")
-    values = seq.where(is_finite("val")).selectExpr(f"{unsigned_zero('val')} AS val")
+    values = load_table(spark, sf_dir, "float_sequence").where(is_finite("val"))
     smallest = selection.kth_by_sort(values, 100).withColumnRenamed("val", "kth_smallest")
     largest = selection.kth_by_sort(values, 100, descending=True).select("val")
     return smallest.withColumn("kth_largest", largest.scalar())

@@ -1,16 +1,20 @@
-"""Comparing results, in which rows have no order and doubles may differ by rounding."""
+"""Building small tables, and comparing results in which rows have no order and doubles may differ by rounding."""
 
 from __future__ import annotations
 
 import math
+import random
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 NAN, INF = math.nan, math.inf
+CELLS = "i bigint, j bigint, v double"
 
 
 def rank_of(value):
@@ -36,15 +40,16 @@ def _same(got, wanted) -> bool:
     return got == wanted
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             if path.stem in sql:
-                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(df: DataFrame, sql: str, folder: str | Path) -> None:
     """The same columns with the same types, and the same rows."""
     actual, expected = df.toArrow(), run_sql(sql, folder)
     assert actual.schema.names == expected.schema.names
@@ -60,3 +65,47 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert got.equals(wanted), name
+
+
+def table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table whose stored row order says nothing, spread over several partitions."""
+    rows = list(rows)
+    random.Random(0).shuffle(rows)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    columns = list(zip(*rows)) or [[] for _ in arrow_schema]
+    return spark.createDataFrame(pa.table(columns, schema=arrow_schema), schema)
+
+
+def sequence(spark: SparkSession, values, kind: str = "double", step: int = 1) -> DataFrame:
+    return table(spark, ((n * step, value) for n, value in enumerate(values)), f"idx bigint, val {kind}")
+
+
+def assert_sequence(df: DataFrame, values, column: str = "val") -> None:
+    """The column holds these values at the positions 0, 1, 2 and so on."""
+    assert_rows(df.select("idx", column), enumerate(values))
+
+
+def odd_floats(n: int, seed: int = 0) -> list[float | None]:
+    """A third zeros, some other ties, and nulls, NaN, infinities, -0.0, huge and tiny values."""
+    chance = random.Random(seed)
+    odd = [None, NAN, INF, -INF, -0.0, 1e300, -5e-324, 0.5]
+    return [chance.choice([0.0, chance.choice(odd), chance.uniform(-1, 2)]) for _ in range(n)]
+
+
+def odd_integers(n: int, seed: int = 0) -> list[int | None]:
+    """Small signed amounts with many ties, starting with a stretch of nulls."""
+    chance = random.Random(seed)
+    return [None if k < n // 5 else chance.choice([None, 0, 7, 7, chance.randint(-40, 30)]) for k in range(n)]
+
+
+def cells_of(array) -> list[tuple[int, int, float]]:
+    return [(i, j, float(value)) for (i, j), value in np.ndenumerate(np.asarray(array))]
+
+
+def matrix(spark: SparkSession, array) -> DataFrame:
+    return table(spark, cells_of(array), CELLS)
+
+
+def text_of(folder: Path) -> list[str]:
+    """The lines of a folder's part files in name order, read without Spark."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
