@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
-from ordinal.jobs import matrices, prefix_sums, sorting, training
+from ordinal.jobs import exports, matrices, prefix_sums, sorting, training
 from ordinal.plans.staging import store
 from ordinal.session import get_session
 from ordinal.sources.sequence_text import audit_integer_files
@@ -34,7 +34,7 @@ def prefix_sum(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Report the valid, blank and bad lines of each integer file."""
-    store(audit_integer_files(spark, args.input), f"{args.output}/audit")
+    store(audit_integer_files(spark, args.input), args.output, "audit")
 
 
 def store_totals(spark: SparkSession, args: Namespace) -> None:
@@ -58,6 +58,16 @@ def select(spark: SparkSession, args: Namespace) -> None:
     sorting.confirmed_kth(spark.read.parquet(args.input), args.k).show(truncate=False)
 
 
+def export_sequence(spark: SparkSession, args: Namespace) -> None:
+    """Write a sequence table as ordered text."""
+    exports.export_sequence(spark.read.parquet(args.input), args.output)
+
+
+def export_matrices(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of operand pairs as a folder of matrix files."""
+    exports.export_matrices(spark.read.parquet(args.input), args.output)
+
+
 def import_matrices(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of matrix files into a table of cells."""
     matrices.import_matrices(spark, args.input, args.output)
@@ -114,7 +124,7 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    for run in (prefix_sum, audit, store_totals, import_matrices, multiply_pairs):
+    for run in (prefix_sum, audit, store_totals, export_sequence, export_matrices, import_matrices, multiply_pairs):
         command(run, "input", "output")
     command(correct_totals, "input", "output").add_argument("--version", type=int, required=True, help="from 1")
     command(sort, "input", "output").add_argument("--distinct", action="store_true", help="keep each value once")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from ordinal.functions.sql import quote
+from ordinal.functions.sql import double, quote
 
 LONG_MAX = 2**63 - 1
 WIDE_INTEGER = "decimal(38,0)"
@@ -62,3 +64,11 @@ def power_of_two_above(value: str) -> str:
 def all_finite(values: str) -> str:
     """True for a non-empty array without null, NaN or infinite elements, and otherwise false or null."""
     return f"(array_max({values}) < double('inf') AND NOT array_contains({values}, double('-inf')))"
+
+
+def linear_form(values: str, weights: Sequence[float], centre: Sequence[float] | None = None) -> str:
+    """The dot product of an array with constant `weights`, taken relative to `centre` if one is given."""
+    elements = [f"{values}[{n}]" for n in range(len(weights))]
+    if centre is not None:
+        elements = [f"({element} - {double(middle)})" for element, middle in zip(elements, centre)]
+    return " + ".join(f"{double(weight)} * {element}" for weight, element in zip(weights, elements))

@@ -25,8 +25,8 @@ END"""
 def import_matrices(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the cells of every well-formed file in `output/cells`, and list the others in `output/rejected`."""
     files = read_matrix_files(spark, source)
-    store(files.report.where("reason IS NOT NULL").select(*files.by, "reason"), f"{output}/rejected")
-    return store(files.cells(files.report.where("reason IS NULL").select(*files.by)), f"{output}/cells")
+    store(files.report.where("reason IS NOT NULL").select(*files.by, "reason"), output, "rejected")
+    return store(files.cells(files.report.where("reason IS NULL").select(*files.by)), output, "cells")
 
 
 def multiply_pair(spark: SparkSession, left: str, right: str, output: str, strassen_depth: int = 0) -> DataFrame:
@@ -37,7 +37,7 @@ def multiply_pair(spark: SparkSession, left: str, right: str, output: str, stras
         product = materialize(strassen_matmul(a, b, depth=strassen_depth, shapes=shapes))
     else:
         product = materialize(matmul(a, b, shapes=shapes))
-    write_matrix(product, f"{output}/product")
+    write_matrix(product, f"{output}/product", mode="overwrite")
     return product
 
 
@@ -48,6 +48,6 @@ def multiply_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     files = read_matrix_files(spark, source)
     pairs = files.report.groupBy("pair_id").agg(*named(reason=_PAIR_REASON))
-    store(pairs.where("reason IS NOT NULL"), f"{output}/rejected")
+    store(pairs.where("reason IS NOT NULL"), output, "rejected")
     cells = files.cells(pairs.where("reason IS NULL").select("pair_id"))
-    return store(matmul(cells.where("side = 0"), cells.where("side = 1"), by=["pair_id"]), f"{output}/products")
+    return store(matmul(cells.where("side = 0"), cells.where("side = 1"), by=["pair_id"]), output, "products")

@@ -25,25 +25,25 @@ def prefix_sum_files(spark: SparkSession, source: str, output: str) -> DataFrame
     * `text`: the running sums, one per line in order. It is committed only if every sum is right.
     """
     lines = read_integer_files(spark, source)
-    store(lines.where("val IS NULL").drop("val"), f"{output}/quarantine")
+    store(lines.where("val IS NULL").drop("val"), output, "quarantine")
 
     numbers = lines.where("val IS NOT NULL")
     ranges = plan_ranges(numbers, ["file_id", "line_no"])
     summed = Scan(numbers, ranges, idx=Position(), running_sum=Sum("val")).apply(numbers)
-    sums = store(summed.select("idx", "file_id", "val", "running_sum"), f"{output}/sums")
-    write_checked_sums(sums, ranges.n_rows, f"{output}/text")
+    sums = store(summed.select("idx", "file_id", "val", "running_sum"), output, "sums")
+    write_checked_sums(sums, ranges.n_rows, output)
     return sums
 
 
-def write_checked_sums(sums: DataFrame, n_expected: int, path: str) -> None:
-    """Write running sums as text, failing unless each is the one before it plus its value."""
+def write_checked_sums(sums: DataFrame, n_expected: int, output: str) -> None:
+    """Write running sums to `output/text`, failing unless each is the one before it plus its value."""
     ranges = plan_ranges(sums, "idx")
     if ranges.n_rows != n_expected:
         raise CheckFailed(f"{n_expected} numbers gave {ranges.n_rows} running sums")
     steps = Scan(sums, ranges, place=Position(), before=Previous("running_sum")).apply(sums)
     is_right = "idx = place AND running_sum = coalesce(before, 0) + val"
     line = f"if({is_right}, string(running_sum), raise_error('wrong running sum at position ' || idx))"
-    write_ranges(steps, ranges, line, path)
+    write_ranges(steps, ranges, line, f"{output}/text", "overwrite")
 
 
 class StoredTotals:

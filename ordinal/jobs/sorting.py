@@ -19,12 +19,12 @@ from ordinal.plans.staging import store
 
 def stable_sort(seq: DataFrame, output: str) -> DataFrame:
     """Store `idx, src_idx, val` in `output/sorted`, whose files are in order by name. A rerun replaces them."""
-    return store(sort_sequence(seq).select("idx", "src_idx", "val"), f"{output}/sorted")
+    return store(sort_sequence(seq).select("idx", "src_idx", "val"), output, "sorted")
 
 
 def distinct_sort(seq: DataFrame, output: str) -> DataFrame:
     """Store the ascending distinct values in `output/distinct`, and check what was stored. A rerun replaces it."""
-    stored = store(sort_distinct(seq), f"{output}/distinct")
+    stored = store(sort_distinct(seq), output, "distinct")
     check_distinct_sort(stored, seq)
     return stored
 
@@ -44,7 +44,7 @@ def check_distinct_sort(result: DataFrame, seq: DataFrame) -> None:
 def store_buckets(seq: DataFrame, n_buckets: int, output: str) -> DataFrame:
     """Store equally large buckets by value as the folders `output/buckets/bucket_no=<n>`. A rerun replaces them."""
     buckets = equal_depth_buckets(seq.select("idx", "val"), n_buckets)
-    return store(buckets, f"{output}/buckets", folders=["bucket_no"])
+    return store(buckets, output, "buckets", folders=["bucket_no"])
 
 
 def confirmed_kth(seq: DataFrame, k: int | Fraction = Fraction(1, 2)) -> DataFrame:

@@ -11,12 +11,12 @@ from ordinal.plans.staging import store
 def train_ridge(rows: DataFrame, width: int, output: str, penalty: float = 1.0) -> DataFrame:
     """Write `output/predictions` for all complete rows, labelled or not, and the returned `output/coefficients`."""
     model = RidgeModel.fit(rows, width, penalty)
-    store(model.predict(rows).select("i", "prediction"), f"{output}/predictions")
-    return store(model.to_table(rows.sparkSession).coalesce(1), f"{output}/coefficients")
+    store(model.predict(rows).select("i", "prediction"), output, "predictions")
+    return store(model.to_table(rows.sparkSession).coalesce(1), output, "coefficients")
 
 
 def train_components(rows: DataFrame, width: int, output: str, n_components: int = 3) -> DataFrame:
     """Write `output/projections` for all complete rows, and the returned `output/components`."""
     model = PrincipalComponents.fit(rows, width, n_components)
-    store(model.project(rows).select("i", "projections"), f"{output}/projections")
-    return store(model.to_table(rows.sparkSession).coalesce(1), f"{output}/components")
+    store(model.project(rows).select("i", "projections"), output, "projections")
+    return store(model.to_table(rows.sparkSession).coalesce(1), output, "components")

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.functions.numbers import linear_form
 from ordinal.functions.sql import double
-from ordinal.models.moments import collect_moments, linear_form
+from ordinal.models.moments import collect_moments
 from ordinal.operators.sparse import complete_rows
 
 
@@ -41,7 +42,7 @@ class RidgeModel:
         """Add a `prediction` to each complete row."""
         prediction = "double(NULL)"
         if len(self.coefficients):
-            prediction = f"{double(self.coefficients[0])} + {linear_form(self.coefficients[1:])}"
+            prediction = f"{double(self.coefficients[0])} + {linear_form('vals', self.coefficients[1:])}"
         return complete_rows(rows, self.width).selectExpr("*", f"{prediction} AS prediction")
 
 
@@ -79,6 +80,6 @@ class PrincipalComponents:
 
     def project(self, rows: DataFrame) -> DataFrame:
         """Add to each complete row the array of its centred `projections`."""
-        projections = ", ".join(linear_form(direction, self.mean) for direction in self.loadings)
+        projections = ", ".join(linear_form("vals", direction, self.mean) for direction in self.loadings)
         complete = complete_rows(rows, len(self.mean))
         return complete.selectExpr("*", f"CAST(array({projections}) AS array<double>) AS projections")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import log
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ordinal.functions.sql import double, named
+from ordinal.functions.sql import constant_array, double, named
 from ordinal.operators.sparse import complete_rows
 
 _PARTIAL = "col_a int, col_b int, n bigint, mean_a double, mean_b double, gram double, scatter double"
@@ -66,23 +66,17 @@ def approx_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: i
     scaled up to make the estimate unbiased, so a few huge rows cannot be missed. Bernstein's inequality
     sets the sample size, which does not grow with the table. The draw is a hash of the row number `i`.
     """
-    complete, columns = complete_rows(rows, width), range(width)
-    n, *squares = complete.selectExpr("count(1)", *(f"sum(vals[{c}] * vals[{c}])" for c in columns)).first()
+    complete = complete_rows(rows, width)
+    n, *squares = complete.selectExpr("count(1)", *(f"sum(vals[{c}] * vals[{c}])" for c in range(width))).first()
     oversampling = (2 + 2 * error / 3) * log(2 * width**2 / _FAILURE_CHANCE) / error**2
-    shares = [f"get(vals, {c}) * get(vals, {c}) / {double(squares[c] or 1)}" for c in columns]
-    chance = f"least(1, {double(oversampling)} * greatest({double(1 / max(n, 1))}, {', '.join(shares)}))"
+    shares = f"zip_with(vals, {constant_array(squares, 'double')}, (x, total) -> try_divide(x * x, total))"
+    chance = f"least(1, {double(oversampling)} * greatest(array_max({shares}), {double(1 / max(n, 1))}))"
     ticket = f"shiftrightunsigned(xxhash64({seed:d}L, i), 11) / {double(2**53)}"
-    sample = complete.where(f"{ticket} < {chance}").selectExpr("vals", f"sqrt({chance}) AS scale")
-    scaled = sample.selectExpr(f"array({', '.join(f'vals[{c}] / scale' for c in columns)}) AS vals")
+    sample = complete.where(f"{ticket} < {chance}").selectExpr("vals", f"{chance} AS chance")
+    scaled = sample.selectExpr("if(chance < 1, transform(vals, x -> x / sqrt(chance)), vals) AS vals")
     return column_moments(scaled, width).selectExpr("col_a", "col_b", f"{n}L AS n", "gram AS est_gram")
 
 
-def linear_form(weights: Sequence[float], centre: Sequence[float] | None = None) -> str:
-    """SQL for the dot product of `weights` with the array `vals`, taken relative to `centre` if one is given."""
-    columns = [f"vals[{c}]" if centre is None else f"(vals[{c}] - {double(centre[c])})" for c in range(len(weights))]
-    return " + ".join(f"{double(weight)} * {column}" for weight, column in zip(weights, columns))
-
-
 def _condense(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     n, mean, gram, scatter = 0, np.zeros(width), np.zeros((width, width)), np.zeros((width, width))
     for batch in filter(len, batches):

@@ -24,7 +24,8 @@ def best_thresholds(rows: DataFrame, width: int) -> DataFrame:
         "threshold",
         "yes_through + no_total - no_through AS wrong_if_true",
         "no_through + yes_total - yes_through AS wrong_if_false",
+        "wrong_if_true <= wrong_if_false AS above_outcome",
+        "least(wrong_if_true, wrong_if_false) AS n_wrong",
     )
-    rule = "struct(least(wrong_if_true, wrong_if_false) AS n_wrong, threshold, wrong_if_true <= wrong_if_false AS above)"
-    best = rules.groupBy("j").agg(*named(best=f"min({rule})"))
-    return best.selectExpr("j", "best.threshold", "best.above AS above_outcome", "best.n_wrong")
+    best = rules.groupBy("j").agg(*named(best="min(struct(n_wrong, threshold, above_outcome))"))
+    return best.select("j", "best.threshold", "best.above_outcome", "best.n_wrong")

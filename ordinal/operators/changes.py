@@ -24,7 +24,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(seq: DataFrame, winners: DataFrame) -> DataFrame:
     """The sequence after the changes in `winners`, which holds at most one per position."""
-    return seq.join(winners, "idx", "left_anti").unionByName(winners.where("NOT is_deleted").select(quoted(seq.columns)))
+    untouched = seq.join(winners, "idx", "left_anti")
+    return untouched.unionByName(winners.where("NOT is_deleted").select(quoted(seq.columns)))
 
 
 def running_totals(seq: DataFrame) -> DataFrame:

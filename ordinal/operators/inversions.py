@@ -46,7 +46,7 @@ def count_inversions(seq: DataFrame) -> DataFrame:
 
 def _position_range(rows: pa.Table) -> pa.Table:
     in_order = rows["val"].to_numpy()[np.argsort(rows["idx"].to_numpy(), kind="stable")]
-    return pa.table({"pairs": [_inversions(np.unique(in_order, return_inverse=True)[1])]})
+    return pa.table({"pairs": [_inversions(np.argsort(in_order, kind="stable"))]})
 
 
 def _value_range(rows: pa.Table, n_stretches: int) -> pa.Table:
@@ -54,7 +54,8 @@ def _value_range(rows: pa.Table, n_stretches: int) -> pa.Table:
     stretches = rows["stretch"].to_numpy()
     sizes = np.bincount(stretches, minlength=n_stretches)
     pairs = np.zeros_like(sizes)
-    pairs[0] = _inversions(stretches[np.lexsort((stretches, rows["val"].to_numpy()))])
+    by_value = stretches[np.lexsort((stretches, rows["val"].to_numpy()))]
+    pairs[0] = _inversions(np.argsort(by_value, kind="stable"))
     return pa.table(
         {
             "band": pa.repeat(rows[RANGE][0], n_stretches),
@@ -66,15 +67,17 @@ def _value_range(rows: pa.Table, n_stretches: int) -> pa.Table:
     )
 
 
-def _inversions(ranks: np.ndarray) -> int:
-    """Strict inversions among non-negative integers, by the highest bit in which each pair differs."""
+def _inversions(permutation: np.ndarray) -> int:
+    """The inversions of a permutation, each counted at the highest bit in which its two numbers differ."""
+    n_bits = (len(permutation) - 1).bit_length()
+    numbers = np.arange(1 << n_bits, dtype=np.int32)
+    numbers[: len(permutation)] = permutation
     total = 0
-    for bit in reversed(range(int(ranks.max()).bit_length())):
-        # Ranks that agree above this bit are neighbours by now, and still in their first order.
-        is_set = (ranks >> bit) & 1 == 1
-        set_before = is_set.cumsum() - is_set
-        starts_group = np.diff(ranks >> (bit + 1), prepend=-1) != 0
-        set_before -= np.maximum.accumulate(set_before * starts_group)
-        total += int(set_before[~is_set].sum())
-        ranks = np.concatenate([ranks[~is_set], ranks[is_set]])
+    for half in (1 << bit for bit in reversed(range(n_bits))):
+        # Numbers that agree above this bit form blocks of 2 * half by now, each still in its first order.
+        # The lower half of a block lies as far from the block's front as it has higher numbers before it.
+        is_high = numbers & half > 0
+        low, high = np.flatnonzero(~is_high), np.flatnonzero(is_high)
+        total += int((low & (2 * half - 1)).sum()) - len(low) * (half - 1) // 2
+        numbers = np.concatenate([numbers[low], numbers[high]])
     return total

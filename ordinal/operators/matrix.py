@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordinal.functions.numbers import is_finite, power_of_two_above
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.scan import prefix_sum
-from ordinal.operators.tiles import Tiles
+from ordinal.operators.tiles import Extent, Tiles
 from ordinal.plans.sizing import rows_per_task
 from ordinal.plans.skew import lookup_join
 from ordinal.plans.staging import materialize
@@ -59,7 +59,7 @@ def assemble_blocks(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def assemble(
-    grid: Sequence[Sequence[DataFrame]], by: Sequence[str] = (), block_shape: tuple[int, int] | None = None
+    grid: Sequence[Sequence[DataFrame]], by: Sequence[str] = (), *, block_shape: Extent | None = None
 ) -> DataFrame:
     """One matrix from rows of blocks, such as `[[a, b], [c, d]]`. A declared `block_shape` saves measuring them."""
     labelled = (
@@ -76,21 +76,17 @@ def assemble(
 
 def fill_zeros(m: DataFrame, shapes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell within each matrix's `n_rows` and `n_cols` in `shapes`, with zero for absent and null ones."""
-    (tiles,) = Tiles.of(m, by=by)
-    return tiles.dense_cells(shapes)
+    return Tiles.pack(m, by).dense_cells(shapes)
 
 
-def pad(
-    m: DataFrame, by: Sequence[str] = (), *, common: Sequence[str] | None = None, to: tuple[int, int] | None = None
-) -> DataFrame:
+def pad(m: DataFrame, by: Sequence[str] = (), *, common: Sequence[str] = (), to: Extent | None = None) -> DataFrame:
     """Extend each matrix with explicit zeros, `to` a declared shape or else to a power-of-two square.
 
-    Matrices that agree in the keys `common`, such as the two operands of a product, get the same square.
+    The few matrices that agree in the keys `common`, such as the operands of one product, get the same square.
     """
     reach = m.groupBy(*quoted(by)).agg(*named(reach="max(greatest(i, j))"))
-    if common is not None:
-        widest = reach.groupBy(*quoted(common)).agg(*named(reach="max(reach)"))
-        reach = with_summary(reach.drop("reach"), widest, common)
+    if common:
+        reach = reach.withColumn("reach", F.expr(f"max(reach) OVER (PARTITION BY {', '.join(quoted(common))})"))
     n_rows, n_cols = to or [power_of_two_above("reach")] * 2
     return fill_zeros(m, reach.selectExpr("*", f"bigint({n_rows}) AS n_rows", f"bigint({n_cols}) AS n_cols"), by)
 
@@ -114,7 +110,7 @@ def hadamard(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summed_area_table(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For every cell within each matrix's shape, the `area_sum` of the finite values above and left of it, inclusive."""
+    """For every cell within each matrix's shape, the `area_sum` of the finite values from the origin to it."""
     (tiles,) = Tiles.of(m.withColumn("v", F.expr(f"if({is_finite('v')}, v, NULL)")), by=by)
     sums = tiles.dense_cells(shape(m, by))
     for line, along, longest in (("i", "j", tiles.extent[1]), ("j", "i", tiles.extent[0])):

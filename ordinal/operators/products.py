@@ -12,7 +12,9 @@ from ordinal.functions.sql import named, quoted
 from ordinal.operators.tiles import Extent, Tiles
 
 
-def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), shapes: tuple[Extent, Extent] | None = None) -> DataFrame:
+def matmul(
+    a: DataFrame, b: DataFrame, by: Sequence[str] = (), shapes: tuple[Extent, Extent] | None = None
+) -> DataFrame:
     """The product of each pair of matrices, at the cells for which some inner index is stored on both sides.
 
     Null, NaN and infinite cells count as absent. Stored cells only give a lower bound for a shape, so

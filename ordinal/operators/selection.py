@@ -20,7 +20,7 @@ from ordinal.operators.aggregates import Position, Sum, Total
 from ordinal.operators.scan import Scan, scan
 from ordinal.plans.ordering import Order, SortKey, sort_keys
 from ordinal.plans.ranges import RANGE, SLOT, plan_ranges
-from ordinal.plans.skew import lookup_join
+from ordinal.plans.skew import lookup_join, salt_lookups
 from ordinal.plans.staging import materialize
 
 _RANGES_PER_TARGET = 32
@@ -130,7 +130,7 @@ def kth_per_lookup(seq: DataFrame, lookups: DataFrame, by: Sequence[str]) -> Dat
     sizes = values.groupBy(*quoted(by)).agg(*named(n="count(1)"))
     ranked = scan(values, ["val", "idx"], by, _before=Position())
     answers = ranked.selectExpr(*quoted(by), "_before + 1 AS k", f"{unsigned_zero(seq.schema['val'])} AS val")
-    answered = lookup_join(lookup_join(lookups, sizes, by, "left"), answers, [*by, "k"], "left")
+    answered = salt_lookups(lookups, [*by, "k"]).join(lookup_join(lookups, sizes, by, "left"), answers, "left")
     return answered.selectExpr(*quoted(lookups.columns), "coalesce(n, 0) AS n", "val IS NOT NULL AS is_valid", "val")
 
 

@@ -30,7 +30,7 @@ def compressed_rows(entries: DataFrame) -> DataFrame:
     """The cells in row-major order: each with its position `idx`, and its row's `row_start` and `row_length`."""
     cells = materialize(sum_entries(entries))
     ranked = Ranking(cells, "i", tie_breaker="j").apply(cells)
-    return ranked.selectExpr("i", "j", "v", "position AS idx", "n_below AS row_start", "n_through - n_below AS row_length")
+    return ranked.select("i", "j", "v", *named(idx="position", row_start="n_below", row_length="n_through - n_below"))
 
 
 def sparse_matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,14 +7,16 @@ shared checkpoint folder, so the loss of an executor costs a few products at mos
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ordinal.functions.numbers import is_finite
-from ordinal.functions.sql import constant_array, double, named
+from ordinal.functions.numbers import is_finite, linear_form
+from ordinal.functions.sql import double, named
+from ordinal.operators.matrix import transpose
 from ordinal.operators.sparse import resident, sum_entries
-from ordinal.plans.skew import lookup_join
+from ordinal.plans.skew import salt_lookups
 from ordinal.plans.staging import materialize, materialize_with
 
 _PRODUCTS_PER_SCALING = 10
@@ -68,36 +70,22 @@ def stationary_distribution(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must lie from 0 up to but not including 1, not {damping}")
-    equations = _walk_equations(_weights(entries), damping)
+    states, cells = _walk_equations(_weights(entries), damping)
     nothing = "CAST(array() AS array<double>)"
-    history = equations.where("stays > 0").selectExpr("i", "stays AS start", f"{nothing} AS ends", f"{nothing} AS moves")
+    history = states.select("i", *named(start="stays", ends=nothing, moves=nothing))
 
-    with resident(equations) as matrix:
+    with resident(cells) as matrix:
         for sweep in range(max_sweeps):
             vector = history.selectExpr("i", "start AS x")
             for _ in range(_PRODUCTS_PER_SWEEP):
                 vector = matrix.times(vector, x="sum(stays) * (1 + sum(v * x))")
 
-            kept = range(min(sweep + 1, _SWEEPS_REMEMBERED))
-            history = history.join(vector, "i").selectExpr(
-                "i",
-                "x",
-                f"slice(array_prepend(ends, x), 1, {len(kept)}) AS ends",
-                f"slice(array_prepend(moves, x - start), 1, {len(kept)}) AS moves",
-            )
-            products = (f"sum(moves[{a}] * moves[{b}] / greatest(x * x, 1))" for a in kept for b in kept[: a + 1])
-            history, found = materialize_with(
-                history,
-                total="coalesce(sum(x), 1)",
-                change="coalesce(max(abs(moves[0]) / greatest(x, 1)), 0)",
-                gram=f"array({', '.join(products)})",
-            )
+            depth = min(sweep + 1, _SWEEPS_REMEMBERED)
+            history, found = _record_sweep(history, vector, depth)
             if found["change"] <= tolerance:
                 return history.selectExpr("i", f"x / {double(found['total'])} AS probability")
-            mix = constant_array(_least_moving_mix(found["gram"], len(kept)), "double")
-            history = history.selectExpr(
-                "i", "ends", "moves", " + ".join(f"{mix}[{n}] * ends[{n}]" for n in kept) + " AS start"
-            )
+            start = linear_form("ends", _least_moving_mix(found["gram"], depth))
+            history = history.selectExpr("i", "ends", "moves", f"{start} AS start")
     raise RuntimeError(f"the walk did not converge in {max_sweeps} sweeps")
 
 
@@ -105,16 +93,36 @@ def _weights(entries: DataFrame) -> DataFrame:
     return entries.where(f"v > 0 AND {is_finite('v')}").selectExpr("i", "j", "double(v) AS v")
 
 
-def _walk_equations(weights: DataFrame, damping: float) -> DataFrame:
-    """The cells of `damping * P'` off the diagonal. On it, `stays` is how many steps a visit to the state lasts."""
+def _walk_equations(weights: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The states, and the cells of `damping * P'` with each state's loop to itself solved for.
+
+    Such a loop only prolongs a visit. In its place, the diagonal holds how many steps a visit `stays`.
+    """
     roles = "inline(array(struct(i, v AS sent, if(i = j, v, 0) AS kept), struct(j AS i, 0D AS sent, 0D AS kept)))"
     stays = f"1 / (1 - {double(damping)} * coalesce(try_divide(sum(kept), sum(sent)), 0))"
     states = materialize(weights.selectExpr(roles).groupBy("i").agg(*named(sent="sum(sent)", stays=stays)))
 
-    arrivals = sum_entries(weights.where("i != j").selectExpr("j AS i", "i AS j", "v"))
-    shares = lookup_join(arrivals, states.selectExpr("i AS j", "sent"), ["j"])
-    moves = shares.selectExpr("i", "j", f"{double(damping)} * v / sent AS v", "0D AS stays")
-    return moves.union(states.selectExpr("i", "i AS j", "0D AS v", "stays"))
+    arrivals = transpose(weights.where("i != j"))
+    shares = salt_lookups(arrivals, ["j"]).join(sum_entries(arrivals), states.selectExpr("i AS j", "sent"))
+    moves = shares.selectExpr("i", "j", f"{double(damping)} * (v / sent) AS v", "0D AS stays")
+    return states, materialize(moves.union(states.selectExpr("i", "i AS j", "0D AS v", "stays")))
+
+
+def _record_sweep(history: DataFrame, vector: DataFrame, depth: int) -> tuple[DataFrame, dict[str, Any]]:
+    """Store where the last `depth` sweeps ended and how far each moved, newest first, and measure those moves."""
+    updated = history.join(vector, "i").selectExpr(
+        "i",
+        "x",
+        f"slice(array_prepend(ends, x), 1, {depth}) AS ends",
+        f"slice(array_prepend(moves, x - start), 1, {depth}) AS moves",
+    )
+    products = (f"sum(moves[{a}] * moves[{b}] / greatest(x * x, 1))" for a, b in zip(*np.tril_indices(depth)))
+    return materialize_with(
+        updated,
+        total="coalesce(sum(x), 1)",
+        change="coalesce(max(abs(moves[0]) / greatest(x, 1)), 0)",
+        gram=f"array({', '.join(products)})",
+    )
 
 
 def _least_moving_mix(lower_triangle: Sequence[float], size: int) -> list[float]:

@@ -10,15 +10,17 @@ columns reordered, and it halves a matrix of any shape without knowing the shape
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import is_finite, power_of_two_above
 from ordinal.functions.sql import constant_array, named, quoted
-from ordinal.operators.matrix import with_summary
+from ordinal.operators.matrix import fill_zeros, with_summary
 from ordinal.operators.products import check_inner_sizes
 from ordinal.operators.tiles import Extent, Tiles, extents, tile_size
+from ordinal.plans.staging import materialize_with
 
 # Strassen's products 1 to 7: the quadrants of A, and of B, that are added up and then multiplied.
 # A negative number subtracts its quadrant.
@@ -49,18 +51,15 @@ def strassen_matmul(
     Null, NaN and infinite cells count as zero. Declared `shapes` are checked and give the result's shape.
     """
     check_inner_sizes(shapes)
-    keys, sizes = quoted(by), extents(a, b)
-    cells = _products(a, b, by, depth, [(-(-rows >> depth), -(-cols >> depth)) for rows, cols in sizes]).cells()
+    keys, step = quoted(by), 2**depth
+    sizes = [(ceil(rows / step), ceil(cols / step)) for rows, cols in extents(a, b)]
+    cells = _products(a, b, by, depth, sizes).cells()
     for _ in range(depth):
-        cells = (
-            cells.selectExpr("*", f"inline({_uses(QUADRANTS, PRODUCTS)}[int(product % 10) - 1])")
-            .groupBy(*keys, *named(product="product div 10", i="2 * i + target div 10 - 1", j="2 * j + target % 10 - 1"))
-            .agg(*named(v="sum(sign * v)"))
-        )
+        place = named(product="product div 10", i="2 * i + target div 10 - 1", j="2 * j + target % 10 - 1")
+        terms = cells.selectExpr("*", f"inline({_uses(QUADRANTS, PRODUCTS)}[int(product % 10) - 1])")
+        cells = terms.groupBy(*keys, *place).agg(*named(v="sum(sign * v)"))
     n_rows, n_cols = (shapes[0][0], shapes[1][1]) if shapes else ("max(left_i) + 1", "max(right_j) + 1")
-    product_shapes = _per_pair(a, b, by, n_rows=f"bigint({n_rows})", n_cols=f"bigint({n_cols})")
-    extent = (sizes[0][0], sizes[1][1])
-    return Tiles.pack(cells, by, tile_size(a.sparkSession, extent), extent).dense_cells(product_shapes)
+    return fill_zeros(cells, _per_pair(a, b, by, n_rows=f"bigint({n_rows})", n_cols=f"bigint({n_cols})"), by)
 
 
 def strassen_products(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,23 +69,23 @@ def strassen_products(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> Dat
     `m1` to `m7`, and of the result's quadrants, `c11`, `c12`, `c21` and `c22`.
     """
     keys = quoted(by)
-    reach = "max(greatest(left_i, left_j, right_i, right_j, 1))"
-    halves = _per_pair(a, b, by, half=f"{power_of_two_above(reach)} div 2")
-    by_parity = ("i % half * 2 + i div half AS i", "j % half * 2 + j div half AS j", "v")
-    left, right = (with_summary(m.select(*keys, "i", "j", "v"), halves, by).selectExpr(*keys, *by_parity) for m in (a, b))
+    half = f"{power_of_two_above('max(greatest(left_i, left_j, right_i, right_j, 1))')} div 2"
+    halves, largest = materialize_with(_per_pair(a, b, by, half=half), half="coalesce(max(half), 1)")
 
-    half = 1 << (max(2, *map(max, extents(a, b))) - 1).bit_length() - 1
-    products = _products(left, right, by, 1, [(half, half)] * 2)
+    def by_parity(m: DataFrame) -> DataFrame:
+        sized = with_summary(m.select(*keys, "i", "j", "v"), halves, by)
+        return sized.selectExpr(*keys, "i % half * 2 + i div half AS i", "j % half * 2 + j div half AS j", "v")
+
+    products = _products(by_parity(a), by_parity(b), by, 1, [(largest["half"], largest["half"])] * 2)
     numbers = f"explode({constant_array(PRODUCTS, 'bigint')}) AS product"
     cells = products.dense_cells(halves.selectExpr(*keys, "half AS n_rows", "half AS n_cols", numbers))
-    wide = cells.groupBy(*keys, "i", "j").agg(*named(**{f"m{n}": f"sum(if(product = {n}, v, 0))" for n in PRODUCTS}))
-    return wide.selectExpr(
-        "*",
-        *(
-            " ".join(f"{'+' if n > 0 else '-'} m{abs(n)}" for n in terms) + f" AS c{quadrant}"
-            for quadrant, terms in QUADRANTS.items()
-        ),
-    )
+
+    columns = {f"m{n}": f"sum(if(product = {n}, v, 0))" for n in PRODUCTS}
+    quadrants = {
+        f"c{quadrant}": " ".join(f"{'+' if n > 0 else '-'} m{abs(n)}" for n in terms)
+        for quadrant, terms in QUADRANTS.items()
+    }
+    return cells.groupBy(*keys, "i", "j").agg(*named(**columns)).select("*", *named(**quadrants))
 
 
 def _products(a: DataFrame, b: DataFrame, by: Sequence[str], depth: int, sizes: Sequence[Extent]) -> Tiles:
@@ -103,13 +102,13 @@ def _products(a: DataFrame, b: DataFrame, by: Sequence[str], depth: int, sizes:
     return operands[0] @ operands[1]
 
 
-def _uses(sums: Mapping[int, Sequence[int]], terms: Mapping[int, object]) -> str:
-    """A constant that lists, for each of `terms` in turn, the sums that use it and with which sign."""
-    uses = [
-        [{"target": target, "sign": signed // term} for target, parts in sums.items() for signed in parts if abs(signed) == term]
-        for term in terms
-    ]
-    return constant_array(uses, "array<struct<target:int,sign:int>>")
+def _uses(sums: Mapping[int, Sequence[int]], terms: Iterable[int]) -> str:
+    """A constant that lists, for each of `terms` in turn, each `target` sum that uses it and the `sign`."""
+    uses = {term: [] for term in terms}
+    for target, signed_terms in sums.items():
+        for term in signed_terms:
+            uses[abs(term)].append({"target": target, "sign": 1 if term > 0 else -1})
+    return constant_array(uses.values(), "array<struct<target:int,sign:int>>")
 
 
 def _per_pair(a: DataFrame, b: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -117,4 +116,5 @@ def _per_pair(a: DataFrame, b: DataFrame, by: Sequence[str], **aggregates: str)
     left = a.selectExpr(*quoted(by), "i AS left_i", "j AS left_j")
     right = b.selectExpr(*quoted(by), "i AS right_i", "j AS right_j")
     pairs = left.unionByName(right, allowMissingColumns=True).groupBy(*quoted(by))
-    return pairs.agg(*named(**aggregates, _both="least(count(left_i), count(right_i)) > 0")).where("_both").drop("_both")
+    has_both = "count(left_i) > 0 AND count(right_i) > 0"
+    return pairs.agg(*named(**aggregates, _has_both=has_both)).where("_has_both").drop("_has_both")

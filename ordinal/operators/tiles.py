@@ -27,7 +27,7 @@ from ordinal.plans.staging import materialize
 
 Extent = tuple[int, int]
 
-_MIN_SIZE, _MAX_SIZE = 64, 1_024
+_MIN_SIZE, _FILL_SIZE, _MAX_SIZE = 64, 128, 1_024
 _TILES_PER_SIDE = 4
 _PAIRS_PER_TASK = 64
 
@@ -52,16 +52,17 @@ def tile_size(spark: SparkSession, *sizes: Extent) -> int:
 
 @dataclass(frozen=True)
 class Tiles:
-    """The matrices that the non-null keys `by` tell apart. None is larger than `extent`."""
+    """The matrices that the non-null keys `by` tell apart. Products need an `extent` that none of them exceeds."""
 
     rows: DataFrame
     by: tuple[str, ...]
     size: int
-    extent: Extent
+    extent: Extent | None
 
     @classmethod
-    def pack(cls, cells: DataFrame, by: Sequence[str], size: int, extent: Extent) -> Tiles:
+    def pack(cls, cells: DataFrame, by: Sequence[str], size: int | None = None, extent: Extent | None = None) -> Tiles:
         """Tile the cells that have a value. In a product, cells that come more than once add up."""
+        size = size or min(_FILL_SIZE, isqrt(rows_per_task(cells.sparkSession)))
         tiles = (
             cells.where("v IS NOT NULL")
             .groupBy(*quoted(by), *named(tile_i=f"i div {size}", tile_j=f"j div {size}"))
@@ -92,7 +93,8 @@ class Tiles:
             .selectExpr("*", f"tile div {across} AS tile_i", f"tile % {across} AS tile_j")
             .repartition(shuffle_partitions(shapes.sparkSession), *keys, "tile_i", "tile_j")
         )
-        height, width = (f"int(least({size}, {n} - {t} * {size}))" for n, t in (("n_rows", "tile_i"), ("n_cols", "tile_j")))
+        height = f"int(least({size}, n_rows - tile_i * {size}))"
+        width = f"int(least({size}, n_cols - tile_j * {size}))"
         starts = f"sequence(0, ({height} - 1) * {size}, {size})"
         every_offset = f"flatten(transform({starts}, start -> sequence(start, start + {width} - 1)))"
         # The stored offsets come first, in step with their values; the others meet a null, read as zero.
@@ -129,8 +131,9 @@ class Tiles:
         return grouped.mapInArrow(kernel, grouped.schema[: len(place) + 3])
 
     def _unpack(self, tiles: DataFrame, offsets: str, values: str) -> DataFrame:
+        size = self.size
         return tiles.selectExpr("*", f"inline(arrays_zip({offsets}, {values})) AS (place, v)").selectExpr(
-            "*", f"tile_i * {self.size} + place div {self.size} AS i", f"tile_j * {self.size} + place % {self.size} AS j"
+            "*", f"tile_i * {size} + place div {size} AS i", f"tile_j * {size} + place % {size} AS j"
         )
 
 

@@ -40,8 +40,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def store(df: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
-    """Write a table as Parquet, replacing earlier or unfinished output, and return the stored table."""
+def store(df: DataFrame, output: str, name: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write a job's table `name` under `output` as Parquet, and return the stored table.
+
+    It takes the place of the same table from an earlier or unfinished run. The rest of `output` is left alone.
+    """
+    path = f"{output}/{name}"
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordinal.jobs import matrices, prefix_sums
+from ordinal.jobs import exports, matrices, prefix_sums
 from ordinal.plans.staging import scratch_folder
-from ordinal.queries.matrices import MATRIX_SHAPE_SQL, OPERAND
-from ordinal.sources import matrix_text, sequence_text
+from ordinal.queries.matrices import FILLED_CELLS_SQL, OPERAND
+from ordinal.sources import sequence_text
 from ordinal.sources.lines import write_lines
 from ordinal.sources.tables import load_table
 
@@ -55,9 +55,8 @@ FROM ({PARSED_INTEGERS_SQL}) GROUP BY file_id
 
 def write_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the measurements as ordered text, and return what that text holds."""
-    path = f"{scratch_folder(spark, 'export')}/sequence"
-    sequence_text.write_sequence(load_table(spark, sf_dir, "float_sequence"), path)
-    return sequence_text.read_sequence(spark, path).withColumnRenamed("idx", "line_pos")
+    exported = exports.export_sequence(load_table(spark, sf_dir, "float_sequence"), scratch_folder(spark, "export"))
+    return exported.withColumnRenamed("idx", "line_pos")
 
 
 WRITE_SEQUENCE_SQL = """
@@ -101,15 +100,10 @@ FROM cells a JOIN cells b ON a.pair_id = b.pair_id AND a.j = b.i WHERE a.side =
 
 def write_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export every operand in the text form that the product job reads, and return what that text holds."""
-    path = f"{scratch_folder(spark, 'export')}/matrices"
-    matrix_text.write_matrix(load_table(spark, sf_dir, "matrix_cells"), path, OPERAND)
-    return matrix_text.read_matrix(spark, path, matrix_text.OPERAND_KEYS)
+    return exports.export_matrices(load_table(spark, sf_dir, "matrix_cells"), scratch_folder(spark, "export"))
 
 
-WRITE_MATRIX_SQL = f"""
-WITH grid AS (SELECT *, unnest(range(n_cols)) AS j FROM (SELECT *, unnest(range(n_rows)) AS i FROM ({MATRIX_SHAPE_SQL})))
-SELECT pair_id, side, i, j, if(isfinite(v), v, 0) AS v FROM grid LEFT JOIN matrix_cells USING (pair_id, side, i, j)
-"""
+WRITE_MATRIX_SQL = FILLED_CELLS_SQL
 
 
 def _integer_files(spark: SparkSession, sf_dir: str) -> str:

@@ -73,7 +73,8 @@ def matrix_assemble(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 MATRIX_ASSEMBLE_SQL = """
-WITH sized AS (SELECT *, max(i) OVER p + 1 AS h, max(j) OVER p + 1 AS w FROM matrix_cells WINDOW p AS (PARTITION BY pair_id))
+WITH sized AS (SELECT *, max(i) OVER p + 1 AS h, max(j) OVER p + 1 AS w
+               FROM matrix_cells WINDOW p AS (PARTITION BY pair_id))
 SELECT pair_id, i, if(side = 0, j, j + w) AS j, v FROM sized
 UNION ALL SELECT pair_id, i + h, if(side = 0, j + w, j), -v FROM sized
 """
@@ -111,11 +112,15 @@ def summed_area_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matrix.summed_area_table(load_table(spark, sf_dir, "matrix_cells"), OPERAND)
 
 
+FILLED_CELLS_SQL = f"""
+WITH lines AS (SELECT *, unnest(range(n_rows)) AS i FROM ({MATRIX_SHAPE_SQL})),
+grid AS (SELECT *, unnest(range(n_cols)) AS j FROM lines)
+SELECT pair_id, side, i, j, if(isfinite(v), v, 0) AS v FROM grid LEFT JOIN matrix_cells USING (pair_id, side, i, j)
+"""
+
 SUMMED_AREA_TABLE_SQL = f"""
-WITH grid AS (SELECT *, unnest(range(n_cols)) AS j FROM (SELECT *, unnest(range(n_rows)) AS i FROM ({MATRIX_SHAPE_SQL}))),
-across AS (SELECT *, sum(if(isfinite(v), v, 0)) OVER (PARTITION BY pair_id, side, i ORDER BY j) AS row_sum
-           FROM grid LEFT JOIN matrix_cells USING (pair_id, side, i, j))
-SELECT pair_id, side, i, j, sum(row_sum) OVER (PARTITION BY pair_id, side, j ORDER BY i) AS area_sum FROM across
+SELECT pair_id, side, i, j, sum(row_sum) OVER (PARTITION BY pair_id, side, j ORDER BY i) AS area_sum
+FROM (SELECT *, sum(v) OVER (PARTITION BY pair_id, side, i ORDER BY j) AS row_sum FROM ({FILLED_CELLS_SQL}))
 """
 
 

@@ -54,7 +54,7 @@ def sample_one(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flag_below_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bitmaps of the measurements below and above the pivot."""
     seq = load_table(spark, sf_dir, "float_sequence")
-    return sequence.flag(seq, is_below=f"val < {PIVOT}", is_above=f"val > {PIVOT}").select("idx", "is_below", "is_above")
+    return sequence.flag(seq, is_below=f"val < {PIVOT}", is_above=f"val > {PIVOT}").drop("series_id", "val")
 
 
 FLAG_BELOW_PIVOT_SQL = """

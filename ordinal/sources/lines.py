@@ -11,8 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.sql import named, quote, quoted
-from ordinal.operators.aggregates import Frames, Sum
-from ordinal.operators.scan import scan
+from ordinal.operators.aggregates import Frames
 from ordinal.plans.ordering import Order
 from ordinal.plans.ranges import Ranges, plan_ranges
 from ordinal.plans.staging import materialize
@@ -30,14 +29,13 @@ def write_lines(df: DataFrame, path: str, text: str, order: Order, by: Sequence[
     write_ranges(ranges.distribute(df), ranges, line, path)
 
 
-def write_ranges(rows: DataFrame, ranges: Ranges, line: str, path: str) -> None:
-    """Write rows that `ranges` has distributed, one part per range and group, replacing earlier output."""
+def write_ranges(rows: DataFrame, ranges: Ranges, line: str, path: str, mode: str = "error") -> None:
+    """Write rows that `ranges` has distributed, one part per range and group. `mode` is Spark's save mode."""
     keys = quoted(ranges.by)
     lines = rows.selectExpr(*keys, *(quote(key.name) for key in ranges.order), f"{line} AS _line")
     ordered = lines.sortWithinPartitions(*keys, *(key.column for key in ranges.order))
-    ordered.select(*keys, "_line").write.partitionBy(*ranges.by).save(
-        path, format="text", mode="overwrite", partitionOverwriteMode="static"
-    )
+    writer = ordered.select(*keys, "_line").write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy(*ranges.by).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None = None, **parsed: str) -> DataFrame:
@@ -61,6 +59,8 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     lines = materialize(located.select("path", "_start", "_id", *named(**parsed)))
 
     splits = lines.groupBy("path", "_start").agg(*named(_first_id="min(_id)", _size="count(1)"))
-    numbered = scan(splits.select("*", *named(**keys)), ["path", "_start"], list(keys), _end=Sum("_size"))
-    shifts = materialize(numbered.selectExpr("path", "_start", *quoted(keys), "_end - _size - _first_id AS _shift"))
+    # This window holds one row per input split, no more than Spark's own list of tasks for the scan.
+    file = f"PARTITION BY {', '.join(quoted(keys))}" if keys else ""
+    shift = f"sum(_size) OVER ({file} ORDER BY path, _start) - _size - _first_id AS _shift"
+    shifts = materialize(splits.select("*", *named(**keys)).selectExpr("path", "_start", *quoted(keys), shift))
     return lines.join(shifts, ["path", "_start"]).selectExpr(*quoted(keys), "_id + _shift AS line_no", *quoted(parsed))

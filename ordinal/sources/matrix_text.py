@@ -61,10 +61,10 @@ def read_matrix(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     return to_matrix(files.lines, row="line_no", by=files.by)
 
 
-def write_matrix(m: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def write_matrix(m: DataFrame, path: str, by: Sequence[str] = (), mode: str = "error") -> None:
     """Write each matrix in full under a path of its own, with zero for absent, null and non-finite cells."""
     ranges = plan_ranges(m, "i", by)
     cells = ranges.distribute(fill_zeros(m.where(is_finite("v")), shape(m, by), by))
     # The format makes one string of each row, so a row is the one thing that must fit in a task.
     rows = cells.groupBy(RANGE, *quoted(by), "i").agg(*named(row="sort_array(collect_list(struct(j, v)))"))
-    write_ranges(rows, ranges, "array_join(CAST(row.v AS array<string>), ' ')", path)
+    write_ranges(rows, ranges, "array_join(CAST(row.v AS array<string>), ' ')", path, mode)

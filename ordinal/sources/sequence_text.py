@@ -18,11 +18,11 @@ _FILE_ID = r"""coalesce(
     0)"""
 
 
-def write_sequence(seq: DataFrame, path: str) -> None:
-    """Write the non-null values in order, spelled so that they read back exactly."""
+def write_sequence(seq: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the non-null values in order, spelled so that they read back exactly. `mode` is Spark's save mode."""
     values = seq.where("val IS NOT NULL")
     ranges = plan_ranges(values, "idx")
-    write_ranges(ranges.distribute(values), ranges, "string(val)", path)
+    write_ranges(ranges.distribute(values), ranges, "string(val)", path, mode)
 
 
 def read_sequence(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:

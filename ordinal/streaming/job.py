@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +42,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run on a stream, with the arguments of Spark's `trigger`, or else until all that has arrived is absorbed."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
-        return writer.trigger(**(trigger or {"availableNow": True})).start(checkpointLocation=f"{self.folder}/checkpoint")
+        triggered = writer.trigger(**(trigger or {"availableNow": True}))
+        return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
@@ -50,7 +54,13 @@ class StreamJob(ABC):
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each element of a feed once. A repeat may come however late, so no watermark can expire the ids."""
-    return feed.dropDuplicates(["element_id"])
+    return feed.mapInArrow(_thin_out, feed.schema).dropDuplicates(["element_id"])
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats before the shuffle, which Spark does not do in a stream, so that a flood of one id is no burden."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["element_id"].to_numpy(), return_index=True)[1])
 
 
 def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, arrival: str = "arrived_at") -> DataFrame:

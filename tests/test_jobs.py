@@ -35,9 +35,9 @@ def test_prefix_sums_from_text_to_text(spark, tmp_path):
 def test_wrong_running_sums_are_never_published(spark, tmp_path):
     sums = table(spark, [(n, 1, n + 1 + (n >= 20)) for n in range(30)], "idx bigint, val bigint, running_sum bigint")
     with pytest.raises(CheckFailed, match="31 numbers gave 30"):
-        write_checked_sums(sums, 31, f"{tmp_path}/text")
+        write_checked_sums(sums, 31, str(tmp_path))
     with pytest.raises(Exception, match="wrong running sum at position 20"):
-        write_checked_sums(sums, 30, f"{tmp_path}/text")
+        write_checked_sums(sums, 30, str(tmp_path))
     assert text_of(tmp_path / "text") == []
 
 
@@ -107,7 +107,8 @@ def test_two_matrix_files_give_a_matrix_file(tmp_path, depth):
 
 def test_rejected_files_and_pairs_are_listed_with_reasons(spark, tmp_path):
     # All pairs but the first are broken on purpose for this test.
-    pairs = [("1 0\n0 0", "2\n3"), ("1", None), (None, "1"), ("1\n\n1", "1"), ("1", "1\nx"), ("1 2\n3", "1"), ("1 2", "1")]
+    pairs = [("1 0\n0 0", "2\n3"), ("1", None), (None, "1"), ("1\n\n1", "1"), ("1", "1\nx")]
+    pairs += [("1 2\n3", "1"), ("1 2", "1")]
     files = {f"{pair}/{side}.txt": text for pair, texts in enumerate(pairs) for side, text in enumerate(texts) if text}
     write_files(tmp_path / "in", files | {"stray.txt": "1"})
 

@@ -16,6 +16,7 @@ from tests.support import INF, NAN, assert_rows, assert_sequence, odd_floats, od
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
 LONG_MAX = 2**63 - 1
+LOOKUPS = "lookup_id int, start_idx bigint, stop_idx bigint"
 
 
 def known(values):
@@ -114,7 +115,7 @@ def test_moving_sum(spark, width, step):
 def test_short_spans_and_ranges_fit_even_if_the_total_does_not(spark):
     seq = sequence(spark, [LONG_MAX // 2] * 20, "bigint")
     assert_sequence(running.moving_sum(seq, 2), [LONG_MAX // 2, *[LONG_MAX - 1] * 19], "moving_sum")
-    lookups = table(spark, [(1, 15, 17)], "lookup_id int, start_idx bigint, stop_idx bigint")
+    lookups = table(spark, [(1, 15, 17)], LOOKUPS)
     assert_rows(running.range_sums(seq, lookups), [(1, 2, LONG_MAX - 1)])
 
 
@@ -128,7 +129,7 @@ def test_range_sums(spark):
         else:
             inside = [value for k, value in enumerate(values) if start <= 2 * k < stop]
             expected.append((n, len(inside), sum(known(inside))))
-    lookups = table(spark, [(n, *pair) for n, pair in enumerate(bounds)], "lookup_id int, start_idx long, stop_idx long")
+    lookups = table(spark, [(n, *pair) for n, pair in enumerate(bounds)], LOOKUPS)
     assert_rows(running.range_sums(sequence(spark, values, "bigint", step=2), lookups), expected)
 
 

@@ -60,7 +60,8 @@ def test_weighted_quantiles_equal_those_of_repeated_values(spark):
 @pytest.fixture
 def series(spark):
     chance = random.Random(3)
-    rows = [(idx, chance.choice([None, 1, 1, 2, idx % 9]), value) for idx, value in enumerate(VALUES)] + [(99, 50, None)]
+    rows = [(idx, chance.choice([None, 1, 1, 2, idx % 9]), value) for idx, value in enumerate(VALUES)]
+    rows.append((99, 50, None))
     by_key = {key: sorted((v for _, own, v in rows if own == key and v is not None), key=rank_of) for _, key, _ in rows}
     return table(spark, rows, "idx bigint, key int, val double"), by_key
 
@@ -77,7 +78,8 @@ def test_quantiles_by_group(series):
 
 def test_kth_per_lookup(spark, series):
     seq, by_key = series
-    questions = [(key, k) for key in (None, 1, 2, 50, 404) for k in (None, -1, 0, 1, 1, 1, 9, 20, len(by_key[1]), 2**40)]
+    ranks = (None, -1, 0, 1, 1, 1, 9, 20, len(by_key[1]), 2**40)
+    questions = [(key, k) for key in (None, 1, 2, 50, 404) for k in ranks]
     expected = []
     for key, k in questions:
         own = [] if key is None else by_key.get(key, [])

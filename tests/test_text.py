@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from ordinal import read_matrix, read_sequence, write_matrix, write_sequence
 from ordinal.functions.parsing import parse_integer, parse_row
@@ -27,7 +28,8 @@ def test_integer_grammar(spark):
 
 def test_matrix_row_grammar(spark):
     # The malformed lines are made up for this test.
-    invalid = ["", "\t", "1 NaN", "inf", "1e999", "-1e999 1", "4f", "4d", "0x1p3", "1,5", "1e", ".", "1 - 2", "−3", "1..2"]
+    invalid = ["", "\t", "1 NaN", "inf", "1e999", "-1e999 1", "4f", "4d", "0x1p3"]
+    invalid += ["1,5", "1e", ".", "1 - 2", "−3", "1..2"]
     expected = {"+3 -2. .5\t1E-3  2e+1 ": [3, -2, 0.5, 0.001, 20], "1 " * 20_000: [1] * 20_000} | dict.fromkeys(invalid)
     lines = table(spark, [(line,) for line in expected], "line string")
     assert dict(lines.selectExpr("line", parse_row("line")).collect()) == expected
@@ -47,10 +49,12 @@ def test_a_line_that_is_no_number_is_an_error(spark, tmp_path):
         read_sequence(spark, f"{tmp_path}/values.txt")
 
 
-def test_a_sequence_survives_the_trip_and_replaces_earlier_output(spark, tmp_path):
+def test_a_sequence_survives_the_trip_and_replaces_output_only_if_told(spark, tmp_path):
     values = [*odd_floats(70), 0.1 + 0.2, -0.0, 1.7976931348623157e308]
     write_sequence(sequence(spark, [9.0] * 200), f"{tmp_path}/text")
-    write_sequence(sequence(spark, values, step=7), f"{tmp_path}/text")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_sequence(sequence(spark, [1.0]), f"{tmp_path}/text")
+    write_sequence(sequence(spark, values, step=7), f"{tmp_path}/text", mode="overwrite")
     expected = [repr(value) for value in values if value is not None]
     assert len(list((tmp_path / "text").glob("part-*"))) > 3
     assert [repr(float(line)) for line in text_of(tmp_path / "text")] == expected
