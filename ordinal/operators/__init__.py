@@ -2,5 +2,6 @@
 
 A *sequence* has a unique, non-negative position `idx` and a value `val`. A *matrix* has one row per
 stored cell, with coordinates `i` and `j` and a value `v`. Where an operator takes `by`, one table
-holds many sequences or matrices, told apart by those columns.
+holds many sequences or matrices, told apart by those columns. Column names that start with an
+underscore are reserved for working columns.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import LONG_MAX
 from ordinal.functions.sql import named, quoted
-from ordinal.operators.aggregates import Max, Sum
+from ordinal.operators.aggregates import Max, Sum, Total
 from ordinal.operators.scan import scan
 from ordinal.operators.selection import Distribution
 from ordinal.plans.ordering import key_as_json, search_sorted
@@ -49,22 +49,19 @@ def fifo_allocation(seq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     latest issue. The result has `receipt_idx`, `issue_idx` and the `units` that they share.
     """
     keys = quoted(by)
+    sizes = {"received": "greatest(val, 0)", "issued": "greatest(-val, 0)"}
     totals = scan(
-        seq.where("val != 0"),
+        seq.where("val != 0").select(*keys, "idx", "val"),
         "idx",
         by,
-        _received=Sum("greatest(val, 0)", may_widen=True),
-        _issued=Sum("least(val, 0)", may_widen=True),
+        **{name: Sum(size, may_widen=True) for name, size in sizes.items()},
+        **{f"all_{name}": Total(size, may_widen=True) for name, size in sizes.items()},
     )
-    intervals = materialize(
-        totals.selectExpr(
-            *keys,
-            "idx",
-            "val > 0 AS is_receipt",
-            "if(val > 0, _received - val, val - _issued) AS start",
-            "if(val > 0, _received, -_issued) AS stop",
-        )
+    spans = totals.selectExpr(
+        "*", "val > 0 AS is_receipt", "if(is_receipt, received, issued) AS stop", "stop - abs(val) AS start"
     )
+    matched = spans.where("start < least(all_received, all_issued)")
+    intervals = materialize(matched.select(*keys, "idx", "is_receipt", "start", "stop"))
     latest = scan(
         intervals,
         ["start", "is_receipt"],

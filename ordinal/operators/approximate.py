@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from ordinal.functions.numbers import exact_product
 from ordinal.functions.sql import constant_array, quote, quoted
 from ordinal.plans.ordering import search_sorted
+from ordinal.plans.sizing import MAX_PARTIAL_RESULTS
 
 
 def approx_percentiles(seq: DataFrame, wanted: Sequence[int] = range(1, 100), error: float = 0.001) -> DataFrame:
     """For each percentile `p`, one of the `n` numbers whose rank is within `error * n` of the true one."""
     sketch = _sketch([p / 100 for p in wanted], error / 2)
-    summary = seq.where("val IS NOT NULL AND NOT isnan(val)").selectExpr("count(1) AS n", f"{sketch} AS found")
+    numbers = seq.where("val IS NOT NULL AND NOT isnan(val)").coalesce(MAX_PARTIAL_RESULTS)
+    summary = numbers.selectExpr("count(1) AS n", f"{sketch} AS found")
     return summary.selectExpr("n", "posexplode(found) AS (place, val)").selectExpr(
         f"{constant_array(wanted, 'int')}[place] AS p", "n", "val"
     )
@@ -30,7 +32,7 @@ def approx_rank_against(probes: DataFrame, base: DataFrame, probe: str = "val",
     """
     steps = ceil(2 / error)
     grid = _sketch([step / steps for step in range(1, steps + 1)], error / 4)
-    n, n_nan, points = base.selectExpr("count(val)", "count_if(isnan(val))", grid).first()
+    n, n_nan, points = base.coalesce(MAX_PARTIAL_RESULTS).selectExpr("count(val)", "count_if(isnan(val))", grid).first()
     n_numbers = n - n_nan
 
     asked = probes.where(f"{quote(probe)} IS NOT NULL").selectExpr("*", f"double({quote(probe)}) AS _probe")

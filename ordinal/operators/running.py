@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import checked_bigint
-from ordinal.functions.sql import constant_array, named, quote, quoted
+from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.aggregates import Count, Latest, Max, Next, Position, Previous, Sum
 from ordinal.operators.scan import Scan, scan
-from ordinal.plans.ranges import RANGE, plan_ranges
-from ordinal.plans.sizing import rows_per_task, task_count
-
-_SPAN_RANGES = 4_096
+from ordinal.plans.lookback import IS_OWN, TASK, distribute_with_lookback, fine_ranges
+from ordinal.plans.ranges import plan_ranges
+from ordinal.plans.sizing import rows_per_task
 
 
 def moving_sum(seq: DataFrame, width: int) -> DataFrame:
@@ -34,24 +32,13 @@ def moving_sum(seq: DataFrame, width: int) -> DataFrame:
 
 
 def _short_spans(seq: DataFrame, width: int) -> DataFrame:
-    """One shuffle: a task gets its own ranges, and copies of the few earlier ones that its spans reach into."""
-    ranges = plan_ranges(seq, "idx", at_least=_SPAN_RANGES)
+    """One shuffle, after which both running sums of a span lie in the same task."""
+    ranges = fine_ranges(seq)
     measured = Scan(seq, ranges, rows=Position(), total=Sum("val"))
-    starts = [rows or 0 for rows in measured.running("rows")]
-    n_tasks = min(ranges.count, task_count(seq.sparkSession, ranges.n_rows))
-    homes = [number * n_tasks // ranges.count for number in range(ranges.count)]
-    reaches = [
-        homes[bisect_left(starts, starts[number + 1] + width - 1, number + 1, ranges.count) - 1]
-        for number in range(ranges.count)
-    ]
-    home, reach = (f"{constant_array(tasks, 'int')}[{RANGE}]" for tasks in (homes, reaches))
-
-    window = "PARTITION BY task ORDER BY idx"
+    sizes = [rows or 0 for rows in measured.summaries["rows"]]
+    window = f"PARTITION BY {TASK} ORDER BY idx"
     return (
-        ranges.label(seq)
-        .selectExpr("idx", "val", f"posexplode(sequence({home}, {reach})) AS (copy, task)")
-        .repartitionById(n_tasks, "task")
-        .sortWithinPartitions("idx")
+        distribute_with_lookback(seq, ranges, sizes, width - 1)
         .selectExpr(
             "*",
             f"count(val) OVER ({window} ROWS UNBOUNDED PRECEDING) AS known",
@@ -62,7 +49,7 @@ def _short_spans(seq: DataFrame, width: int) -> DataFrame:
             f"lag(known, {width}) OVER ({window}) AS earlier_known",
             f"lag(total, {width}) OVER ({window}) AS earlier_total",
         )
-        .where("copy = 0")
+        .where(IS_OWN)
     )
 
 

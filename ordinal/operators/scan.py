@@ -25,7 +25,10 @@ from ordinal.plans.ranges import RANGE, SLOT, Ranges, plan_ranges
 
 
 class Scan:
-    """Aggregates summarised over the ranges of a table, ready to be run along its rows."""
+    """Aggregates summarised over the ranges of a table, ready to be run along its rows.
+
+    `summaries` holds each aggregate's value per slot, or None for an empty slot.
+    """
 
     def __init__(self, df: DataFrame, ranges: Ranges, /, **aggregates: Aggregate) -> None:
         self.ranges = ranges
@@ -37,7 +40,7 @@ class Scan:
 
     def running(self, name: str) -> list[Any]:
         """An aggregate over all rows before each slot and, last, over the whole table. None if there are none."""
-        return self.aggregates[name].running(self._summaries[name])
+        return self.aggregates[name].running(self.summaries[name])
 
     def total(self, name: str) -> Any:
         return self.running(name)[-1]
@@ -71,13 +74,13 @@ class Scan:
             wanted |= {name: f"try_sum({term})", f"_magnitude_{name}": f"sum(abs(double({term})))"}
 
         slots = self.ranges.summarise(df, **wanted)
-        self._summaries = {name: [slot and slot[name] for slot in slots] for name in wanted}
+        self.summaries = {name: [slot and slot[name] for slot in slots] for name in wanted}
         return [
-            name for name in integer_sums if sum(filter(None, self._summaries[f"_magnitude_{name}"])) > LONG_MAX / 2
+            name for name in integer_sums if sum(filter(None, self.summaries[f"_magnitude_{name}"])) > LONG_MAX / 2
         ]
 
     def _carry(self, name: str) -> str:
-        aggregate, summaries = self.aggregates[name], self._summaries[name]
+        aggregate, summaries = self.aggregates[name], self.summaries[name]
         carries = [
             carry
             for stretch in self.ranges.stretches()

@@ -20,6 +20,7 @@ from ordinal.operators.aggregates import Position, Sum, Total
 from ordinal.operators.scan import Scan, scan
 from ordinal.plans.ordering import Order, SortKey, sort_keys
 from ordinal.plans.ranges import RANGE, SLOT, plan_ranges
+from ordinal.plans.sizing import MAX_PARTIAL_RESULTS
 from ordinal.plans.skew import lookup_join, salt_lookups
 from ordinal.plans.staging import materialize
 
@@ -89,7 +90,7 @@ def kth_by_sort(seq: DataFrame, k: int, *, descending: bool = False) -> DataFram
     if not 1 <= k <= _SMALL_K:
         return kth_value(seq, k, descending=descending).drop("n")
     values = seq.where("val IS NOT NULL").select(*named(val=unsigned_zero(seq.schema["val"])))
-    nearest = values.orderBy(SortKey("val", descending).column).limit(k)
+    nearest = values.coalesce(MAX_PARTIAL_RESULTS).orderBy(SortKey("val", descending).column).limit(k)
     last = "min(val)" if descending else "max(val)"
     too_few = f"raise_error('k is {k}, but there are fewer values')"
     return nearest.selectExpr(f"{k:d}L AS k", f"if(count(1) < {k}, {too_few}, {last}) AS val")

@@ -38,14 +38,14 @@ def sparse_matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFra
 
     It keeps integer and decimal values exact. A heavy column of `a` or row of `b` is split over many tasks.
     """
-    keys, on = quoted(by), [*by, "k"]
-    as_left, as_right = (*keys, "i", "j AS k", "v"), (*keys, "i AS k", "j", "v AS other")
-    salting = salt_pairs(a.selectExpr(*as_left), b.selectExpr(*as_right), on, rows_per_task(a.sparkSession))
+    spark, keys = a.sparkSession, quoted(by)
+    a_cells = materialize(sum_entries(a, by))
+    b_cells = a_cells if b is a else materialize(sum_entries(b, by))
+    left, right = a_cells.selectExpr(*keys, "i", "j AS k", "v"), b_cells.selectExpr(*keys, "i AS k", "j", "v AS other")
+    salting = salt_pairs(left, right, [*by, "k"], rows_per_task(spark))
     # A fixed partition count: adaptive execution would size the tasks by the join's much smaller input.
-    left = salting.left(sum_entries(a, by).selectExpr(*as_left))
-    left = left.repartition(shuffle_partitions(a.sparkSession), *quoted(salting.keys))
-    terms = left.join(salting.right(sum_entries(b, by).selectExpr(*as_right)), salting.keys)
-    return terms.groupBy(*keys, "i", "j").agg(*named(v="sum(v * other)"))
+    spread = salting.left(left).repartition(shuffle_partitions(spark), *quoted(salting.keys))
+    return spread.join(salting.right(right), salting.keys).groupBy(*keys, "i", "j").agg(*named(v="sum(v * other)"))
 
 
 def sparse_dense_product(entries: DataFrame, rows: DataFrame, width: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 from math import floor
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import exact_product, is_finite
@@ -13,6 +14,7 @@ from ordinal.operators.ranking import Ranking
 from ordinal.operators.scan import cumulative_weights
 from ordinal.operators.selection import Distribution, median
 from ordinal.operators.sequence import zip_sequences
+from ordinal.plans.lookback import IS_OWN, TASK, distribute_with_lookback, fine_ranges
 from ordinal.plans.staging import materialize
 
 
@@ -61,6 +63,26 @@ def trimmed_mean(seq: DataFrame, share: Fraction = Fraction(1, 20)) -> DataFrame
     )
 
 
+def moving_median(seq: DataFrame, width: int) -> DataFrame:
+    """For each finite element, the lower `moving_median` of itself and the `width - 1` finite elements before it.
+
+    A window function would sort every frame anew. Here each task slides one ordered frame along its rows.
+    """
+    if width < 1:
+        raise ValueError(f"the width must be at least 1, not {width}")
+    values = seq.where(is_finite("val")).selectExpr("idx", "double(val) AS val")
+    ranges = fine_ranges(values)
+    sizes = [slot.n if slot else 0 for slot in ranges.summarise(values, n="count(1)")]
+
+    def slide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("idx", kind="stable")
+        rows["moving_median"] = rows["val"].rolling(width, min_periods=1).quantile(0.5, interpolation="lower")
+        return rows.loc[rows[IS_OWN], ["idx", "val", "moving_median"]]
+
+    tasks = distribute_with_lookback(values, ranges, sizes, width - 1).groupBy(TASK)
+    return tasks.applyInPandas(slide, "idx bigint, val double, moving_median double")
+
+
 def rank_correlation(left: DataFrame, right: DataFrame) -> DataFrame:
     """Spearman's `rho` over the `n` positions at which both sequences have a value. Ties share their mean rank."""
     pairs = materialize(zip_sequences(left, right, ("x", "y")).where("x IS NOT NULL AND y IS NOT NULL"))

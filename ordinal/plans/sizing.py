@@ -16,6 +16,9 @@ MIN_ROWS_PER_TASK = 2_000
 # at five digits, so that part files sort by name in task order.
 MAX_TASKS = 65_536
 
+# Where a single task merges a sketch or short list from each input task, there are at most this many.
+MAX_PARTIAL_RESULTS = 8_192
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

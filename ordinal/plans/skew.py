@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.plans.sizing import rows_per_task
@@ -50,8 +51,10 @@ class Salting:
         if self.hot is None:
             return df
         is_hot = " AND ".join(f"{quote(name)} <=> _hot{n}" for n, name in enumerate(self.on))
-        # The partition number parts identical rows and, unlike a random number, is the same after a retry.
-        dealt = f"xxhash64(spark_partition_id(), {', '.join(quoted(df.columns))})"
+        # A retried task must deal its rows as before, or some are lost. That rules out random numbers, and
+        # also float sums and collected lists, which depend on row order. The partition parts identical rows.
+        stable = quoted(field.name for field in df.schema if isinstance(field.dataType, IntegralType | StringType))
+        dealt = f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
         return df.join(F.broadcast(self.hot), F.expr(is_hot), "left").selectExpr(
             *quoted(df.columns),
             f"if(_{own}_pieces > 1, int(pmod({dealt}, _{own}_pieces)), 0) AS _{own}_salt",

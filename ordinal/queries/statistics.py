@@ -122,6 +122,17 @@ FROM bounded
 """
 
 
+def moving_median(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact median of the last 1,001 finite measurements at every position: a trend that spikes cannot move."""
+    return statistics.moving_median(load_table(spark, sf_dir, "float_sequence"), 1_001)
+
+
+MOVING_MEDIAN_SQL = """
+SELECT idx, val, quantile_disc(val, 0.5) OVER (ORDER BY idx ROWS 1000 PRECEDING) AS moving_median
+FROM float_sequence WHERE isfinite(val)
+"""
+
+
 def rank_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact rank correlation between the measurements and the amounts at the same positions."""
     measurements, amounts = (load_table(spark, sf_dir, name) for name in ("float_sequence", "int_sequence"))

@@ -96,6 +96,14 @@ def test_a_key_that_is_hot_on_both_sides_is_split_into_a_grid(spark):
     assert pieces.selectExpr("max(count)").first()[0] < 400
 
 
+def test_salts_do_not_depend_on_what_a_retry_may_compute_differently(spark, tiny_tasks):
+    first = spark.range(200).selectExpr("0 AS key", "id", "0.1D + 0.2D AS total", "array(1, 2) AS collected")
+    retried = first.selectExpr("key", "id", "0.3D AS total", "array(2, 1) AS collected")
+    salting = salt_lookups(first, ["key"])
+    dealt, dealt_again = (rows_of(salting.left(df).select("id", *salting.keys)) for df in (first, retried))
+    assert dealt == dealt_again
+
+
 def test_repeat_rows_spreads_one_heavy_row(spark, tiny_tasks):
     copies = repeat_rows(table(spark, [(0,), (1,), (900,)], "n bigint"), "n", "copy")
     assert_rows(copies, [(1, 0), *((900, copy) for copy in range(900))])

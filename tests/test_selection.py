@@ -111,6 +111,14 @@ def test_trimmed_mean_of_nothing(spark):
     assert_rows(statistics.trimmed_mean(sequence(spark, [NAN, None])), [(0, None, None, None, None)])
 
 
+@pytest.mark.parametrize(("width", "step"), [(1, 1), (6, 1), (25, 1000), (500, 1)])
+def test_moving_median(spark, width, step):
+    finite = [(n * step, value) for n, value in enumerate(VALUES) if value in FINITE]
+    frames = [sorted(value for _, value in finite[max(0, n - width + 1) : n + 1]) for n in range(len(finite))]
+    expected = [(*element, frame[(len(frame) - 1) // 2]) for element, frame in zip(finite, frames)]
+    assert_rows(statistics.moving_median(sequence(spark, VALUES, step=step), width), expected)
+
+
 def test_rank_correlation_uses_mean_ranks(spark):
     amounts = odd_integers(90)
     pairs = [(rank_of(x), rank_of(y)) for x, y in zip(VALUES, amounts) if x is not None and y is not None]
