@@ -33,6 +33,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]
 
 
+def evaluated_once(expression: str) -> str:
+    """A whole output column that later filters cannot be pushed into, which would copy its expression."""
+    return f"explode(array({expression}))"
+
+
 def double(value: float) -> str:
     """A constant that equals `value` exactly, NaN and infinities included."""
     return f"double('{float(value)!r}')"

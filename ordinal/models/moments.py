@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ordinal.functions.sql import constant_array, double, named
+from ordinal.functions.sql import double, evaluated_once, named
 from ordinal.operators.sparse import complete_rows
 
 _PARTIAL = "col_a int, col_b int, n bigint, mean_a double, mean_b double, gram double, scatter double"
@@ -69,11 +69,11 @@ def approx_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: i
     complete = complete_rows(rows, width)
     n, *squares = complete.selectExpr("count(1)", *(f"sum(vals[{c}] * vals[{c}])" for c in range(width))).first()
     oversampling = (2 + 2 * error / 3) * log(2 * width**2 / _FAILURE_CHANCE) / error**2
-    shares = f"zip_with(vals, {constant_array(squares, 'double')}, (x, total) -> try_divide(x * x, total))"
-    chance = f"least(1, {double(oversampling)} * greatest(array_max({shares}), {double(1 / max(n, 1))}))"
+    sizes = ", ".join(f"abs(get(vals, {c})) * {double((total or 1) ** -0.5)}" for c, total in enumerate(squares))
+    chance = f"least(1, {double(oversampling)} * pow(greatest({sizes}, {double(max(n, 1) ** -0.5)}), 2))"
     ticket = f"shiftrightunsigned(xxhash64({seed:d}L, i), 11) / {double(2**53)}"
-    sample = complete.where(f"{ticket} < {chance}").selectExpr("vals", f"{chance} AS chance")
-    scaled = sample.selectExpr("if(chance < 1, transform(vals, x -> x / sqrt(chance)), vals) AS vals")
+    sample = complete.selectExpr("i", "vals", f"{evaluated_once(chance)} AS chance").where(f"{ticket} < chance")
+    scaled = sample.selectExpr("transform(vals, x -> x / sqrt(chance)) AS vals")
     return column_moments(scaled, width).selectExpr("col_a", "col_b", f"{n}L AS n", "gram AS est_gram")
 
 

@@ -22,7 +22,7 @@ def matmul(
     """
     check_inner_sizes(shapes)
     left, right = Tiles.of(a.where(is_finite("v")), b.where(is_finite("v")), by=by)
-    return (left @ right).cells()
+    return left.times(right).cells()
 
 
 def matrix_power(m: DataFrame, exponent: int, by: Sequence[str] = ()) -> DataFrame:
@@ -36,9 +36,9 @@ def matrix_power(m: DataFrame, exponent: int, by: Sequence[str] = ()) -> DataFra
     power = base
     for bit in f"{exponent:b}"[1:]:
         factor = base if power is base else power.materialized()
-        power = factor @ factor
+        power = factor.times(factor)
         if bit == "1":
-            power = power.materialized() @ base
+            power = power.materialized().times(base)
     side = "max(greatest(i, j)) + 1"
     return power.dense_cells(m.groupBy(*quoted(by)).agg(*named(n_rows=side, n_cols=side)))
 

@@ -1,25 +1,26 @@
 """Products from seven half-size products (Strassen, "Gaussian Elimination Is Not Optimal", 1969).
 
-There is no recursion over Spark jobs. Each cell is sent, with a sign, to the products that use its
-quadrant. The product's number becomes one more matrix key, and a single tiled multiplication does
-all products of all pairs at once.
-
-A cell's quadrant is given by the parity of its coordinates. That is the usual split with rows and
-columns reordered, and it halves a matrix of any shape without knowing the shape or padding it.
+Here a cell's quadrant is given by the parity of its coordinates. That is the usual split with rows
+and columns reordered, and it puts matching parts of all four quadrants into every tile. The sums of
+quadrants then need no shuffle and the recursion needs no Spark jobs: each pair of tiles gives its
+share of the seven products, and Spark adds the shares up as in any other tiled product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from math import ceil
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import is_finite, power_of_two_above
-from ordinal.functions.sql import constant_array, named, quoted
-from ordinal.operators.matrix import fill_zeros, with_summary
+from ordinal.functions.sql import named, quoted
+from ordinal.operators.blocks import Block, zero_extended_product
+from ordinal.operators.matrix import with_summary
 from ordinal.operators.products import check_inner_sizes
-from ordinal.operators.tiles import Extent, Tiles, extents, tile_size
+from ordinal.operators.tiles import Extent, Tiles, tile_size
 from ordinal.plans.staging import materialize_with
 
 # Strassen's products 1 to 7: the quadrants of A, and of B, that are added up and then multiplied.
@@ -51,64 +52,37 @@ def strassen_matmul(
     Null, NaN and infinite cells count as zero. Declared `shapes` are checked and give the result's shape.
     """
     check_inner_sizes(shapes)
-    keys, step = quoted(by), 2**depth
-    sizes = [(ceil(rows / step), ceil(cols / step)) for rows, cols in extents(a, b)]
-    cells = _products(a, b, by, depth, sizes).cells()
-    for _ in range(depth):
-        place = named(product="product div 10", i="2 * i + target div 10 - 1", j="2 * j + target % 10 - 1")
-        terms = cells.selectExpr("*", f"inline({_uses(QUADRANTS, PRODUCTS)}[int(product % 10) - 1])")
-        cells = terms.groupBy(*keys, *place).agg(*named(v="sum(sign * v)"))
+    left, right = Tiles.of(a.where(is_finite("v")), b.where(is_finite("v")), by=by)
     n_rows, n_cols = (shapes[0][0], shapes[1][1]) if shapes else ("max(left_i) + 1", "max(right_j) + 1")
-    return fill_zeros(cells, _per_pair(a, b, by, n_rows=f"bigint({n_rows})", n_cols=f"bigint({n_cols})"), by)
+    product_shapes = _per_pair(a, b, by, n_rows=f"bigint({n_rows})", n_cols=f"bigint({n_cols})")
+    return left.times(right, partial(_product_block, depth=depth)).dense_cells(product_shapes)
 
 
 def strassen_products(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One level of the method laid open, for each pair padded to a power-of-two square.
+    """One level of the method laid open, for each pair padded to a power-of-two square and cut in halves.
 
     There is one row for every cell `i, j` of a quadrant. It holds that cell of the seven products,
     `m1` to `m7`, and of the result's quadrants, `c11`, `c12`, `c21` and `c22`.
     """
     keys = quoted(by)
     half = f"{power_of_two_above('max(greatest(left_i, left_j, right_i, right_j, 1))')} div 2"
-    halves, largest = materialize_with(_per_pair(a, b, by, half=half), half="coalesce(max(half), 1)")
-
-    def by_parity(m: DataFrame) -> DataFrame:
-        sized = with_summary(m.select(*keys, "i", "j", "v"), halves, by)
-        return sized.selectExpr(*keys, "i % half * 2 + i div half AS i", "j % half * 2 + j div half AS j", "v")
+    halves, found = materialize_with(_per_pair(a, b, by, half=half), side="2 * coalesce(max(half), 1)")
+    extent = (found["side"], found["side"])
+    half_tile = max(1, tile_size(a.sparkSession, extent) // 2)
 
-    products = _products(by_parity(a), by_parity(b), by, 1, [(largest["half"], largest["half"])] * 2)
-    numbers = f"explode({constant_array(PRODUCTS, 'bigint')}) AS product"
-    cells = products.dense_cells(halves.selectExpr(*keys, "half AS n_rows", "half AS n_cols", numbers))
+    def by_parity(m: DataFrame) -> Tiles:
+        sized = with_summary(m.where(is_finite("v")).select(*keys, "i", "j", "v"), halves, by)
+        cells = sized.selectExpr(*keys, "i % half * 2 + i div half AS i", "j % half * 2 + j div half AS j", "v")
+        return Tiles.pack(cells, by, 2 * half_tile, extent)
 
-    columns = {f"m{n}": f"sum(if(product = {n}, v, 0))" for n in PRODUCTS}
+    layers = by_parity(a).times(by_parity(b), _seven_layers)
+    products = replace(layers, size=half_tile, columns=tuple(f"m{number}" for number in PRODUCTS))
     quadrants = {
-        f"c{quadrant}": " ".join(f"{'+' if n > 0 else '-'} m{abs(n)}" for n in terms)
+        f"c{quadrant}": " ".join(f"{'+' if number > 0 else '-'} m{abs(number)}" for number in terms)
         for quadrant, terms in QUADRANTS.items()
     }
-    return cells.groupBy(*keys, "i", "j").agg(*named(**columns)).select("*", *named(**quadrants))
-
-
-def _products(a: DataFrame, b: DataFrame, by: Sequence[str], depth: int, sizes: Sequence[Extent]) -> Tiles:
-    """All small products, keyed by `product`, which has one decimal digit per level."""
-    keys, size, operands = quoted(by), tile_size(a.sparkSession, *sizes), []
-    for side, m in enumerate((a, b)):
-        uses = _uses({number: factors[side] for number, factors in PRODUCTS.items()}, QUADRANTS)
-        cells = m.where(is_finite("v")).selectExpr(*keys, "0L AS product", "i", "j", "v")
-        for _ in range(depth):
-            cells = cells.selectExpr("*", f"inline({uses}[int(i % 2 * 2 + j % 2)])").selectExpr(
-                *keys, "product * 10 + target AS product", "i div 2 AS i", "j div 2 AS j", "sign * v AS v"
-            )
-        operands.append(Tiles.pack(cells, [*by, "product"], size, sizes[side]))
-    return operands[0] @ operands[1]
-
-
-def _uses(sums: Mapping[int, Sequence[int]], terms: Iterable[int]) -> str:
-    """A constant that lists, for each of `terms` in turn, each `target` sum that uses it and the `sign`."""
-    uses = {term: [] for term in terms}
-    for target, signed_terms in sums.items():
-        for term in signed_terms:
-            uses[abs(term)].append({"target": target, "sign": 1 if term > 0 else -1})
-    return constant_array(uses.values(), "array<struct<target:int,sign:int>>")
+    cells = products.dense_cells(halves.selectExpr(*keys, "half AS n_rows", "half AS n_cols"))
+    return cells.select("*", *named(**quadrants))
 
 
 def _per_pair(a: DataFrame, b: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -118,3 +92,48 @@ def _per_pair(a: DataFrame, b: DataFrame, by: Sequence[str], **aggregates: str)
     pairs = left.unionByName(right, allowMissingColumns=True).groupBy(*quoted(by))
     has_both = "count(left_i) > 0 AND count(right_i) > 0"
     return pairs.agg(*named(**aggregates, _has_both=has_both)).where("_has_both").drop("_has_both")
+
+
+def _product_block(a: Block, b: Block, depth: int) -> Block:
+    return _fully_stored([_product(a.values[0], b.values[0], depth)])
+
+
+def _seven_layers(a: Block, b: Block) -> Block:
+    return _fully_stored([*_seven(a.values[0], b.values[0], 1).values()])
+
+
+def _fully_stored(layers: Sequence[np.ndarray]) -> Block:
+    return Block(np.stack(layers), np.ones(layers[0].shape, bool))
+
+
+def _product(a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    if depth <= 0 or a.size == b.size == 1:
+        return zero_extended_product(a, b)
+    products = _seven(a, b, depth)
+    result = np.empty([2 * side for side in products[1].shape])
+    for quadrant, terms in QUADRANTS.items():
+        _quadrant(result, quadrant)[:] = _signed_sum(products, terms)
+    return result[: a.shape[0], : b.shape[1]]
+
+
+def _seven(a: np.ndarray, b: np.ndarray, depth: int) -> dict[int, np.ndarray]:
+    of_a, of_b = _quadrants(a), _quadrants(b)
+    return {
+        number: _product(_signed_sum(of_a, left), _signed_sum(of_b, right), depth - 1)
+        for number, (left, right) in PRODUCTS.items()
+    }
+
+
+def _quadrants(m: np.ndarray) -> dict[int, np.ndarray]:
+    even = np.zeros([side + side % 2 for side in m.shape])
+    even[: m.shape[0], : m.shape[1]] = m
+    return {quadrant: _quadrant(even, quadrant) for quadrant in QUADRANTS}
+
+
+def _quadrant(m: np.ndarray, quadrant: int) -> np.ndarray:
+    row, column = divmod(quadrant, 10)
+    return m[row - 1 :: 2, column - 1 :: 2]
+
+
+def _signed_sum(parts: Mapping[int, np.ndarray], terms: Sequence[int]) -> np.ndarray:
+    return sum(parts[term] if term > 0 else -parts[-term] for term in terms)

@@ -7,19 +7,16 @@ tiles, where a join of cells would make one row for every single multiplication.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import chain, groupby
 from math import ceil, isqrt
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.numbers import ceil_div
 from ordinal.functions.sql import named, quoted
+from ordinal.operators.blocks import ROW_STRIDE, Multiply, classical_product, sum_of_products
 from ordinal.plans.fanout import repeat_rows
 from ordinal.plans.sizing import rows_per_task, shuffle_partitions
 from ordinal.plans.skew import Salting, salt_pairs
@@ -27,15 +24,13 @@ from ordinal.plans.staging import materialize
 
 Extent = tuple[int, int]
 
-_MIN_SIZE, _FILL_SIZE, _MAX_SIZE = 64, 128, 1_024
+_MIN_SIZE, _FILL_SIZE, _MAX_SIZE = 64, 128, ROW_STRIDE
 _TILES_PER_SIDE = 4
 _PAIRS_PER_TASK = 64
 
 # At most this many partial results are added up in one group; more go through a tree of sums.
 _FAN_IN = 32
 
-_CELLS_PER_BATCH = 1_000_000
-
 
 def extents(*matrices: DataFrame) -> list[Extent]:
     """For each table, the greatest row count and column count of any matrix in it."""
@@ -52,21 +47,25 @@ def tile_size(spark: SparkSession, *sizes: Extent) -> int:
 
 @dataclass(frozen=True)
 class Tiles:
-    """The matrices that the non-null keys `by` tell apart. Products need an `extent` that none of them exceeds."""
+    """The matrices that the non-null keys `by` tell apart. Products need an `extent` that none of them exceeds.
+
+    A cell may have several value `columns`. A tile then lists all values of the first, then of the second, and so on.
+    """
 
     rows: DataFrame
     by: tuple[str, ...]
     size: int
     extent: Extent | None
+    columns: tuple[str, ...] = ("v",)
 
     @classmethod
     def pack(cls, cells: DataFrame, by: Sequence[str], size: int | None = None, extent: Extent | None = None) -> Tiles:
-        """Tile the cells that have a value. In a product, cells that come more than once add up."""
+        """Tile the cells that have a value."""
         size = size or min(_FILL_SIZE, isqrt(rows_per_task(cells.sparkSession)))
         tiles = (
             cells.where("v IS NOT NULL")
             .groupBy(*quoted(by), *named(tile_i=f"i div {size}", tile_j=f"j div {size}"))
-            .agg(*named(offsets=f"collect_list(int(i % {size} * {size} + j % {size}))", values="collect_list(v)"))
+            .agg(*named(offsets=f"collect_list(int(i % {size} * {ROW_STRIDE} + j % {size}))", values="collect_list(v)"))
         )
         return cls(tiles, tuple(by), size, extent)
 
@@ -82,7 +81,7 @@ class Tiles:
 
     def cells(self) -> DataFrame:
         """The stored cells."""
-        return self._unpack(self.rows, "offsets", "values").select(*quoted(self.by), "i", "j", "v")
+        return self._unpack(self.rows, "offsets").select(*quoted(self.by), "i", "j", *self.columns)
 
     def dense_cells(self, shapes: DataFrame) -> DataFrame:
         """Every cell within each matrix's `n_rows` and `n_cols` in `shapes`. The zeros are never shuffled."""
@@ -95,16 +94,16 @@ class Tiles:
         )
         height = f"int(least({size}, n_rows - tile_i * {size}))"
         width = f"int(least({size}, n_cols - tile_j * {size}))"
-        starts = f"sequence(0, ({height} - 1) * {size}, {size})"
+        starts = f"sequence(0, ({height} - 1) * {ROW_STRIDE}, {ROW_STRIDE})"
         every_offset = f"flatten(transform({starts}, start -> sequence(start, start + {width} - 1)))"
         # The stored offsets come first, in step with their values; the others meet a null, read as zero.
         offsets = f"array_union(coalesce(offsets, array()), {every_offset})"
-        tiles = grid.join(self.rows, [*self.by, "tile_i", "tile_j"], "left")
-        cells = self._unpack(tiles, offsets, "coalesce(values, array())")
-        return cells.where("i < n_rows AND j < n_cols").selectExpr(*keys, "i", "j", "coalesce(v, 0) AS v")
+        cells = self._unpack(grid.join(self.rows, [*self.by, "tile_i", "tile_j"], "left"), offsets)
+        filled = (f"coalesce({name}, 0) AS {name}" for name in self.columns)
+        return cells.where("i < n_rows AND j < n_cols").selectExpr(*keys, "i", "j", *filled)
 
-    def __matmul__(self, other: Tiles) -> Tiles:
-        """The products, in doubles. A cell is stored if some inner index has a stored cell on both sides."""
+    def times(self, other: Tiles, multiply: Multiply = classical_product) -> Tiles:
+        """The products, in doubles: for each result tile, the sum of `multiply` over its pairs of tiles."""
         keys, on = quoted(self.by), (*self.by, "tile_k")
         doubles = "CAST(values AS array<double>)"
         left = self.rows.selectExpr(*keys, "tile_i", "tile_j AS tile_k", "offsets", f"{doubles} AS values")
@@ -114,85 +113,28 @@ class Tiles:
         down, inner, across = (ceil(side / self.size) for side in (*self.extent, other.extent[1]))
         salting = salt_pairs(left, right, on, _PAIRS_PER_TASK) if down * across > _PAIRS_PER_TASK else Salting(on)
 
-        partial_sums = self._add_up(salting.join(left, right), "right_offsets", "right_values")
+        partial_sums = self._add_up(salting.join(left, right), multiply)
         while (inner := ceil(inner / _FAN_IN)) > 1:
             partial_sums = self._add_up(partial_sums)
         return Tiles(partial_sums.drop("tile_k"), self.by, self.size, (self.extent[0], other.extent[1]))
 
-    def _add_up(self, terms: DataFrame, *factor: str) -> DataFrame:
-        """Add neighbouring terms of each result tile, after multiplying each by its `factor` if it has one."""
+    def _add_up(self, terms: DataFrame, multiply: Multiply | None = None) -> DataFrame:
+        """Add neighbouring terms of each result tile. A term is a tile, or a pair of tiles to `multiply`."""
         place = [*quoted(self.by), "tile_i", "tile_j"]
+        factor = ["right_offsets", "right_values"] if multiply else []
         grouped = (
             terms.selectExpr(*place, f"tile_k div {_FAN_IN} AS tile_k", "offsets", "values", *factor)
             .repartition(*place, "tile_k")
             .sortWithinPartitions(*place, "tile_k")
         )
-        kernel = partial(_sum_of_products, n_keys=len(place) + 1, size=self.size)
-        return grouped.mapInArrow(kernel, grouped.schema[: len(place) + 3])
-
-    def _unpack(self, tiles: DataFrame, offsets: str, values: str) -> DataFrame:
-        size = self.size
-        return tiles.selectExpr("*", f"inline(arrays_zip({offsets}, {values})) AS (place, v)").selectExpr(
-            "*", f"tile_i * {size} + place div {size} AS i", f"tile_j * {size} + place % {size} AS j"
+        return grouped.mapInArrow(partial(sum_of_products, multiply=multiply), grouped.drop(*factor).schema)
+
+    def _unpack(self, tiles: DataFrame, offsets: str) -> DataFrame:
+        layers = (f"slice(values, {n} * size(offsets) + 1, size(offsets))" for n in range(len(self.columns)))
+        values = ", ".join(f"coalesce({layer}, array())" for layer in layers)
+        cells = tiles.selectExpr("*", f"inline(arrays_zip({offsets}, {values})) AS (place, {', '.join(self.columns)})")
+        return cells.selectExpr(
+            "*",
+            f"tile_i * {self.size} + place div {ROW_STRIDE} AS i",
+            f"tile_j * {self.size} + place % {ROW_STRIDE} AS j",
         )
-
-
-_Block = tuple[np.ndarray, np.ndarray]
-
-
-def _sum_of_products(batches: Iterator[pa.RecordBatch], n_keys: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Multiply the tiles within each row, and add up the successive rows that share their key columns."""
-    first = next(batches, None)
-    if first is None:
-        return
-    schema = first.select(range(n_keys + 2)).schema
-    terms = (term for batch in chain([first], batches) for term in _products(batch, n_keys, size))
-
-    finished, n_cells = [], 0
-    for key, group in groupby(terms, key=itemgetter(0)):
-        values, stored = reduce(_add, map(itemgetter(1), group))
-        rows, columns = stored.nonzero()
-        finished.append((*key, (rows * size + columns).astype(np.int32), values[stored]))
-        n_cells += len(rows)
-        if n_cells >= _CELLS_PER_BATCH:
-            yield pa.record_batch(list(zip(*finished)), schema=schema)
-            finished, n_cells = [], 0
-    if finished:
-        yield pa.record_batch(list(zip(*finished)), schema=schema)
-
-
-def _products(batch: pa.RecordBatch, n_keys: int, size: int) -> Iterator[tuple[tuple, _Block]]:
-    keys = zip(*(column.to_pylist() for column in batch.columns[:n_keys]))
-    factors = [_blocks(batch[n], batch[n + 1], size) for n in range(n_keys, batch.num_columns, 2)]
-    for key, *blocks in zip(keys, *factors):
-        yield key, reduce(_multiply, blocks)
-
-
-def _blocks(offsets: pa.ListArray, values: pa.ListArray, size: int) -> Iterator[_Block]:
-    """Each tile as a dense array and a mask of its stored cells, both no larger than those cells need."""
-    ends = np.cumsum(offsets.value_lengths().to_numpy())[:-1]
-    for places, numbers in zip(*(np.split(column.flatten().to_numpy(), ends) for column in (offsets, values))):
-        rows, columns = np.divmod(places, size)
-        height, width = rows.max(initial=0) + 1, columns.max(initial=0) + 1
-        stored = np.zeros((height, width), bool)
-        stored[rows, columns] = True
-        dense = np.bincount(rows * width + columns, numbers, height * width).astype(np.float64, copy=False)
-        yield dense.reshape(height, width), stored
-
-
-def _multiply(left: _Block, right: _Block) -> _Block:
-    inner = min(left[0].shape[1], right[0].shape[0])
-    (a, in_a), (b, in_b) = (part[:, :inner] for part in left), (part[:inner] for part in right)
-    if in_a.all() or in_b.all():
-        return a @ b, np.outer(in_a.any(axis=1), in_b.any(axis=0))
-    return a @ b, in_a.astype(np.float32) @ in_b.astype(np.float32) > 0
-
-
-def _add(left: _Block, right: _Block) -> _Block:
-    shape = np.maximum(left[0].shape, right[0].shape)
-    total, stored = np.zeros(shape), np.zeros(shape, bool)
-    for values, mask in (left, right):
-        height, width = values.shape
-        total[:height, :width] += values
-        stored[:height, :width] |= mask
-    return total, stored

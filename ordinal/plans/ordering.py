@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordinal.functions.sql import constant_array, quote, quoted, to_json
+from ordinal.functions.sql import constant_array, evaluated_once, quote, quoted, to_json
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ def search_sorted(df: DataFrame, order: Order, points: Sequence[str], into: str)
         steps.append(f"get({candidates}, {node}) AS _point{level}")
         steps.append(f"2 * {node} + if({_comes_after(keys, f'_point{level}')}, 1, 0) AS _node{level}")
         node = f"_node{level}"
-    # Exploding one element stops later filters from inlining the steps, which would double at each level.
-    return df.selectExpr("*", *steps).selectExpr(*quoted(df.columns), f"explode(array({node})) AS {quote(into)}")
+    # Each step uses the one before it twice, so inlining them would double the expression at every level.
+    return df.selectExpr("*", *steps).selectExpr(*quoted(df.columns), f"{evaluated_once(node)} AS {quote(into)}")
 
 
 def _comes_after(keys: Sequence[SortKey], point: str) -> str:

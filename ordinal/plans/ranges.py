@@ -166,7 +166,8 @@ def _sample_splits(df: DataFrame, keys: Sequence[SortKey], n_rows: int, count: i
         .repartition(1)
         .sortWithinPartitions(*(key.column for key in keys))
         .selectExpr(key_as_json(keys))
-        .collect()
+        .toArrow()
+        .column(0)
     )
-    picks = (sample[n * len(sample) // count][0] for n in range(1, count)) if sample else ()
+    picks = (sample[n * len(sample) // count].as_py() for n in range(1, count)) if len(sample) else ()
     return tuple(split for split, _ in groupby(picks))

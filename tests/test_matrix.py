@@ -109,11 +109,18 @@ def test_strassen_down_to_single_cells(spark):
     assert_rows(strassen_matmul(matrix(spark, a), matrix(spark, b), depth=3), cells_of(a @ b))
 
 
-@pytest.mark.parametrize(("a", "b"), [([[3]], [[4]]), (whole_numbers(5, 9), whole_numbers(7, 3, seed=1))])
+@pytest.mark.parametrize(
+    ("a", "b"), [([[3]], [[4]]), ([[3]], [[4, 1], [5, 2]]), (whole_numbers(5, 9), whole_numbers(7, 3, seed=1))]
+)
 def test_the_seven_products(spark, a, b):
     assert_rows(strassen_products(matrix(spark, a), matrix(spark, b)), seven_products(cells_of(a), cells_of(b)))
 
 
+def test_the_seven_products_over_a_long_inner_index(spark):
+    a, b = whole_numbers(2, 70), whole_numbers(70, 2, seed=1)
+    assert_rows(strassen_products(matrix(spark, a), matrix(spark, b)), seven_products(cells_of(a), cells_of(b)))
+
+
 @pytest.mark.parametrize("exponent", [1, 4, 5])
 def test_matrix_power_extends_to_a_square(spark, exponent):
     array = whole_numbers(4, 6)
