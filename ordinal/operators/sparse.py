@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ordinal.functions.numbers import all_finite, is_finite
 from ordinal.functions.sql import named, quoted
 from ordinal.operators.ranking import Ranking
-from ordinal.plans.sizing import rows_per_task, shuffle_partitions
+from ordinal.plans.sizing import rows_per_task, shuffle_partitions, shuffles_sized_for
 from ordinal.plans.skew import Salting, lookup_join, salt_lookups, salt_pairs
 from ordinal.plans.staging import cached, materialize
 
@@ -82,7 +82,8 @@ class ResidentMatrix:
 
 @contextmanager
 def resident(cells: DataFrame) -> Iterator[ResidentMatrix]:
-    """Keep a matrix ready for repeated products for the length of a block, with its heavy columns split."""
-    salting = salt_lookups(cells, ["j"])
-    with cached(salting.left(cells).repartition(shuffle_partitions(cells.sparkSession), *salting.keys)) as kept:
-        yield ResidentMatrix(kept, salting)
+    """Keep a stored matrix ready for repeated products for the length of a block, with its heavy columns split."""
+    with shuffles_sized_for(cells.sparkSession, cells.count()) as partitions:
+        salting = salt_lookups(cells, ["j"])
+        with cached(salting.left(cells).repartition(partitions, *salting.keys)) as kept:
+            yield ResidentMatrix(kept, salting)

@@ -35,16 +35,16 @@ def power_iteration(entries: DataFrame, iterations: int = 20) -> DataFrame:
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
     weights = _weights(entries)
-    indices = weights.selectExpr("explode(array(i, j)) AS i").distinct()
-    vector = materialize(indices.selectExpr("i", "1D AS x"))
     # A zero on the diagonal keeps every index in every product.
-    cells = sum_entries(weights.union(vector.selectExpr("i", "i AS j", "0D AS v")))
+    diagonal = weights.selectExpr("explode(array(i, j)) AS i").selectExpr("i", "i AS j", "0D AS v")
+    cells, found = materialize_with(sum_entries(weights.union(diagonal)), heaviest="max(v)")
+    vector, growth, heaviest = cells.where("i = j").selectExpr("i", "1D AS x"), 1.0, found["heaviest"]
 
     with resident(cells) as matrix:
-        heaviest = matrix.cells.selectExpr("max(v)").first()[0]
-        remaining, stride, growth = iterations, _PRODUCTS_PER_SCALING, 1.0
+        remaining, stride = iterations, _PRODUCTS_PER_SCALING
         while remaining and growth and heaviest:
             # Scaling commutes with the product, so only the last iteration needs a scaled vector to start from.
+            # In between, weights of at most 1 rule out overflow, and a near underflow means going step by step.
             steps = max(1, min(stride, remaining - 1))
             product = vector.selectExpr("i", f"x / {double(growth)} AS x")
             for _ in range(steps):

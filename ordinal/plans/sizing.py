@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import SparkSession
@@ -19,13 +21,15 @@ MAX_TASKS = 65_536
 # Where a single task merges a sketch or short list from each input task, there are at most this many.
 MAX_PARTIAL_RESULTS = 8_192
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -34,3 +38,18 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     for_memory = ceil(n_rows / rows_per_task(spark))
     for_speed = min(cores * ceil(for_memory / cores), ceil(n_rows / MIN_ROWS_PER_TASK))
     return min(MAX_TASKS, max(1, for_memory, for_speed))
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, n_rows: int) -> Iterator[int]:
+    """Set the session's shuffle partitions by a row count for the length of a block, and yield their number.
+
+    This is for the shuffles that adaptive execution cannot resize: those that must line up with a cached
+    table or with a stream's state.
+    """
+    earlier, partitions = shuffle_partitions(spark), task_count(spark, n_rows)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield partitions
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, earlier)

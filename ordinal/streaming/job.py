@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordinal.functions.sql import constant_array, quote, to_json
+from ordinal.plans.sizing import shuffles_sized_for
 from ordinal.plans.staging import cached, scratch_folder
 
 
@@ -71,13 +72,14 @@ def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, arrival: str =
     """
     spark, time = table.sparkSession, quote(arrival)
     shares = constant_array([n / n_batches for n in range(1, n_batches + 1)], "double")
-    found = table.selectExpr(to_json(f"percentile_approx({time}, {shares}, 100)")).first()[0]
+    n_rows, found = table.selectExpr("count(1)", to_json(f"percentile_approx({time}, {shares}, 100)")).first()
     cuts = constant_array([found], f"array<{table.schema[arrival].dataType.simpleString()}>")
     arrived = ["false", *(f"{time} <= {cuts}[0][{n}]" for n in range(n_batches - 1)), "true"]
 
     inbox = scratch_folder(spark, "inbox")
     stream = spark.readStream.schema(table.schema).parquet(inbox)
-    for earlier, by_now in pairwise(arrived):
-        table.where(f"{by_now} AND NOT ({earlier})").write.mode("append").parquet(inbox)
-        job.start(stream).awaitTermination()
+    with shuffles_sized_for(spark, n_rows):
+        for earlier, by_now in pairwise(arrived):
+            table.where(f"{by_now} AND NOT ({earlier})").write.mode("append").parquet(inbox)
+            job.start(stream).awaitTermination()
     return job.result()

@@ -10,7 +10,7 @@ import pytest
 from ordinal.plans.fanout import repeat_rows
 from ordinal.plans.ordering import desc, search_sorted
 from ordinal.plans.ranges import RANGE, EvenRanges, SampledRanges, plan_ranges
-from ordinal.plans.sizing import MAX_TASKS, ROWS_PER_TASK, task_count
+from ordinal.plans.sizing import MAX_TASKS, ROWS_PER_TASK, shuffle_partitions, shuffles_sized_for, task_count
 from ordinal.plans.skew import lookup_join, salt_lookups, salt_pairs
 from ordinal.plans.staging import materialize, materialize_with
 from tests.support import INF, NAN, assert_rows, rank_of, rows_of, table
@@ -26,6 +26,14 @@ def test_task_count_follows_the_rows_up_to_a_bound(spark):
     assert task_count(spark, 10**13) == MAX_TASKS
 
 
+def test_resized_shuffles_are_put_back_after_a_failure(spark):
+    earlier = shuffle_partitions(spark)
+    with pytest.raises(KeyError), shuffles_sized_for(spark, 10):
+        assert shuffle_partitions(spark) == 1
+        raise KeyError
+    assert shuffle_partitions(spark) == earlier
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 5, 16, MAX_TASKS - 1])
 def test_search_sorted_equals_bisect(spark, n_points):
     points = [n // 2 * 3 for n in range(n_points)]
