@@ -7,6 +7,7 @@ combines the window over its own range with the *carry*, the merged summary of t
 from __future__ import annotations
 
 import decimal
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -31,26 +32,28 @@ class Frames:
 
 
 @dataclass(frozen=True)
-class Aggregate:
+class Aggregate(ABC):
     term: str
 
+    @abstractmethod
     def summary(self, ranges: Ranges) -> str:
         """The SQL aggregate that summarises a slot, in the type of the carry."""
-        raise NotImplementedError
 
     def portable(self, summary: str) -> str:
         """The summary in a form that can be collected and embedded again without loss."""
         return summary
 
+    @abstractmethod
     def merge(self, earlier: Any, later: Any) -> Any:
-        raise NotImplementedError
+        """The summary of two neighbouring slots together."""
 
+    @abstractmethod
     def local(self, frames: Frames) -> str:
         """The window expression over the row's own range."""
-        raise NotImplementedError
 
+    @abstractmethod
     def combine(self, local: str, carry: str) -> str:
-        raise NotImplementedError
+        """The row's result from that window's value and the carry, which is null if there is nothing to carry."""
 
     def running(self, summaries: Sequence[Any]) -> list[Any]:
         """The merge of no summaries, of the first, of the first two and so on. None stands for nothing."""

@@ -1,10 +1,10 @@
 """Count the out-of-order pairs of a sequence without forming any pair.
 
-The elements are cut into ranges twice, by position and by value. An inverted pair then lies
+The elements are cut into ranges twice: *stretches* by position and *bands* by value. An inverted pair lies
 
-* in one position range, where that range's task counts it,
-* in two position ranges but one value range, where that range's task counts it, or
-* in different ranges both ways, where it follows from the counts in the grid of ranges.
+* in one stretch, where that stretch's task counts it,
+* in two stretches but one band, where that band's task counts it, or
+* in two stretches and two bands, where it follows from the sizes of the cells in their grid.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ def count_inversions(seq: DataFrame) -> DataFrame:
     by_position, by_value = plan_ranges(values, "idx"), plan_ranges(values, ["val", "idx"])
     n_stretches = by_position.count
 
-    nearby = by_position.distribute(values).groupBy(RANGE).applyInArrow(_position_range, "pairs bigint")
+    nearby = by_position.distribute(values).groupBy(RANGE).applyInArrow(_count_stretch, "pairs bigint")
     grid = (
         by_value.distribute(by_position.label(values).selectExpr("idx", "val", f"{RANGE} AS stretch"))
         .groupBy(RANGE)
         .applyInArrow(
-            lambda rows: _value_range(rows, n_stretches),
+            lambda rows: _count_band(rows, n_stretches),
             "band int, stretch int, n bigint, n_later bigint, pairs bigint",
         )
     )
@@ -44,13 +44,13 @@ def count_inversions(seq: DataFrame) -> DataFrame:
     )
 
 
-def _position_range(rows: pa.Table) -> pa.Table:
+def _count_stretch(rows: pa.Table) -> pa.Table:
     in_order = rows["val"].to_numpy()[np.argsort(rows["idx"].to_numpy(), kind="stable")]
     return pa.table({"pairs": [_inversions(np.argsort(in_order, kind="stable"))]})
 
 
-def _value_range(rows: pa.Table, n_stretches: int) -> pa.Table:
-    """This value range's line of the grid, with the inversions inside it entered in the first cell."""
+def _count_band(rows: pa.Table, n_stretches: int) -> pa.Table:
+    """One band's cells: their sizes, the sizes of the later ones, and, in the first cell, the band's own count."""
     stretches = rows["stretch"].to_numpy()
     sizes = np.bincount(stretches, minlength=n_stretches)
     pairs = np.zeros_like(sizes)

@@ -61,8 +61,10 @@ def _splice(links: DataFrame, seed: int) -> DataFrame:
     nodes = ends.groupBy("node").agg(
         *named(**{f"in_{name}": f"max(if(is_incoming = 1, {name}, NULL))" for name in _LINK}),
         *named(**{f"out_{name}": f"max(if(is_incoming = 0, {name}, NULL))" for name in _LINK}),
+        *named(is_fork="greatest(count_if(is_incoming = 1), count_if(is_incoming = 0)) > 1"),
     )
-    decided = nodes.selectExpr(
+    checked = nodes.where("if(is_fork, raise_error('two links start or end at position ' || node), true)")
+    decided = checked.selectExpr(
         "*",
         f"in_idx IS NOT NULL AND xxhash64({seed}, node) < xxhash64({seed}, in_idx) AS owns_in",
         f"out_to IS NOT NULL AND xxhash64({seed}, node) <= xxhash64({seed}, out_to) AS owns_out",

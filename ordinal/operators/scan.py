@@ -21,7 +21,7 @@ from ordinal.functions.numbers import LONG_MAX
 from ordinal.functions.sql import as_column, constant_array, named, quote, quoted
 from ordinal.operators.aggregates import Aggregate, Count, Frames, Sum, Total
 from ordinal.plans.ordering import Order, sort_keys
-from ordinal.plans.ranges import RANGE, SLOT, Ranges, plan_ranges
+from ordinal.plans.ranges import RANGE, Ranges, plan_ranges
 
 
 class Scan:
@@ -46,7 +46,7 @@ class Scan:
         return self.running(name)[-1]
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add one column per aggregate. The result is in order, within and across its partitions.
+        """Add one column per aggregate. Without groups, the result is in order within and across its partitions.
 
         `df` is the summarised table, or any table with the same summaries, such as one in which rows
         with equal keys were added up. Rows that come from `Ranges.distribute` are not shuffled again.
@@ -56,7 +56,7 @@ class Scan:
         others = quoted(name for name in df.columns if name not in self.aggregates)
         local = [f"{each.local(frames)} AS {quote(name)}" for name, each in aggregates]
         combined = [f"{each.combine(quote(name), self._carry(name))} AS {quote(name)}" for name, each in aggregates]
-        slot = [] if SLOT in df.columns else [SLOT]
+        slot = [] if RANGE in df.columns else [self.ranges.slot]
         return rows.selectExpr(*others, *slot, *local).selectExpr(*others, *combined)
 
     def _summarise(self, df: DataFrame) -> list[str]:
@@ -86,7 +86,7 @@ class Scan:
             for stretch in self.ranges.stretches()
             for carry in aggregate.carries(summaries[stretch.start : stretch.stop])
         ]
-        return f"{constant_array(carries, self._types[name].simpleString())}[{SLOT}]"
+        return f"{constant_array(carries, self._types[name].simpleString())}[{self.ranges.slot}]"
 
 
 def scan(df: DataFrame, order: Order = "idx", by: Sequence[str] = (), **aggregates: Aggregate) -> DataFrame:

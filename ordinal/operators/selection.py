@@ -19,7 +19,7 @@ from ordinal.functions.sql import constant_array, named, quoted
 from ordinal.operators.aggregates import Position, Sum, Total
 from ordinal.operators.scan import Scan, scan
 from ordinal.plans.ordering import Order, SortKey, sort_keys
-from ordinal.plans.ranges import RANGE, SLOT, plan_ranges
+from ordinal.plans.ranges import RANGE, plan_ranges
 from ordinal.plans.sizing import MAX_PARTIAL_RESULTS
 from ordinal.plans.skew import lookup_join, salt_lookups
 from ordinal.plans.staging import materialize
@@ -59,7 +59,7 @@ class Distribution:
         wanted = f"{constant_array(by_range, f'array<struct<target:int,k:{k_type}>>')}[{RANGE}]"
 
         candidates = self._ranges.label(self._rows).where(f"size({wanted}) > 0")
-        distinct = candidates.groupBy(RANGE, SLOT, *self._keys).agg(*named(weight="sum(weight)"))
+        distinct = candidates.groupBy(RANGE, *self._keys).agg(*named(weight="sum(weight)"))
         return (
             self._scan.apply(distinct)
             .selectExpr(f"inline({wanted})", *self._keys, "weight", "weight_through")

@@ -22,7 +22,7 @@ from ordinal.operators.scan import Scan, cumulative_weights, scan
 from ordinal.operators.sequence import to_sequence
 from ordinal.plans.fanout import repeat_rows
 from ordinal.plans.ordering import SortKey, desc
-from ordinal.plans.ranges import RANGE, SLOT, plan_ranges
+from ordinal.plans.ranges import RANGE, plan_ranges
 from ordinal.plans.staging import materialize
 
 _TOP_K_RANGES = 64
@@ -85,7 +85,7 @@ def top_k(seq: DataFrame, k: int | Fraction) -> DataFrame:
     numbering = Scan(values, ranges, place=Position())
     starts = [rows or 0 for rows in numbering.running("place")[:-1]]
     leading = numbering.apply(ranges.distribute(values, first=max(1, bisect_left(starts, k))))
-    return leading.where(f"place < {k:d}").withColumn("place", F.expr("place + 1")).drop(RANGE, SLOT)
+    return leading.where(f"place < {k:d}").withColumn("place", F.expr("place + 1")).drop(RANGE)
 
 
 def equal_depth_buckets(seq: DataFrame, n_buckets: int) -> DataFrame:

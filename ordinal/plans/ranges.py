@@ -11,6 +11,7 @@ the table is spread over a third of the ranges.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -34,7 +35,7 @@ _DENSE_SHARE = 0.4
 
 
 @dataclass(frozen=True)
-class Ranges:
+class Ranges(ABC):
     """Ranges over the order `by, order`, numbered from 0.
 
     Rows are also labelled with a *slot*, the unit for which summaries are kept. Without groups the
@@ -52,6 +53,11 @@ class Ranges:
     def keys(self) -> tuple[SortKey, ...]:
         return sort_keys(self.by) + self.order
 
+    @property
+    def slot(self) -> str:
+        """The column that holds a row's slot."""
+        return SLOT if self.by else RANGE
+
     @property
     def n_slots(self) -> int:
         return 3 * self.count if self.by else self.count
@@ -74,11 +80,12 @@ class Ranges:
 
     def summarise(self, df: DataFrame, **aggregates: str) -> list[Row | None]:
         """One row of aggregates per slot, or None for an empty slot."""
-        found = {row[SLOT]: row for row in self.label(df).groupBy(SLOT).agg(*named(**aggregates)).collect()}
+        found = {row[self.slot]: row for row in self.label(df).groupBy(self.slot).agg(*named(**aggregates)).collect()}
         return [found.get(slot) for slot in range(self.n_slots)]
 
+    @abstractmethod
     def _label(self, df: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """Add the columns RANGE and, if there are groups, SLOT."""
 
 
 @dataclass(frozen=True)
@@ -89,8 +96,7 @@ class EvenRanges(Ranges):
     width: int
 
     def _label(self, df: DataFrame) -> DataFrame:
-        number = f"int(({quote(self.order[0].name)} - {self.low}L) div {self.width})"
-        return df.selectExpr("*", f"{number} AS {RANGE}", f"{number} AS {SLOT}")
+        return df.selectExpr("*", f"int(({quote(self.order[0].name)} - {self.low}L) div {self.width}) AS {RANGE}")
 
 
 @dataclass(frozen=True)
@@ -102,6 +108,7 @@ class SampledRanges(Ranges):
     def stretches(self) -> list[range]:
         if not self.by:
             return super().stretches()
+        # A group that holds n splits runs through 3n - 1 slots. A slot of whole groups lies on either side of it.
         stretches = [range(0, 2)]
         for _, splits in groupby(self.splits, key=self._group_of):
             start = stretches[-1].stop
@@ -114,16 +121,13 @@ class SampledRanges(Ranges):
         return [key.get(f"k{n}") for n in range(len(self.by))]
 
     def _label(self, df: DataFrame) -> DataFrame:
-        slot = RANGE
-        if self.by:
-            splits = constant_keys(df, self.by, self.splits)
-            comes_in = self._shares_group(f"get({splits}, {RANGE} - 1)")
-            goes_on = self._shares_group(f"get({splits}, {RANGE})")
-            slot = (
-                f"3 * {RANGE} + CASE WHEN {RANGE} > 0 AND {comes_in} THEN 0"
-                f" WHEN {RANGE} < {self.count - 1} AND {goes_on} THEN 2 ELSE 1 END"
-            )
-        return search_sorted(df, self.keys, self.splits, RANGE).selectExpr("*", f"{slot} AS {SLOT}")
+        labelled = search_sorted(df, self.keys, self.splits, RANGE)
+        if not self.by:
+            return labelled
+        splits = constant_keys(df, self.by, self.splits)
+        comes_in = f"{RANGE} > 0 AND {self._shares_group(f'get({splits}, {RANGE} - 1)')}"
+        goes_on = f"{RANGE} < {self.count - 1} AND {self._shares_group(f'get({splits}, {RANGE})')}"
+        return labelled.selectExpr("*", f"3 * {RANGE} + if({comes_in}, 0, if({goes_on}, 2, 1)) AS {SLOT}")
 
     def _shares_group(self, split: str) -> str:
         return " AND ".join(f"{quote(name)} <=> {split}.k{n}" for n, name in enumerate(self.by))
@@ -135,26 +139,25 @@ def plan_ranges(df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least
     Rows with equal keys always share a range, so a key that can be very common needs a tie-breaker.
     """
     by, order = tuple(by), sort_keys(order)
-    keys = sort_keys(by) + order
-    position = quote(keys[0].name)
-    is_position = not by and order == (SortKey(keys[0].name),) and _is_integral(df, keys[0].name)
-    if is_position:
-        n_rows, n_known, low, high = df.selectExpr(
-            "count(1)", f"count({position})", f"min({position})", f"max({position})"
-        ).first()
-    else:
-        n_rows = df.count()
+    n_rows, span = (df.count(), None) if by else _count_and_span(df, order)
     count = max(task_count(df.sparkSession, n_rows), min(at_least, n_rows // MIN_ROWS_PER_TASK, MAX_TASKS))
-
-    if is_position and 0 < n_known == n_rows and n_rows >= _DENSE_SHARE * (high - low):
+    if span:
+        low, high = span
         width = (high - low) // count + 1
         return EvenRanges(by, order, n_rows, (high - low) // width + 1, low, width)
-    splits = _sample_splits(df, keys, n_rows, count) if count > 1 else ()
+    splits = _sample_splits(df, sort_keys(by) + order, n_rows, count) if count > 1 else ()
     return SampledRanges(by, order, n_rows, len(splits) + 1, splits)
 
 
-def _is_integral(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, IntegralType)
+def _count_and_span(df: DataFrame, order: Sequence[SortKey]) -> tuple[int, tuple[int, int] | None]:
+    """The row count and, if the order is one dense and ascending integer column, its least and greatest value."""
+    key = order[0]
+    if len(order) > 1 or key.descending or not isinstance(df.schema[key.name].dataType, IntegralType):
+        return df.count(), None
+    measures = (f"{measure}({quote(key.name)})" for measure in ("count", "min", "max"))
+    n_rows, n_known, low, high = df.selectExpr("count(1)", *measures).first()
+    is_dense = 0 < n_known == n_rows and n_rows >= _DENSE_SHARE * (high - low)
+    return n_rows, (low, high) if is_dense else None
 
 
 def _sample_splits(df: DataFrame, keys: Sequence[SortKey], n_rows: int, count: int) -> tuple[str, ...]:

@@ -36,6 +36,11 @@ def test_degenerate_maps(spark, tiny_tasks, links):
     assert_rows(rank_links(table(spark, links.items(), LINKS)), brute_force.ranked_links(links))
 
 
+def test_links_that_meet_are_refused(spark, tiny_tasks):
+    with pytest.raises(Exception, match="two links start or end at position 5"):
+        rank_links(table(spark, [*pairwise(range(20)), (99, 5)], LINKS))
+
+
 def test_power_iteration_with_split_columns(spark, tiny_tasks):
     assert_rows(power_iteration(table(spark, ENTRIES, CELLS), 6), brute_force.iterated_power(ENTRIES, 6))
 
