@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from ordinal.functions.numbers import checked_bigint
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.aggregates import Count, Latest, Max, Next, Position, Previous, Sum
-from ordinal.operators.scan import Scan, scan
+from ordinal.operators.scan import Scan, scan, scan_further
 from ordinal.plans.lookback import IS_OWN, TASK, distribute_with_lookback, fine_ranges
-from ordinal.plans.ranges import plan_ranges
+from ordinal.plans.ranges import RANGE, plan_ranges
 from ordinal.plans.sizing import rows_per_task
 
 
@@ -84,7 +84,7 @@ def drawdown(seq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the running `balance` from 0, its `peak` so far and the `drawdown` from that peak."""
     ranges = plan_ranges(seq, "idx", by)
     balances = Scan(seq, ranges, balance=Sum("coalesce(val, 0)")).apply(ranges.distribute(seq))
-    peaks = Scan(balances, ranges, peak=Max("greatest(balance, 0)")).apply(balances)
+    peaks = scan_further(balances, ranges, peak=Max("greatest(balance, 0)"))
     return peaks.selectExpr(*quoted(seq.columns), "balance", "peak", "peak - balance AS drawdown")
 
 
@@ -92,8 +92,8 @@ def run_length_encode(seq: DataFrame) -> DataFrame:
     """One row per run of equal values: `run_no`, `first_idx`, `run_length` and `val`. Null equals null."""
     ranges = plan_ranges(seq, "idx")
     rows = Scan(seq, ranges, start=Position(), before=Previous("val")).apply(ranges.distribute(seq))
-    starts = rows.where("start = 0 OR NOT (val <=> before)")
-    runs = Scan(starts, ranges, run_no=Position(), stop=Next("start")).apply(starts)
+    starts = rows.where("start = 0 OR NOT (val <=> before)").select(RANGE, "idx", "val", "start")
+    runs = scan_further(starts, ranges, run_no=Position(), stop=Next("start"))
     length = f"coalesce(stop, {ranges.n_rows}) - start"
     return runs.selectExpr("run_no", "idx AS first_idx", f"{length} AS run_length", "val")
 

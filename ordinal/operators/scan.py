@@ -10,7 +10,7 @@ input through `materialize` first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -22,6 +22,7 @@ from ordinal.functions.sql import as_column, constant_array, named, quote, quote
 from ordinal.operators.aggregates import Aggregate, Count, Frames, Sum, Total
 from ordinal.plans.ordering import Order, sort_keys
 from ordinal.plans.ranges import RANGE, Ranges, plan_ranges
+from ordinal.plans.staging import materialize
 
 
 class Scan:
@@ -52,12 +53,15 @@ class Scan:
         with equal keys were added up. Rows that come from `Ranges.distribute` are not shuffled again.
         """
         rows = df if RANGE in df.columns else self.ranges.distribute(df)
-        frames, aggregates = Frames(self.ranges), self.aggregates.items()
-        others = quoted(name for name in df.columns if name not in self.aggregates)
-        local = [f"{each.local(frames)} AS {quote(name)}" for name, each in aggregates]
-        combined = [f"{each.combine(quote(name), self._carry(name))} AS {quote(name)}" for name, each in aggregates]
-        slot = [] if RANGE in df.columns else [self.ranges.slot]
-        return rows.selectExpr(*others, *slot, *local).selectExpr(*others, *combined)
+        return self.add_carries(_within_ranges(rows, self.ranges, self.aggregates), df.columns)
+
+    def add_carries(self, partial: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Turn results within ranges into results over the whole table, and keep `columns` beside them."""
+        results = [
+            f"{aggregate.combine(_local(name), self._carry(name))} AS {quote(name)}"
+            for name, aggregate in self.aggregates.items()
+        ]
+        return partial.selectExpr(*quoted(name for name in columns if name not in self.aggregates), *results)
 
     def _summarise(self, df: DataFrame) -> list[str]:
         """Collect the summaries, and name the integer sums whose partial results might pass 64 bits."""
@@ -99,6 +103,16 @@ def scan(df: DataFrame, order: Order = "idx", by: Sequence[str] = (), **aggregat
     return Scan(df, plan_ranges(df, order, by), **aggregates).apply(df)
 
 
+def scan_further(rows: DataFrame, ranges: Ranges, /, **aggregates: Aggregate) -> DataFrame:
+    """Add aggregates over the output of an earlier scan, whose rows still lie in their `ranges`.
+
+    Summarising such rows first would shuffle and sort the table twice. So the windows run first, their
+    results are staged, and the summaries are taken from the staged table.
+    """
+    partial = materialize(_within_ranges(rows, ranges, aggregates))
+    return Scan(partial, ranges, **aggregates).add_carries(partial, rows.columns)
+
+
 def prefix_sum(
     df: DataFrame, value: str = "val", order: Order = "idx", by: Sequence[str] = (), into: str = "running_sum"
 ) -> DataFrame:
@@ -130,3 +144,12 @@ def cumulative_weights(df: DataFrame, order: Order, by: Sequence[str] = (), **we
     through = {f"{name}_through": Sum(quote(name)) for name in weights}
     totals = {f"{name}_total": Total(quote(name)) for name in weights}
     return Scan(weighed, plan_ranges(weighed, order, by), **through, **totals).apply(distinct)
+
+
+def _within_ranges(rows: DataFrame, ranges: Ranges, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    frames = Frames(ranges)
+    return rows.selectExpr("*", *(f"{each.local(frames)} AS {_local(name)}" for name, each in aggregates.items()))
+
+
+def _local(name: str) -> str:
+    return quote(f"_local_{name}")

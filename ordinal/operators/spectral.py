@@ -25,6 +25,9 @@ _SAFE_SCALE = 1e-100
 _PRODUCTS_PER_SWEEP = 6
 _SWEEPS_REMEMBERED = 5
 
+# Mixing sweeps is faster, but only plain ones are sure to converge, so it is given up after this many.
+_MIXED_SWEEPS = 25
+
 
 def power_iteration(entries: DataFrame, iterations: int = 20) -> DataFrame:
     """Approach the dominant eigenvector from all ones, scaling the vector so that its greatest element is 1.
@@ -80,7 +83,7 @@ def stationary_distribution(
             for _ in range(_PRODUCTS_PER_SWEEP):
                 vector = matrix.times(vector, x="sum(stays) * (1 + sum(v * x))")
 
-            depth = min(sweep + 1, _SWEEPS_REMEMBERED)
+            depth = min(sweep + 1, _SWEEPS_REMEMBERED) if sweep < _MIXED_SWEEPS else 1
             history, found = _record_sweep(history, vector, depth)
             if found["change"] <= tolerance:
                 return history.selectExpr("i", f"x / {double(found['total'])} AS probability")

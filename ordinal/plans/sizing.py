@@ -47,9 +47,12 @@ def shuffles_sized_for(spark: SparkSession, n_rows: int) -> Iterator[int]:
     This is for the shuffles that adaptive execution cannot resize: those that must line up with a cached
     table or with a stream's state.
     """
-    earlier, partitions = shuffle_partitions(spark), task_count(spark, n_rows)
+    earlier, partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None), task_count(spark, n_rows)
     spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         yield partitions
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
+        if earlier is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, earlier)

@@ -129,7 +129,7 @@ FROM int_sequence WINDOW w AS (ORDER BY idx ROWS 999 PRECEDING)
 
 def running_drawdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running balance of the amounts, its peak so far and the fall from that peak."""
-    return running.drawdown(load_table(spark, sf_dir, "int_sequence")).select("idx", "balance", "peak", "drawdown")
+    return running.drawdown(load_table(spark, sf_dir, "int_sequence").select("idx", "val")).drop("val")
 
 
 RUNNING_DRAWDOWN_SQL = """

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.aggregates import Frames
+from ordinal.operators.scan import prefix_sum
 from ordinal.plans.ordering import Order
 from ordinal.plans.ranges import Ranges, plan_ranges
-from ordinal.plans.staging import materialize
+from ordinal.plans.staging import cached, materialize
 
 _BYTE_ORDER_MARK = "decode(X'EFBBBF', 'UTF-8')"
 
@@ -59,8 +60,7 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     lines = materialize(located.select("path", "_start", "_id", *named(**parsed)))
 
     splits = lines.groupBy("path", "_start").agg(*named(_first_id="min(_id)", _size="count(1)"))
-    # This window holds one row per input split, no more than Spark's own list of tasks for the scan.
-    file = f"PARTITION BY {', '.join(quoted(keys))}" if keys else ""
-    shift = f"sum(_size) OVER ({file} ORDER BY path, _start) - _size - _first_id AS _shift"
-    shifts = materialize(splits.select("*", *named(**keys)).selectExpr("path", "_start", *quoted(keys), shift))
+    with cached(splits.select("*", *named(**keys))) as keyed:
+        ends = prefix_sum(keyed, "_size", ["path", "_start"], list(keys), into="_end")
+        shifts = materialize(ends.selectExpr("path", "_start", *quoted(keys), "_end - _size - _first_id AS _shift"))
     return lines.join(shifts, ["path", "_start"]).selectExpr(*quoted(keys), "_id + _shift AS line_no", *quoted(parsed))

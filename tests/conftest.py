@@ -21,9 +21,12 @@ def spark():
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                " -XX:MetaspaceSize=512m"
             ),
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": 2_000,
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
