@@ -95,7 +95,7 @@ def components(spark: SparkSession, args: Namespace) -> None:
 
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep a result up to date from a folder into which elements arrive."""
-    _follow(FEED_JOBS[args.job](spark, args.output), "element_feed", args)
+    _follow(FEED_JOBS[args.job](spark, args.output, args.max_disorder), "element_feed", args)
 
 
 def follow_changes(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +139,7 @@ def build_parser() -> ArgumentParser:
 
     feed = command(follow_feed, "input", "output")
     feed.add_argument("--job", choices=FEED_JOBS, required=True)
+    feed.add_argument("--max-disorder", help="how far out of arrival order new elements can be, such as '1 hour'")
     changes = command(follow_changes, "sequence", "input", "output")
     for follower in (feed, changes, command(follow_entries, "vector", "input", "output")):
         follower.add_argument("--every", help="such as '1 minute'; without it, stop when nothing new is left")

@@ -15,7 +15,6 @@ from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import LongType
 
 from ordinal.functions.numbers import LONG_MAX
 from ordinal.functions.sql import as_column, constant_array, named, quote, quoted
@@ -65,23 +64,20 @@ class Scan:
 
     def _summarise(self, df: DataFrame) -> list[str]:
         """Collect the summaries, and name the integer sums whose partial results might pass 64 bits."""
-        summaries = {name: aggregate.summary(self.ranges) for name, aggregate in self.aggregates.items()}
-        self._types = {field.name: field.dataType for field in df.agg(*named(**summaries)).schema}
-        wanted = {name: aggregate.portable(summaries[name]) for name, aggregate in self.aggregates.items()}
-        integer_sums = [
-            name
-            for name, aggregate in self.aggregates.items()
-            if isinstance(aggregate, Sum) and self._types[name] == LongType()
-        ]
-        for name in integer_sums:
-            term = self.aggregates[name].term
-            wanted |= {name: f"try_sum({term})", f"_magnitude_{name}": f"sum(abs(double({term})))"}
+        plain = {name: aggregate.summary(self.ranges) for name, aggregate in self.aggregates.items()}
+        self._types = dict(df.agg(*named(**plain)).dtypes)
+
+        wanted, magnitudes = {}, {}
+        for name, aggregate in self.aggregates.items():
+            wanted[name] = aggregate.portable(plain[name])
+            if isinstance(aggregate, Sum) and self._types[name] == "bigint":
+                magnitudes[name] = f"_magnitude_{name}"
+                wanted |= {name: f"try_sum({aggregate.term})", magnitudes[name]: f"sum(abs(double({aggregate.term})))"}
 
         slots = self.ranges.summarise(df, **wanted)
-        self.summaries = {name: [slot and slot[name] for slot in slots] for name in wanted}
-        return [
-            name for name in integer_sums if sum(filter(None, self.summaries[f"_magnitude_{name}"])) > LONG_MAX / 2
-        ]
+        found = {name: [slot[name] if slot else None for slot in slots] for name in wanted}
+        self.summaries = {name: found[name] for name in self.aggregates}
+        return [name for name, magnitude in magnitudes.items() if sum(filter(None, found[magnitude])) > LONG_MAX / 2]
 
     def _carry(self, name: str) -> str:
         aggregate, summaries = self.aggregates[name], self.summaries[name]
@@ -90,7 +86,7 @@ class Scan:
             for stretch in self.ranges.stretches()
             for carry in aggregate.carries(summaries[stretch.start : stretch.stop])
         ]
-        return f"{constant_array(carries, self._types[name].simpleString())}[{self.ranges.slot}]"
+        return f"{constant_array(carries, self._types[name])}[{self.ranges.slot}]"
 
 
 def scan(df: DataFrame, order: Order = "idx", by: Sequence[str] = (), **aggregates: Aggregate) -> DataFrame:

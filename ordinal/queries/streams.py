@@ -16,7 +16,8 @@ from ordinal.streaming.summaries import DailyPercentiles, HourlyMedian, RunningT
 
 def stream_append_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each element's position and running total in order of arrival, assigned exactly once."""
-    return replay(load_table(spark, sf_dir, "element_feed"), AppendSequence(spark, scratch_folder(spark, "stream")))
+    job = AppendSequence(spark, scratch_folder(spark, "stream"), max_disorder="1 hour")
+    return replay(load_table(spark, sf_dir, "element_feed"), job)
 
 
 STREAM_APPEND_SEQUENCE_SQL = """

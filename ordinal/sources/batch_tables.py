@@ -65,6 +65,10 @@ class SnapshotTable(AppendTable):
         return range(n_batches)[-1:]
 
 
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class TieredTable(AppendTable):
     """A large table that batches are merged into without rewriting all of it each time.
@@ -75,7 +79,7 @@ class TieredTable(AppendTable):
     merges at most that many folders.
     """
 
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] = _keep_all
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         absorbed = sorted(set(self._live(batch_id)) - set(self._live(batch_id + 1)))

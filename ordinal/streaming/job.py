@@ -15,6 +15,9 @@ from ordinal.functions.sql import constant_array, quote, to_json
 from ordinal.plans.sizing import shuffles_sized_for
 from ordinal.plans.staging import cached, scratch_folder
 
+# A watermark needs an instant after 1970. This one keeps the order of `arrived_at` in any time zone.
+_ARRIVAL_INSTANT = "timestamp_seconds((arrived_at - timestamp_ntz '0001-01-01') div INTERVAL 1 SECOND)"
+
 
 class StreamJob(ABC):
     """A job that keeps tables under `folder` up to date from a stream.
@@ -53,9 +56,24 @@ class StreamJob(ABC):
             self.absorb(rows, batch_id)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each element of a feed once. A repeat may come however late, so no watermark can expire the ids."""
-    return feed.mapInArrow(_thin_out, feed.schema).dropDuplicates(["element_id"])
+class FeedJob(StreamJob):
+    """A job on a feed that may deliver an element several times, with all columns equal. It counts once.
+
+    By default every id is remembered, so elements may come in any order. A `max_disorder` such as
+    "1 hour" bounds that state. It promises that no element is first delivered after another whose
+    `arrived_at` is that much later, so that anything older must be a repeat, however late it comes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.max_disorder = max_disorder
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        thinned = stream.mapInArrow(_thin_out, stream.schema)
+        if self.max_disorder is None:
+            return thinned.dropDuplicates(["element_id"])
+        timed = thinned.selectExpr("*", f"{_ARRIVAL_INSTANT} AS _arrival").withWatermark("_arrival", self.max_disorder)
+        return timed.dropDuplicates(["element_id", "_arrival"]).drop("_arrival")
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,70 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.numbers import WIDE_INTEGER, add_known, checked_bigint
+from ordinal.functions.sql import named
 from ordinal.operators.aggregates import Position, Sum
 from ordinal.operators.changes import apply_changes, latest_changes
 from ordinal.operators.scan import scan
 from ordinal.operators.sequence import to_sequence
-from ordinal.plans.staging import cached
 from ordinal.sources.batch_tables import AppendTable, SnapshotTable, TieredTable
-from ordinal.streaming.job import StreamJob, first_deliveries
+from ordinal.streaming.job import FeedJob, StreamJob
 
 
-class AppendSequence(StreamJob):
+class AppendSequence(FeedJob):
     """Give each arriving element the next position `idx` and its `running_sum`. A written row never changes.
 
-    The job keeps no state beside the sequence. A repeat has the `arrived_at` of its first delivery, so
-    it can only match stored rows from the batch's earliest arrival on, and Parquet skips the others.
+    A batch only needs the end of the stored sequence, so its cost does not grow with the sequence.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = "element_id bigint, arrived_at timestamp_ntz, val bigint, idx bigint, running_sum bigint"
+    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
+        super().__init__(spark, folder, max_disorder)
+        schema = "element_id bigint, idx bigint, val bigint, running_sum bigint"
         self.sequence = AppendTable(spark, f"{folder}/sequence", schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("element_id", "arrived_at", "val")
-
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        stored = self.sequence.before(batch_id)
-        earliest = rows.selectExpr("string(min(arrived_at))").first()[0]
-        recent = stored.where(f"arrived_at >= timestamp_ntz '{earliest}'" if earliest else "false")
         n_stored, total = self._end_before(batch_id)
-
-        with cached(rows.distinct().join(recent, "element_id", "left_anti")) as new:
-            numbered = scan(new, ["arrived_at", "element_id"], place=Position(), added=Sum("val", may_widen=True))
-            running_sum = checked_bigint(add_known("added", f"CAST({total} AS {WIDE_INTEGER})"))
-            appended = numbered.selectExpr(*rows.columns, f"place + {n_stored} AS idx", f"{running_sum} AS running_sum")
-            self.sequence.write(batch_id, appended)
+        opening = f"CAST({'NULL' if total is None else total} AS {WIDE_INTEGER})"
+        numbered = scan(rows, ["arrived_at", "element_id"], place=Position(), added=Sum("val", may_widen=True))
+        columns = named(idx=f"place + {n_stored}", val="val", running_sum=checked_bigint(add_known("added", opening)))
+        self.sequence.write(batch_id, numbered.select("element_id", *columns))
 
     def result(self) -> DataFrame:
-        return self.sequence.read().select("element_id", "idx", "running_sum")
+        return self.sequence.read().drop("val")
 
-    def _end_before(self, batch_id: int) -> tuple[int, str]:
-        """The length of the stored sequence and its total as SQL, from the last batch that added a row."""
+    def _end_before(self, batch_id: int) -> tuple[int, int | None]:
+        """The length and the total of the stored sequence, from the last batch that added a row."""
         for earlier in reversed(range(batch_id)):
-            total = "coalesce(string(max_by(running_sum, idx)), 'NULL')"
-            end = self.sequence.written_by(earlier).selectExpr("max(idx) + 1", total).first()
-            if end[0] is not None:
-                return end[0], end[1]
-        return 0, "NULL"
+            appended = self.sequence.written_by(earlier)
+            length, total = appended.selectExpr("max(idx) + 1", "max_by(running_sum, idx)").first()
+            if length is not None:
+                return length, total
+        return 0, None
 
 
-class SortedSequence(StreamJob):
+class SortedSequence(FeedJob):
     """Merge arriving elements into stored sorted runs, so that each element's exact rank `idx` is at hand.
 
     One early value shifts every later rank, so ranks are stored per run, and the few runs are merged on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
+        super().__init__(spark, folder, max_disorder)
         self.runs = TieredTable(spark, f"{folder}/runs", "element_id bigint, idx bigint, val bigint", _ranked)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.select("element_id", "val"))
-
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        self.runs.write(batch_id, rows)
+        self.runs.write(batch_id, rows.select("element_id", "val"))
 
     def result(self) -> DataFrame:
         return self.runs.read()

@@ -15,29 +15,26 @@ from ordinal.functions.sql import named
 from ordinal.operators.scan import prefix_sum
 from ordinal.operators.selection import quantiles_by
 from ordinal.plans.staging import cached
-from ordinal.sources.batch_tables import AppendTable, SnapshotTable
+from ordinal.sources.batch_tables import AppendTable, SnapshotTable, TieredTable
 from ordinal.sources.tables import SCHEMAS
-from ordinal.streaming.job import StreamJob, first_deliveries
+from ordinal.streaming.job import FeedJob
 
 # The accuracy parameter of the KLL sketches. It gives rank errors of about 0.1%.
 _SKETCH_SIZE = 2_048
 
 
-class RunningTotal(StreamJob):
+class RunningTotal(FeedJob):
     """Per event minute, its `n` elements, their `minute_sum` and the `running_sum` through it.
 
     Elements without an event time are set aside in the table `undated`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
+        super().__init__(spark, folder, max_disorder)
         schema = "minute_start timestamp_ntz, n bigint, minute_sum bigint, running_sum bigint"
         self.totals = SnapshotTable(spark, f"{folder}/totals", schema)
         self.undated = AppendTable(spark, f"{folder}/undated", SCHEMAS["element_feed"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
-
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         self.undated.write(batch_id, rows.where("event_at IS NULL"))
         dated = rows.where("event_at IS NOT NULL").selectExpr(_start_of("MINUTE"), "1L", "coalesce(val, 0)")
@@ -49,23 +46,23 @@ class RunningTotal(StreamJob):
         return self.totals.read()
 
 
-class HourlyMedian(StreamJob):
+class HourlyMedian(FeedJob):
     """Per event hour, the exact `median_val` of the `n_on_time` values, and `n_late`, the number that came too late.
 
     An element is late if it arrived `grace_hours` or more after its hour ended, and then goes to the
     table `late`. That depends on the element alone, unlike a watermark, which moves with the batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 1) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None, grace_hours: int = 1) -> None:
+        super().__init__(spark, folder, max_disorder)
         schema = "hour_start timestamp_ntz, n_on_time bigint, n_late bigint, median_val bigint"
         self.hours = SnapshotTable(spark, f"{folder}/hours", schema)
-        self.on_time = AppendTable(spark, f"{folder}/on_time", "hour_start timestamp_ntz, idx bigint, val bigint")
+        self.on_time = TieredTable(spark, f"{folder}/on_time", "hour_start timestamp_ntz, idx bigint, val bigint")
         self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["element_feed"])
         self._is_late = f"arrived_at >= hour_start + INTERVAL {1 + grace_hours:d} HOURS"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.dropna(subset=["val", "event_at"]))
+        return super().prepare(stream.dropna(subset=["val", "event_at"]))
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         elements = rows.selectExpr("*", f"{_start_of('HOUR')} AS hour_start")
@@ -90,21 +87,23 @@ class HourlyMedian(StreamJob):
         return self.hours.read()
 
 
-class DailyPercentiles(StreamJob):
+class DailyPercentiles(FeedJob):
     """Per event day, the exact count `n` and, for each percentile `p`, a value `val` of about that rank.
 
     Each day keeps one mergeable sketch (Karnin, Lang and Liberty, "Optimal Quantile Approximation in
     Streams", 2016), so no value is stored or read twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, wanted: Sequence[int] = (50, 90, 99)) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, max_disorder: str | None = None, wanted: Sequence[int] = (50, 90, 99)
+    ) -> None:
+        super().__init__(spark, folder, max_disorder)
         schema = "event_day date, n bigint, sketch binary, percentiles array<struct<p:int,val:bigint>>"
         self.days = SnapshotTable(spark, f"{folder}/days", schema)
         self._wanted = wanted
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.selectExpr("element_id", "date(event_at) AS event_day", "val").dropna())
+        return super().prepare(stream).selectExpr("date(event_at) AS event_day", "val").dropna()
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         new = rows.groupBy("event_day").agg(*named(n="count(1)", sketch=f"kll_sketch_agg_bigint(val, {_SKETCH_SIZE})"))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,12 +71,22 @@ def shuffled_batches():
     return [rows[:25] + rows[:3], rows[20:45], rows[:5], rows[40:]]
 
 
-def test_append_sequence(run, tmp_path):
+@pytest.mark.parametrize("max_disorder", [None, "15 minutes"])
+def test_append_sequence(run, tmp_path, max_disorder):
     rows = feed_rows()
-    job = run(AppendSequence, "element_feed", [rows[:20] + rows[:2], rows[18:40], rows[:5], rows[40:] + rows[7:9]])
+    batches = [rows[:20] + rows[:2], rows[10:40], rows[:39], rows[40:] + rows[7:9]]
+    job = run(partial(AppendSequence, max_disorder=max_disorder), "element_feed", batches)
     assert_matches_sql(job.result(), streams.STREAM_APPEND_SEQUENCE_SQL, tmp_path)
 
 
+def test_a_bounded_disorder_bounds_the_remembered_ids(spark, tmp_path):
+    table(spark, feed_rows(), SCHEMAS["element_feed"]).write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(SCHEMAS["element_feed"]).parquet(f"{tmp_path}/inbox")
+    query = AppendSequence(spark, f"{tmp_path}/job", max_disorder="15 minutes").start(stream)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
 def test_sorted_sequence(run, tmp_path):
     job = run(SortedSequence, "element_feed", shuffled_batches())
     assert_matches_sql(job.result(), streams.STREAM_SORTED_MERGE_SQL, tmp_path)
