@@ -56,6 +56,8 @@ def sum_of_products(batches: Iterator[pa.RecordBatch], multiply: Multiply | None
     for key, group in groupby(terms, key=itemgetter(0)):
         values, stored = reduce(_add, map(itemgetter(1), group))
         rows, columns = stored.nonzero()
+        if len(rows) == 0:
+            continue
         finished.append((*key, (rows * ROW_STRIDE + columns).astype(np.int32), values[:, rows, columns].ravel()))
         n_values += len(rows) * len(values)
         if n_values >= _VALUES_PER_BATCH:

@@ -129,6 +129,10 @@ def test_matrix_power_extends_to_a_square(spark, exponent):
     assert_rows(matrix_power(m, exponent), cells_of(expected))
 
 
+def test_a_power_that_vanishes_on_the_way(spark):
+    assert_rows(matrix_power(table(spark, [(0, 1, 5.0)], CELLS), 4), cells_of(np.zeros((2, 2))))
+
+
 def test_sparse_entries_add_up(spark):
     entries = [*[(0, 1, 1.0)] * 20, (0, 2, NAN), (3, 0, 2.0), (3, 0, -2.0), (3, 5, 1.0), (4, 4, None)]
     entries = table(spark, entries, CELLS)
