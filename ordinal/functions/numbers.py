@@ -56,9 +56,14 @@ def checked_bigint(value: str) -> str:
     )
 
 
+def power_of_two_at_most(value: str) -> str:
+    """The greatest power of two that does not exceed a non-negative integer, or 1 for zero."""
+    return f"shiftleft(1L, length(bin({value})) - 1)"
+
+
 def power_of_two_above(value: str) -> str:
     """The least power of two that is greater than a non-negative integer."""
-    return f"if({value} = 0, 1L, shiftleft(1L, length(bin({value}))))"
+    return f"if({value} = 0, 1L, 2 * {power_of_two_at_most(value)})"
 
 
 def all_finite(values: str) -> str:

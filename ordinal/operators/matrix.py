@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal.functions.numbers import is_finite, power_of_two_above
+from ordinal.functions.numbers import is_finite, power_of_two_above, power_of_two_at_most
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.scan import prefix_sum
 from ordinal.operators.tiles import Extent, Tiles
@@ -46,7 +46,7 @@ def block(m: DataFrame, rows: tuple[int, int], cols: tuple[int, int]) -> DataFra
 
 def quadrants(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cut the least power-of-two square around each matrix into its `quadrant` 11, 12, 21 and 22, each rebased."""
-    halves = m.groupBy(*quoted(by)).agg(*named(half=f"{power_of_two_above('max(greatest(i, j, 1))')} div 2"))
+    halves = m.groupBy(*quoted(by)).agg(*named(half=power_of_two_at_most("max(greatest(i, j))")))
     return with_summary(m, halves, by).selectExpr(
         *quoted(by), "int(11 + 10 * (i div half) + j div half) AS quadrant", "i % half AS i", "j % half AS j", "v"
     )

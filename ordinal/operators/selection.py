@@ -14,7 +14,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from ordinal.functions.numbers import LONG_MAX, WIDE_INTEGER, ceil_div, unsigned_zero
+from ordinal.functions.numbers import LONG_MAX, WIDE_INTEGER, ceil_div, checked_bigint, unsigned_zero
 from ordinal.functions.sql import constant_array, named, quoted
 from ordinal.operators.aggregates import Position, Sum, Total
 from ordinal.operators.scan import Scan, scan
@@ -109,7 +109,8 @@ def weighted_quantiles(df: DataFrame, weight: str, parts: int) -> DataFrame:
     """
     weights = df.where(f"val IS NOT NULL AND {weight} > 0").selectExpr("val", f"{weight} AS weight")
     values = Distribution(materialize(weights), weight="weight", n_targets=parts)
-    return values.quantiles(range(1, parts), parts).selectExpr("target AS cut", "val", "weight_through")
+    cuts = values.quantiles(range(1, parts), parts)
+    return cuts.select(*named(cut="target", val="val", weight_through=checked_bigint("weight_through")))
 
 
 def quantiles_by(seq: DataFrame, by: Sequence[str], **shares: Fraction) -> DataFrame:

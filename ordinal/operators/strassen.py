@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ordinal.functions.numbers import is_finite, power_of_two_above
+from ordinal.functions.numbers import is_finite, power_of_two_at_most
 from ordinal.functions.sql import named, quoted
 from ordinal.operators.blocks import Block, zero_extended_product
 from ordinal.operators.matrix import with_summary
@@ -65,7 +65,7 @@ def strassen_products(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> Dat
     `m1` to `m7`, and of the result's quadrants, `c11`, `c12`, `c21` and `c22`.
     """
     keys = quoted(by)
-    half = f"{power_of_two_above('max(greatest(left_i, left_j, right_i, right_j, 1))')} div 2"
+    half = power_of_two_at_most("max(greatest(left_i, left_j, right_i, right_j))")
     halves, found = materialize_with(_per_pair(a, b, by, half=half), side="2 * coalesce(max(half), 1)")
     extent = (found["side"], found["side"])
     half_tile = max(1, tile_size(a.sparkSession, extent) // 2)

@@ -110,7 +110,7 @@ class Tiles:
         right = other.rows.selectExpr(
             *keys, "tile_i AS tile_k", "tile_j", "offsets AS right_offsets", f"{doubles} AS right_values"
         )
-        down, inner, across = (ceil(side / self.size) for side in (*self.extent, other.extent[1]))
+        down, inner, across = ((side - 1) // self.size + 1 for side in (*self.extent, other.extent[1]))
         salting = salt_pairs(left, right, on, _PAIRS_PER_TASK) if down * across > _PAIRS_PER_TASK else Salting(on)
 
         partial_sums = self._add_up(salting.join(left, right), multiply)

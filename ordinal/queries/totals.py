@@ -30,7 +30,9 @@ def prefix_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan.prefix_count(seq, f"val < {PIVOT}").select("idx", "running_count")
 
 
-PREFIX_COUNT_SQL = "SELECT idx, count(*) FILTER (val < 0.5) OVER (ORDER BY idx) AS running_count FROM float_sequence"
+PREFIX_COUNT_SQL = """
+SELECT idx, (sum(if(val < 0.5, 1, 0)) OVER (ORDER BY idx))::BIGINT AS running_count FROM float_sequence
+"""
 
 
 def prefix_sum_by_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def run_length_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
 RUN_LENGTH_ENCODE_SQL = """
 WITH marked AS (SELECT idx, val, row_number() OVER w > 1 AND val IS DISTINCT FROM lag(val) OVER w AS is_new
                 FROM int_sequence WINDOW w AS (ORDER BY idx)),
-numbered AS (SELECT *, count(*) FILTER (is_new) OVER (ORDER BY idx) AS run_no FROM marked)
+numbered AS (SELECT *, (sum(is_new::INT) OVER (ORDER BY idx))::BIGINT AS run_no FROM marked)
 SELECT run_no, min(idx) AS first_idx, count(*) AS run_length, min(val) AS val FROM numbered GROUP BY run_no
 """
 
