@@ -49,5 +49,5 @@ def multiply_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     files = read_matrix_files(spark, source)
     pairs = files.report.groupBy("pair_id").agg(*named(reason=_PAIR_REASON))
     store(pairs.where("reason IS NOT NULL"), output, "rejected")
-    cells = files.cells(pairs.where("reason IS NULL").select("pair_id"))
+    cells = materialize(files.cells(pairs.where("reason IS NULL").select("pair_id")))
     return store(matmul(cells.where("side = 0"), cells.where("side = 1"), by=["pair_id"]), output, "products")

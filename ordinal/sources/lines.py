@@ -9,16 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.aggregates import Frames
 from ordinal.operators.scan import prefix_sum
 from ordinal.plans.ordering import Order
 from ordinal.plans.ranges import Ranges, plan_ranges
-from ordinal.plans.staging import cached, materialize
+from ordinal.plans.staging import cached, materialize, materialize_with
 
 _BYTE_ORDER_MARK = "decode(X'EFBBBF', 'UTF-8')"
 
+_SPLIT = ["_task", "_split"]
+
+# At a few numbers per split this is about 100 MB, and covers 250 TB of text in splits of 128 MB.
+_MAX_BROADCAST_SPLITS = 2_000_000
+
 
 def write_lines(df: DataFrame, path: str, text: str, order: Order, by: Sequence[str] = ()) -> None:
     """Write the column `text` in a unique `order`, as one file per group under `path/<key>=<value>/`."""
@@ -45,9 +51,9 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     `keys` are SQL expressions over a part's `path` that say which file it belongs to; without them all
     parts make one file. `parsed` are the columns to return, as SQL expressions over the `line`.
 
-    The lines are not shuffled: a line's number is its place in its input split, plus the sizes of the
-    splits before. Spark may split files differently from one scan to the next, so the text is scanned
-    and parsed exactly once.
+    A line's number is its place in its input split, plus the sizes of the splits before, so it takes
+    no sort of the lines. Spark may split files differently from one scan to the next, so the text is
+    scanned and parsed exactly once.
     """
     keys = keys or {}
     text = spark.read.option("recursiveFileLookup", True).text(path)
@@ -56,11 +62,20 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS _start",
         "monotonically_increasing_id() AS _id",
+        # A short key for the split. The hash only has to tell apart the few splits of one task.
+        "spark_partition_id() AS _task",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
     )
-    lines = materialize(located.select("path", "_start", "_id", *named(**parsed)))
+    lines = materialize(located.select("path", "_start", "_id", *_SPLIT, *named(**parsed)))
 
-    splits = lines.groupBy("path", "_start").agg(*named(_first_id="min(_id)", _size="count(1)"))
+    splits = lines.groupBy(*_SPLIT, "path", "_start").agg(*named(_first_id="min(_id)", _size="count(1)"))
     with cached(splits.select("*", *named(**keys))) as keyed:
         ends = prefix_sum(keyed, "_size", ["path", "_start"], list(keys), into="_end")
-        shifts = materialize(ends.selectExpr("path", "_start", *quoted(keys), "_end - _size - _first_id AS _shift"))
-    return lines.join(shifts, ["path", "_start"]).selectExpr(*quoted(keys), "_id + _shift AS line_no", *quoted(parsed))
+        shifts, found = materialize_with(
+            ends.selectExpr(*_SPLIT, *quoted(keys), "_end - _size - _first_id AS _shift"), n_splits="count(1)"
+        )
+
+    columns = [*quoted(keys), "_id + _shift AS line_no", *quoted(parsed)]
+    if found["n_splits"] <= _MAX_BROADCAST_SPLITS:
+        return lines.join(F.broadcast(shifts), _SPLIT).selectExpr(*columns)
+    return materialize(lines.join(shifts, _SPLIT).selectExpr(*columns))

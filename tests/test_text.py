@@ -35,7 +35,10 @@ def test_matrix_row_grammar(spark):
     assert dict(lines.selectExpr("line", parse_row("line")).collect()) == expected
 
 
-def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_lines_are_numbered_across_files_and_splits(spark, configure, monkeypatch, tmp_path, too_many_to_broadcast):
+    if too_many_to_broadcast:
+        monkeypatch.setattr("ordinal.sources.lines._MAX_BROADCAST_SPLITS", 3)
     configure("spark.sql.files.maxPartitionBytes", 400)
     configure("spark.sql.files.openCostInBytes", 10)
     (tmp_path / "a.txt").write_text("".join(f"{n}\n" for n in range(30)))
