@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -17,9 +19,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_cluster = not context.master.startswith("local")
     if configured:
+        if on_cluster and _locate(spark, configured)[0].getUri().getScheme() == "file":
+            warnings.warn(f"{configured} is a local path: it must be one mount that all executors share", stacklevel=2)
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if on_cluster:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ordinal-"))
     return context.getCheckpointDir()
@@ -52,9 +57,7 @@ def store(df: DataFrame, output: str, name: str, folders: Sequence[str] = ()) ->
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, for a costly result that several passes will read."""
-    path = scratch_folder(df.sparkSession, "stage")
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stage(df, scratch_folder(df.sparkSession, "stage"))
 
 
 def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,6 +66,27 @@ def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[
     return materialize(df.observe(observation, *named(**aggregates))), observation.get
 
 
+class LoopStages:
+    """The staged tables of a loop. Only the newest `keep` stay on disk, however long the loop runs."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: deque[str] = deque()
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        self._folders.append(scratch_folder(spark, "loop"))
+        staged = _stage(df, self._folders[-1])
+        if len(self._folders) > self._keep:
+            file_system, oldest = _locate(spark, self._folders.popleft())
+            file_system.delete(oldest, True)
+        return staged
+
+    def materialize_with(self, df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        observation = Observation()
+        return self.materialize(df.observe(observation, *named(**aggregates))), observation.get
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the length of a block. Lost pieces are recomputed."""
@@ -73,6 +97,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _stage(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
