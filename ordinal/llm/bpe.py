@@ -9,18 +9,17 @@ from __future__ import annotations
 
 import base64
 from heapq import heapify, heappop, heappush
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from ordinal.llm.batches import add_columns
 from ordinal.llm.text import Texts, binary_array, bounds_of, hash_each, mix
-from ordinal.llm.word_cache import SLICE_BYTES, SPLIT_PATTERN, WordCache, join_lists
+from ordinal.llm.word_cache import SLICE_BYTES, WordCache
 
 _KEYS_PER_BUCKET = 2
 _PILOTS_PER_TRY = 64
@@ -64,16 +63,13 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
 
-    def encode(self, texts: list[str]) -> pa.Array:
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, texts))
-        pre_tokens = [match.encode() for match in chain.from_iterable(matches)]
+    def encode(self, pre_tokens: list[bytes]) -> list[list[int]]:
         ranks = self._rank_in_slot[self._table.slots(hash_each(pre_tokens))]
-        is_whole = pc.equal(self._tokens.take(ranks), pa.array(pre_tokens, pa.large_binary()))
-        ids = [
-            [rank] if whole else self._merge(pre_token)
-            for pre_token, rank, whole in zip(pre_tokens, ranks.tolist(), np.asarray(is_whole).tolist())
+        stored = self._tokens.take(ranks).to_numpy(zero_copy_only=False)
+        return [
+            [rank] if token == pre_token else self._merge(pre_token)
+            for pre_token, token, rank in zip(pre_tokens, stored, ranks.tolist())
         ]
-        return join_lists(pa.array(ids, pa.list_(pa.int32())), bounds_of([len(found) for found in matches]))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, bounds = lists.flatten(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())

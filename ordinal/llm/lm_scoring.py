@@ -129,7 +129,7 @@ def _byte_grams(order: int, texts: Texts) -> tuple[pa.Array, np.ndarray]:
 def _words_and_end(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """The end token is the empty word, which no text can hold."""
     words = texts.lower().words()
-    spelled = Texts.of(words.values)
+    spelled = words.spelled()
     ends = words.bounds[1:]
     tokens = binary_array(spelled.data, np.insert(spelled.bounds, ends, spelled.bounds[ends]))
     return tokens, words.bounds + np.arange(len(words.bounds))

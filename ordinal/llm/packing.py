@@ -7,6 +7,7 @@ Only lengths take part in this; the ids are shuffled once, when they join their
 
 from __future__ import annotations
 
+import codecs
 import json
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -30,6 +31,10 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "item bigint, bin bigint, offset bigint, group bigint, residual bigint"
 _FAN_IN = 16
 
+# How byte-level tokenizer files spell bytes: a visible one as itself, the others in turn from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
+
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """Tokenize each text, append `end_id`, and cut only the documents that are longer than `capacity`.
@@ -40,7 +45,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     documents of their own.
     """
     tokenizer = _FileTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
-    encode = WordCache(tokenizer.encode_strings).encode if tokenizer.splits_by_pattern else tokenizer.encode
+    encode = WordCache(tokenizer.encode_pre_tokens).encode if tokenizer.splits_by_pattern else tokenizer.encode
 
     def cut(texts: pa.Array, doc_ids: pa.Array):
         lists = encode(texts)
@@ -162,11 +167,13 @@ class _FileTokenizer:
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self.encode_strings(texts.fill_null("").to_pylist())
+        encoded = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
-    def encode_strings(self, texts: list[str]) -> pa.Array:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
+    def encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (codecs.charmap_decode(pre_token, "strict", _BYTE_ALPHABET)[0] for pre_token in pre_tokens)
+        return [[token.id for token in tokenize(word)] for word in spelled]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

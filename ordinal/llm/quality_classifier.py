@@ -209,7 +209,7 @@ def _features(texts: Texts) -> np.ndarray:
         _, distinct = distinct_lists(words.run_hashes(first, width), bounds)
         return np.diff(bounds - distinct) / np.maximum(np.diff(bounds), 1)
 
-    n_stutters = n_words - np.diff(np.searchsorted(changes(words.codes, words.bounds), words.bounds))
+    n_stutters = n_words - np.diff(np.searchsorted(changes(words.hashes, words.bounds), words.bounds))
     features = np.column_stack(
         [
             shares(texts.data, texts.bounds, 256),

@@ -17,6 +17,7 @@ shuffled by its hash. A passage in a third of all documents therefore makes neit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -186,7 +187,7 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """The first word of each window, the windows' bounds by text, and each window's anchor."""
     first, bounds = words.runs(width)
     short = min(_ANCHOR_WORDS, (width + 1) // 2)
-    least = words.run_hashes(np.arange(len(words.values) - short + 1), short).view(np.int64)
+    least = words.run_hashes(np.arange(len(words) - short + 1), short).view(np.int64)
     reach, needed = 1, width - short + 1
     while reach < needed:
         step = min(reach, needed - reach)
@@ -196,35 +197,38 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def _parse(width: int, texts: pa.Array, references: pa.Array):
     """Factor each text against its reference blocks and cut the long factors out."""
-    n_docs, binary = len(texts), pa.large_binary()
-    batch = Texts.of(pa.concat_arrays([texts.cast(binary), references.flatten().cast(binary)]))
+    suspects = np.flatnonzero(references.is_valid())
+    factors = list(_factor_each(texts.take(suspects), references.take(suspects), width))
+    n_spans = np.zeros(len(texts), np.int64)
+    n_spans[suspects] = [len(spans) for spans in factors]
+    bounds = bounds_of(n_spans)
+    start, stop = np.array([span for spans in factors for span in spans], np.int64).reshape(-1, 2).T
+
+    batch = Texts.of(texts)
     words = batch.words()
+    shortened = _without_spans(batch, words, owners(bounds), start, stop)
+    return (
+        pc.if_else(texts.is_valid(), shortened.view(pa.large_string()), None),
+        np.diff(words.bounds),
+        np.diff(bounds_of(stop - start)[bounds]),
+        list_array(pa.StructArray.from_arrays([start, stop], ["start", "stop"]), bounds),
+    )
+
+
+def _factor_each(texts: pa.Array, references: pa.Array, width: int) -> Iterator[list[tuple[int, int]]]:
+    words = Texts.of(pa.concat_arrays([part.cast(pa.large_binary()) for part in (texts, references.flatten())])).words()
     first, window_bounds = words.runs(width)
-    hashes, codes = words.run_hashes(first, width), words.codes
+    hashes, codes = words.run_hashes(first, width), words.spelled().to_arrow().dictionary_encode().indices.to_numpy()
     # No factor may run from one block into the next, so a code that no word has stands between them.
     fenced, fenced_first = np.insert(codes, words.bounds[1:], -1), first + owners(window_bounds)
-    indexed = window_bounds[n_docs + bounds_of(pc.list_value_length(references).fill_null(0).to_numpy())]
-
-    spans, n_spans = [], np.zeros(n_docs, np.int64)
-    for doc in np.flatnonzero(np.diff(indexed)):
+    indexed = window_bounds[len(texts) + bounds_of(pc.list_value_length(references).to_numpy())]
+    for doc in range(len(texts)):
         own = hashes[window_bounds[doc] : window_bounds[doc + 1]]
         index = indexed[doc] + np.argsort(hashes[indexed[doc] : indexed[doc + 1]])
         nearest = index.take(np.searchsorted(hashes[index], own), mode="clip")
         seeds = np.flatnonzero(hashes[nearest] == own)
         own_words = codes[words.bounds[doc] : words.bounds[doc + 1]]
-        factors = long_factors(own_words, fenced, seeds, fenced_first[nearest[seeds]], width)
-        spans += factors
-        n_spans[doc] = len(factors)
-
-    span_bounds = bounds_of(n_spans)
-    start, stop = np.array(spans, np.int64).reshape(-1, 2).T
-    shortened = _without_spans(batch, words, owners(span_bounds), start, stop)[:n_docs]
-    return (
-        pc.if_else(texts.is_valid(), shortened.view(pa.large_string()), None),
-        np.diff(words.bounds[: n_docs + 1]),
-        np.diff(bounds_of(stop - start)[span_bounds]),
-        list_array(pa.StructArray.from_arrays([start, stop], ["start", "stop"]), span_bounds),
-    )
+        yield long_factors(own_words, fenced, seeds, fenced_first[nearest[seeds]], width)
 
 
 def _without_spans(batch: Texts, words: Words, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:

@@ -18,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # An odd multiplier, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+_LONG_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -37,36 +38,50 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def to_arrow(self) -> pa.Array:
+        return binary_array(self.data, self.bounds)
+
     def lower(self) -> Texts:
         """With A to Z in lower case. All other letters stay as they are."""
         return Texts(self.data + (self.data - np.uint8(ord("A")) < 26) * np.uint8(32), self.bounds)
 
     def words(self) -> Words:
-        solid = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
+        solid = _is_solid(self.data)
         joined = np.zeros(len(solid) + 1, bool)
         joined[1:-1] = solid[1:] & solid[:-1]
         joined[self.bounds] = False
         starts, stops = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
-        values = binary_array(self.data[solid], bounds_of(stops - starts))
-        return Words(values, starts, np.searchsorted(starts, self.bounds))
+        return Words(self.data, starts, stops, np.searchsorted(starts, self.bounds))
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts, and the byte at which each starts."""
+    """The words of a batch of texts, as ranges of its bytes."""
 
-    values: pa.Array
+    data: np.ndarray
     starts: np.ndarray
+    stops: np.ndarray
     bounds: np.ndarray
 
-    @property
-    def codes(self) -> np.ndarray:
-        """Numbers that are equal exactly where the words are, within this batch."""
-        return self._coded.indices.to_numpy()
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def spelled(self) -> Texts:
+        """Each word as a text of its own."""
+        return Texts(self.data[_is_solid(self.data)], bounds_of(self.stops - self.starts))
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return hash_each(self._coded.dictionary.to_pylist())[self.codes]
+        """64-bit hashes. All words are read together, eight bytes at a time, but for the few very long ones."""
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        sizes = (self.stops - self.starts).view(np.uint64)
+        hashes, unread = sizes * np.uint64(_BASE), slice(None)
+        for done in range(0, _LONG_WORD, 8):
+            surplus_bits = 64 - 8 * np.minimum(sizes[unread] - done, 8)
+            hashes[unread] = mix(hashes[unread] ^ (eights[self.starts[unread] + done] << surplus_bits))
+            unread = np.flatnonzero(sizes > done + 8)
+        hashes[unread] = hash_each([self.data[self.starts[word] : self.stops[word]] for word in unread])
+        return hashes
 
     def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of `width` words that lies within one text, and their bounds by text."""
@@ -78,13 +93,9 @@ class Words:
         sums, inverse_powers = self._polynomial
         return mix((sums[first + width] - sums[first]) * inverse_powers[first])
 
-    @cached_property
-    def _coded(self) -> pa.DictionaryArray:
-        return self.values.dictionary_encode()
-
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        n = len(self.values)
+        n = len(self)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.hashes * np.full(n, _BASE, np.uint64).cumprod(), out=sums[1:])
         return sums, np.full(n, pow(_BASE, -1, 2**64), np.uint64).cumprod()
@@ -161,3 +172,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _is_solid(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)

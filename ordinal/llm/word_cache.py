@@ -11,8 +11,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
 
-from ordinal.llm.text import Texts, binary_array, list_array
+from ordinal.llm.text import Texts, binary_array, bounds_of, list_array
 
 # The split pattern of byte-level BPE vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Larger slices than usual, as each one hashes the cached chunks anew.
 SLICE_BYTES = 3 << 20
 _CACHE_BYTES = 6 << 20
-_CHUNKS_PER_CALL = 8_192
+_CHUNKS_PER_CALL = 512
 
 # The first bytes of all white space beyond ASCII in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -34,13 +35,13 @@ def vocabulary_path(name: str) -> str:
 
 
 class WordCache:
-    """Turns texts into lists of ids, given a function that does so for chunks of text.
+    """Turns texts into lists of ids, given a function that does so for pre-tokens: the matches of the pattern.
 
     The cache keeps the chunks that it met first, up to a fixed size. Common words come early.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.Array]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_pre_tokens: Callable[[list[bytes]], list[list[int]]]):
+        self._encode_pre_tokens = encode_pre_tokens
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -50,16 +51,21 @@ class WordCache:
         coded = pa.concat_arrays([self._chunks, binary_array(batch.data, cuts)]).dictionary_encode()
         chunks, parts = coded.dictionary, [self._ids]
         for start in range(n_cached, len(chunks), _CHUNKS_PER_CALL):
-            fresh = chunks[start : start + _CHUNKS_PER_CALL].to_pylist()
-            parts.append(self._encode_chunks([chunk.decode(errors="replace") for chunk in fresh]))
+            parts.append(self._encode_chunks(chunks[start : start + _CHUNKS_PER_CALL]))
         ids = pa.concat_arrays(parts)
 
         n_kept = int(np.searchsorted(Texts.of(chunks).bounds[1:], _CACHE_BYTES, "right"))
         self._chunks, self._ids = chunks[:n_kept], ids[:n_kept]
-        return join_lists(ids.take(coded.indices[n_cached:]), np.searchsorted(cuts, batch.bounds))
+        return _join_lists(ids.take(coded.indices[n_cached:]), np.searchsorted(cuts, batch.bounds))
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        split = regex.compile(SPLIT_PATTERN).findall
+        matches = [split(chunk.decode(errors="replace")) for chunk in chunks.to_numpy(zero_copy_only=False)]
+        ids = self._encode_pre_tokens([match.encode() for found in matches for match in found])
+        return _join_lists(pa.array(ids, self._ids.type), bounds_of(list(map(len, matches))))
 
-def join_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+
+def _join_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     """Concatenate the lists between each two bounds."""
     return list_array(lists.values, lists.offsets.to_numpy()[bounds])
 
