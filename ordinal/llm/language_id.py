@@ -53,7 +53,7 @@ def train_language_id(
     max_examples: int = 20_000,
     example_bytes: int = 1_024,
     hidden: int = 16,
-    n_steps: int = 300,
+    n_steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a network on at most `max_examples` distinct texts, about equally many for each language.
