@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal.functions.sql import double, named
+from ordinal.functions.sql import double, named, quoted
 from ordinal.llm.batches import add_columns, slices_of
 from ordinal.llm.ppm import Depth, grams_of
 from ordinal.llm.text import Texts, binary_array, list_array, sum_lists
@@ -102,7 +102,7 @@ def score_texts(docs: DataFrame, models: Mapping[str, CountModel], max_common_un
         for k, model in enumerate(models.values())
     )
     others = docs.drop("text", *models).columns
-    rows = docs.select(F.struct(*(docs[docs.columns.index(name)] for name in others)).alias("doc"), "text")
+    rows = docs.select(F.struct(*quoted(others)).alias("doc"), "text")
     rows = add_columns(rows if others else rows.drop("doc"), schema, score_common, "text", slice_bytes=_SLICE_BYTES)
     rows = scored = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
