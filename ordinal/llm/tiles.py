@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from ordinal.functions.sql import named
 from ordinal.llm.joins import attach
+from ordinal.plans.sizing import shuffle_partitions
+
+_TILE = ("group", "low", "high")
 
 
 def tile_groups(members: DataFrame, block_size: int, weight: str = "1") -> DataFrame:
@@ -48,8 +51,10 @@ def tile_groups(members: DataFrame, block_size: int, weight: str = "1") -> DataF
 
 
 def map_tiles(tiles: DataFrame, schema: str | StructType, kernel: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    # A fixed partition count: adaptive execution would size the tasks by their rows, not by their many more pairs.
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
     # Spark counts a function's parameters to see whether it wants the key, and miscounts those of a method.
-    return tiles.groupBy("group", "low", "high").applyInArrow(lambda tile: kernel(tile), schema)
+    return spread.groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile), schema)
 
 
 def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
