@@ -42,6 +42,17 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return add_columns(encoded, "decoded binary", lambda ids: [vocabulary.decode(ids)], "ids")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one pass and so with one Python process for each task."""
+    cache = WordCache(vocabulary.encode)
+
+    def both_ways(texts: pa.Array):
+        ids = cache.encode(texts)
+        return ids, vocabulary.decode(ids)
+
+    return add_columns(docs, "ids array<int>, decoded binary", both_ways, "text", slice_bytes=SLICE_BYTES)
+
+
 class Vocabulary:
     """Byte strings and their ranks. A token's rank is both its id and its priority in merging."""
 

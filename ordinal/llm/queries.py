@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal.llm.bpe import Vocabulary, decode_ids, encode_texts
+from ordinal.llm.bpe import Vocabulary, round_trip
 from ordinal.llm.embedding_dedup import find_similar_vectors
 from ordinal.llm.language_id import identify_language, train_language_id
 from ordinal.llm.line_dedup import remove_boilerplate
@@ -74,8 +74,7 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.read(vocabulary_path(MULTILINGUAL_RANKS))
-    encoded = encode_texts(load_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return decode_ids(encoded.drop("text"), vocabulary).selectExpr(
+    return round_trip(load_table(spark, folder, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
