@@ -106,25 +106,32 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     - `n_stutters`, the words that equal the word before;
     - `base_failed`: the text is too short, or too much of it is repeated.
     """
-    words, lines = unused_name(docs, "words"), unused_name(docs, "lines")
-    text = "coalesce(text, '')"
+    words, lines, marks, steps = (unused_name(docs, hint) for hint in ("words", "lines", "marks", "steps"))
+    text, hashes = "coalesce(text, '')", f"transform({words}, word -> xxhash64(binary(word)))"
+    working = {
+        words: f"regexp_extract_all({text}, r'{WORD}', 0)",
+        lines: rf"filter(split({text}, '\n'), line -> line RLIKE r'{WORD}')",
+        # Most of a text is neither symbol nor capital, and is got rid of in long runs.
+        marks: f"regexp_replace({text}, '[a-z ]+', '')",
+        steps: _let("hashes", hashes, _combined("hashes", 1, "a ^ b")),
+    }
     counts = {
         "n_words": f"size({words})",
         "word_chars": f"length(concat_ws('', {words}))",
-        "n_symbols": f"regexp_count({text}, r'{SYMBOLS}')",
-        "n_capitals": rf"regexp_count({text}, r'\p{{Lu}}')",
+        "n_symbols": f"regexp_count({marks}, r'{SYMBOLS}')",
+        "n_capitals": rf"regexp_count({marks}, r'\p{{Lu}}')",
         "n_lines": f"size({lines})",
         "n_dup_lines": f"size({lines}) - size(array_distinct({lines}))",
-        "n_repeat_words": _repeat_words(words),
-        "n_stutters": f"size(filter({words}, (word, k) -> word = get({words}, k - 1)))",
+        "n_repeat_words": _repeat_words(words, steps),
+        "n_stutters": f"size({steps}) - size(array_remove({steps}, 0L))",
     }
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    for name, expression in working.items():
+        docs = docs.withColumn(name, F.expr(expression))
     return (
-        docs.withColumn(words, F.expr(f"regexp_extract_all({text}, r'{WORD}', 0)"))
-        .withColumn(lines, F.expr(rf"filter(split({text}, '\n'), line -> line RLIKE r'{WORD}')"))
-        .withColumns({name: F.expr(f"bigint({count})") for name, count in counts.items()})
+        docs.withColumns({name: F.expr(f"bigint({count})") for name, count in counts.items()})
         .withColumn("base_failed", F.expr(failed))
-        .drop(words, lines)
+        .drop(*working)
     )
 
 
@@ -179,16 +186,29 @@ def _signals(rules: Sequence[Rule]) -> str:
     return f"array({', '.join(f'double({rule.signal})' for rule in rules)})"
 
 
-def _repeat_words(words: str) -> str:
-    """Sorts the windows, so that equal ones are neighbours. Hashes spare that where all windows differ."""
-    starts = f"sequence(0, size({words}) - {_REPEAT_WINDOW})"
-    window = f"slice({words}, k + 1, {_REPEAT_WINDOW})"
-    hashes = f"transform({starts}, k -> xxhash64({', '.join(f'{words}[k + {n}]' for n in range(_REPEAT_WINDOW))}))"
-    ordered = f"sort_array(transform({starts}, k -> named_struct('words', concat_ws(' ', {window}), 'start', k)))"
+def _repeat_words(words: str, steps: str) -> str:
+    """Counts exactly, but spells out only the windows that share a rough hash with another.
+
+    `steps` holds the XOR of each two neighbouring words' hashes, and the rough hash is made of two steps.
+    """
+    rough = _combined(steps, _REPEAT_WINDOW - 2, "shiftleft(a, 1) ^ b")
+    # With the hash in the upper half of a number and the position in the lower, equal hashes sort together.
+    packed = "sort_array(transform(rough, (hash, k) -> shiftleft(hash, 32) | k))"
+    twins = "(p, k) -> shiftright(p ^ get(packed, k - 1), 32) = 0 OR shiftright(p ^ get(packed, k + 1), 32) = 0"
+    starts = _let("packed", packed, f"transform(filter(packed, {twins}), p -> int(p & {2**31 - 1}))")
+    spelled = f"named_struct('words', concat_ws(' ', slice({words}, k + 1, {_REPEAT_WINDOW})), 'start', k)"
     repeated = "filter(windows, (w, k) -> w.words IN (get(windows, k - 1).words, get(windows, k + 1).words))"
     covered = f"flatten(transform({repeated}, w -> sequence(w.start, w.start + {_REPEAT_WINDOW - 1})))"
-    return f"""CASE
-        WHEN size({words}) <= {_REPEAT_WINDOW} THEN 0
-        WHEN size(array_distinct({hashes})) > size({words}) - {_REPEAT_WINDOW} THEN 0
-        ELSE transform(array({ordered}), windows -> size(array_distinct({covered})))[0]
-    END"""
+    count = _let("windows", f"sort_array(transform({starts}, k -> {spelled}))", f"size(array_distinct({covered}))")
+    return _let("rough", rough, f"if(size(array_distinct(rough)) = size(rough), 0, {count})")
+
+
+def _combined(values: str, distance: int, formula: str) -> str:
+    """A formula of `a` and `b` for each two elements of an array that lie `distance` apart."""
+    size = f"greatest(size({values}) - {distance}, 0)"
+    return f"zip_with(slice({values}, 1, {size}), slice({values}, {1 + distance}, {size}), (a, b) -> {formula})"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
