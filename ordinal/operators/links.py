@@ -37,8 +37,9 @@ def rank_links(index_map: DataFrame) -> DataFrame:
     n_links = links.count()
     share = min(rows_per_task(spark), ceil(n_links / task_count(spark, n_links)))
 
+    # The first pass also refuses links that meet, so no input goes without it.
     spliced = []
-    while n_links > share:
+    while n_links > share or not spliced:
         step = materialize(_splice(links, seed=len(spliced)))
         spliced.append(step.where("is_spliced"))
         links = step.where("NOT is_spliced")
