@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # Spark's default JSON timestamps stop at milliseconds, which would not survive a trip through JSON.
 _JSON_OPTIONS = (
-    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+    "map('mode', 'FAILFAST', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX',"
+    " 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 )
 
 

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from ordinal.functions.numbers import WIDE_INTEGER, add_known, checked_bigint
-from ordinal.functions.sql import quote, quoted, to_json
+from ordinal.functions.sql import constant_array, quote, quoted, to_json
 from ordinal.plans.ranges import RANGE, Ranges
 
 _EXACT = decimal.Context(prec=decimal.MAX_PREC)
@@ -43,6 +45,10 @@ class Aggregate(ABC):
         """The summary in a form that can be collected and embedded again without loss."""
         return summary
 
+    def received(self, summaries: list[Any], kind: str, spark: SparkSession) -> list[Any]:
+        """The collected summaries, whose SQL type is `kind`, in the form that `merge` takes."""
+        return summaries
+
     @abstractmethod
     def merge(self, earlier: Any, later: Any) -> Any:
         """The summary of two neighbouring slots together."""
@@ -140,37 +146,57 @@ class Total(Sum):
 
 
 @dataclass(frozen=True)
-class Max(Aggregate):
-    """The greatest number so far."""
+class _Extreme(Aggregate):
+    """The first or last value in sort order, of any type that has one.
+
+    Summaries travel as JSON and Spark ranks them, so Python never has to compare two values.
+    """
+
+    def portable(self, summary: str) -> str:
+        return f"if({summary}[0] IS NULL, NULL, {to_json(summary)})"
+
+    def received(self, summaries: list[str | None], kind: str, spark: SparkSession) -> list[tuple[int, str] | None]:
+        numbered = f"transform({constant_array(summaries, kind)}, (value, slot) -> struct(value, slot))"
+        (ordered,) = spark.range(1, numPartitions=1).selectExpr(f"sort_array({numbered}).slot").first()
+        ranks = {slot: rank for rank, slot in enumerate(ordered)}
+        return [value and (ranks[slot], value) for slot, value in enumerate(summaries)]
+
+    def running(self, summaries: Sequence[Any]) -> list[Any]:
+        return [ranked and ranked[1] for ranked in super().running(summaries)]
+
+
+@dataclass(frozen=True)
+class Max(_Extreme):
+    """The greatest value so far."""
 
     def summary(self, ranges: Ranges) -> str:
-        return f"max({self.term})"
+        return f"array(max({self.term}))"
 
-    def merge(self, earlier: Any, later: Any) -> Any:
-        return max(earlier, later, key=_nan_last)
+    def merge(self, earlier: tuple[int, str], later: tuple[int, str]) -> tuple[int, str]:
+        return max(earlier, later)
 
     def local(self, frames: Frames) -> str:
         return f"max({self.term}) {frames.so_far}"
 
     def combine(self, local: str, carry: str) -> str:
-        return f"greatest({local}, {carry})"
+        return f"greatest({local}, {carry}[0])"
 
 
 @dataclass(frozen=True)
-class Min(Aggregate):
-    """The least number so far."""
+class Min(_Extreme):
+    """The least value so far."""
 
     def summary(self, ranges: Ranges) -> str:
-        return f"min({self.term})"
+        return f"array(min({self.term}))"
 
-    def merge(self, earlier: Any, later: Any) -> Any:
-        return min(earlier, later, key=_nan_last)
+    def merge(self, earlier: tuple[int, str], later: tuple[int, str]) -> tuple[int, str]:
+        return min(earlier, later)
 
     def local(self, frames: Frames) -> str:
         return f"min({self.term}) {frames.so_far}"
 
     def combine(self, local: str, carry: str) -> str:
-        return f"least({local}, {carry})"
+        return f"least({local}, {carry}[0])"
 
 
 @dataclass(frozen=True)
@@ -222,10 +248,6 @@ class Latest(Previous):
         return f"coalesce({local}, {carry}[0])"
 
 
-def _nan_last(number: Any) -> tuple[bool, Any]:
-    return number != number, number
-
-
 def _position(ranges: Ranges) -> str:
     if len(ranges.order) != 1 or ranges.order[0].descending:
         raise ValueError("a scan that looks at neighbouring rows must be ordered by one ascending column")

@@ -76,7 +76,10 @@ class Scan:
 
         slots = self.ranges.summarise(df, **wanted)
         found = {name: [slot[name] if slot else None for slot in slots] for name in wanted}
-        self.summaries = {name: found[name] for name in self.aggregates}
+        self.summaries = {
+            name: aggregate.received(found[name], self._types[name], df.sparkSession)
+            for name, aggregate in self.aggregates.items()
+        }
         return [name for name, magnitude in magnitudes.items() if sum(filter(None, found[magnitude])) > LONG_MAX / 2]
 
     def _carry(self, name: str) -> str:
