@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from ordinal.functions.sql import double, quote
 
@@ -17,10 +17,6 @@ def is_finite(value: str) -> str:
     return f"(abs({value}) < double('inf'))"
 
 
-def finite_or_zero(value: str) -> str:
-    return f"if({is_finite(value)}, {value}, 0)"
-
-
 def unsigned_zero(column: StructField) -> str:
     """A column of any type, with -0.0 turned into 0.0."""
     name = quote(column.name)
@@ -56,6 +52,19 @@ def checked_bigint(value: str) -> str:
     )
 
 
+def checked_sum(integer: str) -> str:
+    """The sum of an integer expression as a bigint. It never wraps around, whatever the session's settings."""
+    return checked_bigint(f"sum(CAST({integer} AS {WIDE_INTEGER}))")
+
+
+def never_wrapping(formula: str, *operands: StructField) -> str:
+    """A formula with a `{}` for each operand. If all are integers, it is computed wide and must fit a bigint."""
+    names = [quote(operand.name) for operand in operands]
+    if not all(isinstance(operand.dataType, IntegralType) for operand in operands):
+        return formula.format(*names)
+    return checked_bigint(formula.format(*(f"CAST({name} AS {WIDE_INTEGER})" for name in names)))
+
+
 def power_of_two_at_most(value: str) -> str:
     """The greatest power of two that does not exceed a non-negative integer, or 1 for zero."""
     return f"shiftleft(1L, length(bin({value})) - 1)"

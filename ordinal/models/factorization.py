@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 
 from ordinal.operators.matrix import transpose
 from ordinal.operators.sparse import ResidentMatrix, resident, sum_entries, weighted_row_sum
-from ordinal.plans.staging import materialize_with
+from ordinal.plans.sessions import in_session
+from ordinal.plans.staging import LoopStages, materialize_with
 
-_COORDINATE_SWEEPS = 30
+# Coordinate descent ends when a sweep gains less than this share of what a row explains.
+_SWEEP_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Factorization:
     left: DataFrame
     right: DataFrame
     relative_error: float
+    n_iterations: int
 
 
 @dataclass(frozen=True)
@@ -41,43 +44,45 @@ class _Factor:
 
 
 def factorize(
-    entries: DataFrame, rank: int, max_iterations: int = 20, tolerance: float = 1e-3, seed: int = 0
+    entries: DataFrame, rank: int, max_iterations: int = 1_001, tolerance: float = 1e-3, seed: int = 0
 ) -> Factorization:
     """Factorize the matrix of positive entries, until an iteration lowers the relative error by under `tolerance`.
 
-    The relative error is the Frobenius norm of the difference, divided by that of the matrix.
+    The relative error is the Frobenius norm of the difference, divided by that of the matrix. It starts
+    below 1 and never rises, so the default limit is never reached. Reaching a lower one raises RuntimeError.
     """
     if rank < 1 or max_iterations < 1:
         raise ValueError("the rank and the number of iterations must be at least 1")
     cells, found = materialize_with(sum_entries(entries.where("v > 0")), energy="coalesce(sum(v * v), 0)")
-    energy, error = found["energy"], inf
+    energy, error, stages = found["energy"], inf, LoopStages(keep=2)
 
     with resident(cells) as matrix, resident(transpose(cells)) as transposed:
         noise = (f"pmod(xxhash64({seed:d}L, {c}, j), 1000) / 1000 + 0.001D" for c in range(rank))
         start = matrix.cells.select("j").distinct().selectExpr("j AS i", f"array({', '.join(noise)}) AS vals")
-        right = _stage(start.selectExpr("*", "0D AS overlap"), rank)
-        for _ in range(max_iterations):
-            left = _best_partner(matrix, right)
-            right = _best_partner(transposed, left)
+        right = _stage(start.selectExpr("*", "0D AS overlap"), rank, stages)
+        for iteration in range(1, max_iterations + 1):
+            left = _best_partner(matrix, right, stages)
+            right = _best_partner(transposed, left, stages)
             residual = max(0.0, energy - 2 * right.overlap + float(np.sum(left.gram * right.gram)))
             earlier, error = error, sqrt(residual / (energy or 1))
             if earlier - error < tolerance:
-                break
-    return Factorization(left.rows, right.rows, error)
+                factors = (in_session(entries.sparkSession, factor.rows) for factor in (left, right))
+                return Factorization(*factors, error, iteration)
+    raise RuntimeError(f"the factorization did not converge in {max_iterations} iterations")
 
 
-def _best_partner(matrix: ResidentMatrix, fixed: _Factor) -> _Factor:
+def _best_partner(matrix: ResidentMatrix, fixed: _Factor, stages: LoopStages) -> _Factor:
     rank = len(fixed.gram)
     products = matrix.times(fixed.rows, vals=weighted_row_sum(rank))
     solve = partial(_solve_rows, gram=fixed.gram)
-    return _stage(products.mapInArrow(solve, "i bigint, vals array<double>, overlap double"), rank)
+    return _stage(products.mapInArrow(solve, "i bigint, vals array<double>, overlap double"), rank, stages)
 
 
-def _stage(rows: DataFrame, rank: int) -> _Factor:
+def _stage(rows: DataFrame, rank: int, stages: LoopStages) -> _Factor:
     """Write a factor, taking its Gram matrix and its overlap with the data on the way."""
     upper = np.triu_indices(rank)
     sums = ", ".join(f"coalesce(sum(vals[{a}] * vals[{b}]), 0)" for a, b in zip(*upper))
-    stored, found = materialize_with(rows, gram=f"array({sums})", overlap="coalesce(sum(overlap), 0)")
+    stored, found = stages.materialize_with(rows, gram=f"array({sums})", overlap="coalesce(sum(overlap), 0)")
     gram = np.zeros((rank, rank))
     gram[upper] = gram.T[upper] = found["gram"]
     return _Factor(stored.select("i", "vals"), gram, found["overlap"])
@@ -89,8 +94,14 @@ def _solve_rows(batches: Iterator[pa.RecordBatch], gram: np.ndarray) -> Iterator
     for batch in batches:
         products = batch["vals"].flatten().to_numpy().reshape(-1, rank)
         rows = np.maximum(products @ inverse, 0)
-        for _ in range(_COORDINATE_SWEEPS):
+        unsettled = np.arange(len(rows))
+        while len(unsettled):
+            part, wanted, gain = rows[unsettled], products[unsettled], np.zeros(len(unsettled))
             for c in np.flatnonzero(gram.diagonal()):
-                rows[:, c] = np.maximum(rows[:, c] + (products[:, c] - rows @ gram[c]) / gram[c, c], 0)
+                step = np.maximum((wanted[:, c] - part @ gram[c]) / gram[c, c], -part[:, c])
+                part[:, c] += step
+                gain += gram[c, c] * step**2
+            rows[unsettled] = part
+            unsettled = unsettled[gain > _SWEEP_TOLERANCE * np.sum(part * wanted, axis=1)]
         vals = pa.FixedSizeListArray.from_arrays(rows.ravel(), rank).cast(pa.list_(pa.float64()))
         yield pa.record_batch({"i": batch["i"], "vals": vals, "overlap": np.sum(rows * products, axis=1)})

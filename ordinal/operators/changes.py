@@ -6,6 +6,8 @@ The latest version wins, so repeats and the order of arrival do not matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ordinal.functions.sql import named, quoted
@@ -14,12 +16,12 @@ from ordinal.operators.scan import scan
 from ordinal.plans.staging import materialize
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The winning change of each position. A busy position is thinned out before the shuffle."""
-    version = ["changed_at", "change_id"]
-    fields = quoted([*version, *(name for name in changes.columns if name not in ("idx", *version))])
-    winners = changes.groupBy("idx").agg(*named(latest=f"max(struct({', '.join(fields)}))"))
-    return winners.selectExpr("idx", "latest.*").selectExpr(*quoted(changes.columns))
+    place, version = [*by, "idx"], ["changed_at", "change_id"]
+    fields = quoted([*version, *(name for name in changes.columns if name not in (*place, *version))])
+    winners = changes.groupBy(*quoted(place)).agg(*named(latest=f"max(struct({', '.join(fields)}))"))
+    return winners.selectExpr(*quoted(place), "latest.*").selectExpr(*quoted(changes.columns))
 
 
 def apply_changes(seq: DataFrame, winners: DataFrame) -> DataFrame:

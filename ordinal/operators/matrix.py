@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal.functions.numbers import is_finite, power_of_two_above, power_of_two_at_most
+from ordinal.functions.numbers import is_finite, never_wrapping, power_of_two_above, power_of_two_at_most
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.scan import prefix_sum
 from ordinal.operators.tiles import Extent, Tiles
@@ -94,19 +94,20 @@ def pad(m: DataFrame, by: Sequence[str] = (), *, common: Sequence[str] = (), to:
 def add(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cell-wise sum, at every cell that either side stores. Null counts as zero."""
     place = [*quoted(by), "i", "j"]
-    return a.select(*place, "v").union(b.select(*place, "v")).groupBy(*place).agg(*named(v="sum(coalesce(v, 0))"))
+    both = a.select(*place, "v").union(b.select(*place, "v"))
+    return both.groupBy(*place).agg(*named(v=never_wrapping("sum(coalesce({}, 0))", both.schema["v"])))
 
 
 def subtract(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cell-wise difference, at every cell that either side stores. Null counts as zero."""
-    return add(a, b.withColumn("v", F.expr("-v")), by)
+    return add(a, b.withColumn("v", F.expr(never_wrapping("-{}", b.schema["v"]))), by)
 
 
 def hadamard(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cell-wise product, at the cells that both sides store."""
     place = [*quoted(by), "i", "j"]
     both = a.select(*place, "v").join(b.selectExpr(*place, "v AS other"), [*by, "i", "j"])
-    return both.selectExpr(*place, "v * other AS v")
+    return both.select(*place, *named(v=never_wrapping("{} * {}", both.schema["v"], both.schema["other"])))
 
 
 def summed_area_table(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from ordinal.functions.numbers import is_finite
 from ordinal.functions.sql import named, quoted
+from ordinal.operators.sparse import sparse_matmul
 from ordinal.operators.tiles import Extent, Tiles
 
 
@@ -18,9 +20,12 @@ def matmul(
     """The product of each pair of matrices, at the cells for which some inner index is stored on both sides.
 
     Null, NaN and infinite cells count as absent. Stored cells only give a lower bound for a shape, so
-    inner sizes are checked only if the two `shapes` are declared.
+    inner sizes are checked only if the two `shapes` are declared. Integers and decimals are multiplied
+    exactly, by a join; cast them to double for the much faster tiles.
     """
     check_inner_sizes(shapes)
+    if all(isinstance(m.schema["v"].dataType, IntegralType | DecimalType) for m in (a, b)):
+        return sparse_matmul(a, b, by)
     left, right = Tiles.of(a.where(is_finite("v")), b.where(is_finite("v")), by=by)
     return left.times(right).cells()
 
@@ -28,7 +33,7 @@ def matmul(
 def matrix_power(m: DataFrame, exponent: int, by: Sequence[str] = ()) -> DataFrame:
     """Every cell of each matrix's power, after extending the matrix with zeros to a square.
 
-    Repeated squaring keeps the matrices in tiles from the first product to the last.
+    Repeated squaring keeps the matrices in tiles from the first product to the last. The result is in doubles.
     """
     if exponent < 1:
         raise ValueError(f"the exponent must be at least 1, not {exponent}")

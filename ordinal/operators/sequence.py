@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordinal.functions.numbers import never_wrapping
 from ordinal.functions.sql import as_column, named, quote, quoted
 from ordinal.operators.aggregates import Count, Position, Sum
 from ordinal.operators.scan import scan
@@ -99,7 +100,8 @@ def block_sum(seq: DataFrame, width: int = 2, by: Sequence[str] = ()) -> DataFra
     """Shrink a sequence by adding up each block of `width` positions. A short last block is kept."""
     if width < 1:
         raise ValueError(f"the block width must be at least 1, not {width}")
-    return seq.groupBy(*quoted(by), *named(idx=f"idx div {width:d}")).agg(*named(val="sum(val)"))
+    total = never_wrapping("sum({})", seq.schema["val"])
+    return seq.groupBy(*quoted(by), *named(idx=f"idx div {width:d}")).agg(*named(val=total))
 
 
 def zip_sequences(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left_val", "right_val")) -> DataFrame:

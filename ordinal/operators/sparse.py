@@ -8,17 +8,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordinal.functions.numbers import all_finite, is_finite
+from ordinal.functions.numbers import all_finite, is_finite, never_wrapping
 from ordinal.functions.sql import named, quoted
 from ordinal.operators.ranking import Ranking
-from ordinal.plans.sizing import rows_per_task, shuffle_partitions, shuffles_sized_for
+from ordinal.plans.sessions import in_session, session_sized_for
+from ordinal.plans.sizing import rows_per_task, shuffle_partitions
 from ordinal.plans.skew import Salting, lookup_join, salt_lookups, salt_pairs
 from ordinal.plans.staging import cached, materialize
 
 
 def sum_entries(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One cell for each place that has a finite entry, even where the entries cancel."""
-    return entries.where(is_finite("v")).groupBy(*quoted(by), "i", "j").agg(*named(v="sum(v)"))
+    total = never_wrapping("sum({})", entries.schema["v"])
+    return entries.where(is_finite("v")).groupBy(*quoted(by), "i", "j").agg(*named(v=total))
 
 
 def complete_rows(rows: DataFrame, width: int) -> DataFrame:
@@ -45,7 +47,8 @@ def sparse_matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFra
     salting = salt_pairs(left, right, [*by, "k"], rows_per_task(spark))
     # A fixed partition count: adaptive execution would size the tasks by the join's much smaller input.
     spread = salting.left(left).repartition(shuffle_partitions(spark), *quoted(salting.keys))
-    return spread.join(salting.right(right), salting.keys).groupBy(*keys, "i", "j").agg(*named(v="sum(v * other)"))
+    total = never_wrapping("sum({} * {})", left.schema["v"], right.schema["other"])
+    return spread.join(salting.right(right), salting.keys).groupBy(*keys, "i", "j").agg(*named(v=total))
 
 
 def sparse_dense_product(entries: DataFrame, rows: DataFrame, width: int) -> DataFrame:
@@ -82,8 +85,11 @@ class ResidentMatrix:
 
 @contextmanager
 def resident(cells: DataFrame) -> Iterator[ResidentMatrix]:
-    """Keep a stored matrix ready for repeated products for the length of a block, with its heavy columns split."""
-    with shuffles_sized_for(cells.sparkSession, cells.count()) as partitions:
-        salting = salt_lookups(cells, ["j"])
-        with cached(salting.left(cells).repartition(partitions, *salting.keys)) as kept:
-            yield ResidentMatrix(kept, salting)
+    """Keep a stored matrix ready for repeated products for the length of a block, with its heavy columns split.
+
+    The products run in a session of their own, whose shuffles line up with the kept cells.
+    """
+    session, salting = session_sized_for(cells.sparkSession, cells.count()), salt_lookups(cells, ["j"])
+    salted = in_session(session, salting.left(cells))
+    with cached(salted.repartition(shuffle_partitions(session), *salting.keys)) as kept:
+        yield ResidentMatrix(kept, salting)

@@ -16,8 +16,9 @@ from ordinal.functions.numbers import is_finite, linear_form
 from ordinal.functions.sql import double, named
 from ordinal.operators.matrix import transpose
 from ordinal.operators.sparse import resident, sum_entries
+from ordinal.plans.sessions import in_session
 from ordinal.plans.skew import salt_lookups
-from ordinal.plans.staging import materialize, materialize_with
+from ordinal.plans.staging import LoopStages, materialize, materialize_with
 
 _PRODUCTS_PER_SCALING = 10
 _SAFE_SCALE = 1e-100
@@ -44,7 +45,7 @@ def power_iteration(entries: DataFrame, iterations: int = 20) -> DataFrame:
     vector, growth, heaviest = cells.where("i = j").selectExpr("i", "1D AS x"), 1.0, found["heaviest"]
 
     with resident(cells) as matrix:
-        remaining, stride = iterations, _PRODUCTS_PER_SCALING
+        remaining, stride, stages = iterations, _PRODUCTS_PER_SCALING, LoopStages(keep=2)
         while remaining and growth and heaviest:
             # Scaling commutes with the product, so only the last iteration needs a scaled vector to start from.
             # In between, weights of at most 1 rule out overflow, and a near underflow means going step by step.
@@ -52,12 +53,13 @@ def power_iteration(entries: DataFrame, iterations: int = 20) -> DataFrame:
             product = vector.selectExpr("i", f"x / {double(growth)} AS x")
             for _ in range(steps):
                 product = matrix.times(product, x="sum(v * x)" if steps == 1 else f"sum(v / {double(heaviest)} * x)")
-            product, found = materialize_with(product, greatest="max(x)")
+            product, found = stages.materialize_with(product, greatest="max(x)")
             if steps > 1 and found["greatest"] < _SAFE_SCALE:
                 stride = 1
             else:
                 vector, growth, remaining = product, found["greatest"], remaining - steps
-    return vector.selectExpr("i", f"x / {double(growth or 1)} AS x", f"{double(growth)} AS growth")
+    scaled = vector.selectExpr("i", f"x / {double(growth or 1)} AS x", f"{double(growth)} AS growth")
+    return in_session(entries.sparkSession, scaled)
 
 
 def stationary_distribution(
@@ -75,7 +77,7 @@ def stationary_distribution(
         raise ValueError(f"the damping must lie from 0 up to but not including 1, not {damping}")
     states, cells = _walk_equations(_weights(entries), damping)
     nothing = "CAST(array() AS array<double>)"
-    history = states.select("i", *named(start="stays", ends=nothing, moves=nothing))
+    history, stages = states.select("i", *named(start="stays", ends=nothing, moves=nothing)), LoopStages()
 
     with resident(cells) as matrix:
         for sweep in range(max_sweeps):
@@ -84,9 +86,10 @@ def stationary_distribution(
                 vector = matrix.times(vector, x="sum(stays) * (1 + sum(v * x))")
 
             depth = min(sweep + 1, _SWEEPS_REMEMBERED) if sweep < _MIXED_SWEEPS else 1
-            history, found = _record_sweep(history, vector, depth)
+            history, found = _record_sweep(history, vector, depth, stages)
             if found["change"] <= tolerance:
-                return history.selectExpr("i", f"x / {double(found['total'])} AS probability")
+                shares = history.selectExpr("i", f"x / {double(found['total'])} AS probability")
+                return in_session(entries.sparkSession, shares)
             start = linear_form("ends", _least_moving_mix(found["gram"], depth))
             history = history.selectExpr("i", "ends", "moves", f"{start} AS start")
     raise RuntimeError(f"the walk did not converge in {max_sweeps} sweeps")
@@ -111,16 +114,18 @@ def _walk_equations(weights: DataFrame, damping: float) -> tuple[DataFrame, Data
     return states, materialize(moves.union(states.selectExpr("i", "i AS j", "0D AS v", "stays")))
 
 
-def _record_sweep(history: DataFrame, vector: DataFrame, depth: int) -> tuple[DataFrame, dict[str, Any]]:
+def _record_sweep(
+    history: DataFrame, vector: DataFrame, depth: int, stages: LoopStages
+) -> tuple[DataFrame, dict[str, Any]]:
     """Store where the last `depth` sweeps ended and how far each moved, newest first, and measure those moves."""
-    updated = history.join(vector, "i").selectExpr(
+    updated = vector.join(history, "i").selectExpr(
         "i",
         "x",
         f"slice(array_prepend(ends, x), 1, {depth}) AS ends",
         f"slice(array_prepend(moves, x - start), 1, {depth}) AS moves",
     )
     products = (f"sum(moves[{a}] * moves[{b}] / greatest(x * x, 1))" for a, b in zip(*np.tril_indices(depth)))
-    return materialize_with(
+    return stages.materialize_with(
         updated,
         total="coalesce(sum(x), 1)",
         change="coalesce(max(abs(moves[0]) / greatest(x, 1)), 0)",

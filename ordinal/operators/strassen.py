@@ -50,6 +50,9 @@ def strassen_matmul(
     """Every cell of the product of each pair of matrices of any shape, from `7 ** depth` smaller products.
 
     Null, NaN and infinite cells count as zero. Declared `shapes` are checked and give the result's shape.
+
+    It works in doubles and adds cells of different quadrants before it multiplies, so its rounding error is
+    relative to the largest cells: a 1 beside a 1e17 is lost. `matmul` has no such loss.
     """
     check_inner_sizes(shapes)
     left, right = Tiles.of(a.where(is_finite("v")), b.where(is_finite("v")), by=by)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.ordinal.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -21,7 +19,10 @@ MAX_TASKS = 65_536
 # Where a single task merges a sketch or short list from each input task, there are at most this many.
 MAX_PARTIAL_RESULTS = 8_192
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# What the optimizer reckons for a row without columns.
+_EMPTY_ROW_BYTES = 8
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -29,7 +30,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -40,19 +41,7 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return min(MAX_TASKS, max(1, for_memory, for_speed))
 
 
-@contextmanager
-def shuffles_sized_for(spark: SparkSession, n_rows: int) -> Iterator[int]:
-    """Set the session's shuffle partitions by a row count for the length of a block, and yield their number.
-
-    This is for the shuffles that adaptive execution cannot resize: those that must line up with a cached
-    table or with a stream's state.
-    """
-    earlier, partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None), task_count(spark, n_rows)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield partitions
-    finally:
-        if earlier is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
+def estimated_rows(df: DataFrame) -> int:
+    """The optimizer's guess at the row count, from file sizes. It runs no job, and may be far off."""
+    statistics = df.select()._jdf.queryExecution().optimizedPlan().stats()
+    return min(int(str(statistics.sizeInBytes())) // _EMPTY_ROW_BYTES, 2**62)

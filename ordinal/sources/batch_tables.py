@@ -34,8 +34,8 @@ class AppendTable:
         """The table after its last complete batch."""
         return self.before(self.n_batches())
 
-    def written_by(self, batch_id: int) -> DataFrame:
-        return self._read([batch_id])
+    def written_by(self, *batch_ids: int) -> DataFrame:
+        return self._read(batch_ids)
 
     def n_batches(self) -> int:
         markers = matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")

@@ -1,0 +1,73 @@
+"""A stored sequence that is changed by rewriting only the ranges of positions that a change touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from math import ceil
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from ordinal.plans.sizing import MIN_ROWS_PER_TASK, rows_per_task, task_count
+from ordinal.sources.batch_tables import SnapshotTable
+
+PART = "part"
+
+
+class RangeTable:
+    """Rows keyed by `idx`, in one folder for each range of equal width.
+
+    A version writes the ranges that it changes, and then the list of which version holds which range. Readers go
+    by the last complete list, so writing a version again after a stop replaces its own output and nothing else.
+    That list is collected; it has one row for about a task's share of the positions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self._lists = SnapshotTable(spark, f"{path}/ranges", f"{PART} bigint, version bigint, width bigint")
+
+    def exists(self) -> bool:
+        return self._lists.n_batches() > 0
+
+    def create(self, rows: DataFrame) -> None:
+        """Write version 0, and choose the width so that a range holds about one task's rows."""
+        n_rows, span = rows.selectExpr("count(1)", "coalesce(max(idx) - min(idx), 0)").first()
+        width = rows_per_task(self._spark)
+        if n_rows > min(width, MIN_ROWS_PER_TASK):
+            width = ceil((span + 1) / task_count(self._spark, n_rows))
+        # A row without a range keeps the width known even while the table is empty.
+        header = self._spark.range(1).selectExpr(f"bigint(NULL) AS {PART}", "0L AS version", f"{width}L AS width")
+        self._write(0, _with_part(rows, width).repartition(PART), header, width)
+
+    def update(self, version: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Write a version from the one before. `merge` gets the changes together with the rows of their ranges."""
+        earlier = self._lists.before(version)
+        listed = earlier.collect()
+        changes = _with_part(changes, listed[0].width)
+        touched = {row[PART] for row in changes.select(PART).distinct().collect()}
+        stored = _with_part(self._read(row for row in listed if row[PART] in touched), listed[0].width)
+        merged = merge(stored.unionByName(changes).repartition(max(1, len(touched)), PART))
+        self._write(version, merged, earlier, listed[0].width)
+
+    def read(self) -> DataFrame:
+        """The last complete version."""
+        return self._read(row for row in self._lists.read().collect() if row[PART] is not None)
+
+    def _write(self, version: int, rows: DataFrame, earlier: DataFrame, width: int) -> None:
+        writer = rows.sortWithinPartitions(PART, "idx").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy(PART).parquet(self._folder(version))
+        written = self._spark.read.schema(f"{self._schema}, {PART} bigint").parquet(self._folder(version))
+        entries = earlier.union(written.selectExpr(PART, f"{version}L", f"{width}L"))
+        latest = entries.groupBy(PART, "width").agg(F.max("version").alias("version"))
+        self._lists.write(version, latest.select(PART, "version", "width"))
+
+    def _read(self, ranges: Iterable[Row]) -> DataFrame:
+        folders = (f"{self._folder(row.version)}/{PART}={row[PART]}" for row in ranges)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _folder(self, version: int) -> str:
+        return f"{self._path}/version-{version}"
+
+
+def _with_part(rows: DataFrame, width: int) -> DataFrame:
+    return rows.withColumn(PART, F.expr(f"idx div {width}"))

@@ -9,15 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordinal.functions.sql import constant_array, quote, to_json
-from ordinal.plans.sizing import shuffles_sized_for
+from ordinal.plans.sessions import session_sized_for
 from ordinal.plans.staging import cached, scratch_folder
 
-# A watermark needs an instant after 1970. This one keeps the order of `arrived_at` in any time zone.
-_ARRIVAL_INSTANT = "timestamp_seconds((arrived_at - timestamp_ntz '0001-01-01') div INTERVAL 1 SECOND)"
-
 
 class StreamJob(ABC):
     """A job that keeps tables under `folder` up to date from a stream.
@@ -59,27 +57,20 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job on a feed that may deliver an element several times, with all columns equal. It counts once.
 
-    By default every id is remembered, so elements may come in any order. A `max_disorder` such as
-    "1 hour" bounds that state. It promises that no element is first delivered after another whose
-    `arrived_at` is that much later, so that anything older must be a repeat, however late it comes.
+    Every id is remembered, so elements may come in any order and however late. A watermark would bound that
+    state, but it would also drop a new element that arrives behind it, without a trace.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self.max_disorder = max_disorder
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        thinned = stream.mapInArrow(_thin_out, stream.schema)
-        if self.max_disorder is None:
-            return thinned.dropDuplicates(["element_id"])
-        timed = thinned.selectExpr("*", f"{_ARRIVAL_INSTANT} AS _arrival").withWatermark("_arrival", self.max_disorder)
-        return timed.dropDuplicates(["element_id", "_arrival"]).drop("_arrival")
+        is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+        return stream.where(is_first("element_id")).dropDuplicates(["element_id"])
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats before the shuffle, which Spark does not do in a stream, so that a flood of one id is no burden."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["element_id"].to_numpy(), return_index=True)[1])
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    """Finds repeats before the shuffle, which Spark does not do in a stream, so that a flood of one id is no burden."""
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, arrival: str = "arrived_at") -> DataFrame:
@@ -95,9 +86,8 @@ def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, arrival: str =
     arrived = ["false", *(f"{time} <= {cuts}[0][{n}]" for n in range(n_batches - 1)), "true"]
 
     inbox = scratch_folder(spark, "inbox")
-    stream = spark.readStream.schema(table.schema).parquet(inbox)
-    with shuffles_sized_for(spark, n_rows):
-        for earlier, by_now in pairwise(arrived):
-            table.where(f"{by_now} AND NOT ({earlier})").write.mode("append").parquet(inbox)
-            job.start(stream).awaitTermination()
+    stream = session_sized_for(spark, n_rows).readStream.schema(table.schema).parquet(inbox)
+    for earlier, by_now in pairwise(arrived):
+        table.where(f"{by_now} AND NOT ({earlier})").write.mode("append").parquet(inbox)
+        job.start(stream).awaitTermination()
     return job.result()

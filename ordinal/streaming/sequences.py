@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ordinal.functions.numbers import WIDE_INTEGER, add_known, checked_bigint
 from ordinal.functions.sql import named
 from ordinal.operators.aggregates import Position, Sum
-from ordinal.operators.changes import apply_changes, latest_changes
+from ordinal.operators.changes import latest_changes
 from ordinal.operators.scan import scan
 from ordinal.operators.sequence import to_sequence
-from ordinal.sources.batch_tables import AppendTable, SnapshotTable, TieredTable
+from ordinal.sources.batch_tables import AppendTable, TieredTable
+from ordinal.sources.range_table import PART, RangeTable
 from ordinal.streaming.job import FeedJob, StreamJob
 
 
@@ -20,8 +21,8 @@ class AppendSequence(FeedJob):
     A batch only needs the end of the stored sequence, so its cost does not grow with the sequence.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = "element_id bigint, idx bigint, val bigint, running_sum bigint"
         self.sequence = AppendTable(spark, f"{folder}/sequence", schema)
 
@@ -51,8 +52,8 @@ class SortedSequence(FeedJob):
     One early value shifts every later rank, so ranks are stored per run, and the few runs are merged on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.runs = TieredTable(spark, f"{folder}/runs", "element_id bigint, idx bigint, val bigint", _ranked)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
@@ -65,33 +66,34 @@ class SortedSequence(FeedJob):
 class UpsertSequence(StreamJob):
     """Keep a sequence current from a stream of changes that may be late, repeated or deleting.
 
-    The stored table is the starting sequence under the winning change of each changed position, so a
-    batch costs what it changes, not what the sequence holds. Deletes are kept, since an older change
-    that comes later must not revive their position.
+    A batch is merged into the stored ranges of positions that it touches, and leaves the others as they are.
+    Each row keeps the version of its winning change, and a deleted position keeps a row, since an older change
+    that comes later must neither overwrite nor revive it. Starting rows have no version, so any change wins.
     """
 
-    _ELEMENT = "idx bigint, series_id bigint, val bigint"
+    _SCHEMA = "idx bigint, series_id bigint, val bigint, is_deleted boolean, changed_at timestamp_ntz, change_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        change = f"{self._ELEMENT}, is_deleted boolean, changed_at timestamp_ntz, change_id bigint"
-        self.base = SnapshotTable(spark, f"{folder}/base", self._ELEMENT)
-        self.winners = TieredTable(spark, f"{folder}/changes", change, latest_changes)
+        self.table = RangeTable(spark, f"{folder}/sequence", self._SCHEMA)
 
     def load(self, seq: DataFrame) -> UpsertSequence:
         """Store the starting sequence, unless an earlier run did."""
-        if not self.base.n_batches():
-            self.base.write(0, seq.select("idx", "series_id", "val"))
+        if not self.table.exists():
+            content = named(**{name: f"bigint({name})" for name in ("idx", "series_id", "val")})
+            version = named(is_deleted="false", changed_at="CAST(NULL AS timestamp_ntz)", change_id="bigint(NULL)")
+            self.table.create(seq.select(*content, *version))
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        self.load(self.spark.createDataFrame([], self._SCHEMA))
         return stream.select("idx", "series_id", "val", "is_deleted", "changed_at", "change_id")
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        self.winners.write(batch_id, rows)
+        self.table.update(batch_id + 1, latest_changes(rows), lambda both: latest_changes(both, by=[PART]))
 
     def result(self) -> DataFrame:
-        return apply_changes(self.base.read(), self.winners.read())
+        return self.table.read().where("NOT is_deleted").select("idx", "series_id", "val")
 
 
 def _ranked(elements: DataFrame) -> DataFrame:

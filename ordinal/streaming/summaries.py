@@ -7,15 +7,14 @@ every batch writes it anew.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.functions.numbers import checked_sum
 from ordinal.functions.sql import named
-from ordinal.operators.scan import prefix_sum
-from ordinal.operators.selection import quantiles_by
+from ordinal.operators.scan import cumulative_weights, prefix_sum
 from ordinal.plans.staging import cached
-from ordinal.sources.batch_tables import AppendTable, SnapshotTable, TieredTable
+from ordinal.sources.batch_tables import AppendTable, SnapshotTable
 from ordinal.sources.tables import SCHEMAS
 from ordinal.streaming.job import FeedJob
 
@@ -23,14 +22,25 @@ from ordinal.streaming.job import FeedJob
 _SKETCH_SIZE = 2_048
 
 
+def _start_of(unit: str) -> str:
+    """The start of the event's minute or hour. `date_trunc` would pass through the session's time zone."""
+    minutes = "minute(event_at)" if unit == "HOUR" else "0"
+    return f"event_at - make_dt_interval(0, 0, {minutes}, extract(SECOND FROM event_at))"
+
+
+# Hours are stored as numbers, since Parquet scans skip nothing by a timestamp without a time zone.
+_FIRST_HOUR = "timestamp_ntz '1970-01-01'"
+_HOUR_NUMBER = f"({_start_of('HOUR')} - {_FIRST_HOUR}) div INTERVAL 1 HOUR"
+
+
 class RunningTotal(FeedJob):
     """Per event minute, its `n` elements, their `minute_sum` and the `running_sum` through it.
 
     Elements without an event time are set aside in the table `undated`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None) -> None:
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = "minute_start timestamp_ntz, n bigint, minute_sum bigint, running_sum bigint"
         self.totals = SnapshotTable(spark, f"{folder}/totals", schema)
         self.undated = AppendTable(spark, f"{folder}/undated", SCHEMAS["element_feed"])
@@ -39,7 +49,8 @@ class RunningTotal(FeedJob):
         self.undated.write(batch_id, rows.where("event_at IS NULL"))
         dated = rows.where("event_at IS NOT NULL").selectExpr(_start_of("MINUTE"), "1L", "coalesce(val, 0)")
         both = self.totals.before(batch_id).drop("running_sum").union(dated)
-        with cached(both.groupBy("minute_start").agg(*named(n="sum(n)", minute_sum="sum(minute_sum)"))) as minutes:
+        sums = named(n="sum(n)", minute_sum=checked_sum("minute_sum"))
+        with cached(both.groupBy("minute_start").agg(*sums)) as minutes:
             self.totals.write(batch_id, prefix_sum(minutes, "minute_sum", "minute_start"))
 
     def result(self) -> DataFrame:
@@ -51,40 +62,57 @@ class HourlyMedian(FeedJob):
 
     An element is late if it arrived `grace_hours` or more after its hour ended, and then goes to the
     table `late`. That depends on the element alone, unlike a watermark, which moves with the batches.
+
+    Each hour lists the batches that brought it values, and each batch's values are stored in order of their
+    hour's number. So a batch reads the values of the hours that it touches, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None, grace_hours: int = 1) -> None:
-        super().__init__(spark, folder, max_disorder)
-        schema = "hour_start timestamp_ntz, n_on_time bigint, n_late bigint, median_val bigint"
+    def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 1) -> None:
+        super().__init__(spark, folder)
+        schema = "hour bigint, n_on_time bigint, n_late bigint, median_val bigint, batch_ids array<bigint>"
         self.hours = SnapshotTable(spark, f"{folder}/hours", schema)
-        self.on_time = TieredTable(spark, f"{folder}/on_time", "hour_start timestamp_ntz, idx bigint, val bigint")
+        self.on_time = AppendTable(spark, f"{folder}/on_time", "hour bigint, val bigint, n bigint")
         self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["element_feed"])
-        self._is_late = f"arrived_at >= hour_start + INTERVAL {1 + grace_hours:d} HOURS"
+        self._is_late = f"arrived_at >= {_start_of('HOUR')} + INTERVAL {1 + grace_hours:d} HOURS"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.dropna(subset=["val", "event_at"]))
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        elements = rows.selectExpr("*", f"{_start_of('HOUR')} AS hour_start")
-        late, on_time = elements.where(self._is_late), elements.where(f"NOT ({self._is_late})")
-        self.late.write(batch_id, late.drop("hour_start"))
-        self.on_time.write(batch_id, on_time.selectExpr("hour_start", "element_id AS idx", "val"))
-
-        # Only the hours that were open during this batch are read again; Parquet skips the closed ones.
-        first, last = on_time.selectExpr("string(min(hour_start))", "string(max(hour_start))").first()
-        is_open = f"hour_start BETWEEN timestamp_ntz '{first}' AND timestamp_ntz '{last}'" if first else "false"
-        medians = quantiles_by(self.on_time.before(batch_id + 1).where(is_open), ["hour_start"], median=Fraction(1, 2))
-
-        versions = (
-            self.hours.before(batch_id)
-            .union(medians.selectExpr("hour_start", "n", "0L", "median"))
-            .union(late.selectExpr("hour_start", "0L", "1L", "NULL"))
-        )
-        newest = named(n_on_time="max(n_on_time)", n_late="sum(n_late)", median_val="max_by(median_val, n_on_time)")
-        self.hours.write(batch_id, versions.groupBy("hour_start").agg(*newest))
+        late = rows.where(self._is_late)
+        self.late.write(batch_id, late)
+        values = rows.where(f"NOT ({self._is_late})").groupBy(*named(hour=_HOUR_NUMBER), "val")
+        self.on_time.write(batch_id, values.agg(*named(n="count(1)")).sortWithinPartitions("hour"))
+
+        middle = "(n_total + 1) div 2"
+        with cached(self.values_of_touched_hours(batch_id)) as touched:
+            counted = cumulative_weights(touched, "val", by=["hour"], n="n")
+            medians = counted.where(f"n_through - n < {middle} AND {middle} <= n_through")
+            versions = (
+                self.hours.before(batch_id)
+                .union(medians.selectExpr("hour", "n_total", "0L", "val", f"array({batch_id}L)"))
+                .union(late.selectExpr(_HOUR_NUMBER, "0L", "1L", "NULL", "NULL"))
+            )
+            newest = named(
+                n_on_time="max(n_on_time)",
+                n_late="sum(n_late)",
+                median_val="max_by(median_val, n_on_time)",
+                batch_ids="flatten(collect_list(batch_ids))",
+            )
+            self.hours.write(batch_id, versions.groupBy("hour").agg(*newest))
+
+    def values_of_touched_hours(self, batch_id: int) -> DataFrame:
+        """All values so far, with their counts `n`, of the hours to which a stored batch added some."""
+        hours = self.on_time.written_by(batch_id).select("hour").distinct()
+        reopened = self.hours.before(batch_id).where("n_on_time > 0").join(hours, "hour", "semi")
+        sources = reopened.selectExpr("hour", "explode(batch_ids) AS batch_id")
+        batch_ids, first, last = sources.selectExpr("collect_set(batch_id)", "min(hour)", "max(hour)").first()
+        earlier = self.on_time.written_by(*batch_ids).where(f"hour BETWEEN {first or 0} AND {last or 0}")
+        return earlier.join(hours, "hour", "semi").union(self.on_time.written_by(batch_id))
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        hour_start = f"{_FIRST_HOUR} + hour * INTERVAL 1 HOUR AS hour_start"
+        return self.hours.read().selectExpr(hour_start, "n_on_time", "n_late", "median_val")
 
 
 class DailyPercentiles(FeedJob):
@@ -94,10 +122,8 @@ class DailyPercentiles(FeedJob):
     Streams", 2016), so no value is stored or read twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, max_disorder: str | None = None, wanted: Sequence[int] = (50, 90, 99)
-    ) -> None:
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str, wanted: Sequence[int] = (50, 90, 99)) -> None:
+        super().__init__(spark, folder)
         schema = "event_day date, n bigint, sketch binary, percentiles array<struct<p:int,val:bigint>>"
         self.days = SnapshotTable(spark, f"{folder}/days", schema)
         self._wanted = wanted
@@ -114,9 +140,3 @@ class DailyPercentiles(FeedJob):
 
     def result(self) -> DataFrame:
         return self.days.read().selectExpr("event_day", "n", "inline(percentiles)").select("event_day", "p", "n", "val")
-
-
-def _start_of(unit: str) -> str:
-    """The start of the event's minute or hour. `date_trunc` would pass through the session's time zone."""
-    minutes = "minute(event_at)" if unit == "HOUR" else "0"
-    return f"event_at - make_dt_interval(0, 0, {minutes}, extract(SECOND FROM event_at))"
