@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordinal.functions.sql import named
 from ordinal.operators.products import matmul
 from ordinal.operators.strassen import strassen_matmul
-from ordinal.operators.tiles import extents
+from ordinal.operators.tiles import Tiles, extents, tile_size
 from ordinal.plans.staging import materialize, store
 from ordinal.sources.matrix_text import read_matrix, read_matrix_files, write_matrix
 
@@ -47,7 +47,16 @@ def multiply_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     A rerun replaces both, whether or not the earlier run finished.
     """
     files = read_matrix_files(spark, source)
-    pairs = files.report.groupBy("pair_id").agg(*named(reason=_PAIR_REASON))
-    store(pairs.where("reason IS NOT NULL"), output, "rejected")
-    cells = materialize(files.cells(pairs.where("reason IS NULL").select("pair_id")))
-    return store(matmul(cells.where("side = 0"), cells.where("side = 1"), by=["pair_id"]), output, "products")
+    sides = named(down="max(if(side = 0, n_rows, 0))", inner="max(if(side = 0, n_cols, 0))")
+    sides += named(across="max(if(side = 1, n_cols, 0))")
+    pairs = files.report.groupBy("pair_id").agg(*named(reason=_PAIR_REASON), *sides)
+    store(pairs.where("reason IS NOT NULL").select("pair_id", "reason"), output, "rejected")
+
+    fitting = pairs.where("reason IS NULL")
+    down, inner, across = fitting.selectExpr(*(f"coalesce(max(`{side}`), 0)" for side in pairs.columns[2:])).first()
+    rows, shapes = files.rows(fitting.select("pair_id")), [(down, inner), (inner, across)]
+    left, right = (
+        Tiles.from_rows(rows.where(f"side = {side}"), ["pair_id"], tile_size(spark, *shapes), extent)
+        for side, extent in enumerate(shapes)
+    )
+    return store(left.times(right).cells(), output, "products")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.jobs.checks import first_fault
 from ordinal.jobs.errors import CheckFailed
-from ordinal.operators.aggregates import Position, Previous, Sum
+from ordinal.operators.aggregates import Position, Sum
 from ordinal.operators.changes import running_totals, update_running_totals
 from ordinal.operators.scan import Scan
 from ordinal.plans.ranges import plan_ranges
-from ordinal.plans.staging import store
+from ordinal.plans.staging import cached, store
 from ordinal.sources.batch_tables import SnapshotTable
-from ordinal.sources.lines import write_ranges
+from ordinal.sources.lines import write_parts
 from ordinal.sources.sequence_text import read_integer_files
 
 
@@ -22,28 +23,30 @@ def prefix_sum_files(spark: SparkSession, source: str, output: str) -> DataFrame
 
     * `quarantine`: the lines that hold no integer, with their file and their place in it,
     * `sums`: the returned table of `idx`, `file_id`, `val` and `running_sum`,
-    * `text`: the running sums, one per line in order. It is committed only if every sum is right.
+    * `text`: the running sums, one per line in order. It is written only if every stored sum is right.
     """
     lines = read_integer_files(spark, source)
     store(lines.where("val IS NULL").drop("val"), output, "quarantine")
 
     numbers = lines.where("val IS NOT NULL")
-    ranges = plan_ranges(numbers, ["file_id", "line_no"])
-    summed = Scan(numbers, ranges, idx=Position(), running_sum=Sum("val")).apply(numbers)
-    sums = store(summed.select("idx", "file_id", "val", "running_sum"), output, "sums")
-    write_checked_sums(sums, ranges.n_rows, output)
+    summing = Scan(numbers, plan_ranges(numbers, ["file_id", "line_no"]), idx=Position(), running_sum=Sum("val"))
+    # Both outputs come from the one shuffle, whose rows are kept in their order meanwhile.
+    with cached(summing.apply(numbers).select("idx", "file_id", "val", "running_sum")) as in_order:
+        sums = store(in_order, output, "sums")
+        check_running_sums(sums, summing.total("idx") or 0)
+        write_parts(in_order, "string(running_sum)", "idx", f"{output}/text", mode="overwrite")
     return sums
 
 
-def write_checked_sums(sums: DataFrame, n_expected: int, output: str) -> None:
-    """Write running sums to `output/text`, failing unless each is the one before it plus its value."""
-    ranges = plan_ranges(sums, "idx")
-    if ranges.n_rows != n_expected:
-        raise CheckFailed(f"{n_expected} numbers gave {ranges.n_rows} running sums")
-    steps = Scan(sums, ranges, place=Position(), before=Previous("running_sum")).apply(sums)
-    is_right = "idx = place AND running_sum = coalesce(before, 0) + val"
-    line = f"if({is_right}, string(running_sum), raise_error('wrong running sum at position ' || idx))"
-    write_ranges(steps, ranges, line, f"{output}/text", "overwrite")
+def check_running_sums(sums: DataFrame, n_expected: int) -> None:
+    """Raise CheckFailed unless there are so many sums without a gap, each the one before it plus its value."""
+    n_sums = sums.count()
+    if n_sums != n_expected:
+        raise CheckFailed(f"{n_expected} numbers gave {n_sums} running sums")
+    steps = sums.select("idx", "val", "running_sum")
+    fault = first_fault(steps, "running_sum", "running_sum = coalesce(before, 0) + val")
+    if fault is not None:
+        raise CheckFailed(f"wrong running sum at position {fault}")
 
 
 class StoredTotals:

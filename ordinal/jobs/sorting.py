@@ -5,14 +5,11 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordinal.functions.sql import named
+from ordinal.jobs.checks import first_fault
 from ordinal.jobs.errors import CheckFailed
-from ordinal.operators.aggregates import Position, Previous
-from ordinal.operators.scan import scan
-from ordinal.operators.selection import kth_value
-from ordinal.operators.sequence import count_below
+from ordinal.operators.selection import Distribution, checked_rank
 from ordinal.operators.sorting import equal_depth_buckets, sort_distinct, sort_sequence
 from ordinal.plans.staging import store
 
@@ -31,14 +28,14 @@ def distinct_sort(seq: DataFrame, output: str) -> DataFrame:
 
 def check_distinct_sort(result: DataFrame, seq: DataFrame) -> None:
     """Raise CheckFailed unless `result` has no gaps, rises strictly and holds exactly the values of `seq`."""
-    steps = scan(result, place=Position(), before=Previous("val"))
-    in_order = "idx = place AND (place = 0 OR coalesce(val > before, before IS NOT NULL))"
-    both = steps.selectExpr("val", f"{in_order} AS is_placed", "false AS is_given")
-    values = both.union(seq.selectExpr("val", "false", "true")).groupBy("val")
-    verdicts = values.agg(*named(is_right="any(is_placed) AND any(is_given) AND every(is_placed OR is_given)"))
-    n_faults = verdicts.where("NOT is_right").count()
+    fault = first_fault(result, "val", "idx = 0 OR coalesce(val > before, before IS NOT NULL)")
+    if fault is not None:
+        raise CheckFailed(f"a gap, a repeat or a value out of order at position {fault}")
+    both = result.selectExpr("val", "true AS is_placed").union(seq.selectExpr("val", "false"))
+    sides = both.groupBy("val").agg(*named(is_on_one_side="min(is_placed) = max(is_placed)"))
+    n_faults = sides.where("is_on_one_side").count()
     if n_faults:
-        raise CheckFailed(f"{n_faults} values are missing, foreign or out of order")
+        raise CheckFailed(f"{n_faults} values are missing or foreign")
 
 
 def store_buckets(seq: DataFrame, n_buckets: int, output: str) -> DataFrame:
@@ -53,7 +50,8 @@ def confirmed_kth(seq: DataFrame, k: int | Fraction = Fraction(1, 2)) -> DataFra
     The one row has `n`, `k`, `val`, `n_below` and `n_equal`, and computing it fails unless the counts
     confirm the rank. A k outside 1 to n raises ValueError.
     """
-    n, k, value = kth_value(seq, k).collect()[0]
-    confirmed = f"if(n_below < {k} AND {k} <= n_below + n_equal, val, raise_error('the value has another rank'))"
-    counts = count_below(seq, value).withColumn("val", F.lit(value).cast(seq.schema["val"].dataType))
-    return counts.selectExpr(f"{n}L AS n", f"{k}L AS k", f"{confirmed} AS val", "n_below", "n_equal")
+    values = Distribution(seq.where("val IS NOT NULL"))
+    k = checked_rank(k, values.total)
+    is_right = f"in_all = {values.total} AND below < {k} AND {k} <= below + equal"
+    confirmed = f"if({is_right}, val, raise_error('the value has another rank'))"
+    return values.recount(k).select(*named(n="in_all", k=f"{k}L", val=confirmed, n_below="below", n_equal="equal"))

@@ -7,6 +7,8 @@ distinct rates, and m rows can only make on the order of m ** (2 / 3) distinct r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -18,6 +20,7 @@ from ordinal.functions.sql import constant_array, named, quoted
 from ordinal.operators.aggregates import Min
 from ordinal.operators.scan import scan
 from ordinal.plans.ordering import desc, key_as_json, search_sorted
+from ordinal.plans.pieces import pieces
 from ordinal.plans.ranges import RANGE, plan_ranges
 from ordinal.plans.sizing import MAX_TASKS, rows_per_task
 from ordinal.plans.staging import materialize
@@ -32,11 +35,13 @@ def fit_isotonic(rows: DataFrame) -> DataFrame:
     """
     ranges = plan_ranges(rows, "score")
     points = rows.groupBy("score").agg(*named(n="count(1)", n_true="count_if(outcome)"))
+    pool = partial(_pool_in_pieces, n_rows=rows_per_task(rows.sparkSession))
     blocks = ranges.distribute(points).select(RANGE, "score", "n", "n_true")
-    blocks, n_parts = blocks.groupBy(RANGE).applyInArrow(_pool, blocks.schema), ranges.count
+    blocks, n_parts = blocks.mapInArrow(pool, blocks.schema), ranges.count
     while n_parts > 1:
-        neighbours = blocks.withColumn(RANGE, F.expr(f"int({RANGE} div {_FAN_IN})"))
-        blocks, n_parts = neighbours.groupBy(RANGE).applyInArrow(_pool, blocks.schema), ceil(n_parts / _FAN_IN)
+        n_parts = ceil(n_parts / _FAN_IN)
+        neighbours = blocks.withColumn(RANGE, F.expr(f"int({RANGE} div {_FAN_IN})")).repartitionById(n_parts, RANGE)
+        blocks = neighbours.sortWithinPartitions("score").mapInArrow(pool, blocks.schema)
     return materialize(blocks.selectExpr("score", "n_true / n AS probability"))
 
 
@@ -58,8 +63,16 @@ def calibrate(rows: DataFrame, steps: DataFrame, key: str = "i") -> DataFrame:
     return placed.selectExpr(*quoted(rows.columns), f"{probability} AS probability")
 
 
+def _pool_in_pieces(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Pool blocks that come in order of score, holding only one piece of them and the survivors so far."""
+    survivors = []
+    for piece in pieces(batches, n_rows):
+        survivors = [_pool(pa.concat_tables([*survivors, piece], promote_options="default"))]
+    for pooled in survivors:
+        yield from pooled.to_batches()
+
+
 def _pool(blocks: pa.Table) -> pa.Table:
-    blocks = blocks.sort_by("score")
     seen, true = (np.concatenate([[0], np.cumsum(blocks[name].to_numpy())]) for name in ("n", "n_true"))
 
     # Pool all falling neighbours at once for as long as that pays, then finish with a stack.

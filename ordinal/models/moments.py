@@ -16,6 +16,7 @@ from ordinal.operators.sparse import complete_rows
 
 _PARTIAL = "col_a int, col_b int, n bigint, mean_a double, mean_b double, gram double, scatter double"
 _FAILURE_CHANCE = 1e-9
+_MAX_UNSAMPLED_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,8 @@ def column_moments(rows: DataFrame, width: int) -> DataFrame:
     are merged as in Chan, Golub and LeVeque, "Updating Formulae and a Pairwise Algorithm for Computing
     Sample Variances" (1979).
     """
-    vectors = rows.selectExpr("CAST(vals AS array<double>) AS vals")
     pair = "OVER (PARTITION BY col_a, col_b)"
-    pieces = vectors.mapInArrow(partial(_condense, width=width), _PARTIAL).selectExpr(
+    pieces = _condensed(rows, width).selectExpr(
         "*", *(f"sum(n * mean_{side}) {pair} / sum(n) {pair} AS centre_{side}" for side in "ab")
     )
     scatter = "sum(scatter + n * ((mean_a - centre_a) * (mean_b - centre_b)))"
@@ -60,7 +60,18 @@ def covariance_matrix(rows: DataFrame, width: int) -> DataFrame:
 
 
 def approx_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: int = 0) -> DataFrame:
-    """Estimate each Gram cell G[a, b] within `error * sqrt(G[a, a] * G[b, b])`, from a sample of bounded size.
+    """The count `n` of complete rows, and each Gram cell G[a, b] within `error * sqrt(G[a, a] * G[b, b])`.
+
+    A repeatable sample takes two passes. A narrow row costs less to multiply out than to read again, so narrow
+    matrices are summed outright, in one pass and without error.
+    """
+    if width > _MAX_UNSAMPLED_WIDTH:
+        return sampled_gram_matrix(rows, width, error, seed)
+    return _gram(complete_rows(rows, width), width)
+
+
+def sampled_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: int = 0) -> DataFrame:
+    """The result of `approx_gram_matrix`, from a sample of bounded size.
 
     A row is drawn in proportion to the largest share that it has in any column's sum of squares, and
     scaled up to make the estimate unbiased, so a few huge rows cannot be missed. Bernstein's inequality
@@ -74,7 +85,15 @@ def approx_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: i
     ticket = f"shiftrightunsigned(xxhash64({seed:d}L, i), 11) / {double(2**53)}"
     sample = complete.selectExpr("i", "vals", f"{evaluated_once(chance)} AS chance").where(f"{ticket} < chance")
     scaled = sample.selectExpr("transform(vals, x -> x / sqrt(chance)) AS vals")
-    return column_moments(scaled, width).selectExpr("col_a", "col_b", f"{n}L AS n", "gram AS est_gram")
+    return _gram(scaled, width).selectExpr("col_a", "col_b", f"{n}L AS n", "est_gram")
+
+
+def _gram(rows: DataFrame, width: int) -> DataFrame:
+    return _condensed(rows, width).groupBy("col_a", "col_b").agg(*named(n="sum(n)", est_gram="sum(gram)"))
+
+
+def _condensed(rows: DataFrame, width: int) -> DataFrame:
+    return rows.selectExpr("CAST(vals AS array<double>) AS vals").mapInArrow(partial(_condense, width=width), _PARTIAL)
 
 
 def _condense(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -1,70 +1,98 @@
 """Count the out-of-order pairs of a sequence without forming any pair.
 
-The elements are cut into ranges twice: *stretches* by position and *bands* by value. An inverted pair lies
+Each element gets its rank by value, and the ranks are cut into *bands* of one task's size. An inverted
+pair inside a band is counted by that band's task. Any other pair is counted at the first digit in which
+the numbers of its two bands differ, with digits of a fixed base. For one digit, the elements that agree in
+all higher ones are laid out by position and cut into *stretches*. Then the pair lies
 
-* in one stretch, where that stretch's task counts it,
-* in two stretches but one band, where that band's task counts it, or
-* in two stretches and two bands, where it follows from the sizes of the cells in their grid.
+* in one stretch, where that stretch's task counts it, or
+* in two stretches, where it follows from how often each stretch has each digit.
+
+So no task holds more than a band or a stretch, and the rows in between grow in proportion to the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import WIDE_INTEGER, checked_bigint
-from ordinal.plans.ranges import RANGE, plan_ranges
+from ordinal.operators.aggregates import Position
+from ordinal.operators.scan import Scan
+from ordinal.plans.pieces import pieces
+from ordinal.plans.ranges import plan_ranges
+from ordinal.plans.sizing import rows_per_task
+from ordinal.plans.staging import materialize
+
+BASE = 4_096
 
 
 def count_inversions(seq: DataFrame) -> DataFrame:
-    """One row over the `n` non-null numbers: `n_inversions`, the pairs out of order, and `n_tied_pairs`."""
+    """One row over the `n` non-null values: `n_inversions`, the pairs out of order, and `n_tied_pairs`."""
     values = seq.where("val IS NOT NULL").select("idx", "val")
-    by_position, by_value = plan_ranges(values, "idx"), plan_ranges(values, ["val", "idx"])
-    n_stretches = by_position.count
-
-    nearby = by_position.distribute(values).groupBy(RANGE).applyInArrow(_count_stretch, "pairs bigint")
-    grid = (
-        by_value.distribute(by_position.label(values).selectExpr("idx", "val", f"{RANGE} AS stretch"))
-        .groupBy(RANGE)
-        .applyInArrow(
-            lambda rows: _count_band(rows, n_stretches),
-            "band int, stretch int, n bigint, n_later bigint, pairs bigint",
-        )
-    )
-    lower_bands = "PARTITION BY stretch ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    distant = grid.selectExpr(f"pairs + CAST(n AS {WIDE_INTEGER}) * coalesce(sum(n_later) OVER ({lower_bands}), 0)")
+    by_value = Scan(values, plan_ranges(values, ["val", "idx"]), rank=Position())
+    n_rows = by_value.total("rank") or 1
+    band_size = min(rows_per_task(seq.sparkSession), ceil(n_rows / by_value.ranges.count))
+    ranked = materialize(by_value.apply(values).select("idx", "rank"))
+
+    bands = ranked.selectExpr("*", f"rank div {band_size} AS band")
+    counts = bands.groupBy("band").applyInArrow(_count_band, "pairs bigint")
+    n_bands, unit = ceil(n_rows / band_size), 1
+    while unit < n_bands:
+        digits = bands.selectExpr(f"band div {unit * BASE} AS prefix", "idx", f"band div {unit} % {BASE} AS digit")
+        earlier = "PARTITION BY prefix, digit ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        across = f"CAST(n AS {WIDE_INTEGER}) * coalesce(sum(n_greater) OVER ({earlier}), 0)"
+        counts = counts.union(digit_grid(digits, min(BASE, ceil(n_bands / unit))).selectExpr(f"pairs + {across}"))
+        unit *= BASE
 
     copies = values.groupBy("val").count().selectExpr("count AS copies")
     tied = f"sum(if(copies > 1, CAST(copies AS {WIDE_INTEGER}) * (copies - 1), NULL)) / 2"
-    return copies.unionByName(nearby.union(distant), allowMissingColumns=True).selectExpr(
+    return copies.unionByName(counts, allowMissingColumns=True).selectExpr(
         "coalesce(sum(copies), 0) AS n",
         f"coalesce({checked_bigint('sum(pairs)')}, 0) AS n_inversions",
         f"coalesce({checked_bigint(tied)}, 0) AS n_tied_pairs",
     )
 
 
-def _count_stretch(rows: pa.Table) -> pa.Table:
-    in_order = rows["val"].to_numpy()[np.argsort(rows["idx"].to_numpy(), kind="stable")]
-    return pa.table({"pairs": [_inversions(np.argsort(in_order, kind="stable"))]})
-
-
-def _count_band(rows: pa.Table, n_stretches: int) -> pa.Table:
-    """One band's cells: their sizes, the sizes of the later ones, and, in the first cell, the band's own count."""
-    stretches = rows["stretch"].to_numpy()
-    sizes = np.bincount(stretches, minlength=n_stretches)
-    pairs = np.zeros_like(sizes)
-    by_value = stretches[np.lexsort((stretches, rows["val"].to_numpy()))]
-    pairs[0] = _inversions(np.argsort(by_value, kind="stable"))
-    return pa.table(
-        {
-            "band": pa.repeat(rows[RANGE][0], n_stretches),
-            "stretch": np.arange(n_stretches, dtype=np.int32),
-            "n": sizes,
-            "n_later": sizes.sum() - sizes.cumsum(),
-            "pairs": pairs,
-        }
-    )
+def digit_grid(digits: DataFrame, n_digits: int) -> DataFrame:
+    """For each `prefix`, `stretch` and `digit`: how many elements have that digit, `n`, and a greater one.
+
+    A stretch is named by its first position, and the row of digit 0 holds its own inverted `pairs`.
+    """
+    in_order = plan_ranges(digits, ["prefix", "idx"]).distribute(digits).sortWithinPartitions("prefix", "idx")
+    count = partial(_count_stretches, n_rows=rows_per_task(digits.sparkSession), n_digits=n_digits)
+    schema = "prefix bigint, stretch bigint, digit bigint, n bigint, n_greater bigint, pairs bigint"
+    return in_order.selectExpr("prefix", "bigint(idx) AS idx", "digit").mapInArrow(count, schema)
+
+
+def _count_band(rows: pa.Table) -> pa.Table:
+    ranks = rows["rank"].to_numpy()[np.argsort(rows["idx"].to_numpy())]
+    return pa.table({"pairs": [_inversions(ranks - ranks.min())]})
+
+
+def _count_stretches(batches: Iterator[pa.RecordBatch], n_rows: int, n_digits: int) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, n_rows):
+        rows = np.column_stack([column.to_numpy() for column in piece.columns])
+        for stretch in np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1):
+            prefix, idx, digit = stretch.T
+            sizes = np.bincount(digit, minlength=n_digits)
+            pairs = np.zeros_like(sizes)
+            pairs[0] = _inversions(np.argsort(digit, kind="stable"))
+            yield pa.record_batch(
+                {
+                    "prefix": np.full(n_digits, prefix[0]),
+                    "stretch": np.full(n_digits, idx[0]),
+                    "digit": np.arange(n_digits),
+                    "n": sizes,
+                    "n_greater": len(digit) - sizes.cumsum(),
+                    "pairs": pairs,
+                }
+            )
 
 
 def _inversions(permutation: np.ndarray) -> int:

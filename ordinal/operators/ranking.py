@@ -20,7 +20,6 @@ class Ranking:
     def __init__(self, df: DataFrame, key: str, tie_breaker: str = "idx", *, dense: bool = False) -> None:
         self._key, self._tie_breaker, self._dense = quote(key), quote(tie_breaker), dense
         self._ranges = plan_ranges(df, tie_breaker, by=[key])
-        self.n_rows = self._ranges.n_rows
         slots = self._ranges.summarise(df, n="count(1)", n_keys=f"count(DISTINCT {self._key})" if dense else "0")
 
         self._offsets = []
@@ -32,6 +31,7 @@ class Ranking:
                 self._offsets.append({"rows": rows, "below": below, "through": through - size, "keys": keys})
                 rows += size
             keys += max(slots[slot].n_keys if slots[slot] else 0 for slot in stretch)
+        self.n_rows = rows
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add a row's `position`, and the numbers of rows `n_below` its key and `n_through` it.

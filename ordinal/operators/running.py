@@ -91,10 +91,11 @@ def drawdown(seq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def run_length_encode(seq: DataFrame) -> DataFrame:
     """One row per run of equal values: `run_no`, `first_idx`, `run_length` and `val`. Null equals null."""
     ranges = plan_ranges(seq, "idx")
-    rows = Scan(seq, ranges, start=Position(), before=Previous("val")).apply(ranges.distribute(seq))
+    numbering = Scan(seq, ranges, start=Position(), before=Previous("val"))
+    rows = numbering.apply(ranges.distribute(seq))
     starts = rows.where("start = 0 OR NOT (val <=> before)").select(RANGE, "idx", "val", "start")
     runs = scan_further(starts, ranges, run_no=Position(), stop=Next("start"))
-    length = f"coalesce(stop, {ranges.n_rows}) - start"
+    length = f"coalesce(stop, {numbering.total('start') or 0}) - start"
     return runs.selectExpr("run_no", "idx AS first_idx", f"{length} AS run_length", "val")
 
 

@@ -38,11 +38,12 @@ class Distribution:
 
     def __init__(self, df: DataFrame, order: Order = "val", weight: str = "1", n_targets: int = 1) -> None:
         keys = {key.name: unsigned_zero(df.schema[key.name]) for key in sort_keys(order)}
-        self._keys = quoted(keys)
-        self._rows = df.select(*named(**keys, weight=weight))
-        self._ranges = plan_ranges(self._rows, order, at_least=_RANGES_PER_TARGET * n_targets)
-        self._scan = Scan(self._rows, self._ranges, weight_through=Sum("weight", may_widen=True))
-        self.total = int(self._scan.total("weight_through") or 0)
+        self._source, self._keys, self._columns = df, quoted(keys), named(**keys, weight=weight)
+        rows = df.select(*self._columns)
+        self._ranges = plan_ranges(rows, order, at_least=_RANGES_PER_TARGET * n_targets)
+        self._scan = Scan(rows, self._ranges, weight_through=Sum("weight", may_widen=True))
+        self._ends = [end or 0 for end in self._scan.running("weight_through")[1:]]
+        self.total = int(self._ends[-1])
 
     def locate(self, targets: Mapping[int, int]) -> DataFrame:
         """For each `target: k`, the first key at which the running weight reaches k.
@@ -50,15 +51,16 @@ class Distribution:
         The columns are `target`, `k`, the key, its own `weight` with all ties included, and the
         `weight_through` it. A k outside 1 to `total` gives no row.
         """
-        ends = [end or 0 for end in self._scan.running("weight_through")[1:]]
-        by_range = [[] for _ in ends]
+        by_range = [[] for _ in self._ends]
         for target, k in targets.items():
             if 1 <= k <= self.total:
-                by_range[bisect_left(ends, k)].append({"target": target, "k": k})
+                by_range[bisect_left(self._ends, k)].append({"target": target, "k": k})
         k_type = "bigint" if self.total <= LONG_MAX else WIDE_INTEGER
         wanted = f"{constant_array(by_range, f'array<struct<target:int,k:{k_type}>>')}[{RANGE}]"
 
-        candidates = self._ranges.label(self._rows).where(f"size({wanted}) > 0")
+        needed = [number for number, found in enumerate(by_range) if found] or [0]
+        rows = self._ranges.within(self._source, needed[0], needed[-1]).select(*self._columns)
+        candidates = self._ranges.label(rows).where(f"size({wanted}) > 0")
         distinct = candidates.groupBy(RANGE, *self._keys).agg(*named(weight="sum(weight)"))
         return (
             self._scan.apply(distinct)
@@ -66,6 +68,31 @@ class Distribution:
             .where("weight_through - weight < k AND k <= weight_through")
         )
 
+    def recount(self, k: int) -> DataFrame:
+        """One row with the key at k, and with the weight `below` it, `equal` to it and `in_all`, counted anew.
+
+        One pass over all rows finds the key and takes these counts, so that they can confirm it.
+        """
+        number = bisect_left(self._ends, k)
+        side = f"int(sign({RANGE} - {number}))"
+        keys = {f"_key{n}": f"if({RANGE} = {number}, {key}, NULL)" for n, key in enumerate(self._keys)}
+        counts = (
+            self._ranges.label(self._source.select(*self._columns))
+            .groupBy(*named(side=side, **keys))
+            .agg(*named(weight="sum(weight)"))
+            .coalesce(1)
+        )
+        order = ", ".join(SortKey(name, key.descending).sql for name, key in zip(keys, self._ranges.order))
+        ranked = counts.selectExpr("*", f"sum(weight) OVER (PARTITION BY side ORDER BY {order}) AS through")
+        place = k - (self._ends[number - 1] if number else 0)
+        is_kth = f"side = 0 AND through - weight < {place} AND {place} <= through"
+        return ranked.selectExpr(
+            *(f"max(if({is_kth}, {name}, NULL)) AS {key}" for name, key in zip(keys, self._keys)),
+            f"sum(if(side < 0 OR (side = 0 AND through < {place}), weight, 0)) AS below",
+            f"sum(if({is_kth}, weight, 0)) AS equal",
+            "sum(weight) AS in_all",
+        )
+
     def quantiles(self, steps: Iterable[int], of: int) -> DataFrame:
         """`locate` the least key whose running weight reaches `step / of` of the total, for each step."""
         return self.locate({step: max(1, ceil(Fraction(step * self.total, of))) for step in steps})
@@ -78,22 +105,26 @@ def kth_value(seq: DataFrame, k: int | Fraction, *, descending: bool = False) ->
     row has the columns `n`, `k` and `val`. A k outside 1 to n raises ValueError.
     """
     values = Distribution(seq.where("val IS NOT NULL"), SortKey("val", descending))
-    if isinstance(k, Fraction):
-        k = ceil(k * values.total)
-    if not 1 <= k <= values.total:
-        raise ValueError(f"k is {k}, but must lie from 1 to the number of values, {values.total}")
+    k = checked_rank(k, values.total)
     return values.locate({0: k}).selectExpr(f"{values.total}L AS n", "k", "val")
 
 
 def kth_by_sort(seq: DataFrame, k: int, *, descending: bool = False) -> DataFrame:
-    """The `k` and `val` of `kth_value`, in a single pass if k is small. It fails when run on fewer than k values."""
+    """The `k` and `val` of `kth_value`, in a single pass if k is small. A k outside 1 to n raises ValueError."""
     if not 1 <= k <= _SMALL_K:
         return kth_value(seq, k, descending=descending).drop("n")
     values = seq.where("val IS NOT NULL").select(*named(val=unsigned_zero(seq.schema["val"])))
+    checked_rank(k, len(values.select().take(k)))
     nearest = values.coalesce(MAX_PARTIAL_RESULTS).orderBy(SortKey("val", descending).column).limit(k)
-    last = "min(val)" if descending else "max(val)"
-    too_few = f"raise_error('k is {k}, but there are fewer values')"
-    return nearest.selectExpr(f"{k:d}L AS k", f"if(count(1) < {k}, {too_few}, {last}) AS val")
+    return nearest.selectExpr(f"{k:d}L AS k", f"{'min' if descending else 'max'}(val) AS val")
+
+
+def checked_rank(k: int | Fraction, n: int) -> int:
+    """A rank among n values, given as such or as a share of them. One outside 1 to n raises ValueError."""
+    rank = ceil(k * n) if isinstance(k, Fraction) else k
+    if not 1 <= rank <= n:
+        raise ValueError(f"k is {rank}, but must lie from 1 to the number of values, {n}")
+    return rank
 
 
 def percentiles(seq: DataFrame, wanted: Sequence[int] = range(101)) -> DataFrame:

@@ -80,10 +80,10 @@ def top_k(seq: DataFrame, k: int | Fraction) -> DataFrame:
     """
     values = seq.where("val IS NOT NULL")
     ranges = plan_ranges(values, [desc("val"), "idx"], at_least=_TOP_K_RANGES)
-    if isinstance(k, Fraction):
-        k = ceil(k * ranges.n_rows)
     numbering = Scan(values, ranges, place=Position())
-    starts = [rows or 0 for rows in numbering.running("place")[:-1]]
+    *starts, n_rows = (rows or 0 for rows in numbering.running("place"))
+    if isinstance(k, Fraction):
+        k = ceil(k * n_rows)
     leading = numbering.apply(ranges.distribute(values, first=max(1, bisect_left(starts, k))))
     return leading.where(f"place < {k:d}").withColumn("place", F.expr("place + 1")).drop(RANGE)
 
@@ -91,7 +91,7 @@ def top_k(seq: DataFrame, k: int | Fraction) -> DataFrame:
 def equal_depth_buckets(seq: DataFrame, n_buckets: int) -> DataFrame:
     """Give each non-null element a `bucket_no` by value, so that bucket sizes differ by at most one."""
     values = seq.where("val IS NOT NULL")
-    ranges = plan_ranges(values, ["val", "idx"])
-    ranked = Scan(values, ranges, _rank=Position()).apply(values)
-    bucket = f"int({exact_product('_rank', n_buckets, ranges.n_rows)} div {max(1, ranges.n_rows)})"
-    return ranked.selectExpr(*quoted(seq.columns), f"{bucket} AS bucket_no")
+    numbering = Scan(values, plan_ranges(values, ["val", "idx"]), _rank=Position())
+    n_rows = numbering.total("_rank") or 1
+    bucket = f"int({exact_product('_rank', n_buckets, n_rows)} div {n_rows})"
+    return numbering.apply(values).selectExpr(*quoted(seq.columns), f"{bucket} AS bucket_no")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from math import floor
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import exact_product, is_finite
@@ -15,6 +18,8 @@ from ordinal.operators.scan import cumulative_weights
 from ordinal.operators.selection import Distribution, median
 from ordinal.operators.sequence import zip_sequences
 from ordinal.plans.lookback import IS_OWN, TASK, distribute_with_lookback, fine_ranges
+from ordinal.plans.pieces import pieces
+from ordinal.plans.sizing import rows_per_task
 from ordinal.plans.staging import materialize
 
 
@@ -66,21 +71,26 @@ def trimmed_mean(seq: DataFrame, share: Fraction = Fraction(1, 20)) -> DataFrame
 def moving_median(seq: DataFrame, width: int) -> DataFrame:
     """For each finite element, the lower `moving_median` of itself and the `width - 1` finite elements before it.
 
-    A window function would sort every frame anew. Here each task slides one ordered frame along its rows.
+    A window function would sort every frame anew. Here each task slides one ordered frame along its rows,
+    which it takes a bounded piece at a time.
     """
     if width < 1:
         raise ValueError(f"the width must be at least 1, not {width}")
     values = seq.where(is_finite("val")).selectExpr("idx", "double(val) AS val")
     ranges = fine_ranges(values)
     sizes = [slot.n if slot else 0 for slot in ranges.summarise(values, n="count(1)")]
-
-    def slide(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("idx", kind="stable")
-        rows["moving_median"] = rows["val"].rolling(width, min_periods=1).quantile(0.5, interpolation="lower")
-        return rows.loc[rows[IS_OWN], ["idx", "val", "moving_median"]]
-
-    tasks = distribute_with_lookback(values, ranges, sizes, width - 1).groupBy(TASK)
-    return tasks.applyInPandas(slide, "idx bigint, val double, moving_median double")
+    piece_rows = max(width, rows_per_task(seq.sparkSession))
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frame = np.empty(0)
+        for rows in pieces(batches, piece_rows):
+            frame = np.concatenate([frame[max(0, len(frame) - width + 1) :], rows["val"].to_numpy()])
+            medians = pd.Series(frame).rolling(width, min_periods=1).quantile(0.5, interpolation="lower")
+            rows = rows.append_column("moving_median", pa.array(medians.to_numpy()[-len(rows) :]))
+            yield from rows.filter(rows[IS_OWN]).drop_columns(IS_OWN).to_batches()
+
+    tasks = distribute_with_lookback(values, ranges, sizes, width - 1).drop(TASK)
+    return tasks.mapInArrow(slide, "idx bigint, val double, moving_median double")
 
 
 def rank_correlation(left: DataFrame, right: DataFrame) -> DataFrame:

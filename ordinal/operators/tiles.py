@@ -69,6 +69,21 @@ class Tiles:
         )
         return cls(tiles, tuple(by), size, extent)
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame, by: Sequence[str], size: int, extent: Extent) -> Tiles:
+        """Tile rows `i, vals` that have a value in every place, by slicing them. No cell becomes a row."""
+        start = f"int(i % {size} * {ROW_STRIDE})"
+        slices = f"transform(sequence(1, size(vals), {size}), first -> slice(vals, first, {size}))"
+        tiles = (
+            rows.selectExpr(*quoted(by), "i", f"posexplode({slices}) AS (tile_j, part)")
+            .groupBy(*quoted(by), *named(tile_i=f"i div {size}", tile_j="bigint(tile_j)"))
+            .agg(
+                *named(offsets=f"flatten(collect_list(sequence({start}, {start} + size(part) - 1)))"),
+                *named(values="flatten(collect_list(part))"),
+            )
+        )
+        return cls(tiles, tuple(by), size, extent)
+
     @classmethod
     def of(cls, *matrices: DataFrame, by: Sequence[str] = ()) -> list[Tiles]:
         """Measure some tables of cells and pack them all into tiles of one size."""

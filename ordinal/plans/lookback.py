@@ -28,7 +28,7 @@ def distribute_with_lookback(seq: DataFrame, ranges: Ranges, sizes: Sequence[int
 
     `sizes` are the row counts of the ranges. Each row gets its TASK, and IS_OWN unless it is a copy.
     """
-    n_tasks = min(ranges.count, task_count(seq.sparkSession, ranges.n_rows))
+    n_tasks = min(ranges.count, task_count(seq.sparkSession, sum(sizes)))
     starts = [0, *accumulate(sizes)]
     homes = [number * n_tasks // ranges.count for number in range(ranges.count)]
     reaches = [

@@ -16,19 +16,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import groupby
+from math import ceil
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ordinal.functions.sql import named, quote
 from ordinal.plans.ordering import Order, SortKey, constant_keys, key_as_json, search_sorted, sort_keys
-from ordinal.plans.sizing import MAX_TASKS, MIN_ROWS_PER_TASK, task_count
+from ordinal.plans.sizing import MAX_TASKS, MIN_ROWS_PER_TASK, estimated_rows, task_count
 
 RANGE = "_range"
 SLOT = "_slot"
 
 _SAMPLES_PER_RANGE = 32
 _MIN_SAMPLES = 1_000
+# The first sample serves a table up to this many times as large as expected.
+_SIZE_LEEWAY = 8
 
 # Positions that fill at least this share of their span are cut by width, without a sample.
 _DENSE_SHARE = 0.4
@@ -42,11 +47,13 @@ class Ranges(ABC):
     slot is the range. With groups each range has three: the group that comes in from the range
     before, the groups that lie wholly inside, and the group that goes on into the next range. So
     the summaries stay bounded however many groups there are.
+
+    `approx_rows` is for sizing only, as a task that runs twice may count twice. Summaries give exact counts.
     """
 
     by: tuple[str, ...]
     order: tuple[SortKey, ...]
-    n_rows: int
+    approx_rows: int
     count: int
 
     @property
@@ -78,6 +85,10 @@ class Ranges(ABC):
         # A sort on one column is a radix sort, and leaves little for the slower sort that a window adds.
         return labelled.repartitionById(first or self.count, RANGE).sortWithinPartitions(self.keys[0].column)
 
+    def within(self, df: DataFrame, first: int, last: int) -> DataFrame:
+        """At least the rows of the ranges `first` to `last`, by plain comparisons that a file scan can use."""
+        return df
+
     def summarise(self, df: DataFrame, **aggregates: str) -> list[Row | None]:
         """One row of aggregates per slot, or None for an empty slot."""
         found = {row[self.slot]: row for row in self.label(df).groupBy(self.slot).agg(*named(**aggregates)).collect()}
@@ -116,6 +127,15 @@ class SampledRanges(Ranges):
             stretches += [range(start, stop), range(stop, stop + 1)]
         return [*stretches, range(stretches[-1].stop, self.n_slots)]
 
+    def within(self, df: DataFrame, first: int, last: int) -> DataFrame:
+        key, *others = self.keys
+        # File statistics leave out null and NaN, so the ranges that may hold them are not bounded.
+        is_open = last >= len(self.splits) or json.loads(self.splits[last]).get("k0") in (None, "NaN")
+        if others or key.descending or is_open:
+            return df
+        low, high = (f"{constant_keys(df, key, [self.splits[number]])}[0].k0" for number in (first - 1, last))
+        return df.where(f"{quote(key.name)} <= {high} AND ({first} = 0 OR {quote(key.name)} > {low})")
+
     def _group_of(self, split: str) -> list[object]:
         key = json.loads(split, parse_float=Decimal)
         return [key.get(f"k{n}") for n in range(len(self.by))]
@@ -139,38 +159,50 @@ def plan_ranges(df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least
     Rows with equal keys always share a range, so a key that can be very common needs a tie-breaker.
     """
     by, order = tuple(by), sort_keys(order)
-    n_rows, span = (df.count(), None) if by else _count_and_span(df, order)
-    count = max(task_count(df.sparkSession, n_rows), min(at_least, n_rows // MIN_ROWS_PER_TASK, MAX_TASKS))
-    if span:
-        low, high = span
-        width = (high - low) // count + 1
-        return EvenRanges(by, order, n_rows, (high - low) // width + 1, low, width)
-    splits = _sample_splits(df, sort_keys(by) + order, n_rows, count) if count > 1 else ()
+
+    def count_for(n_rows: int) -> int:
+        return max(task_count(df.sparkSession, n_rows), min(at_least, n_rows // MIN_ROWS_PER_TASK, MAX_TASKS))
+
+    def samples_for(n_rows: int) -> int:
+        return max(_MIN_SAMPLES, _SAMPLES_PER_RANGE * count_for(n_rows))
+
+    if not by and _is_position(df, order):
+        measures = (f"{measure}({quote(order[0].name)})" for measure in ("count", "min", "max"))
+        expected, n_known, low, high = df.selectExpr("count(1)", *measures).first()
+        if 0 < n_known == expected and expected >= _DENSE_SHARE * (high - low):
+            width = (high - low) // count_for(expected) + 1
+            return EvenRanges(by, order, expected, (high - low) // width + 1, low, width)
+    else:
+        expected = estimated_rows(df)
+
+    # One pass both counts and samples. A second is needed only if the expected size was far off.
+    keys, most = sort_keys(by) + order, samples_for(_SIZE_LEEWAY * expected)
+    n_rows, sample = _count_and_sample(df, keys, samples_for(expected) / max(expected, 1), most)
+    if len(sample) < min(n_rows, samples_for(n_rows) // 2):
+        _, sample = _count_and_sample(df, keys, samples_for(n_rows) / n_rows, samples_for(n_rows))
+    count = count_for(n_rows)
+    picks = (sample[n * len(sample) // count].as_py() for n in range(1, count)) if len(sample) else ()
+    splits = tuple(split for split, _ in groupby(picks))
     return SampledRanges(by, order, n_rows, len(splits) + 1, splits)
 
 
-def _count_and_span(df: DataFrame, order: Sequence[SortKey]) -> tuple[int, tuple[int, int] | None]:
-    """The row count and, if the order is one dense and ascending integer column, its least and greatest value."""
+def _is_position(df: DataFrame, order: Sequence[SortKey]) -> bool:
     key = order[0]
-    if len(order) > 1 or key.descending or not isinstance(df.schema[key.name].dataType, IntegralType):
-        return df.count(), None
-    measures = (f"{measure}({quote(key.name)})" for measure in ("count", "min", "max"))
-    n_rows, n_known, low, high = df.selectExpr("count(1)", *measures).first()
-    is_dense = 0 < n_known == n_rows and n_rows >= _DENSE_SHARE * (high - low)
-    return n_rows, (low, high) if is_dense else None
+    return len(order) == 1 and not key.descending and isinstance(df.schema[key.name].dataType, IntegralType)
 
 
-def _sample_splits(df: DataFrame, keys: Sequence[SortKey], n_rows: int, count: int) -> tuple[str, ...]:
-    """Evenly spaced keys from a sample whose size depends on the number of ranges, not of rows."""
-    fraction = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_RANGE * count) / n_rows)
+def _count_and_sample(df: DataFrame, keys: Sequence[SortKey], share: float, most: int) -> tuple[int, pa.ChunkedArray]:
+    """The rows seen, and the sorted keys of a uniform sample: that `share` of the rows, but `most` at most."""
+    counted = Observation()
     sample = (
         df.selectExpr(*(quote(key.name) for key in keys))
-        .sample(fraction, seed=0)
-        .repartition(1)
+        .observe(counted, *named(n_rows="count(1)"))
+        .sample(min(1.0, share), seed=0)
+        .selectExpr("*", "rand(-1000003) AS _draw")
+        .orderBy("_draw")
+        .limit(most)
         .sortWithinPartitions(*(key.column for key in keys))
         .selectExpr(key_as_json(keys))
         .toArrow()
-        .column(0)
     )
-    picks = (sample[n * len(sample) // count].as_py() for n in range(1, count)) if len(sample) else ()
-    return tuple(split for split, _ in groupby(picks))
+    return counted.get["n_rows"], sample.column(0)

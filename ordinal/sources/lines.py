@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordinal.functions.sql import named, quote, quoted
 from ordinal.operators.aggregates import Frames
 from ordinal.operators.scan import prefix_sum
-from ordinal.plans.ordering import Order
+from ordinal.plans.ordering import Order, sort_keys
 from ordinal.plans.ranges import Ranges, plan_ranges
 from ordinal.plans.staging import cached, materialize, materialize_with
 
@@ -29,20 +29,25 @@ _MAX_BROADCAST_SPLITS = 2_000_000
 def write_lines(df: DataFrame, path: str, text: str, order: Order, by: Sequence[str] = ()) -> None:
     """Write the column `text` in a unique `order`, as one file per group under `path/<key>=<value>/`."""
     ranges, line = plan_ranges(df, order, by), quote(text)
-    is_marked = f"startswith({line}, {_BYTE_ORDER_MARK})"
-    if df.where(is_marked).count():
-        # Readers drop a byte order mark at the start of a part, so one that is data needs another before it.
-        line = f"if(row_number() {Frames(ranges).ordered} = 1 AND {is_marked}, {_BYTE_ORDER_MARK}, '') || {line}"
-    write_ranges(ranges.distribute(df), ranges, line, path)
-
-
-def write_ranges(rows: DataFrame, ranges: Ranges, line: str, path: str, mode: str = "error") -> None:
-    """Write rows that `ranges` has distributed, one part per range and group. `mode` is Spark's save mode."""
-    keys = quoted(ranges.by)
-    lines = rows.selectExpr(*keys, *(quote(key.name) for key in ranges.order), f"{line} AS _line")
-    ordered = lines.sortWithinPartitions(*keys, *(key.column for key in ranges.order))
+    # Readers drop a byte order mark at the start of a part, so one that is data needs another before it.
+    is_marked = f"row_number() {Frames(ranges).ordered} = 1 AND startswith({line}, {_BYTE_ORDER_MARK})"
+    write_parts(ranges.distribute(df), f"if({is_marked}, {_BYTE_ORDER_MARK} || {line}, {line})", order, path, by)
+
+
+def write_parts(
+    rows: DataFrame, line: str, order: Order, path: str, by: Sequence[str] = (), mode: str = "error"
+) -> None:
+    """Write partitions that follow each other in order, one part for each and each group. `mode` is Spark's."""
+    keys, order = quoted(by), sort_keys(order)
+    lines = rows.selectExpr(*keys, *(quote(key.name) for key in order), f"{line} AS _line")
+    ordered = lines.sortWithinPartitions(*keys, *(key.column for key in order))
     writer = ordered.select(*keys, "_line").write.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*ranges.by).text(path)
+    writer.partitionBy(*by).text(path)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that `read_lines` reads, empty ones too. Spark holds the same list to plan any scan."""
+    return _text(spark, path).inputFiles()
 
 
 def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None = None, **parsed: str) -> DataFrame:
@@ -56,8 +61,7 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     scanned and parsed exactly once.
     """
     keys = keys or {}
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    located = text.selectExpr(
+    located = _text(spark, path).selectExpr(
         "value AS line",
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS _start",
@@ -79,3 +83,7 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     if found["n_splits"] <= _MAX_BROADCAST_SPLITS:
         return lines.join(F.broadcast(shifts), _SPLIT).selectExpr(*columns)
     return materialize(lines.join(shifts, _SPLIT).selectExpr(*columns))
+
+
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).text(path)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordinal.functions.numbers import is_finite
 from ordinal.functions.parsing import is_blank, parse_row
 from ordinal.functions.sql import named, quoted
-from ordinal.operators.matrix import fill_zeros, shape, to_matrix
-from ordinal.plans.ranges import RANGE, plan_ranges
+from ordinal.operators.matrix import shape, to_matrix, with_summary
+from ordinal.operators.scan import prefix_sum
+from ordinal.plans.fanout import repeat_rows
+from ordinal.plans.sizing import task_count
 from ordinal.plans.skew import lookup_join
-from ordinal.plans.staging import materialize
-from ordinal.sources.lines import read_lines, write_ranges
+from ordinal.plans.staging import materialize, materialize_with
+from ordinal.sources.lines import read_lines, write_parts
 
 # An operand is the folder `pair_id=7/side=0` or a plain file such as `7/0.txt`.
 _OPERAND_PATH = r"r'/(?:pair_id=)?(-?\d+)/(?:side=)?([01])(?:/[^/]+|\.[^/]*)$'"
@@ -32,10 +34,12 @@ class MatrixFiles:
     lines: DataFrame
     report: DataFrame
 
+    def rows(self, accepted: DataFrame) -> DataFrame:
+        """The rows `i, vals` of the files that match a row of `accepted`, whose columns are some of the keys."""
+        return lookup_join(self.lines.drop("is_blank"), accepted, accepted.columns).withColumnRenamed("line_no", "i")
+
     def cells(self, accepted: DataFrame) -> DataFrame:
-        """The cells of the files that match a row of `accepted`, whose columns are some of the keys."""
-        lines = lookup_join(self.lines.drop("is_blank"), accepted, accepted.columns)
-        return to_matrix(lines, row="line_no", by=self.by)
+        return to_matrix(self.rows(accepted), by=self.by)
 
 
 def read_matrix_files(spark: SparkSession, path: str, keys: Mapping[str, str] = OPERAND_KEYS) -> MatrixFiles:
@@ -62,9 +66,29 @@ def read_matrix(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
 
 
 def write_matrix(m: DataFrame, path: str, by: Sequence[str] = (), mode: str = "error") -> None:
-    """Write each matrix in full under a path of its own, with zero for absent, null and non-finite cells."""
-    ranges = plan_ranges(m, "i", by)
-    cells = ranges.distribute(fill_zeros(m.where(is_finite("v")), shape(m, by), by))
+    """Write each matrix in full under a path of its own, with zero for absent, null and non-finite cells.
+
+    Tasks get equal shares of the numbers to be written, however few are stored. Only the stored cells and one
+    marker for each line are shuffled, and the zeros are filled in as a line is put together.
+    """
+    spark, keys = m.sparkSession, quoted(by)
+    sizes = shape(m, by).selectExpr(*keys, "n_rows", "n_cols", "n_rows * n_cols AS _size")
+    sizes, found = materialize_with(sizes, n_numbers="coalesce(sum(_size), 0)")
+    layout = materialize(prefix_sum(sizes, "_size", [*by, "_size"], into="_end"))
+    n_tasks = task_count(spark, found["n_numbers"])
+    task = f"int((_end - _size + i * n_cols) div {found['n_numbers'] // n_tasks + 1}) AS _task"
+
+    stored = with_summary(m.where(is_finite("v")).select(*keys, "i", "j", "v"), layout, by)
     # The format makes one string of each row, so a row is the one thing that must fit in a task.
-    rows = cells.groupBy(RANGE, *quoted(by), "i").agg(*named(row="sort_array(collect_list(struct(j, v)))"))
-    write_ranges(rows, ranges, "array_join(CAST(row.v AS array<string>), ' ')", path, mode)
+    rows = (
+        stored.unionByName(repeat_rows(layout, "n_rows", "i"), allowMissingColumns=True)
+        .selectExpr(task, *keys, "i", "n_cols", "j", "v")
+        .repartitionById(n_tasks, "_task")
+        .groupBy("_task", *keys, "i", "n_cols")
+        .agg(*named(cells="sort_array(collect_list(struct(j, v)) FILTER (WHERE j IS NOT NULL))"))
+    )
+    zero = f"string(CAST(0 AS {m.schema['v'].dataType.simpleString()})) || ' '"
+    up_to_cell = f"repeat({zero}, int(cell.j - coalesce(get(cells, n - 1).j + 1, 0))) || string(cell.v) || ' '"
+    rest = f"repeat({zero}, int(n_cols - coalesce(try_element_at(cells, -1).j + 1, 0)))"
+    line = f"rtrim(array_join(transform(cells, (cell, n) -> {up_to_cell}), '') || {rest})"
+    write_parts(rows, line, "i", path, by, mode)

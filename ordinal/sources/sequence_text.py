@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.functions.numbers import LONG_MAX
 from ordinal.functions.parsing import is_blank, parse_integer
 from ordinal.functions.sql import named
 from ordinal.operators.aggregates import Sum
 from ordinal.operators.scan import scan
 from ordinal.plans.ranges import plan_ranges
 from ordinal.plans.staging import materialize
-from ordinal.sources.lines import read_lines, write_ranges
+from ordinal.sources.lines import list_files, read_lines, write_parts
 
-_FILE_ID = r"""coalesce(
-    try_cast(regexp_extract(path, r'/file_id=(-?\d+)/[^/]+$') AS bigint),
-    try_cast(regexp_extract(path, r'/(\d+)(\.[^/]*)?$') AS bigint),
+# File 7 is the folder `file_id=7` or a plain file such as `7.txt`.
+_FOLDER_NAME = r"/file_id=(-?[0-9]+)(?=/[^/]+$)"
+_FILE_NAME = r"/([0-9]+)(?:\.[^/]*)?$"
+_FILE_ID = f"""coalesce(
+    try_cast(regexp_extract(path, r'{_FOLDER_NAME}') AS bigint),
+    try_cast(regexp_extract(path, r'{_FILE_NAME}') AS bigint),
     0)"""
 
 
 def write_sequence(seq: DataFrame, path: str, mode: str = "error") -> None:
     """Write the non-null values in order, spelled so that they read back exactly. `mode` is Spark's save mode."""
     values = seq.where("val IS NOT NULL")
-    ranges = plan_ranges(values, "idx")
-    write_ranges(ranges.distribute(values), ranges, "string(val)", path, mode)
+    write_parts(plan_ranges(values, "idx").distribute(values), "string(val)", "idx", path, mode=mode)
 
 
 def read_sequence(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:
@@ -34,8 +40,10 @@ def read_sequence(spark: SparkSession, path: str, value_type: str = "double") ->
 def read_integer_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of some numbered files: `file_id`, `line_no`, and either its `val` or its `invalid_text`.
 
-    File 7 is named like `7.txt`, or is the folder `file_id=7`. Files with other names together make file 0.
+    File 7 is named like `7.txt`, or is the folder `file_id=7`. If no file is numbered, all together make file 0.
+    Another file beside numbered ones, or two files with one number, would shift all sums and raise ValueError.
     """
+    _file_ids(spark, path)
     value = parse_integer("line")
     return read_lines(spark, path, {"file_id": _FILE_ID}, val=value, invalid_text="if(val IS NULL, line, NULL)")
 
@@ -49,5 +57,21 @@ def audit_integer_files(spark: SparkSession, path: str) -> DataFrame:
         n_bad=f"count_if(NOT {blank})",
         first_bad_line=f"min(if(NOT {blank}, line_no, NULL))",
     )
-    files = materialize(read_integer_files(spark, path).groupBy("file_id").agg(*counts))
+    # One row that counts as nothing stands in for each file, so that an empty one is reported too.
+    listed = spark.createDataFrame(pa.table({"file_id": pa.array(_file_ids(spark, path), pa.int64())}))
+    lines = read_integer_files(spark, path).unionByName(listed, allowMissingColumns=True)
+    files = materialize(lines.groupBy("file_id").agg(*counts))
     return scan(files, "file_id", _end=Sum("n_valid")).selectExpr(*files.columns, "_end - n_valid AS first_idx")
+
+
+def _file_ids(spark: SparkSession, path: str) -> list[int]:
+    names, strays = {}, []
+    for file in list_files(spark, path):
+        found = re.search(_FOLDER_NAME, file) or re.search(_FILE_NAME, file)
+        if not found or not -LONG_MAX - 1 <= int(found[1]) <= LONG_MAX:
+            strays.append(file)
+        elif (other := names.setdefault(int(found[1]), file[: found.end()])) != file[: found.end()]:
+            raise ValueError(f"{file} and {other} have the same number")
+    if names and strays:
+        raise ValueError(f"{min(strays)} lies among numbered files, but has no number")
+    return [0] if strays else list(names)
