@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordinal.functions.sql import named
+from ordinal.plans.pieces import pieces
 from ordinal.plans.sizing import rows_per_task
 from ordinal.plans.skew import lookup_join
 from ordinal.plans.staging import LoopStages
@@ -55,17 +56,15 @@ def _contracted(links: DataFrame) -> DataFrame:
     limit = rows_per_task(links.sparkSession)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            held.append(np.stack([column.to_numpy() for column in batch.columns]))
-            n_held += batch.num_rows
-            if n_held >= limit:
-                pairs = np.hstack(held)
-                yield pa.record_batch(list(stars(*pairs)), names=["node", "root"])
-                # The last link is seen again, or the roots of a node whose rows are cut here would never meet.
-                held, n_held = [pairs[:, -1:]], 0
-        if n_held:
-            yield pa.record_batch(list(stars(*np.hstack(held))), names=["node", "root"])
+        held = np.empty((2, 0), np.int64)
+        for piece in pieces(batches, limit):
+            pairs = np.hstack([held, [column.to_numpy() for column in piece.columns]])
+            found = np.stack(stars(*pairs))
+            # The last node may have more links in the next piece, so its result waits to meet them there.
+            waits = found[0] == pairs[0, -1]
+            held = found[:, waits]
+            yield pa.record_batch(list(found[:, ~waits]), names=["node", "root"])
+        yield pa.record_batch(list(held), names=["node", "root"])
 
     return links.mapInArrow(contract, LINKS)
 
