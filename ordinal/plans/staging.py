@@ -8,12 +8,15 @@ import warnings
 from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ordinal.functions.sql import named
 
+_TEMPORARY_FOLDERS: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -57,7 +60,9 @@ def store(df: DataFrame, output: str, name: str, folders: Sequence[str] = ()) ->
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, for a costly result that several passes will read."""
-    return _stage(df, scratch_folder(df.sparkSession, "stage"))
+    folder = scratch_folder(df.sparkSession, "stage")
+    _TEMPORARY_FOLDERS.get([]).append(folder)
+    return _stage(df, folder)
 
 
 def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -66,6 +71,18 @@ def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[
     return materialize(df.observe(observation, *named(**aggregates))), observation.get
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` stages inside a block as soon as it ends. The block must store its result otherwise."""
+    token = _TEMPORARY_FOLDERS.set(folders := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY_FOLDERS.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
+
+
 class LoopStages:
     """The staged tables of a loop. Only the newest `keep` stay on disk, however long the loop runs."""
 
@@ -78,8 +95,7 @@ class LoopStages:
         self._folders.append(scratch_folder(spark, "loop"))
         staged = _stage(df, self._folders[-1])
         if len(self._folders) > self._keep:
-            file_system, oldest = _locate(spark, self._folders.popleft())
-            file_system.delete(oldest, True)
+            _remove(spark, self._folders.popleft())
         return staged
 
     def materialize_with(self, df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -102,6 +118,11 @@ def _stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

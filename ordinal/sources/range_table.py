@@ -53,6 +53,12 @@ class RangeTable:
         """The last complete version."""
         return self._read(row for row in self._lists.read().collect() if row[PART] is not None)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a rerun of the last version needs, for a retention job to expire."""
+        n_old = max(0, self._lists.n_batches() - 2)
+        replaced = self._lists.written_by(*range(n_old)).subtract(self._lists.before(n_old + 1)).dropna().collect()
+        return [*self._lists.superseded(), *map(self._range_folder, replaced)]
+
     def _write(self, version: int, rows: DataFrame, earlier: DataFrame, width: int) -> None:
         writer = rows.sortWithinPartitions(PART, "idx").write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").partitionBy(PART).parquet(self._folder(version))
@@ -62,8 +68,10 @@ class RangeTable:
         self._lists.write(version, latest.select(PART, "version", "width"))
 
     def _read(self, ranges: Iterable[Row]) -> DataFrame:
-        folders = (f"{self._folder(row.version)}/{PART}={row[PART]}" for row in ranges)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*map(self._range_folder, ranges))
+
+    def _range_folder(self, listed: Row) -> str:
+        return f"{self._folder(listed.version)}/{PART}={listed[PART]}"
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/version-{version}"
