@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, sqrt
+from math import acos, ceil, cos, sin
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +113,8 @@ class _Index:
     n_probes: int
 
     def assign(self, embeddings: pa.Array):
-        """Each vector's cells, the nearest first, and whether it lies in that one's core."""
+        """Each vector's cells, the nearest first, and the cell in whose core it lies, if any."""
+        half_angle = acos(self.threshold) / 2
         lengths, width = pc.list_value_length(embeddings).to_numpy(), self.centroids.shape[1]
         cells = np.full((len(lengths), self.n_probes), _NO_CELL, np.int32)
         in_core = np.zeros(len(lengths), bool)
@@ -123,11 +124,11 @@ class _Index:
                 # A vector of an unusual length is placed by the components that it has in common with the centroids.
                 points = _unit(as_matrix(embeddings.take(rows[part])))[:, :width].astype(np.float32)
                 nearest, cosines = _largest(points @ self.centroids[:, :length].T, self.n_probes)
-                core = (cosines[:, 0] >= sqrt((1 + self.threshold) / 2) + _CORE_MARGIN) & (length == width)
-                wanted = cosines >= cosines[:, :1] - sqrt(2 - 2 * self.threshold)
-                wanted[core, 1:] = False
-                cells[rows[part], : nearest.shape[1]], in_core[rows[part]] = np.where(wanted, nearest, _NO_CELL), core
-        return matrix_rows(cells), in_core
+                in_core[rows[part]] = (cosines[:, 0] >= cos(half_angle) + _CORE_MARGIN) & (length == width)
+                # Other nodes come to a core. Its own leave it only to meet another core that lies within reach.
+                least = np.where(in_core[rows[part]], cos(3 * half_angle), cosines[:, 0] - 2 * sin(half_angle))
+                cells[rows[part], : nearest.shape[1]] = np.where(cosines >= least[:, None], nearest, _NO_CELL)
+        return matrix_rows(cells), np.where(in_core, cells[:, 0], _NO_CELL)
 
 
 def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int, n_probes: int, max_values: int):
@@ -151,11 +152,11 @@ def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int,
 def _find_links(nodes: DataFrame, index: _Index, block_size: int) -> DataFrame:
     """Rows that tell of a `node` that it reaches `root` and has `n_others` more linked rows."""
     placed = nodes.select("node", "n_copies", "embedding")
-    placed = materialize(add_columns(placed, "cells array<int>, settled boolean", index.assign, "embedding"))
+    placed = materialize(add_columns(placed, "cells array<int>, core int", index.assign, "embedding"))
     members = (
         placed.selectExpr("*", "explode(cells) AS cell")
         .where(f"cell != {_NO_CELL}")
-        .withColumn("group", F.expr(f"bigint(size(embedding)) * {MAX_CELLS} + cell"))
+        .selectExpr("*", "cell = core AS settled", f"bigint(size(embedding)) * {MAX_CELLS} + cell AS group")
     )
     compare = partial(_compare_tile, index.threshold)
     compared = map_tiles(tile_groups(members, block_size), "node bigint, root bigint, n_others bigint", compare)
@@ -168,8 +169,9 @@ def _find_links(nodes: DataFrame, index: _Index, block_size: int) -> DataFrame:
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     left, right, once = sides_of(tile)
-    points = _unit(as_matrix(tile["embedding"]))
-    at_left, at_right = np.nonzero((points[left] @ points[right].T >= threshold) & once)
+    points, core = _unit(as_matrix(tile["embedding"])), tile["core"].to_numpy()
+    is_implied = (core[left, None] == core[right]) & (core[right] != _NO_CELL)
+    at_left, at_right = np.nonzero((points[left] @ points[right].T >= threshold) & once & ~is_implied)
     left, right = left[at_left], right[at_right]
 
     cells = as_matrix(tile["cells"])
@@ -180,8 +182,8 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
 
     nodes, copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     n_others = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots, linked = merge_roots(np.arange(len(nodes)), left, right), np.flatnonzero(n_others)
-    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "n_others": n_others[linked].astype(np.int64)})
+    roots = merge_roots(np.arange(len(nodes)), left, right)
+    return pa.table({"node": nodes, "root": nodes[roots], "n_others": n_others.astype(np.int64)}).filter(n_others > 0)
 
 
 def _unit(points: np.ndarray) -> np.ndarray:

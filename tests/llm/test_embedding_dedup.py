@@ -51,8 +51,17 @@ def test_clumps_chains_and_odd_rows(spark, tiny_tasks):
         *[None, [], [0.0] * 6, [1, None, 0, 0, 0, 0], [NAN] * 6, [INF] * 6, [1, 2], [1, 2.01], [0] * 7 + [1]] * 2,
     ]
     rows = [*zip(chance.permutation(len(vectors)).tolist(), vectors), (None, vectors[0]), (None, None), (3, [5.0])]
-    found = find_similar_vectors(with_clashing_columns(table(spark, rows, VECTORS), "kept"), cell_size=20, block_size=16)
-    assert_rows(found, by_brute_force(rows))
+    vectors = with_clashing_columns(table(spark, rows, VECTORS), "kept")
+    assert_rows(find_similar_vectors(vectors, cell_size=20, block_size=16), by_brute_force(rows))
+
+
+def test_two_cores_are_linked_where_they_touch(spark):
+    chance = np.random.default_rng(3)
+    centres = np.array([[1, 0, 0], [0.945, np.sqrt(1 - 0.945**2), 0]])
+    rows = list(enumerate(turned(chance, centres[[0, 1] * 40], 0.998).tolist()))
+    expected = by_brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 1
+    assert_rows(find_similar_vectors(table(spark, rows, VECTORS), cell_size=10), expected)
 
 
 def test_recall_of_pairs_right_at_the_threshold(spark):
