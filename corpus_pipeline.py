@@ -6,6 +6,9 @@ can be stored as Parquet and read back as the next stage's input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +19,47 @@ from ordinal.llm.quality_rules import apply_quality_rules
 from ordinal.llm.queries import SEQUENCE_TOKENS, document_pieces
 from ordinal.llm.substring_dedup import remove_repeated_passages
 from ordinal.llm.text import WORD
-from ordinal.plans.staging import LoopStages
+from ordinal.plans.staging import LoopStages, temporary_stages
 from ordinal.sources.tables import load_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _keeping_columns(stage: Stage) -> Stage:
+    """Make a stage return just its input's columns. Extra ones go under other names meanwhile, so none can clash."""
+
+    @wraps(stage)
+    def with_same_columns(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in COLUMNS else f"extra{n}" for n, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
+
+    return with_same_columns
+
+
+@_keeping_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and blank texts among them."""
-    return apply_quality_rules(docs.select(*COLUMNS)).where("kept").select(*COLUMNS)
+    return apply_quality_rules(docs).where("kept")
 
 
+@_keeping_columns
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that many sources share only in its first document. A document that loses all its words goes."""
-    return _after_cuts(remove_boilerplate(docs.select(*COLUMNS), keep_first=True), "n_lines_removed")
+    return _after_cuts(remove_boilerplate(docs, keep_first=True), "n_lines_removed", docs.columns)
 
 
+@_keeping_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates and of repeated rows, keep the one with the smallest id."""
-    return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=5, threshold=0.8)
+    """Of near duplicates and of repeated rows, keep the one with the smallest id. Texts without a word all stay."""
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
+@_keeping_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a passage of 50 words or more only in its first document. A document that loses all its words goes."""
-    return _after_cuts(remove_repeated_passages(docs.select(*COLUMNS), min_words=50), "n_removed")
+    return _after_cuts(remove_repeated_passages(docs, min_words=50), "n_removed", docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_best_fit(document_pieces(docs), SEQUENCE_TOKENS)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_rules", keep_good_documents),
     ("line_dedup", strip_boilerplate),
     ("minhash_dedup", keep_one_of_each_group),
@@ -57,17 +77,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Columns beyond `COLUMNS` are ignored; no documents give no pieces."""
-    docs, stored = load_table(spark, sf_dir, "documents"), LoopStages()
+    """Apply all stages to the table `documents`, keeping only the latest result on disk. No rows give no pieces."""
+    docs, results = load_table(spark, sf_dir, "documents"), LoopStages()
     for _, stage in STAGES:
-        docs = stored.materialize(stage(spark, docs, sf_dir))
+        with temporary_stages(spark):
+            docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
 
 
-def _after_cuts(docs: DataFrame, n_cut: str) -> DataFrame:
+def _after_cuts(docs: DataFrame, n_cut: str, columns: list[str]) -> DataFrame:
     """Bring `n_chars` of the shortened texts up to date, and drop those that have no word left."""
     is_whole = F.col(n_cut) == 0
     updated = docs.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(F.length("text")))
     # As a filter, the condition would be pushed down and the cuts be computed twice.
     stays = is_whole | F.col("text").rlike(WORD)
-    return updated.select(F.inline(F.when(stays, F.array(F.struct(*COLUMNS)))))
+    return updated.select(F.inline(F.when(stays, F.array(F.struct(*columns)))))

@@ -132,8 +132,9 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_si
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components. Those in the smallest root's are `settled`."""
-    placed = materialize(members.join(roots, "node", "left").selectExpr("group", "node", "coalesce(root, node) AS root"))
+    """The members of the buckets that span several components. Those in the first node's are `settled`."""
+    rooted = members.join(roots, "node", "left")
+    placed = materialize(rooted.selectExpr("group", "node", "coalesce(root, node) AS root"))
     # The two nodes of a bucket of two have been compared already.
     mixed = (
         placed.groupBy("group")
@@ -181,7 +182,8 @@ class _Similarity:
     def confirm_tile(self, tile: pa.Table) -> pa.Table:
         """Links between the components of a tile. Pairs that earlier links have connected are skipped."""
         left, right, near = self._near(tile)
-        parts = [ShingleSets.of(texts, self.shingle_words) for (texts,) in slices_of(tile.select(["text"]).to_batches())]
+        batches = tile.select(["text"]).to_batches()
+        parts = [ShingleSets.of(texts, self.shingle_words) for (texts,) in slices_of(batches)]
         sizes = np.concatenate([part.sizes for part in parts])
         coded = pa.array(np.concatenate([part.hashes for part in parts])).dictionary_encode()
         sets = ShingleSets(coded.indices.to_numpy(), bounds_of(sizes))

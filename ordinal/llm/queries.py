@@ -52,7 +52,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LINE_DEDUP_SQL = r"""
-WITH docs AS (SELECT row_number() OVER () AS doc, doc_id, text, source, string_split(text, chr(10)) AS parts FROM documents),
+WITH docs AS (SELECT row_number() OVER () AS doc, doc_id, source, string_split(text, chr(10)) AS parts FROM documents),
 lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core
     FROM (SELECT doc, source, generate_subscripts(parts, 1) AS number, unnest(parts) AS line FROM docs)
@@ -107,9 +107,9 @@ WITH docs AS (
 ),
 words AS (SELECT doc, doc_id, len(parts) AS n, generate_subscripts(parts, 1) AS place, unnest(parts) AS word FROM docs),
 windows AS (
-    SELECT doc, doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
-    FROM words QUALIFY place + 49 <= n
+    SELECT doc, doc_id, place, string_agg(word, ' ') OVER ahead AS passage
+    FROM words WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY place + 49 <= n
 ),
 repeats AS (SELECT doc, place FROM windows QUALIFY min(doc_id) OVER (PARTITION BY passage) < doc_id),
 covered AS (SELECT DISTINCT doc, unnest(range(place, place + 50)) AS place FROM repeats),
@@ -161,7 +161,8 @@ WITH RECURSIVE docs AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc, unnest([array_to_string(words[k:k + 2], ' ') FOR k IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    SELECT DISTINCT doc,
+           unnest([array_to_string(words[k:k + 2], ' ') FOR k IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM docs WHERE len(words) > 0
 ),
 sizes AS (SELECT doc, count(*) AS n FROM shingles GROUP BY doc),

@@ -58,7 +58,7 @@ def test_the_whole_text_is_pooled(model):
 
 def test_odd_rows(spark, model):
     chance = random.Random(2)
-    rows = [*odd_rows(), *((n, prose(chance, 5, parts), "wrong", lang) for n, (lang, parts) in enumerate(SYLLABLES.items()))]
+    rows = [*odd_rows(), *((1, prose(chance, 5, parts), "wrong", lang) for lang, parts in SYLLABLES.items())]
     docs = with_clashing_columns(documents(spark, rows), "score", "lang_pred")
     found = assert_clashing_columns_survive(identify_language(docs, model))
     assert len(found) == len(rows)

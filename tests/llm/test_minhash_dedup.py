@@ -77,8 +77,7 @@ def test_chains_crowds_and_odd_rows(spark, tiny_tasks):
 def test_links_that_no_leader_sees_are_found_in_tiles(spark):
     # Twins share their buckets with a crowd that is just too different from them.
     core = numbered("core", 0, 400)
-    tails = [f"{numbered(f'twin{pair}w', 0, 10)} {numbered(f'own{pair}{side}', 0, 26)}" for pair in range(60) for side in "ab"]
-    rows = [(n, f"{core} {tail}") for n, tail in enumerate(tails)]
+    rows = [(n, " ".join([core, numbered(f"twin{n // 2}w", 0, 10), numbered(f"own{n}w", 0, 26)])) for n in range(120)]
     expected = by_brute_force(rows, 1, 85)
     assert sum(kept for *_, kept in expected) == 60
     assert_rows(find_near_duplicates(documents(spark, rows), 1, 0.85, block_size=30), expected)

@@ -10,7 +10,7 @@ import corpus_pipeline
 from ordinal.llm import queries
 from ordinal.llm.word_cache import vocabulary_path
 from ordinal.plans.staging import materialize
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +35,9 @@ def test_each_stage_takes_effect(spark):
     ]
     docs, kept = with_clashing_columns(documents(spark, rows), "kept", "n_removed"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, ""))
-        assert docs.dtypes == documents(spark, []).dtypes
-        kept.append([row for row in docs.collect() if row.doc_id in range(100)])
+        columns, docs = docs.dtypes, materialize(stage(spark, docs, ""))
+        assert docs.dtypes == columns
+        kept.append([row for row in assert_clashing_columns_survive(docs) if row.doc_id in range(100)])
     assert [{row.doc_id for row in stage} - set(range(12)) for stage in kept] == [
         {21, 22, 23, 24},
         {21, 22, 23, 24},

@@ -45,12 +45,14 @@ def test_sparse_sites_shrink_and_large_ones_speak_for_themselves(spark, model, t
         ("single", "a"): [0],
     }
     rows = [(text_of(chance, good), path, host) for (host, path), kinds in sites.items() for good in kinds]
-    scored = score_quality(documents(spark, [(n, *row) for n, row in enumerate(rows)]), model, "source", "lang").collect()
+    docs = documents(spark, [(n, *row) for n, row in enumerate(rows)])
+    scored = score_quality(docs, model, "source", "lang").collect()
     last = {(row.source, row.lang): row for row in sorted(scored)}
     overall = np.mean([good for kinds in sites.values() for good in kinds])
 
     assert last["single", "a"].path_prior == pytest.approx(overall, abs=0.02)
-    assert last["spam", "a"].host_prior < 0.1 < last["small", "a"].host_prior < overall < 0.9 < last["good", "a"].host_prior
+    spam, small, good = (last[host, "a"].host_prior for host in ("spam", "small", "good"))
+    assert spam < 0.1 < small < overall < 0.9 < good
     assert last["mixed", "new"].path_prior == pytest.approx(last["mixed", "new"].host_prior)
     assert last["mixed", "tags"].path_prior < 0.25 and last["mixed", "articles"].path_prior > 0.75
     for row in scored:
@@ -75,7 +77,7 @@ def test_without_labels_there_is_no_evidence(spark):
 def test_url_levels(spark):
     urls = ["https://WWW.Example.com/news/1.html?a=/b/", "http://blog.example.org/5", "not a url", None]
     levels = table(spark, enumerate(urls), "n int, url string").withColumns(url_levels("url")).orderBy("n").collect()
-    assert [row[2:] for row in levels] == [("example.com", "news"), ("blog.example.org", ""), (None, None), (None, None)]
+    assert [row[2:] for row in levels] == [("example.com", "news"), ("blog.example.org", ""), *[(None, None)] * 2]
 
 
 def test_held_out_accuracy(spark, dataset):
@@ -87,6 +89,6 @@ def test_held_out_accuracy(spark, dataset):
 
 
 def test_query_judges_every_document(spark, dataset):
-    rows = queries.quality_classifier(spark, dataset).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(row.doc_id for row in load_table(spark, dataset, "documents").collect())
+    rows, docs = queries.quality_classifier(spark, dataset).collect(), load_table(spark, dataset, "documents").collect()
+    assert sorted(row.doc_id for row in rows) == sorted(doc.doc_id for doc in docs)
     assert 0.8 < np.mean([row.kept for row in rows]) < 0.9
