@@ -5,7 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from ordinal.operators.aggregates import Count, Latest, Max, Min, Next, Position, Previous, Sum, Total
+from ordinal.operators.asof import asof_join
+from ordinal.operators.matrix import add, offset, shape, subtract
 from ordinal.operators.products import matmul
+from ordinal.operators.ranking import rank_against
 from ordinal.operators.scan import prefix_count, prefix_sum, scan
 from ordinal.operators.selection import kth_value
 from ordinal.operators.sequence import to_sequence
@@ -27,20 +30,26 @@ __all__ = [
     "Previous",
     "Sum",
     "Total",
+    "add",
+    "asof_join",
     "desc",
     "get_session",
     "kth_value",
     "materialize",
     "matmul",
     "merge_sorted",
+    "offset",
     "prefix_count",
     "prefix_sum",
+    "rank_against",
     "read_matrix",
     "read_sequence",
     "scan",
+    "shape",
     "sort_distinct",
     "sort_sequence",
     "strassen_matmul",
+    "subtract",
     "to_sequence",
     "write_matrix",
     "write_sequence",

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
-from ordinal.jobs import exports, matrices, prefix_sums, sorting, training
+from ordinal.jobs import exports, matrices, normalizing, prefix_sums, sorting, sparse, training
 from ordinal.plans.staging import store
 from ordinal.session import get_session
 from ordinal.sources.sequence_text import audit_integer_files
@@ -93,9 +93,24 @@ def components(spark: SparkSession, args: Namespace) -> None:
     training.train_components(spark.read.parquet(args.input), args.width, args.output, args.count)
 
 
+def normalize(spark: SparkSession, args: Namespace) -> None:
+    """Give all columns of a tall matrix one common distribution."""
+    normalizing.quantile_normalize(spark.read.parquet(args.input), args.width, args.output)
+
+
+def similar_columns(spark: SparkSession, args: Namespace) -> None:
+    """Store the most similar columns of each column of a sparse matrix."""
+    sparse.store_similar_columns(spark.read.parquet(args.input), args.count, args.output)
+
+
+def smooth_labels(spark: SparkSession, args: Namespace) -> None:
+    """Smooth a table of labels `i, y` along a sparse matrix of weights."""
+    sparse.smooth_labels(spark.read.parquet(args.input), spark.read.parquet(args.labels), args.output)
+
+
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep a result up to date from a folder into which elements arrive."""
-    _follow(FEED_JOBS[args.job](spark, args.output, args.max_disorder), "element_feed", args)
+    _follow(FEED_JOBS[args.job](spark, args.output), "element_feed", args)
 
 
 def follow_changes(spark: SparkSession, args: Namespace) -> None:
@@ -130,8 +145,10 @@ def build_parser() -> ArgumentParser:
     command(sort, "input", "output").add_argument("--distinct", action="store_true", help="keep each value once")
     command(select, "input").add_argument("-k", type=int, default=Fraction(1, 2), help="from 1; else the lower median")
     command(multiply, "left", "right", "output").add_argument("--strassen-depth", type=int, default=0)
+    command(similar_columns, "input", "output").add_argument("--count", type=int, default=10)
+    command(smooth_labels, "input", "labels", "output")
 
-    trainers = [command(run, "input", "output") for run in (ridge, components)]
+    trainers = [command(run, "input", "output") for run in (ridge, components, normalize)]
     for trainer in trainers:
         trainer.add_argument("--width", type=int, required=True, help="the number of columns")
     trainers[0].add_argument("--penalty", type=float, default=1.0)
@@ -139,7 +156,6 @@ def build_parser() -> ArgumentParser:
 
     feed = command(follow_feed, "input", "output")
     feed.add_argument("--job", choices=FEED_JOBS, required=True)
-    feed.add_argument("--max-disorder", help="how far out of arrival order new elements can be, such as '1 hour'")
     changes = command(follow_changes, "sequence", "input", "output")
     for follower in (feed, changes, command(follow_entries, "vector", "input", "output")):
         follower.add_argument("--every", help="such as '1 minute'; without it, stop when nothing new is left")

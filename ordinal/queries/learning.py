@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.numbers import is_finite
 from ordinal.functions.sql import double
-from ordinal.jobs import training
+from ordinal.jobs import normalizing, training
 from ordinal.models import factorization, isotonic, moments, thresholds
 from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
@@ -79,3 +79,17 @@ def nonnegative_factorization(spark: SparkSession, sf_dir: str) -> DataFrame:
     factors = found.left.selectExpr("'left' AS factor", "*").union(found.right.selectExpr("'right'", "*"))
     error = f"{double(found.relative_error)} AS relative_error"
     return factors.selectExpr("factor", "i AS idx", "posexplode(vals) AS (component, weight)", error)
+
+
+def quantile_normalize_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cells of the complete rows after all columns were given one common distribution, stored."""
+    rows = load_table(spark, sf_dir, "matrix_rows")
+    return normalizing.quantile_normalize(rows, WIDTH, scratch_folder(spark, "normalize"))
+
+
+QUANTILE_NORMALIZE_JOB_SQL = f"""
+WITH cells AS (SELECT i, (generate_subscripts(vals, 1) - 1)::INT AS j, unnest(vals) AS x FROM ({COMPLETE_ROWS_SQL})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY j ORDER BY x) AS r FROM cells),
+targeted AS (SELECT *, avg(x) OVER (PARTITION BY r) AS target FROM ranked)
+SELECT i, j, avg(target) OVER (PARTITION BY j, x) AS v FROM targeted
+"""

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.jobs import sorting as jobs
-from ordinal.operators import inversions, ranking, sorting
+from ordinal.operators import inversions, nearest, ranking, sorting
 from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
 
@@ -132,3 +132,8 @@ FROM float_sequence WHERE val IS NOT NULL WINDOW w AS (ORDER BY val)
 def inversion_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the measurements are from sorted: their exact numbers of inverted and of tied pairs."""
     return inversions.count_inversions(load_table(spark, sf_dir, "float_sequence"))
+
+
+def nearest_greater(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each measurement, where a greater one came last and where one comes next, however far away."""
+    return nearest.nearest_greater(load_table(spark, sf_dir, "float_sequence"))

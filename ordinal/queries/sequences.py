@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordinal.operators import sequence
+from ordinal.operators import asof, sequence
 from ordinal.sources.tables import load_table
 
 PIVOT = 0.5
@@ -155,3 +155,16 @@ SELECT count(*) FILTER (val < 0.5) AS n_below, count(*) FILTER (val = 0.5) AS n_
        count(*) FILTER (val > 0.5) AS n_above, count(*) FILTER (val IS NULL) AS n_null
 FROM float_sequence
 """
+
+
+def asof_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each amount with the latest measurement of its series at or before its position, however far back."""
+    amounts, measurements = (load_table(spark, sf_dir, name) for name in ("int_sequence", "float_sequence"))
+    matched = asof.asof_join(amounts, measurements, by=["series_id"])
+    return matched.selectExpr("idx", "series_id", "val AS int_val", "match_idx", "match_val AS float_val")
+
+
+ASOF_JOIN_SQL = """
+SELECT a.idx, a.series_id, a.val AS int_val, m.idx AS match_idx, m.val AS float_val
+FROM int_sequence a ASOF LEFT JOIN float_sequence m ON a.series_id = m.series_id AND a.idx >= m.idx
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.jobs.sparse import smooth_labels, store_similar_columns
 from ordinal.operators import links, sparse, spectral
 from ordinal.operators.matrix import to_matrix
+from ordinal.plans.staging import scratch_folder
 from ordinal.queries.learning import COMPLETE_ROWS_SQL, WIDTH
 from ordinal.sources.tables import load_table
 
@@ -61,3 +63,26 @@ def stationary_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def list_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each move of the index map, where its chain ends and how far that is, or which cycle it is on."""
     return links.rank_links(load_table(spark, sf_dir, "index_map"))
+
+
+def similar_columns_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each column's ten most similar columns by the cosine of their positive weights, stored."""
+    return store_similar_columns(load_table(spark, sf_dir, "sparse_entries"), 10, scratch_folder(spark, "neighbours"))
+
+
+SIMILAR_COLUMNS_JOB_SQL = """
+WITH cells AS (SELECT i, j, sum(v) AS v FROM sparse_entries WHERE v > 0 AND isfinite(v) GROUP BY ALL),
+units AS (SELECT i, j, v / sqrt(sum(v * v) OVER (PARTITION BY j)) AS v FROM cells),
+cosines AS (
+    SELECT a.j, b.j AS other_j, sum(a.v * b.v) AS similarity FROM units a JOIN units b ON a.i = b.i AND a.j != b.j
+    GROUP BY ALL)
+SELECT j, (row_number() OVER (PARTITION BY j ORDER BY round(similarity, 9) DESC, other_j))::INT AS place, other_j,
+       similarity
+FROM cosines QUALIFY place <= 10
+"""
+
+
+def sparse_solve_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tall matrix's numeric label, smoothed along the sparse weights, checked and stored."""
+    labels = load_table(spark, sf_dir, "matrix_rows").selectExpr("i", "response AS y")
+    return smooth_labels(load_table(spark, sf_dir, "sparse_entries"), labels, scratch_folder(spark, "solve"))

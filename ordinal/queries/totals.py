@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordinal.functions.numbers import cents
+from ordinal.functions.numbers import cents, checked_sum
 from ordinal.functions.sql import double, named
 from ordinal.jobs.prefix_sums import StoredTotals
-from ordinal.operators import allocation, running, scan
+from ordinal.operators import allocation, intervals, running, scan, smoothing
 from ordinal.operators.aggregates import Position, Sum
 from ordinal.plans.ordering import desc
 from ordinal.plans.ranges import plan_ranges
@@ -64,7 +64,7 @@ FROM orders
 def revenue_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers by falling revenue, with the share of all revenue that the best ones bring together."""
     orders = load_table(spark, sf_dir, "orders").selectExpr("o_custkey", f"{cents('o_totalprice')} AS cents").dropna()
-    customers = materialize(orders.groupBy("o_custkey").agg(*named(revenue_cents="sum(cents)")))
+    customers = materialize(orders.groupBy("o_custkey").agg(*named(revenue_cents=checked_sum("cents"))))
     ranges = plan_ranges(customers, [desc("revenue_cents"), "o_custkey"])
     ranking = scan.Scan(customers, ranges, idx=Position(), running_cents=Sum("revenue_cents"))
     share = f"try_divide(running_cents, {double(ranking.total('running_cents') or 0)}) AS running_share"
@@ -207,3 +207,28 @@ SELECT r.idx AS receipt_idx, s.idx AS issue_idx, r.series_id,
 FROM spans r JOIN spans s ON r.series_id IS NOT DISTINCT FROM s.series_id AND r.start < s.stop AND s.start < r.stop
 WHERE r.is_receipt AND NOT s.is_receipt
 """
+
+
+def exponential_smoothing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The level of each series of amounts, which every amount moves a hundredth of the way toward itself."""
+    return smoothing.exponential_smoothing(load_table(spark, sf_dir, "int_sequence"), 0.01, ["series_id"]).drop("val")
+
+
+def range_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per series, how many of the looked-up ranges cover each stretch of positions, and which stretches adjoin."""
+    return intervals.range_coverage(load_table(spark, sf_dir, "lookups"), by=["series_id"])
+
+
+RANGE_COVERAGE_SQL = """
+WITH steps AS (
+    SELECT series_id, idx, sum(step) AS step
+    FROM (SELECT series_id, unnest([start_idx, stop_idx]) AS idx, unnest([1, -1]) AS step
+          FROM lookups WHERE start_idx < stop_idx)
+    GROUP BY ALL HAVING sum(step) != 0),
+depths AS (
+    SELECT *, lead(idx) OVER w AS stop_idx, (sum(step) OVER w)::BIGINT AS depth
+    FROM steps WINDOW w AS (PARTITION BY series_id ORDER BY idx))
+SELECT series_id, idx AS start_idx, stop_idx, depth,
+       count(*) FILTER (depth = step) OVER (PARTITION BY series_id ORDER BY idx) - 1 AS merged_no
+FROM depths WHERE depth > 0
+"""

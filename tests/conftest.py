@@ -6,10 +6,11 @@ import pytest
 
 from ordinal.plans.sizing import ROWS_PER_TASK
 from ordinal.session import get_session
+from tests.event_log import EventLog
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "ordinal tests",
         {
@@ -17,6 +18,11 @@ def spark():
             "spark.sql.shuffle.partitions": 8,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": tmp_path_factory.mktemp("events"),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
             # Many short queries: favour a quick start and small memory pages over peak speed.
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
@@ -36,6 +42,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def dataset() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -61,3 +69,11 @@ def tiny_tasks(configure):
     """Make a few dozen rows behave like a large table: many ranges, hot keys and 3 by 3 tiles."""
     configure(ROWS_PER_TASK, 9)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def scalable_plans(spark):
+    """Check every plan that runs during a test."""
+    log = EventLog(spark)
+    yield
+    log.assert_plans_scale()

@@ -14,7 +14,9 @@ from ordinal.sources.tables import load_table
         (["export-matrices {matrix_cells} {out}", "multiply-pairs {out}/matrices {out}"], "products"),
         (["ridge {matrix_rows} {out} --width 24 --penalty 2"], "coefficients"),
         (["components {matrix_rows} {out} --width 24 --count 2"], "components"),
-        (["follow-changes {int_sequence} {sequence_changes} {out}"], "changes/batch-0"),
+        (["normalize {matrix_rows} {out} --width 24"], "targets"),
+        (["similar-columns {sparse_entries} {out} --count 2"], "neighbours"),
+        (["follow-changes {int_sequence} {sequence_changes} {out}"], "sequence/version-1"),
         (["follow-entries {vector} {sparse_entries} {out}"], "product/batch-0"),
     ],
     ids=lambda value: value if isinstance(value, str) else value[0].split()[0],

@@ -8,9 +8,12 @@ import pytest
 
 from ordinal.cli import main
 from ordinal.jobs.errors import CheckFailed
-from ordinal.jobs.prefix_sums import StoredTotals, write_checked_sums
+from ordinal.jobs.prefix_sums import StoredTotals, check_running_sums
 from ordinal.jobs.sorting import check_distinct_sort, store_buckets
-from tests.support import assert_rows, odd_floats, rank_of, sequence, table, text_of
+from ordinal.jobs.sparse import smooth_labels
+from ordinal.operators.aggregates import Sum
+from tests.event_log import EventLog
+from tests.support import CELLS, assert_rows, odd_floats, rank_of, sequence, table, text_of
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -32,13 +35,30 @@ def test_prefix_sums_from_text_to_text(spark, tmp_path):
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
-def test_wrong_running_sums_are_never_published(spark, tmp_path):
-    sums = table(spark, [(n, 1, n + 1 + (n >= 20)) for n in range(30)], "idx bigint, val bigint, running_sum bigint")
+def test_wrong_running_sums_are_never_published(spark, tmp_path, monkeypatch):
+    write_files(tmp_path / "in", {"0.txt": "1\n" * 30})
+    monkeypatch.setattr("ordinal.jobs.prefix_sums.Sum", lambda term: Sum("val * if(line_no = 20, 2, 1)"))
+    with pytest.raises(CheckFailed, match="wrong running sum at position 20"):
+        main(["prefix-sum", f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert text_of(tmp_path / "out/text") == []
+
+
+@pytest.mark.parametrize("wrong", [0, 5, 9, 10, 29])
+def test_a_wrong_sum_is_found_inside_a_part_and_between_parts(spark, wrong):
+    sums = spark.range(0, 30, numPartitions=3).selectExpr("id AS idx", "1L AS val", f"id + if(id < {wrong}, 1, 2)")
+    sums = sums.toDF("idx", "val", "running_sum")
     with pytest.raises(CheckFailed, match="31 numbers gave 30"):
-        write_checked_sums(sums, 31, str(tmp_path))
-    with pytest.raises(Exception, match="wrong running sum at position 20"):
-        write_checked_sums(sums, 30, str(tmp_path))
-    assert text_of(tmp_path / "text") == []
+        check_running_sums(sums, 31)
+    for rows in (sums, sums.repartition(4, "idx")):
+        with pytest.raises(CheckFailed, match=f"wrong running sum at position {wrong}$"):
+            check_running_sums(rows, 30)
+
+
+def test_checking_sums_in_order_shuffles_only_the_ends_of_parts(spark):
+    sums = spark.range(0, 3_000, numPartitions=3).selectExpr("id AS idx", "1L AS val", "id + 1 AS running_sum")
+    log = EventLog(spark)
+    check_running_sums(sums, 3_000)
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 30
 
 
 def test_corrections_can_be_rerun_and_reapplied(spark, tmp_path):
@@ -78,6 +98,8 @@ def test_sorted_files_are_in_order_by_name(spark, tmp_path, options, folder, kep
         pytest.param([(0, 1.0), (1, 2.0), (2, 3.0), (3, None)], id="foreign value"),
         pytest.param([(0, 1.0), (1, 2.0), (2, 2.0), (3, None)], id="repeat"),
         pytest.param([(0, 1.0), (1, 2.0), (3, None)], id="gap"),
+        pytest.param([(0, 1.0), (1, 2.0), (2, None)] * 2, id="stored twice"),
+        pytest.param([(1, 1.0), (2, 2.0), (3, None)], id="late start"),
     ],
 )
 def test_the_distinct_check_catches_faults(spark, result):
@@ -128,3 +150,16 @@ def test_rejected_files_and_pairs_are_listed_with_reasons(spark, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/cells/rejected").drop("reason")
     assert_rows(rejected, [(3, 0), (4, 1), (5, 0), (None, None)])
     assert spark.read.parquet(f"{tmp_path}/cells/cells").count() == 14
+
+
+def test_labels_are_smoothed_and_an_unfinished_solution_is_refused(spark, tmp_path):
+    entries = table(spark, [(0, 1, 0.5), (1, 0, 0.5), (1, 1, 9.0), (2, 3, -1.0)], CELLS)
+    labels = table(spark, [(0, 3.0), (2, 7.0), (4, None)], "i bigint, y double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        smooth_labels(entries, labels, f"{tmp_path}/out", max_iterations=1)
+    assert not (tmp_path / "out").exists()
+
+    entries.write.parquet(f"{tmp_path}/entries")
+    labels.write.parquet(f"{tmp_path}/labels")
+    main(["smooth-labels", *(f"{tmp_path}/{name}" for name in ("entries", "labels", "out"))])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/solution"), [(0, 2.0), (1, 1.0), (2, 7.0), (4, 0.0)])

@@ -6,7 +6,7 @@ import pytest
 from ordinal.jobs.training import train_components, train_ridge
 from ordinal.models.factorization import factorize
 from ordinal.models.isotonic import calibrate, fit_isotonic
-from ordinal.models.moments import approx_gram_matrix, covariance_matrix
+from ordinal.models.moments import covariance_matrix, sampled_gram_matrix
 from ordinal.models.thresholds import best_thresholds
 from ordinal.plans.sizing import ROWS_PER_TASK
 from tests import brute_force
@@ -40,12 +40,12 @@ def test_a_sampled_gram_matrix_does_not_miss_a_huge_row(spark):
     data = np.random.default_rng(1).normal(size=(30_000, 3))
     data[17, 0], data[:, 2] = 1e6, 0
     rows, gram = tall(spark, data), data.T @ data
-    found = np.array(rows_of(approx_gram_matrix(rows, 3, error=0.2)))
+    found = np.array(rows_of(sampled_gram_matrix(rows, 3, error=0.2)))
     estimate = found[:, 3].reshape(3, 3)
     assert set(found[:, 2]) == {len(data)}
     assert np.all(np.abs(estimate - gram) <= 0.2 * np.sqrt(np.outer(gram.diagonal(), gram.diagonal())))
     assert not np.allclose(estimate, gram)
-    np.testing.assert_allclose(rows_of(approx_gram_matrix(rows.repartition(3), 3, error=0.2)), found)
+    np.testing.assert_allclose(rows_of(sampled_gram_matrix(rows.repartition(3), 3, error=0.2)), found)
 
 
 def test_ridge_is_stored_and_predicts_unlabelled_rows(spark, tmp_path, data):
@@ -109,3 +109,5 @@ def test_factorization_recovers_held_out_cells_of_planted_blocks(spark):
     assert w.min() >= 0 and h.min() >= 0
     assert found.relative_error == pytest.approx(np.linalg.norm(seen - w @ h.T) / np.linalg.norm(seen))
     assert np.linalg.norm((truth - w @ h.T)[held_out]) < 0.2 * np.linalg.norm(truth[held_out])
+    with pytest.raises(RuntimeError, match="did not converge in 1 iterations"):
+        factorize(table(spark, entries, CELLS), rank=3, max_iterations=1)

@@ -4,15 +4,19 @@ import datetime
 import json
 from bisect import bisect_left
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from ordinal.operators.selection import kth_value
 from ordinal.plans.fanout import repeat_rows
 from ordinal.plans.ordering import desc, search_sorted
 from ordinal.plans.ranges import RANGE, EvenRanges, SampledRanges, plan_ranges
-from ordinal.plans.sizing import MAX_TASKS, ROWS_PER_TASK, shuffle_partitions, shuffles_sized_for, task_count
+from ordinal.plans.sessions import in_session, session_sized_for
+from ordinal.plans.sizing import MAX_TASKS, ROWS_PER_TASK, shuffle_partitions, task_count
 from ordinal.plans.skew import lookup_join, salt_lookups, salt_pairs
-from ordinal.plans.staging import materialize, materialize_with
+from ordinal.plans.staging import LoopStages, materialize, materialize_with, temporary_stages
+from tests.event_log import EventLog
 from tests.support import INF, NAN, assert_rows, rank_of, rows_of, table
 
 
@@ -26,12 +30,44 @@ def test_task_count_follows_the_rows_up_to_a_bound(spark):
     assert task_count(spark, 10**13) == MAX_TASKS
 
 
-def test_resized_shuffles_are_put_back_after_a_failure(spark):
-    earlier = shuffle_partitions(spark)
-    with pytest.raises(KeyError), shuffles_sized_for(spark, 10):
-        assert shuffle_partitions(spark) == 1
-        raise KeyError
-    assert shuffle_partitions(spark) == earlier
+def test_resized_shuffles_get_a_session_of_their_own(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    earlier, session = shuffle_partitions(spark), session_sized_for(spark, 10)
+    assert (shuffle_partitions(spark), shuffle_partitions(session)) == (earlier, 1)
+    moved = in_session(session, spark.range(3))
+    assert moved.sparkSession is session
+    assert_rows(moved.selectExpr("id", "current_timezone()"), [(n, "Asia/Tokyo") for n in range(3)])
+
+
+@pytest.mark.parametrize("query", ["SELECT rank() OVER (ORDER BY id) FROM range(9)", "FROM range(2), range(2) t(n)"])
+def test_the_plan_check_sees_plans_whose_result_was_staged(spark, query):
+    log = EventLog(spark)
+    materialize(spark.sql(query)).collect()
+    with pytest.raises(AssertionError):
+        log.assert_plans_scale()
+
+
+def test_ranges_are_planned_in_one_pass(spark):
+    stored = materialize(spark.range(50_000).selectExpr("id AS idx", "rand(0) AS val"))
+    log = EventLog(spark)
+    assert plan_ranges(stored, ["val", "idx"]).approx_rows == log.total("Input Metrics", "Records Read") == 50_000
+
+
+@pytest.mark.parametrize("estimate", [0, 10**12])
+def test_ranges_are_even_however_wrong_the_expected_size(spark, configure, monkeypatch, estimate):
+    configure(ROWS_PER_TASK, 5_000)
+    monkeypatch.setattr("ordinal.plans.ranges.estimated_rows", lambda df: estimate)
+    for df in (spark.range(60_000, numPartitions=1), spark.range(60_000).orderBy(desc("id").column)):
+        ranges = plan_ranges(df, desc("id"))
+        assert largest_partition(ranges.distribute(df)) < 7_000
+
+
+def test_selection_skips_the_files_outside_its_range(spark):
+    stored = materialize(spark.range(0, 80_000, numPartitions=8).selectExpr("double(id) AS val"))
+    middle = kth_value(stored, 35_000)
+    log = EventLog(spark)
+    assert middle.first().val == 34_999
+    assert log.total("Input Metrics", "Records Read") <= 30_000
 
 
 @pytest.mark.parametrize("n_points", [0, 1, 5, 16, MAX_TASKS - 1])
@@ -123,3 +159,20 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(folder.removeprefix("file:") in path for path in staged.inputFiles())
     assert materialize_with(staged, total="sum(id)")[1] == {"total": 45}
+
+
+def test_a_loop_keeps_only_its_newest_stages(spark):
+    stages, staged, files = LoopStages(keep=2), spark.range(1, numPartitions=1), []
+    for _ in range(4):
+        staged = stages.materialize(staged.selectExpr("id + 1 AS id"))
+        files += staged.inputFiles()
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [False, False, True, True]
+    assert_rows(staged, [(4,)])
+
+
+def test_temporary_stages_go_when_their_block_ends(spark):
+    kept = materialize(spark.range(1))
+    with temporary_stages(spark):
+        files = materialize(kept).inputFiles()
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert_rows(kept, [(0,)])

@@ -1,4 +1,4 @@
-"""Every ready-made query that has SQL beside it gives the result of that SQL, from a plan that can scale."""
+"""Every ready-made query that has SQL beside it gives the result of that SQL, from plans that can scale."""
 
 import pytest
 
@@ -14,13 +14,5 @@ STATED_IN_SQL = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_query_matches_its_sql(spark, dataset, capsys, query, sql):
-    result = query(spark, dataset)
-    result.explain()
-    plan = capsys.readouterr().out
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
-    lines = plan.splitlines()
-    for window, exchange in zip(lines, lines[2:]):
-        assert not ("Window" in window and "Exchange SinglePartition" in exchange)
-    assert_matches_sql(result, sql, dataset)
+def test_query_matches_its_sql(spark, dataset, scalable_plans, query, sql):
+    assert_matches_sql(query(spark, dataset), sql, dataset)

@@ -6,11 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ordinal.queries import learning, matrices, ordering, sequences, sparse, statistics, streams
+from ordinal.queries import learning, matrices, ordering, sequences, sparse, statistics, streams, totals
 from ordinal.sources.tables import load_table
 from tests import brute_force
 from tests.support import assert_rows, rank_of, rows_of
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture
 def rows(spark, dataset):
@@ -132,3 +134,39 @@ def test_nonnegative_factorization_comes_close_to_the_best_of_its_rank(spark, da
     unconstrained = np.linalg.norm(np.linalg.svd(weights, compute_uv=False)[8:]) / np.linalg.norm(weights)
     assert found[0].relative_error == pytest.approx(error)
     assert 1 - error**2 >= 0.9 * (1 - unconstrained**2)
+
+
+def test_exponential_smoothing(spark, dataset, rows):
+    levels, expected = {}, []
+    for idx, series, val in sorted(rows("int_sequence")):
+        if val is not None:
+            levels[series] = 0.99 * levels.get(series, val) + 0.01 * val
+        expected.append((idx, series, levels.get(series)))
+    assert_rows(totals.exponential_smoothing(spark, dataset), expected)
+
+
+def test_nearest_greater(spark, dataset, rows):
+    def by_stack(elements):
+        stack = []
+        for idx, val in elements:
+            while stack and stack[-1][1] <= val:
+                stack.pop()
+            yield stack[-1][0] if stack else None
+            stack.append((idx, val))
+
+    usable = sorted(row for row in rows("float_sequence", "idx", "val") if row.val is not None and row.val == row.val)
+    expected = zip(*zip(*usable), by_stack(usable), reversed([*by_stack(reversed(usable))]))
+    assert_rows(ordering.nearest_greater(spark, dataset), expected)
+
+
+def test_sparse_solve_job(spark, dataset, rows):
+    edges = [(i, j, v) for i, j, v in rows("sparse_entries", "i", "j", "v") if i != j and 0 < (v or 0) < np.inf]
+    labels = {i: y if np.isfinite(y or np.nan) else 0 for i, y in rows("matrix_rows", "i", "response")}
+    indices = sorted({*labels, *(index for edge in edges for index in edge[:2])})
+    system, y = np.eye(len(indices)), np.array([labels.get(index, 0) for index in indices])
+    for i, j, v in edges:
+        ends = np.searchsorted(indices, [i, j])
+        system[np.ix_(ends, ends)] += [[v, -v], [-v, v]]
+    found = np.array(rows_of(sparse.sparse_solve_job(spark, dataset)))
+    assert found[:, 0].tolist() == indices
+    assert np.abs(found[:, 1] - np.linalg.solve(system, y)).max() <= 1e-6 * np.abs(y).max()

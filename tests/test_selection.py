@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ordinal.jobs.sorting import confirmed_kth
 from ordinal.operators import approximate, selection, statistics
 from tests.support import NAN, assert_rows, odd_floats, odd_integers, rank_of, sequence, table
 
@@ -37,9 +38,11 @@ def test_a_rank_outside_the_values_is_refused(spark, values, k):
         selection.kth_value(sequence(spark, values), k)
 
 
-def test_selection_by_sort_fails_on_too_few_values(spark):
-    with pytest.raises(Exception, match="fewer values"):
-        selection.kth_by_sort(sequence(spark, [1.0, None]), 2).collect()
+@pytest.mark.parametrize("k", [1, 30, len(SORTED)])
+def test_a_confirmed_value_comes_with_its_counts(spark, k):
+    ranks = [rank_of(value) for value in SORTED]
+    expected = (len(SORTED), k, SORTED[k - 1], ranks.index(ranks[k - 1]), ranks.count(ranks[k - 1]))
+    assert_rows(confirmed_kth(sequence(spark, VALUES), k), [expected])
 
 
 @pytest.mark.parametrize("values", [VALUES, [4.0], [None]])

@@ -2,7 +2,6 @@
 
 import random
 from datetime import datetime, timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +13,7 @@ from ordinal.sources.tables import SCHEMAS
 from ordinal.streaming.products import MatrixVectorProduct
 from ordinal.streaming.sequences import AppendSequence, SortedSequence, UpsertSequence
 from ordinal.streaming.summaries import DailyPercentiles, HourlyMedian, RunningTotal
+from tests.event_log import EventLog
 from tests.support import NAN, assert_matches_sql, assert_rows, table
 
 # In Los Angeles the clocks skip the hour after 02:00 on this day.
@@ -71,20 +71,16 @@ def shuffled_batches():
     return [rows[:25] + rows[:3], rows[20:45], rows[:5], rows[40:]]
 
 
-@pytest.mark.parametrize("max_disorder", [None, "15 minutes"])
-def test_append_sequence(run, tmp_path, max_disorder):
+def test_append_sequence(run, tmp_path):
     rows = feed_rows()
     batches = [rows[:20] + rows[:2], rows[10:40], rows[:39], rows[40:] + rows[7:9]]
-    job = run(partial(AppendSequence, max_disorder=max_disorder), "element_feed", batches)
+    job = run(AppendSequence, "element_feed", batches)
     assert_matches_sql(job.result(), streams.STREAM_APPEND_SEQUENCE_SQL, tmp_path)
 
 
-def test_a_bounded_disorder_bounds_the_remembered_ids(spark, tmp_path):
-    table(spark, feed_rows(), SCHEMAS["element_feed"]).write.parquet(f"{tmp_path}/inbox")
-    stream = spark.readStream.schema(SCHEMAS["element_feed"]).parquet(f"{tmp_path}/inbox")
-    query = AppendSequence(spark, f"{tmp_path}/job", max_disorder="15 minutes").start(stream)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+def test_a_new_element_is_kept_however_late_its_file_comes(run):
+    batches = [[(element_id, 1, 5, None, minutes(at))] for element_id, at in enumerate([5_000, 9_000, 0])]
+    assert_rows(run(AppendSequence, "element_feed", batches).result(), [(0, 0, 5), (1, 1, 10), (2, 2, 15)])
 
 
 def test_sorted_sequence(run, tmp_path):
@@ -106,6 +102,21 @@ def test_hourly_median(run, tmp_path):
     assert_rows(job.late.read(), late)
 
 
+def test_a_batch_of_hourly_medians_reads_only_the_hours_that_it_touches(spark, tmp_path):
+    def elements(hours, n_each):
+        """Some elements for each hour, and one from a clock that is stuck a year ahead."""
+        times = [(minutes(60 * hour), n) for hour in hours for n in range(n_each)] + [(minutes(525_600), 0)]
+        return table(spark, [(0, 1, val, at, min(at, minutes(0))) for at, val in times], SCHEMAS["element_feed"])
+
+    job = HourlyMedian(spark, str(tmp_path))
+    job.absorb(elements(range(200), 500), 0)
+    job.absorb(elements([200], 5), 1)
+    latest, log = elements([200, 201], 7), EventLog(spark)
+    job.absorb(latest, 2)
+    assert log.total("Input Metrics", "Records Read") < 25_000
+    assert_rows(job.result().where("n_on_time < 500").drop("hour_start"), [(12, 0, 2), (7, 0, 3), (3, 0, 0)])
+
+
 def test_daily_percentiles(run):
     values = sorted(row[2] for row in feed_rows() if None not in row)
     expected = [(START.date(), p, len(values), values[(p * len(values) - 1) // 100]) for p in (50, 90, 99)]
@@ -126,6 +137,23 @@ def test_an_older_change_never_wins_by_coming_later(spark, run):
     assert_rows(job.result(), [(1, None, 21), (2, None, 22), (3, 1, 10), (8, None, 48), (9, None, None)])
 
 
+def test_changes_are_merged_into_the_ranges_that_they_touch(spark, tiny_tasks, tmp_path):
+    base = table(spark, [(n, 1, n) for n in range(72)], SCHEMAS["int_sequence"])
+    job = UpsertSequence(spark, str(tmp_path)).load(base)
+    before = set(job.result().inputFiles())
+    changes = [(1, 3, 2, -1, False, START, START), (2, 500, 2, -2, False, START, START)]
+    job.absorb(table(spark, changes, SCHEMAS["sequence_changes"]).drop("arrived_at"), 0)
+    result = job.result()
+    assert len(before) >= 8 and len(before - set(result.inputFiles())) == 1
+    log = EventLog(spark)
+    assert_rows(result, [*((n, 1, n) for n in range(72) if n != 3), (3, 2, -1), (500, 2, -2)])
+    assert "Join" not in str(log.plans()) and "Exchange" not in str(log.plans())
+
+    assert job.table.superseded() == []
+    job.absorb(table(spark, [], SCHEMAS["sequence_changes"]).drop("arrived_at"), 1)
+    assert job.table.superseded() == [f"{tmp_path}/sequence/{name}" for name in ("ranges/batch-0", "version-0/part=0")]
+
+
 def test_matrix_vector_product_counts_repeated_entries(spark, run):
     vector = table(spark, [(0, 2.0), (1, -1.0)], "i bigint, x double")
     entries = [(0, 0, 1.5, START), (0, 1, 1.0, START), (1, 7, 4.0, START), (2, 0, NAN, START)]

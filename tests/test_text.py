@@ -8,8 +8,10 @@ from pyspark.errors import AnalysisException
 
 from ordinal import read_matrix, read_sequence, write_matrix, write_sequence
 from ordinal.functions.parsing import parse_integer, parse_row
+from ordinal.plans.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from ordinal.sources.lines import read_lines, write_lines
-from ordinal.sources.sequence_text import audit_integer_files
+from ordinal.sources.sequence_text import audit_integer_files, read_integer_files
+from tests.event_log import EventLog
 from tests.support import CELLS, NAN, assert_rows, assert_sequence, cells_of, odd_floats, sequence, table, text_of
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -93,3 +95,28 @@ def test_a_malformed_matrix_is_refused(spark, tmp_path):
     (tmp_path / "ragged.txt").write_text("1 2\n3\n")
     with pytest.raises(ValueError, match="unequal length"):
         read_matrix(spark, f"{tmp_path}/ragged.txt")
+
+
+@pytest.mark.parametrize(("name", "reason"), [("notes.txt", "has no number"), ("0.bak", "have the same number")])
+def test_a_stray_file_never_enters_a_sum(spark, tmp_path, name, reason):
+    (tmp_path / "0.txt").write_text("1\n2\n")
+    (tmp_path / name).write_text("100\n")
+    with pytest.raises(ValueError, match=reason):
+        read_integer_files(spark, str(tmp_path))
+
+
+def test_an_empty_file_keeps_its_row_in_the_audit(spark, tmp_path):
+    for name, text in {"0.txt": "1\n2\n", "1.txt": "", "2.txt": "3"}.items():
+        (tmp_path / name).write_text(text)
+    expected = [(0, 2, 0, 0, None, 0), (1, 0, 0, 0, None, 2), (2, 1, 0, 0, None, 2)]
+    assert_rows(audit_integer_files(spark, str(tmp_path)), expected)
+
+
+def test_a_diagonal_is_written_by_several_tasks_without_shuffling_zeros(spark, configure, tmp_path):
+    configure(ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK)
+    log = EventLog(spark)
+    write_matrix(spark.range(1_500).selectExpr("id AS i", "id AS j", "id + 0.5D AS v"), f"{tmp_path}/m")
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 5_000
+    assert len(list((tmp_path / "m").glob("part-*"))) >= 3
+    written = np.array([line.split(" ") for line in text_of(tmp_path / "m")], float)
+    assert np.array_equal(written, np.diag(np.arange(1_500) + 0.5))
