@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ordinal.functions.sql import constant_array, named, quote, quoted
 from ordinal.operators.aggregates import Sum
 from ordinal.operators.scan import Scan
-from ordinal.plans.ranges import RANGE, SLOT, plan_ranges
+from ordinal.plans.ranges import RANGE, SLOT, Ranges, plan_ranges
+from ordinal.plans.staging import materialize
 
 
 class Ranking:
@@ -17,38 +18,18 @@ class Ranking:
     counts per slot say how far a value's copies reach on either side, so no join is needed.
     """
 
-    def __init__(self, df: DataFrame, key: str, tie_breaker: str = "idx", *, dense: bool = False) -> None:
-        self._key, self._tie_breaker, self._dense = quote(key), quote(tie_breaker), dense
+    def __init__(self, df: DataFrame, key: str, tie_breaker: str = "idx") -> None:
         self._ranges = plan_ranges(df, tie_breaker, by=[key])
-        slots = self._ranges.summarise(df, n="count(1)", n_keys=f"count(DISTINCT {self._key})" if dense else "0")
-
-        self._offsets = []
-        rows = keys = 0
-        for stretch in self._ranges.stretches():
-            sizes = [slots[slot].n if slots[slot] else 0 for slot in stretch]
-            below, through = rows, rows + sum(sizes)
-            for size in sizes:
-                self._offsets.append({"rows": rows, "below": below, "through": through - size, "keys": keys})
-                rows += size
-            keys += max(slots[slot].n_keys if slots[slot] else 0 for slot in stretch)
-        self.n_rows = rows
+        self._offset, self.n_rows = _slot_offsets(self._ranges, df)
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add a row's `position`, and the numbers of rows `n_below` its key and `n_through` it.
-
-        A dense ranking also adds `n_keys_below`, the number of distinct smaller keys.
-        """
-        offsets = constant_array(self._offsets, "struct<rows:bigint,below:bigint,through:bigint,keys:bigint>")
-        offset = f"{offsets}[{SLOT}]"
-        window = f"PARTITION BY {RANGE}, {SLOT} ORDER BY {self._key}"
-        ranks = [
-            f"row_number() OVER ({window}, {self._tie_breaker}) - 1 + {offset}.rows AS position",
-            f"rank() OVER ({window}) - 1 + {offset}.below AS n_below",
-            f"count(1) OVER ({window}) + {offset}.through AS n_through",
-        ]
-        if self._dense:
-            ranks.append(f"dense_rank() OVER ({window}) - 1 + {offset}.keys AS n_keys_below")
-        return self._ranges.distribute(df).selectExpr(*quoted(df.columns), *ranks)
+        """Add a row's `position`, and the numbers of rows `n_below` its key and `n_through` it."""
+        return _ranks_in_slots(self._ranges, df).selectExpr(
+            *quoted(df.columns),
+            f"_rows + {self._offset}.rows AS position",
+            f"_below + {self._offset}.below AS n_below",
+            f"_through + {self._offset}.through AS n_through",
+        )
 
 
 def tie_aware_ranks(seq: DataFrame) -> DataFrame:
@@ -58,13 +39,16 @@ def tie_aware_ranks(seq: DataFrame) -> DataFrame:
     rank among the distinct values, and `share_through` is the share of elements at or below it.
     """
     values = seq.where("val IS NOT NULL")
-    ranking = Ranking(values, "val", dense=True)
-    return ranking.apply(values).selectExpr(
+    ranges = plan_ranges(values, "idx", by=["val"])
+    # Counting distinct values beforehand would take a shuffle of its own. The sorted slots show their numbers.
+    ranked = materialize(_ranks_in_slots(ranges, values).drop("_rows"))
+    offset, n_rows = _slot_offsets(ranges, ranked, n_keys="max(_keys) + 1")
+    return ranked.selectExpr(
         *quoted(seq.columns),
-        "n_below + 1 AS low_rank",
-        "n_through AS high_rank",
-        "n_keys_below + 1 AS distinct_rank",
-        f"n_through / {max(1, ranking.n_rows)} AS share_through",
+        f"_below + {offset}.below + 1 AS low_rank",
+        f"_through + {offset}.through AS high_rank",
+        f"_keys + {offset}.keys + 1 AS distinct_rank",
+        f"(_through + {offset}.through) / {max(1, n_rows)} AS share_through",
     )
 
 
@@ -82,3 +66,29 @@ def rank_against(probes: DataFrame, base: DataFrame) -> DataFrame:
     counting = Scan(both, plan_ranges(both, ["val", "idx"]), n_below=Sum("_copies"))
     counted = counting.apply(asked.unionByName(distinct_values, allowMissingColumns=True))
     return counted.where("_copies = 0").drop("_copies")
+
+
+def _ranks_in_slots(ranges: Ranges, df: DataFrame) -> DataFrame:
+    """Add, within each slot, the `_rows` before, the rows `_below` and `_through` the key, and the `_keys` below it."""
+    window = f"PARTITION BY {RANGE}, {SLOT} ORDER BY {quote(ranges.by[0])}"
+    return ranges.distribute(df).selectExpr(
+        "*",
+        f"row_number() OVER ({window}, {quote(ranges.order[0].name)}) - 1 AS _rows",
+        f"rank() OVER ({window}) - 1 AS _below",
+        f"count(1) OVER ({window}) AS _through",
+        f"dense_rank() OVER ({window}) - 1 AS _keys",
+    )
+
+
+def _slot_offsets(ranges: Ranges, df: DataFrame, n_keys: str = "0") -> tuple[str, int]:
+    """SQL for what the other slots add to each of a row's ranks, and the number of all rows."""
+    slots = ranges.summarise(df, n="count(1)", n_keys=n_keys)
+    offsets, rows, keys = [], 0, 0
+    for stretch in ranges.stretches():
+        sizes = [slots[slot].n if slots[slot] else 0 for slot in stretch]
+        below, through = rows, rows + sum(sizes)
+        for size in sizes:
+            offsets.append({"rows": rows, "below": below, "through": through - size, "keys": keys})
+            rows += size
+        keys += max(slots[slot].n_keys if slots[slot] else 0 for slot in stretch)
+    return f"{constant_array(offsets, 'struct<rows:bigint,below:bigint,through:bigint,keys:bigint>')}[{SLOT}]", rows
