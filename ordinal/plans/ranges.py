@@ -16,14 +16,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import groupby
-from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegralType
 
-from ordinal.functions.sql import named, quote
+from ordinal.functions.sql import double, named, quote
 from ordinal.plans.ordering import Order, SortKey, constant_keys, key_as_json, search_sorted, sort_keys
 from ordinal.plans.sizing import MAX_TASKS, MIN_ROWS_PER_TASK, estimated_rows, task_count
 
@@ -48,7 +46,7 @@ class Ranges(ABC):
     before, the groups that lie wholly inside, and the group that goes on into the next range. So
     the summaries stay bounded however many groups there are.
 
-    `approx_rows` is for sizing only, as a task that runs twice may count twice. Summaries give exact counts.
+    `approx_rows` may come from a sample, and is for sizing only. Summaries give exact counts.
     """
 
     by: tuple[str, ...]
@@ -175,11 +173,12 @@ def plan_ranges(df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least
     else:
         expected = estimated_rows(df)
 
-    # One pass both counts and samples. A second is needed only if the expected size was far off.
-    keys, most = sort_keys(by) + order, samples_for(_SIZE_LEEWAY * expected)
-    n_rows, sample = _count_and_sample(df, keys, samples_for(expected) / max(expected, 1), most)
-    if len(sample) < min(n_rows, samples_for(n_rows) // 2):
-        _, sample = _count_and_sample(df, keys, samples_for(n_rows) / n_rows, samples_for(n_rows))
+    # The sample also tells how many rows there are. They are counted only if the expected size was far off.
+    keys, share = sort_keys(by) + order, samples_for(expected) / max(expected, 1)
+    n_rows, sample = _sample_keys(df, keys, share, samples_for(_SIZE_LEEWAY * expected))
+    if len(sample) < samples_for(n_rows) // 2 and (share < 1 or len(sample) < n_rows):
+        n_rows = df.count()
+        _, sample = _sample_keys(df, keys, samples_for(n_rows) / max(n_rows, 1), samples_for(n_rows))
     count = count_for(n_rows)
     picks = (sample[n * len(sample) // count].as_py() for n in range(1, count)) if len(sample) else ()
     splits = tuple(split for split, _ in groupby(picks))
@@ -191,18 +190,17 @@ def _is_position(df: DataFrame, order: Sequence[SortKey]) -> bool:
     return len(order) == 1 and not key.descending and isinstance(df.schema[key.name].dataType, IntegralType)
 
 
-def _count_and_sample(df: DataFrame, keys: Sequence[SortKey], share: float, most: int) -> tuple[int, pa.ChunkedArray]:
-    """The rows seen, and the sorted keys of a uniform sample: that `share` of the rows, but `most` at most."""
-    counted = Observation()
+def _sample_keys(df: DataFrame, keys: Sequence[SortKey], share: float, most: int) -> tuple[int, pa.ChunkedArray]:
+    """About how many rows there are, and the sorted keys of a uniform `share` of them, but of `most` at most."""
     sample = (
-        df.selectExpr(*(quote(key.name) for key in keys))
-        .observe(counted, *named(n_rows="count(1)"))
-        .sample(min(1.0, share), seed=0)
-        .selectExpr("*", "rand(-1000003) AS _draw")
+        df.selectExpr(*(quote(key.name) for key in keys), "rand(-1000003) AS _draw")
+        .where(f"_draw < {double(share)}")
         .orderBy("_draw")
         .limit(most)
+        .coalesce(1)
         .sortWithinPartitions(*(key.column for key in keys))
-        .selectExpr(key_as_json(keys))
+        .selectExpr(key_as_json(keys), "_draw")
         .toArrow()
     )
-    return counted.get["n_rows"], sample.column(0)
+    reached = sample["_draw"].to_numpy().max() if len(sample) == most else min(share, 1)
+    return round(len(sample) / reached), sample.column(0)

@@ -23,6 +23,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # What the optimizer reckons for a row without columns.
 _EMPTY_ROW_BYTES = 8
+_MAX_CREDIBLE_ROWS = 10**15
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -42,6 +43,7 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def estimated_rows(df: DataFrame) -> int:
-    """The optimizer's guess at the row count, from file sizes. It runs no job, and may be far off."""
+    """The optimizer's guess at the row count from file sizes, which may be far off. Without one, rows are counted."""
     statistics = df.select()._jdf.queryExecution().optimizedPlan().stats()
-    return min(int(str(statistics.sizeInBytes())) // _EMPTY_ROW_BYTES, 2**62)
+    guess = int(str(statistics.sizeInBytes())) // _EMPTY_ROW_BYTES
+    return guess if guess <= _MAX_CREDIBLE_ROWS else df.count()

@@ -50,7 +50,8 @@ def test_the_plan_check_sees_plans_whose_result_was_staged(spark, query):
 def test_ranges_are_planned_in_one_pass(spark):
     stored = materialize(spark.range(50_000).selectExpr("id AS idx", "rand(0) AS val"))
     log = EventLog(spark)
-    assert plan_ranges(stored, ["val", "idx"]).approx_rows == log.total("Input Metrics", "Records Read") == 50_000
+    assert plan_ranges(stored, ["val", "idx"]).approx_rows == pytest.approx(50_000, rel=0.15)
+    assert log.total("Input Metrics", "Records Read") == 50_000
 
 
 @pytest.mark.parametrize("estimate", [0, 10**12])
