@@ -6,7 +6,6 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from ordinal.llm import queries
