@@ -28,7 +28,7 @@ from ordinal.llm.joins import DOCUMENT_KEY, attach
 from ordinal.llm.sketches import ShingleSets, band_keys, band_shape, max_differing_bits, odd_sketches
 from ordinal.llm.text import as_matrix, bounds_of, matrix_rows, ranges, sum_lists
 from ordinal.llm.tiles import map_tiles, sides_of, tile_groups
-from ordinal.plans.skew import lookup_join
+from ordinal.plans.skew import lookup_join, salt_lookups
 from ordinal.plans.staging import materialize, materialize_with
 
 _SET = ("set_hash", "set_check")
@@ -110,9 +110,10 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_si
     texts = attach(texts, candidates.select("key", "node"), ["key"])
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
     sketches = candidates.select("node", "sketch")
+    hot_leaders = salt_lookups(members.selectExpr("leader AS root"), ["root"])
 
     def with_both(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
-        return pairs.join(lookup, "node").join(lookup.toDF("root", "other"), "root")
+        return hot_leaders.join(pairs.join(lookup, "node"), lookup.toDF("root", "other"))
 
     differing = "aggregate(zip_with(sketch, other, (a, b) -> bit_count(a ^ b)), 0, (n, more) -> n + more)"
     pairs = members.where("node != leader").selectExpr("node", "leader AS root").distinct()
