@@ -20,16 +20,16 @@ LINKS = "node bigint, root bigint"
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between `node` and `root`, each node's smallest reachable `root`. A root has no row itself.
 
-    Each task contracts the links it holds into stars. Then two steps alternate until only stars are left:
-    nodes jump to the root of their root, and nodes with several roots tie these together. Rows are never
-    grouped by root, so a component may hold any share of the nodes.
+    Two steps alternate until only stars are left: each task gets all links of some nodes and contracts them
+    into stars, and nodes jump to the root of their root. Rows are never grouped by root, so a component may
+    hold any share of the nodes. The end of a link that can be very common belongs in `root`.
     """
     stages = LoopStages()
     forest = stages.materialize(_contracted(links.select("node", "root")))
     while not _is_stars(forest):
         above = forest.groupBy("node").agg(*named(above="min(root)")).withColumnRenamed("node", "root")
         jumped = lookup_join(forest, above, ["root"], "left").selectExpr("node", "coalesce(above, root) AS root")
-        forest = stages.materialize(_contracted(jumped.repartition("node").sortWithinPartitions("node")))
+        forest = stages.materialize(_contracted(jumped))
     return forest
 
 
@@ -66,7 +66,7 @@ def _contracted(links: DataFrame) -> DataFrame:
             yield pa.record_batch(list(found[:, ~waits]), names=["node", "root"])
         yield pa.record_batch(list(held), names=["node", "root"])
 
-    return links.mapInArrow(contract, LINKS)
+    return links.repartition("node").sortWithinPartitions("node").mapInArrow(contract, LINKS)
 
 
 def _is_stars(forest: DataFrame) -> bool:
