@@ -58,11 +58,14 @@ def store(df: DataFrame, output: str, name: str, folders: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, for a costly result that several passes will read."""
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute a table once and cut its lineage, for a costly result that several passes will read.
+
+    `options` go to the Parquet writer, such as a stronger `compression` for a bulky table.
+    """
     folder = scratch_folder(df.sparkSession, "stage")
     _TEMPORARY_FOLDERS.get([]).append(folder)
-    return _stage(df, folder)
+    return _stage(df, folder, **options)
 
 
 def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -113,8 +116,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _stage(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("append").parquet(folder)
+def _stage(df: DataFrame, folder: str, **options: str) -> DataFrame:
+    df.write.mode("append").options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
