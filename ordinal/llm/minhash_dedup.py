@@ -128,7 +128,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_si
     tiles = tile_groups(materialize(unsettled.join(candidates.drop("key"), "node")), block_size, weight)
     suspects = materialize(map_tiles(tiles, tiles.schema, similarity.screen_tile))
     links = map_tiles(lookup_join(suspects, texts, ["node"]), LINKS, similarity.confirm_tile)
-    links, size = materialize_with(links, n_rows="count(1)")
+    links, size = materialize_with(links.distinct(), n_rows="count(1)")
     return connected_components(roots.union(links)) if size["n_rows"] else roots
 
 
