@@ -2,4 +2,5 @@
 
 Documents have an integer `doc_id` and a `text`. Where an operator returns its input's columns, a column
 that it adds takes the place of an input column of the same name, and all others pass through unchanged.
+Any other operator ignores extra columns. Texts are processed whole, so one text must fit in a task's memory.
 """

@@ -57,6 +57,7 @@ def find_similar_vectors(
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and so do
     vectors of different lengths. Repeated rows link with each other. A null id links like any other, and names
     a component only if all its ids are null.
+    An empty table gives no rows, and extra columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")

@@ -78,6 +78,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, as are all texts if the model knows no language.
     A tie goes to the language that sorts first. Every row is judged by its text alone.
+    An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

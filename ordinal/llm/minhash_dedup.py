@@ -48,6 +48,7 @@ def find_near_duplicates(
     One row for each input row: `doc_id`, `n_shingles`, `component_id`, the smallest id that links reach, and
     `kept`, whether that is its own. A text that is null or has no word is linked with nothing. Rows with equal
     ids are separate documents. A null id links like any other, and names a component only if all its ids are null.
+    An empty table gives no rows, and extra columns are ignored.
     """
     return _grouped(docs, _Similarity(shingle_words, threshold), block_size).selectExpr(
         "doc_id",

@@ -43,6 +43,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     little-endian unsigned 32-bit numbers. All pieces but a document's first are full. A null or empty text is
     the end id alone, the spelling of a special token is ordinary text, and rows with a repeated or null id are
     documents of their own.
+    An empty table gives no rows, and extra columns are ignored.
     """
     tokenizer = _FileTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
     encode = WordCache(tokenizer.encode_pre_tokens).encode if tokenizer.splits_by_pattern else tokenizer.encode
@@ -69,6 +70,7 @@ def pack_best_fit(
 
     Repeated rows are separate items, and ties go by input order. An item whose length is null, negative or
     beyond `capacity` fits nowhere and gets nulls. A bin is final once its share `nearly_full` is used.
+    An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     item = unused_name(items, "item")
     numbered = items.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())

@@ -70,6 +70,7 @@ def apply_quality_rules(
     A rule is broken `reach` times the spread beyond a quartile of the document's group; see `quartiles_by`.
     A null or blank text fails the base rule and breaks no other. A null in `by` is a group of its own.
     Repeated rows all count and get the same verdict. Without `keep_text`, no text is staged or returned.
+    An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     measured = measure_quality(docs)
     measured = materialize(measured if keep_text else measured.drop("text"))

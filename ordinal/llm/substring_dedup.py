@@ -46,6 +46,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Every row is returned. A null text stays null and has no words. Rows with equal ids take nothing from each
     other, and a row with a null id is neither earlier nor later than any.
+    An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -224,7 +225,8 @@ def _factor_each(texts: pa.Array, references: pa.Array, width: int) -> Iterator[
     indexed = window_bounds[len(texts) + bounds_of(pc.list_value_length(references).to_numpy())]
     for doc in range(len(texts)):
         own = hashes[window_bounds[doc] : window_bounds[doc + 1]]
-        index = indexed[doc] + np.argsort(hashes[indexed[doc] : indexed[doc + 1]])
+        # Of equal windows the first is found, which leaves a factor the most room to grow.
+        index = indexed[doc] + np.argsort(hashes[indexed[doc] : indexed[doc + 1]], kind="stable")
         nearest = index.take(np.searchsorted(hashes[index], own), mode="clip")
         seeds = np.flatnonzero(hashes[nearest] == own)
         own_words = codes[words.bounds[doc] : words.bounds[doc + 1]]
