@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.plans.sizing import SHUFFLE_PARTITIONS, task_count
@@ -15,7 +18,9 @@ def session_sized_for(spark: SparkSession, n_rows: int) -> SparkSession:
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A builder can leave settings of the whole application in a session. They have no effect and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set(SHUFFLE_PARTITIONS, task_count(spark, n_rows))
     return session
 

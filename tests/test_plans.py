@@ -32,6 +32,7 @@ def test_task_count_follows_the_rows_up_to_a_bound(spark):
 
 def test_resized_shuffles_get_a_session_of_their_own(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    spark.builder.config("spark.executor.memory", "2g").getOrCreate()
     earlier, session = shuffle_partitions(spark), session_sized_for(spark, 10)
     assert (shuffle_partitions(spark), shuffle_partitions(session)) == (earlier, 1)
     moved = in_session(session, spark.range(3))
