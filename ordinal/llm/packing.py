@@ -25,7 +25,7 @@ from ordinal.functions.sql import named
 from ordinal.llm.batches import map_slices, unused_name
 from ordinal.llm.text import binary_array, bounds_of, owners, ranges
 from ordinal.llm.word_cache import SLICE_BYTES, WordCache
-from ordinal.plans.staging import materialize, materialize_with
+from ordinal.plans.staging import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "item bigint, bin bigint, offset bigint, group bigint, residual bigint"
@@ -75,9 +75,9 @@ def pack_best_fit(
     item = unused_name(items, "item")
     numbered = items.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
     fits = f"length BETWEEN 0 AND {capacity}"
-    items, size = materialize_with(numbered, n_items=f"count_if({fits})")
+    items = materialize(numbered, compression="zstd")
 
-    n_groups = max(1, ceil(size["n_items"] / group_size))
+    n_groups = max(1, ceil(items.where(fits).count() / group_size))
     group = f"pmod(xxhash64({item}), {n_groups}) AS group"
     loads = items.where(fits).selectExpr(f"{item} AS item", "bigint(length) AS length", group)
     places = _place(loads, n_groups, capacity, ceil(nearly_full * capacity), max(1, group_size // _FAN_IN))

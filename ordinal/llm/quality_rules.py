@@ -73,7 +73,7 @@ def apply_quality_rules(
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     measured = measure_quality(docs)
-    measured = materialize(measured if keep_text else measured.drop("text"))
+    measured = materialize(measured if keep_text else measured.drop("text"), compression="zstd")
 
     def limit(rule: Rule, value: str) -> str:
         return f"max(if(rule = '{rule.name}', {value}, NULL))"
