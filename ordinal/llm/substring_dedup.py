@@ -122,9 +122,11 @@ def _references(suspects: DataFrame, width: int) -> DataFrame:
         is_matched = doc_id[earliest] < doc_id[block]
         later, earlier = np.divmod(np.unique((block * len(key) + earliest)[is_matched]), max(len(key), 1))
 
+        # A document that repeats a window asks for it only once.
+        is_sent = ~is_matched & ((first[kind] == np.arange(len(kind))) | (key[block] != key[earliest]))
         match = key[earlier] ^ blocks.position[earlier]
-        rows = np.concatenate([later, block[~is_matched]])
-        windows = np.concatenate([key[later] + match, hashes[~is_matched].view(np.int64)])
+        rows = np.concatenate([later, block[is_sent]])
+        windows = np.concatenate([key[later] + match, hashes[is_sent].view(np.int64)])
         matches = pa.concat_arrays([pa.array(match), pa.nulls(len(rows) - len(match), pa.int64())])
         return windows, doc_id[rows], key[rows], blocks.position[rows], matches
 
