@@ -83,6 +83,11 @@ def multiply_pairs(spark: SparkSession, args: Namespace) -> None:
     matrices.multiply_files(spark, args.input, args.output)
 
 
+def invert(spark: SparkSession, args: Namespace) -> None:
+    """Store the checked inverse or pseudoinverse of every matrix in a table of operand pairs."""
+    matrices.invert_matrices(spark.read.parquet(args.input), args.output, args.max_condition)
+
+
 def ridge(spark: SparkSession, args: Namespace) -> None:
     """Fit a ridge model on a tall matrix, and score its rows."""
     training.train_ridge(spark.read.parquet(args.input), args.width, args.output, args.penalty)
@@ -145,6 +150,7 @@ def build_parser() -> ArgumentParser:
     command(sort, "input", "output").add_argument("--distinct", action="store_true", help="keep each value once")
     command(select, "input").add_argument("-k", type=int, default=Fraction(1, 2), help="from 1; else the lower median")
     command(multiply, "left", "right", "output").add_argument("--strassen-depth", type=int, default=0)
+    command(invert, "input", "output").add_argument("--max-condition", type=float, default=1e5)
     command(similar_columns, "input", "output").add_argument("--count", type=int, default=10)
     command(smooth_labels, "input", "labels", "output")
 

@@ -1,10 +1,12 @@
-"""Importing and multiplying matrix text files."""
+"""Importing and multiplying matrix text files, and inverting matrices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.sql import named
+from ordinal.jobs.errors import CheckFailed
+from ordinal.operators.inverse import pseudoinverse
 from ordinal.operators.products import matmul
 from ordinal.operators.strassen import strassen_matmul
 from ordinal.operators.tiles import Tiles, extents, tile_size
@@ -60,3 +62,17 @@ def multiply_files(spark: SparkSession, source: str, output: str) -> DataFrame:
         for side, extent in enumerate(shapes)
     )
     return store(left.times(right).cells(), output, "products")
+
+
+def invert_matrices(cells: DataFrame, output: str, max_condition: float = 1e5, tolerance: float = 1e-6) -> DataFrame:
+    """Store the inverse or pseudoinverse of every operand in `output/inverses`, and list the others in `output/rejected`.
+
+    Nothing is stored unless each inverse times its matrix is within `tolerance` of the identity in every cell.
+    A rerun replaces both tables, whether or not the earlier run finished.
+    """
+    found = pseudoinverse(cells, ("pair_id", "side"), max_condition)
+    (worst,) = found.errors(cells).selectExpr("max(struct(error, pair_id, side))").first()
+    if worst and not worst.error <= tolerance:
+        raise CheckFailed(f"the inverse of pair {worst.pair_id}, side {worst.side} is off by {worst.error:.3g}")
+    store(found.report.where("reason IS NOT NULL").select(*found.by, "reason"), output, "rejected")
+    return store(found.cells, output, "inverses")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.jobs.matrices import invert_matrices
 from ordinal.operators import matrix, products, strassen
+from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
 
 PAIR = ["pair_id"]
@@ -171,6 +173,11 @@ SELECT pair_id, i, j, coalesce(v, 0) AS v FROM grid LEFT JOIN ({MATMUL_SQL}) USI
 """
 
 
+def matrix_inverse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The checked and stored inverse of every operand, or its pseudoinverse. Singular operands are set aside."""
+    return invert_matrices(load_table(spark, sf_dir, "matrix_cells"), scratch_folder(spark, "inverses"))
+
+
 def _operands(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     cells = load_table(spark, sf_dir, "matrix_cells")
     return cells.where("side = 0"), cells.where("side = 1")
