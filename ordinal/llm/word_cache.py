@@ -12,6 +12,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from ordinal.llm.text import Texts, binary_array, bounds_of, list_array
 
@@ -59,12 +61,22 @@ class WordCache:
         return _join_lists(ids.take(coded.indices[n_cached:]), np.searchsorted(cuts, batch.bounds))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = _splitter()
         matches = [split(chunk.decode(errors="replace")) for chunk in chunks.to_numpy(zero_copy_only=False)]
         ids = self._encode_pre_tokens([match.encode() for found in matches for match in found])
         return _join_lists(pa.array(ids, self._ids.type), bounds_of(list(map(len, matches))))
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """Finds the matches of the split pattern.
+
+    The fast `regex` takes some recent characters for letters or digits that the tokenizer libraries do not know.
+    Python does not count those as printable, and chunks that may hold one go to a tokenizer's own slower engine.
+    """
+    fast, exact = regex.compile(SPLIT_PATTERN).findall, Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return lambda chunk: fast(chunk) if chunk.isascii() or chunk.isprintable() else [match for match, _ in exact(chunk)]
+
+
 def _join_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     """Concatenate the lists between each two bounds."""
     return list_array(lists.values, lists.offsets.to_numpy()[bounds])

@@ -45,6 +45,14 @@ def test_cutting_into_chunks_changes_no_id(vocabulary, expected_ids, texts):
     assert WordCache(vocabulary.encode).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_as_the_tokenizer_libraries_do(vocabulary, expected_ids):
+    # After a letter or digit the contraction is a match of its own. Any other sign takes the apostrophe from it.
+    words = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = [" ".join(words[start : start + 64]) for start in range(0, len(words), 64)]
+    found = WordCache(vocabulary.encode).encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_a_full_cache_changes_no_id(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(word_cache, "_CACHE_BYTES", 12)
     cache = WordCache(vocabulary.encode)
