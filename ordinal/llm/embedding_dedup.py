@@ -4,11 +4,14 @@ Equal vectors are one node from the start. A node joins its nearest cell and tho
 almost as near, so a pair on two sides of a border still meets. It is counted in the first cell that both
 share. The nodes within half the threshold's angle of a centroid are that cell's core: by the triangle
 inequality they are all linked with each other, so even a huge clump of near copies needs no products.
+
+The centroids travel with the tasks, so their number is bounded. A cell that is still crowded gets centroids of its
+own, which stay in a table and meet only that cell's nodes. Cells thus stay small up to billions of vectors.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import acos, ceil, cos, sin
 
@@ -34,6 +37,10 @@ _IS_USABLE = (
 MAX_CELLS = 16_384
 _NO_CELL = -1
 _KMEANS_ITERATIONS = 8
+# Tiles copy a node once for each block of its cell. From this many blocks on, splitting the cell copies it less.
+_CROWDED_BLOCKS = 8
+_SAMPLES_PER_CENTROID = 16
+_VALUES_PER_TASK = 1 << 22
 _PRODUCTS_AT_ONCE = 1 << 21
 # Cells are chosen in single precision. This covers its error, so that a core never holds a false link.
 _CORE_MARGIN = 1e-4
@@ -53,6 +60,7 @@ def find_similar_vectors(
     smallest id that links reach) and `kept` (whether that is its own). No link lies below the threshold; one is
     missed only if its ends share none of their up to `n_probes` cells. The centroids, about one for `cell_size`
     distinct vectors, are fitted on a sample of at most `max_sample_values` numbers. Every row is indexed.
+    A cell with over eight times `block_size` vectors outside its core is split in the same way once more.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and so do
     vectors of different lengths. Repeated rows link with each other. A null id links like any other, and names
@@ -71,7 +79,10 @@ def find_similar_vectors(
         n_nodes="count(1)",
     )
     index = _fit_index(nodes, size["n_nodes"], threshold, cell_size, n_probes, max_sample_values)
-    found = _find_links(nodes, index, block_size)
+    indexed = nodes.select("node", "n_copies", "embedding")
+    indexed = materialize(add_columns(indexed, "cells array<int>, core int", index.assign, "embedding"))
+    indexed = _split_crowded_cells(indexed, index, cell_size, _CROWDED_BLOCKS * block_size)
+    found = _find_links(indexed, threshold, block_size)
 
     degrees = found.groupBy("node").agg(*named(n_others="sum(n_others)"))
     placed = materialize(
@@ -150,21 +161,77 @@ def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int,
     return _Index(spherical_kmeans(points, n_cells, threshold), threshold, n_probes)
 
 
-def _find_links(nodes: DataFrame, index: _Index, block_size: int) -> DataFrame:
-    """Rows that tell of a `node` that it reaches `root` and has `n_others` more linked rows."""
-    placed = nodes.select("node", "n_copies", "embedding")
-    placed = materialize(add_columns(placed, "cells array<int>, core int", index.assign, "embedding"))
-    members = (
-        placed.selectExpr("*", "explode(cells) AS cell")
+def _split_crowded_cells(indexed: DataFrame, index: _Index, cell_size: int, max_open: int) -> DataFrame:
+    """In each node's `cells`, replace those with over `max_open` nodes outside the core by their nearest parts.
+
+    Part n of cell c is the cell c + n * `MAX_CELLS`. A task gets about `_VALUES_PER_TASK` numbers at most, be it
+    the sample from which it fits one cell's parts or a piece of the nodes that it assigns to them.
+    """
+    members, per_task = _members(indexed), f"greatest({_VALUES_PER_TASK} div max(size(embedding)), 1)"
+    n_open = "count_if(NOT settled)"
+    sizes = named(
+        n_open=n_open,
+        n_samples=f"least(ceil({n_open} / {cell_size}) * {_SAMPLES_PER_CENTROID}, {per_task})",
+        n_pieces=f"ceil(count(1) / {per_task})",
+    )
+    crowded, size = materialize_with(members.groupBy("group").agg(*sizes).where(f"n_open > {max_open}"), n="count(1)")
+    if not size["n"]:
+        return indexed
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = _unit(as_matrix(sample.sort_by("draw")["embedding"])).astype(np.float32)
+        centroids = spherical_kmeans(points, min(ceil(len(points) / _SAMPLES_PER_CENTROID), MAX_CELLS), index.threshold)
+        cell = sample.select(["group", "n_pieces"])[:1]
+        return cell.append_column("centroids", matrix_rows(centroids.reshape(1, -1)))
+
+    def assign(piece: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not (piece.num_rows and fitted.num_rows):
+            return piece.select(["node", "cell"])
+        embeddings = piece["embedding"].combine_chunks()
+        own_index = replace(index, centroids=as_matrix(fitted["centroids"]).reshape(-1, len(embeddings[0])))
+        parts = as_matrix(own_index.assign(embeddings)[0])
+        rows, probes = np.nonzero(parts != _NO_CELL)
+        cells = piece["cell"].to_numpy()[rows] + parts[rows, probes] * MAX_CELLS
+        return pa.table({"node": piece["node"].take(rows), "cell": cells})
+
+    members = attach(members, crowded, ["group"], "left").withColumn("draw", F.xxhash64("node", "group"))
+    fitted = (
+        members.where("NOT settled AND pmod(draw, n_open) < n_samples")
+        .select("group", "n_pieces", "draw", "embedding")
+        .groupBy("group")
+        .applyInArrow(fit, "group bigint, n_pieces bigint, centroids array<float>")
+    )
+    fitted = materialize(fitted).selectExpr("group", "explode(sequence(0, n_pieces - 1)) AS piece", "centroids")
+    assigned = (
+        members.where("n_pieces IS NOT NULL")
+        .selectExpr("group", "pmod(draw, n_pieces) AS piece", "node", "cell", "embedding")
+        .groupBy("group", "piece")
+        .cogroup(fitted.groupBy("group", "piece"))
+        .applyInArrow(assign, "node bigint, cell int")
+        .union(members.where("n_pieces IS NULL").select("node", "cell"))
+    )
+    padded = f"concat(collect_list(cell), array_repeat({_NO_CELL}, int({index.n_probes**2} - count(1))))"
+    return materialize(indexed.drop("cells").join(assigned.groupBy("node").agg(*named(cells=padded)), "node"))
+
+
+def _members(indexed: DataFrame) -> DataFrame:
+    """One row for each node and cell. Vectors of different lengths are in different groups."""
+    return (
+        indexed.selectExpr("*", "explode(cells) AS cell")
         .where(f"cell != {_NO_CELL}")
-        .selectExpr("*", "cell = core AS settled", f"bigint(size(embedding)) * {MAX_CELLS} + cell AS group")
+        .withColumn("settled", F.expr(f"cell % {MAX_CELLS} = core"))
+        .withColumn("group", F.expr(f"bigint(size(embedding)) * {MAX_CELLS**2} + cell"))
     )
-    compare = partial(_compare_tile, index.threshold)
-    compared = map_tiles(tile_groups(members, block_size), "node bigint, root bigint, n_others bigint", compare)
 
-    in_cores = members.where("settled").select("group", "node", "n_copies")
-    cores = in_cores.groupBy("group").agg(*named(root="min(node)", size="sum(n_copies)"))
-    implied = attach(in_cores, cores, ["group"]).selectExpr("node", "root", "size - n_copies AS n_others")
+
+def _find_links(indexed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Rows that tell of a `node` that it reaches `root` and has `n_others` more linked rows."""
+    tiles = tile_groups(_members(indexed), block_size)
+    compared = map_tiles(tiles, "node bigint, root bigint, n_others bigint", partial(_compare_tile, threshold))
+
+    in_cores = indexed.where(f"core != {_NO_CELL}").select("core", "node", "n_copies")
+    cores = in_cores.groupBy("core").agg(*named(root="min(node)", size="sum(n_copies)"))
+    implied = attach(in_cores, cores, ["core"]).selectExpr("node", "root", "size - n_copies AS n_others")
     return materialize(compared.union(implied))
 
 

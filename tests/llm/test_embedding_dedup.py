@@ -1,7 +1,8 @@
 import numpy as np
 
-from ordinal.llm import queries
+from ordinal.llm import embedding_dedup, queries
 from ordinal.llm.embedding_dedup import find_similar_vectors, spherical_kmeans
+from ordinal.llm.tiles import tile_groups
 from ordinal.sources.tables import load_table
 from tests.llm.support import component_ids, with_clashing_columns
 from tests.support import INF, NAN, assert_rows, table
@@ -74,6 +75,26 @@ def test_recall_of_pairs_right_at_the_threshold(spark):
     assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum() > 0
 
 
+def test_crowded_cells_are_split_without_losing_links(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    points = unit(chance.normal(size=(3_000, 64)))
+    clump = [turned(chance, points[[0] * 100], cosine) for cosine in (0.999, 0.96)]
+    rows = list(enumerate(np.concatenate([points, turned(chance, points, 0.9501), *clump]).tolist()))
+    groups = []
+
+    def measuring(members, block_size):
+        groups.extend(members.where("NOT settled").groupBy("cell").count().collect())
+        return tile_groups(members, block_size)
+
+    monkeypatch.setattr(embedding_dedup, "tile_groups", measuring)
+    monkeypatch.setattr(embedding_dedup, "MAX_CELLS", 40)
+    monkeypatch.setattr(embedding_dedup, "_VALUES_PER_TASK", 64 * 600)
+    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=32, block_size=72)
+    n_links, expected = (np.array([row[1] for row in sorted(side)]) for side in (found.collect(), by_brute_force(rows)))
+    assert (n_links <= expected).all() and np.mean(n_links == expected) >= 0.99
+    assert len(groups) > 40 and max(size for _, size in groups) <= 8 * 72
+
+
 def test_query(spark, dataset):
     rows = load_table(spark, dataset, "embeddings").select("vec_id", "embedding").collect()
     assert_rows(queries.embedding_dedup(spark, dataset), by_brute_force(rows))
