@@ -12,7 +12,8 @@ parser, so an index first finds the blocks of it that matter:
 
 Hashes only route blocks: no word is removed without being compared. Any earlier block serves as well as
 the earliest, so repeats within one slice of a task are matched on the spot, and only the first of them is
-shuffled by its hash. A passage in a third of all documents therefore makes neither a hot key nor a hot block.
+shuffled by its hash. A passage in a third of all documents thus sends one narrow row a slice for each window.
+Each of those rows is given the block of the one before it, so that no block is wanted by all of them.
 """
 
 from __future__ import annotations
@@ -100,8 +101,11 @@ def _shared_anchors(docs: DataFrame, width: int) -> DataFrame:
 
     texts = docs.where("doc_id IS NOT NULL").selectExpr("text", f"{DOCUMENT_KEY} AS key")
     anchors = materialize(map_slices(texts, "key bigint, anchor bigint, shared boolean, first boolean", list_anchors))
-    met = anchors.where("first").withColumn("shared", F.expr("count(1) OVER (PARTITION BY anchor) > 1"))
-    return anchors.union(met).where("shared").groupBy("key").agg(F.collect_set("anchor"))
+    # A slice that has an anchor twice needs no answer. It only tells the others, and one row can do that for all.
+    told = anchors.where("first AND shared").selectExpr("bigint(NULL) AS key", "anchor").distinct()
+    met = anchors.where("NOT shared").select("key", "anchor").union(told)
+    met = met.withColumn("shared", F.expr("count(1) OVER (PARTITION BY anchor) > 1 AND key IS NOT NULL"))
+    return anchors.drop("first").union(met).where("shared").groupBy("key").agg(F.collect_set("anchor"))
 
 
 def _references(suspects: DataFrame, width: int) -> DataFrame:
@@ -138,8 +142,12 @@ def _references(suspects: DataFrame, width: int) -> DataFrame:
         contents = binary_array(batch.data[ranges(starts, sizes)], bounds_of(sizes))
         return keys.to_numpy()[blocks.doc] ^ blocks.position, contents
 
-    first_seen = "OVER (PARTITION BY window ORDER BY doc_id, key, position ROWS UNBOUNDED PRECEDING)"
-    earlier_block = f"if(first(doc_id) {first_seen} < doc_id, first(key ^ position) {first_seen}, NULL)"
+    in_order = "PARTITION BY window ORDER BY doc_id, key, position"
+    previous, so_far = f"OVER ({in_order})", f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    earlier_block = f"""CASE
+        WHEN lag(doc_id) {previous} < doc_id THEN lag(key ^ position) {previous}
+        WHEN first(doc_id) {so_far} < doc_id THEN first(key ^ position) {so_far}
+    END"""
     needs = (
         map_slices(suspects, "window bigint, doc_id bigint, key bigint, position bigint, match bigint", index_windows)
         .selectExpr("key", f"coalesce(match, {earlier_block}) AS block")

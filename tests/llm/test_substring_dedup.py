@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from ordinal.llm import queries
+from ordinal.llm import queries, substring_dedup
 from ordinal.llm.substring_dedup import long_factors, remove_repeated_passages
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -80,3 +80,21 @@ def test_query_shuffles_the_texts_once(spark, dataset, configure, capsys):
     assert_matches_sql(result, queries.SUBSTRING_DEDUP_SQL, dataset)
     result.explain()
     assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan parquet [doc_id") == 1
+
+
+def test_no_block_of_a_passage_in_every_document_is_wanted_by_all(spark, tiny_tasks, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 32)
+    find_references, demand = substring_dedup._references, []
+
+    def measuring(*arguments):
+        references = find_references(*arguments).toDF("key", "blocks")
+        demand.extend(n for _, n in references.selectExpr("explode(blocks)").groupBy("col").count().collect())
+        return references
+
+    monkeypatch.setattr(substring_dedup, "_references", measuring)
+    # The white space at its end tells whose block a document was sent.
+    docs = documents(spark, [(n, prose(random.Random(0), 60) + " " * n) for n in range(48)])
+    removed = remove_repeated_passages(docs).select("doc_id", "n_removed").collect()
+    assert sorted(removed) == [(n, 60 if n else 0) for n in range(48)]
+    assert max(demand) <= 8
