@@ -65,7 +65,7 @@ def multiply_files(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def invert_matrices(cells: DataFrame, output: str, max_condition: float = 1e5, tolerance: float = 1e-6) -> DataFrame:
-    """Store the inverse or pseudoinverse of every operand in `output/inverses`, and list the others in `output/rejected`.
+    """Store each operand's inverse or pseudoinverse in `output/inverses`, or list the operand in `output/rejected`.
 
     Nothing is stored unless each inverse times its matrix is within `tolerance` of the identity in every cell.
     A rerun replaces both tables, whether or not the earlier run finished.

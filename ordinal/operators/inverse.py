@@ -32,14 +32,14 @@ _MAX_BOOST = 1.9
 
 @dataclass(frozen=True)
 class Inverses:
-    """Every cell of each accepted matrix's inverse, and a `report` with each matrix's shape and `reason` for rejection."""
+    """All cells of the accepted inverses, and a `report` of each matrix's shape and any `reason` to reject it."""
 
     cells: DataFrame
     report: DataFrame
     by: tuple[str, ...]
 
     def errors(self, m: DataFrame) -> DataFrame:
-        """For each accepted matrix, the largest `error` of its smaller product with its inverse, against the identity."""
+        """Each accepted matrix's `error`: how far its smaller product with its inverse is from the identity."""
         keys = quoted(self.by)
         accepted = self.report.where("reason IS NULL").select(*keys, "is_wide", "short_side")
         both = _finite(m, self.by).selectExpr("*", "false AS is_inverse").union(self.cells.selectExpr("*", "true"))
