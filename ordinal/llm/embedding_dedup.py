@@ -1,17 +1,21 @@
 """Groups of near-duplicate vectors, by spherical k-means cells and blocked cosine products within them.
 
-Equal vectors are one node from the start. A node joins its nearest cell and those of the next few that are
-almost as near, so a pair on two sides of a border still meets. It is counted in the first cell that both
-share. The nodes within half the threshold's angle of a centroid are that cell's core: by the triangle
-inequality they are all linked with each other, so even a huge clump of near copies needs no products.
+Equal vectors are one node from the start. A node lives in its nearest cell, and neighbouring cells form a region.
+It visits every earlier region with a cell whose border lies within the threshold's angle, however many there are.
+So the ends of each link meet exactly once, and a node is copied for each region, not for each cell. The nodes within
+half that angle of a centroid are that cell's core: by the triangle inequality they are all linked with each other,
+so even a huge clump of near copies needs no products.
 
-The centroids travel with the tasks, so their number is bounded. A cell that is still crowded gets centroids of its
-own, which stay in a table and meet only that cell's nodes. Cells thus stay small up to billions of vectors.
+The centroids travel with the tasks, so their number is bounded. A region whose cells are still crowded gets centroids
+of its own, which stay in a table and meet only that region's nodes.
+
+Only pairs that cannot be links are skipped. Where vectors spread evenly over many dimensions, a large share of
+the pairs is left, and the work grows with the square of their number, spread over tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from math import acos, ceil, cos, sin
 
@@ -25,8 +29,8 @@ from ordinal.functions.sql import named
 from ordinal.llm.batches import add_columns
 from ordinal.llm.components import connected_components, merge_roots
 from ordinal.llm.joins import attach
-from ordinal.llm.text import as_matrix, matrix_rows
-from ordinal.llm.tiles import map_tiles, sides_of, tile_groups
+from ordinal.llm.text import as_matrix, bounds_of, list_array, matrix_rows
+from ordinal.llm.tiles import map_tiles, tile_groups
 from ordinal.plans.staging import materialize, materialize_with
 
 _VECTOR = ("vector_hash", "vector_check")
@@ -37,30 +41,34 @@ _IS_USABLE = (
 MAX_CELLS = 16_384
 _NO_CELL = -1
 _KMEANS_ITERATIONS = 8
-# Tiles copy a node once for each block of its cell. From this many blocks on, splitting the cell copies it less.
-_CROWDED_BLOCKS = 8
 _SAMPLES_PER_CENTROID = 16
 _VALUES_PER_TASK = 1 << 22
 _PRODUCTS_AT_ONCE = 1 << 21
-# Cells are chosen in single precision. This covers its error, so that a core never holds a false link.
-_CORE_MARGIN = 1e-4
+# More regions give more tasks something to do, but copy a node more often.
+_WANTED_REGIONS = 8
+# Regions differ in size. This much room lets most of them fit on one side of a tile.
+_HEADROOM = 1.25
+# Smaller cells are multiplied together with their neighbours.
+_MIN_RUN = 64
+# Cells and candidates are chosen in single precision. This covers its error, so that no link is false or lost.
+_ROUNDING = 1e-4
 
 
 def find_similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
     cell_size: int = 256,
-    n_probes: int = 4,
+    *,
     max_sample_values: int = 1 << 24,
     block_size: int = 1_024,
 ) -> DataFrame:
     """Link the rows whose `embedding` has a cosine of `threshold` or more, computed in double precision.
 
     One row for each input row: `vec_id`, `n_links` (the other rows linked directly), `component_id` (the
-    smallest id that links reach) and `kept` (whether that is its own). No link lies below the threshold; one is
-    missed only if its ends share none of their up to `n_probes` cells. The centroids, about one for `cell_size`
-    distinct vectors, are fitted on a sample of at most `max_sample_values` numbers. Every row is indexed.
-    A cell with over eight times `block_size` vectors outside its core is split in the same way once more.
+    smallest id that links reach) and `kept` (whether that is its own). No link lies below the threshold, and none
+    is missed. The centroids, about one for `cell_size` distinct vectors, are fitted on a sample of at most
+    `max_sample_values` numbers. A region has room for `block_size` vectors at least, and gets new cells if its own
+    are crowded. These settings decide the work, not the result.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and so do
     vectors of different lengths. Repeated rows link with each other. A null id links like any other, and names
@@ -78,11 +86,12 @@ def find_similar_vectors(
         .withColumn("node", F.monotonically_increasing_id()),
         n_nodes="count(1)",
     )
-    index = _fit_index(nodes, size["n_nodes"], threshold, cell_size, n_probes, max_sample_values)
+    index = _fit_index(nodes, size["n_nodes"], threshold, cell_size, block_size, max_sample_values)
     indexed = nodes.select("node", "n_copies", "embedding")
-    indexed = materialize(add_columns(indexed, "cells array<int>, core int", index.assign, "embedding"))
-    indexed = _split_crowded_cells(indexed, index, cell_size, _CROWDED_BLOCKS * block_size)
-    found = _find_links(indexed, threshold, block_size)
+    places = "cell int, core int, home int, regions array<int>"
+    indexed = materialize(add_columns(indexed, places, index.assign, "embedding"))
+    indexed = _split_crowded_cells(indexed, index, cell_size)
+    found = _find_links(indexed, threshold, ceil(_HEADROOM * index.region_size))
 
     degrees = found.groupBy("node").agg(*named(n_others="sum(n_others)"))
     placed = materialize(
@@ -122,32 +131,44 @@ def spherical_kmeans(points: np.ndarray, n_cells: int, max_cosine: float) -> np.
 class _Index:
     centroids: np.ndarray
     threshold: float
-    n_probes: int
+    region_size: int
+    cells_per_region: int
 
     def assign(self, embeddings: pa.Array):
-        """Each vector's cells, the nearest first, and the cell in whose core it lies, if any."""
-        half_angle = acos(self.threshold) / 2
-        lengths, width = pc.list_value_length(embeddings).to_numpy(), self.centroids.shape[1]
-        cells = np.full((len(lengths), self.n_probes), _NO_CELL, np.int32)
-        in_core = np.zeros(len(lengths), bool)
+        """Each vector's cell, its core and its home region if it has them, and all regions that it enters.
+
+        A core's node has no home unless another core is within reach. It visits the later regions too instead.
+        """
+        angle = acos(self.threshold)
+        lengths, (n_cells, width) = pc.list_value_length(embeddings).to_numpy(), self.centroids.shape
+        first_cells = np.arange(0, n_cells, self.cells_per_region)
+        cells = np.zeros(len(lengths), np.int32)
+        in_core, between_cores = np.zeros((2, len(lengths)), bool)
+        enters = np.zeros((len(lengths), len(first_cells)), bool)
         for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            for part in _row_slices(len(rows), len(self.centroids)):
+            alike = np.flatnonzero(lengths == length)
+            for rows in (alike[part] for part in _row_slices(len(alike), n_cells)):
                 # A vector of an unusual length is placed by the components that it has in common with the centroids.
-                points = _unit(as_matrix(embeddings.take(rows[part])))[:, :width].astype(np.float32)
-                nearest, cosines = _largest(points @ self.centroids[:, :length].T, self.n_probes)
-                in_core[rows[part]] = (cosines[:, 0] >= cos(half_angle) + _CORE_MARGIN) & (length == width)
-                # Other nodes come to a core. Its own leave it only to meet another core that lies within reach.
-                least = np.where(in_core[rows[part]], cos(3 * half_angle), cosines[:, 0] - 2 * sin(half_angle))
-                cells[rows[part], : nearest.shape[1]] = np.where(cosines >= least[:, None], nearest, _NO_CELL)
-        return matrix_rows(cells), np.where(in_core, cells[:, 0], _NO_CELL)
-
-
-def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int, n_probes: int, max_values: int):
+                points = _unit(as_matrix(embeddings.take(rows)))[:, :width].astype(np.float32)
+                cosines = points @ self.centroids[:, :length].T
+                cells[rows], best = cosines.argmax(axis=1), cosines.max(axis=1)
+                # The sine of the angle to a border is the gap between two cosines over the distance of the centroids.
+                apart = np.sqrt(2 + _ROUNDING - 2 * self.centroids[cells[rows]] @ self.centroids.T)
+                in_reach = best[:, None] - _ROUNDING - cosines <= sin(angle) * apart
+                enters[rows] = np.logical_or.reduceat(in_reach, first_cells, axis=1)
+                in_core[rows] = (best >= cos(angle / 2) + _ROUNDING) & (length == width)
+                between_cores[rows] = (cosines >= cos(1.5 * angle) - _ROUNDING).sum(axis=1) > 1
+        homes = np.where(in_core & ~between_cores, _NO_CELL, cells // self.cells_per_region)
+        enters &= (np.arange(len(first_cells)) <= homes[:, None]) | (homes[:, None] == _NO_CELL)
+        regions = list_array(np.nonzero(enters)[1].astype(np.int32), bounds_of(enters.sum(axis=1)))
+        return cells, np.where(in_core, cells, _NO_CELL), homes, regions
+
+
+def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int, block_size: int, max_values: int):
     lengths = nodes.groupBy(F.size("embedding").alias("width")).count()
     width, n_usual = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
     if not n_usual:
-        return _Index(np.ones((1, 1), np.float32), threshold, n_probes)
+        return _Index(np.ones((1, 1), np.float32), threshold, block_size, 1)
     limit = max(1, max_values // width)
     sample = (
         nodes.where(f"size(embedding) = {width} AND pmod(vector_check, {n_usual}) < {limit} + 32")
@@ -158,23 +179,29 @@ def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int,
     )
     points = np.concatenate([_unit(as_matrix(part)).astype(np.float32) for part in sample["embedding"].chunks])
     n_cells = min(ceil(n_nodes / cell_size), MAX_CELLS)
-    return _Index(spherical_kmeans(points, n_cells, threshold), threshold, n_probes)
+    centroids = spherical_kmeans(points, n_cells, threshold)
+
+    region_size = max(block_size, min(ceil(n_nodes / _WANTED_REGIONS), _VALUES_PER_TASK // width // 2))
+    n_regions = min(ceil(n_nodes / region_size), len(centroids))
+    neighbours_together = np.argsort(_nearest(centroids, spherical_kmeans(centroids, n_regions, threshold)))
+    return _Index(centroids[neighbours_together], threshold, region_size, ceil(len(centroids) / n_regions))
 
 
-def _split_crowded_cells(indexed: DataFrame, index: _Index, cell_size: int, max_open: int) -> DataFrame:
-    """In each node's `cells`, replace those with over `max_open` nodes outside the core by their nearest parts.
+def _split_crowded_cells(indexed: DataFrame, index: _Index, cell_size: int) -> DataFrame:
+    """Give new cells to each region whose own hold twice `cell_size` nodes, since tighter cells rule out more pairs.
 
-    Part n of cell c is the cell c + n * `MAX_CELLS`. A task gets about `_VALUES_PER_TASK` numbers at most, be it
-    the sample from which it fits one cell's parts or a piece of the nodes that it assigns to them.
+    New cell n of region r is the cell r + (n + 1) * `MAX_CELLS`. A task gets about `_VALUES_PER_TASK` numbers at most,
+    be it the sample from which it fits one region's cells or a piece of the nodes that it assigns to them.
     """
-    members, per_task = _members(indexed), f"greatest({_VALUES_PER_TASK} div max(size(embedding)), 1)"
-    n_open = "count_if(NOT settled)"
+    members = _members(indexed).where("NOT settled")
+    per_task = f"greatest({_VALUES_PER_TASK} div max(size(embedding)), 1)"
     sizes = named(
-        n_open=n_open,
-        n_samples=f"least(ceil({n_open} / {cell_size}) * {_SAMPLES_PER_CENTROID}, {per_task})",
+        n_open="count(1)",
+        n_samples=f"least(ceil(count(1) / {cell_size}) * {_SAMPLES_PER_CENTROID}, {per_task})",
         n_pieces=f"ceil(count(1) / {per_task})",
     )
-    crowded, size = materialize_with(members.groupBy("group").agg(*sizes).where(f"n_open > {max_open}"), n="count(1)")
+    is_crowded = f"n_open >= {2 * cell_size * index.cells_per_region}"
+    crowded, size = materialize_with(members.groupBy("group").agg(*sizes).where(is_crowded), n="count(1)")
     if not size["n"]:
         return indexed
 
@@ -187,46 +214,43 @@ def _split_crowded_cells(indexed: DataFrame, index: _Index, cell_size: int, max_
     def assign(piece: pa.Table, fitted: pa.Table) -> pa.Table:
         if not (piece.num_rows and fitted.num_rows):
             return piece.select(["node", "cell"])
-        embeddings = piece["embedding"].combine_chunks()
-        own_index = replace(index, centroids=as_matrix(fitted["centroids"]).reshape(-1, len(embeddings[0])))
-        parts = as_matrix(own_index.assign(embeddings)[0])
-        rows, probes = np.nonzero(parts != _NO_CELL)
-        cells = piece["cell"].to_numpy()[rows] + parts[rows, probes] * MAX_CELLS
-        return pa.table({"node": piece["node"].take(rows), "cell": cells})
-
-    members = attach(members, crowded, ["group"], "left").withColumn("draw", F.xxhash64("node", "group"))
+        points = _unit(as_matrix(piece["embedding"])).astype(np.float32)
+        parts = _nearest(points, as_matrix(fitted["centroids"]).reshape(-1, points.shape[1]))
+        return pa.table({"node": piece["node"], "cell": piece["home"].to_numpy() + (parts + 1) * MAX_CELLS})
+
+    members = attach(members, crowded, ["group"]).withColumn("draw", F.xxhash64("node", "group"))
     fitted = (
-        members.where("NOT settled AND pmod(draw, n_open) < n_samples")
+        members.where("pmod(draw, n_open) < n_samples")
         .select("group", "n_pieces", "draw", "embedding")
         .groupBy("group")
         .applyInArrow(fit, "group bigint, n_pieces bigint, centroids array<float>")
     )
     fitted = materialize(fitted).selectExpr("group", "explode(sequence(0, n_pieces - 1)) AS piece", "centroids")
     assigned = (
-        members.where("n_pieces IS NOT NULL")
-        .selectExpr("group", "pmod(draw, n_pieces) AS piece", "node", "cell", "embedding")
+        members.selectExpr("group", "pmod(draw, n_pieces) AS piece", "node", "cell", "home", "embedding")
         .groupBy("group", "piece")
         .cogroup(fitted.groupBy("group", "piece"))
         .applyInArrow(assign, "node bigint, cell int")
-        .union(members.where("n_pieces IS NULL").select("node", "cell"))
+        .withColumnRenamed("cell", "new_cell")
     )
-    padded = f"concat(collect_list(cell), array_repeat({_NO_CELL}, int({index.n_probes**2} - count(1))))"
-    return materialize(indexed.drop("cells").join(assigned.groupBy("node").agg(*named(cells=padded)), "node"))
+    moved = indexed.join(assigned, "node", "left").withColumn("cell", F.coalesce("new_cell", "cell"))
+    return materialize(moved.drop("new_cell"))
 
 
 def _members(indexed: DataFrame) -> DataFrame:
-    """One row for each node and cell. Vectors of different lengths are in different groups."""
+    """One row for each node and region. Visitors are `settled`, and different lengths are in different groups."""
     return (
-        indexed.selectExpr("*", "explode(cells) AS cell")
-        .where(f"cell != {_NO_CELL}")
-        .withColumn("settled", F.expr(f"cell % {MAX_CELLS} = core"))
-        .withColumn("group", F.expr(f"bigint(size(embedding)) * {MAX_CELLS**2} + cell"))
+        indexed.selectExpr("*", "explode(regions) AS region")
+        .withColumn("settled", F.expr("region != home"))
+        .withColumn("group", F.expr(f"bigint(size(embedding)) * {MAX_CELLS} + region"))
+        .drop("regions", "region")
     )
 
 
-def _find_links(indexed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _find_links(indexed: DataFrame, threshold: float, side: int) -> DataFrame:
     """Rows that tell of a `node` that it reaches `root` and has `n_others` more linked rows."""
-    tiles = tile_groups(_members(indexed), block_size)
+    weight = f"greatest(1, bigint(size(embedding)) * {side} / {_VALUES_PER_TASK})"
+    tiles = tile_groups(_members(indexed).drop("home"), side, weight)
     compared = map_tiles(tiles, "node bigint, root bigint, n_others bigint", partial(_compare_tile, threshold))
 
     in_cores = indexed.where(f"core != {_NO_CELL}").select("core", "node", "n_copies")
@@ -236,22 +260,43 @@ def _find_links(indexed: DataFrame, threshold: float, block_size: int) -> DataFr
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    left, right, once = sides_of(tile)
-    points, core = _unit(as_matrix(tile["embedding"])), tile["core"].to_numpy()
-    is_implied = (core[left, None] == core[right]) & (core[right] != _NO_CELL)
-    at_left, at_right = np.nonzero((points[left] @ points[right].T >= threshold) & once & ~is_implied)
-    left, right = left[at_left], right[at_right]
-
-    cells = as_matrix(tile["cells"])
-    earlier = np.where(cells < tile["cell"][0].as_py(), cells, _NO_CELL)
-    for probe in earlier.T:
-        met_before = (probe[left] != _NO_CELL) & (probe[left, None] == earlier[right]).any(axis=1)
-        left, right = left[~met_before], right[~met_before]
-
-    nodes, copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-    n_others = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = merge_roots(np.arange(len(nodes)), left, right)
-    return pa.table({"node": nodes, "root": nodes[roots], "n_others": n_others.astype(np.int64)}).filter(n_others > 0)
+    tile = tile.sort_by("cell")
+    nodes, copies, core, block = (tile[name].to_numpy() for name in ("node", "n_copies", "core", "block"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    points = _unit(as_matrix(tile["embedding"]))
+    others = np.flatnonzero(block == high)
+    rough = points[others].astype(np.float32)
+
+    roots, n_others = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for left in _runs(np.flatnonzero(block == low), tile["cell"].to_numpy()):
+        start = np.searchsorted(others, left[0]) if low == high else 0
+        near = others[start + _candidates(points[left], rough[start:], threshold)]
+        for right in (near[part] for part in _row_slices(len(near), len(left))):
+            once = (left[:, None] < right) | (low != high)
+            is_implied = (core[left, None] == core[right]) & (core[right] != _NO_CELL)
+            at_left, at_right = np.nonzero((points[left] @ points[right].T >= threshold) & once & ~is_implied)
+            np.add.at(n_others, left[at_left], copies[right[at_right]])
+            np.add.at(n_others, right[at_right], copies[left[at_left]])
+            roots = merge_roots(roots, left[at_left], right[at_right])
+    return pa.table({"node": nodes, "root": nodes[roots], "n_others": n_others}).filter(n_others > 0)
+
+
+def _runs(rows: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    """Cut rows that are sorted by cell where the cell changes, but at most once in each `_MIN_RUN` rows."""
+    starts = np.unique(cells[rows], return_index=True)[1]
+    return np.split(rows, starts[np.unique(starts // _MIN_RUN, return_index=True)[1]])[1:]
+
+
+def _candidates(points: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """The rows of `others` that may link with any of the unit `points`, judged in single precision."""
+    total = points.sum(axis=0, keepdims=True)
+    centre = _unit(total)[0] if total.any() else points[0]
+    reach = min(np.pi, acos(np.clip((points @ centre).min(), -1, 1)) + acos(threshold))
+    near = np.flatnonzero(others @ centre.astype(np.float32) >= cos(reach) - _ROUNDING)
+    rough, best = points.astype(np.float32), np.empty(len(near), np.float32)
+    for part in _row_slices(len(near), len(points)):
+        best[part] = (rough @ others[near[part]].T).max(axis=0)
+    return near[best >= threshold - _ROUNDING]
 
 
 def _unit(points: np.ndarray) -> np.ndarray:
@@ -261,11 +306,9 @@ def _unit(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _largest(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's largest entries, in descending order."""
-    count = min(count, cosines.shape[1])
-    columns = np.argpartition(-cosines, np.arange(count), axis=1)[:, :count]
-    return columns, np.take_along_axis(cosines, columns, axis=1)
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = _row_slices(len(points), len(centroids))
+    return np.concatenate([(points[part] @ centroids.T).argmax(axis=1) for part in parts]).astype(np.int32)
 
 
 def _thinned(centroids: np.ndarray, max_cosine: float) -> np.ndarray:

@@ -75,6 +75,17 @@ def test_recall_of_pairs_right_at_the_threshold(spark):
     assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum() > 0
 
 
+def test_no_link_is_lost_in_a_dense_topic_with_many_cells_in_reach(spark):
+    chance = np.random.default_rng(5)
+    points = unit(chance.normal(size=(3_000, 64)))
+    directions = unit(chance.normal(size=(500, 16)))
+    directions = np.concatenate([directions, turned(chance, directions, 0.8004)])
+    points[:1_000] = np.column_stack([np.full(1_000, np.sqrt(0.75)), directions / 2, np.zeros((1_000, 47))])
+    rows = list(enumerate(np.concatenate([points, turned(chance, points, 0.9501)]).tolist()))
+    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=8, max_sample_values=64_000, block_size=64)
+    assert_rows(found, by_brute_force(rows))
+
+
 def test_crowded_cells_are_split_without_losing_links(spark, monkeypatch):
     chance = np.random.default_rng(4)
     points = unit(chance.normal(size=(3_000, 64)))
@@ -82,9 +93,9 @@ def test_crowded_cells_are_split_without_losing_links(spark, monkeypatch):
     rows = list(enumerate(np.concatenate([points, turned(chance, points, 0.9501), *clump]).tolist()))
     groups = []
 
-    def measuring(members, block_size):
+    def measuring(members, *sizes):
         groups.extend(members.where("NOT settled").groupBy("cell").count().collect())
-        return tile_groups(members, block_size)
+        return tile_groups(members, *sizes)
 
     monkeypatch.setattr(embedding_dedup, "tile_groups", measuring)
     monkeypatch.setattr(embedding_dedup, "MAX_CELLS", 40)
