@@ -48,6 +48,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and from its root, which means the same to every process."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def store(df: DataFrame, output: str, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write a job's table `name` under `output` as Parquet, and return the stored table.
 
