@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,3 +98,46 @@ def component_ids(ids: list[int | None], links) -> list[int | None]:
             for row in groups[b]:
                 groups[row] = groups[a]
     return [min((ids[row] for row in group if ids[row] is not None), default=None) for group in groups]
+
+
+def plain_leaf(*fields) -> str:
+    framed = ("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields)
+    return hex_digest(*framed)
+
+
+def hex_digest(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def plain_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root over some digests, and for each of them its left and right siblings level by level."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for proof, place in zip(proofs, places):
+            run = runs[place // arity]
+            proof.append(("".join(run[: place % arity]), "".join(run[place % arity + 1 :])))
+        nodes, places = [hex_digest(*run) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def plain_manifest(docs: list, arity: int = 8) -> list[tuple]:
+    """For each document: itself, its leaf, its language's subroot, the root and its proof."""
+    shards = []
+    for lang in sorted({doc.lang for doc in docs}, key=lambda lang: (lang is not None, (lang or "").encode())):
+        leaves = [(d, plain_leaf(d.doc_id, d.source, d.lang, d.n_chars, d.text)) for d in docs if d.lang == lang]
+        leaves.sort(key=lambda pair: (pair[0].doc_id is None, pair[0].doc_id or 0, pair[1]))
+        shards.append((leaves, *plain_tree([leaf for _, leaf in leaves], arity)))
+    root, upper = plain_tree([subroot for _, subroot, _ in shards], arity)
+    return [
+        (doc, leaf, subroot, root, proof + above)
+        for (leaves, subroot, proofs), above in zip(shards, upper)
+        for (doc, leaf), proof in zip(leaves, proofs)
+    ]
+
+
+@cache
+def long_text() -> str:
+    """Made-up lines of prose, more than the largest slice that a kernel is given."""
+    chance = random.Random("long")
+    return "\n".join(prose(chance, 100) for _ in range(5_500))
