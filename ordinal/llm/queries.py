@@ -5,6 +5,7 @@ Vocabulary files are read from the folder that the environment variable `TOKENIZ
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ordinal.llm.bpe import Vocabulary, round_trip
 from ordinal.llm.embedding_dedup import find_similar_vectors
 from ordinal.llm.language_id import identify_language, train_language_id
+from ordinal.llm.lexical_search import TERM, search
 from ordinal.llm.line_dedup import remove_boilerplate
 from ordinal.llm.lm_scoring import score_texts, train_ppm, train_unigrams
 from ordinal.llm.minhash_dedup import find_near_duplicates
@@ -21,13 +23,17 @@ from ordinal.llm.quality_classifier import score_quality, train_quality_model
 from ordinal.llm.quality_rules import apply_quality_rules
 from ordinal.llm.substring_dedup import remove_repeated_passages
 from ordinal.llm.text import WORD
+from ordinal.llm.warc import read_records, resolve_revisits, write_warc
 from ordinal.llm.word_cache import vocabulary_path
+from ordinal.plans.staging import materialize, scratch_folder
 from ordinal.sources.tables import load_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
+# The table of pages does not say when they were fetched.
+CAPTURE_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,6 +186,53 @@ FROM docs LEFT JOIN sizes USING (doc) JOIN components USING (doc)
 """
 
 
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25 in whole numbers."""
+    return search(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"), k=20)
+
+
+LEXICAL_SEARCH_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, id, is_item,
+           regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{TERM}') AS terms
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
+),
+terms AS (SELECT number, id, is_item, len(terms) AS n, unnest(terms) AS term FROM texts),
+corpus AS (SELECT count(DISTINCT number) AS n_docs, count(*) AS n_terms FROM terms WHERE NOT is_item),
+counts AS (SELECT number AS doc, id AS doc_id, n, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+impacts AS (
+    SELECT doc, doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+           * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * n_docs) // n_terms))) AS impact
+    FROM counts, corpus
+),
+scores AS (
+    SELECT number AS item, id AS item_id, doc, doc_id, sum(impact)::BIGINT AS score
+    FROM terms JOIN impacts USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and read them back: each one's kind of record, and the size and digest of its payload."""
+    index = write_warc(load_table(spark, folder, "pages"), scratch_folder(spark, "warc"), CAPTURE_DATE)
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
+    records = materialize(read_records(index).withColumns(measures).drop("payload", "url", "date"))
+    return resolve_revisits(records, records, list(measures)).select("page_id", *measures, "record_type", "refers_to")
+
+
+WARC_ROUND_TRIP_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(is_revisit, 'revisit', 'response') AS record_type,
+       if(is_revisit, first_id, NULL) AS refers_to
+FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+             min(page_id) OVER same AS first_id, payload_bytes >= 100 AND row_number() OVER same > 1 AS is_revisit
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+      WINDOW same AS (PARTITION BY payload ORDER BY page_id))
+"""
+
+
 def _with_fold(docs: DataFrame, n_folds: int) -> DataFrame:
     """Mark one of `n_folds` parts as `held_out`, by a checksum of the id. A null id is not held out."""
     return docs.withColumn("held_out", F.expr(f"crc32(binary(string(doc_id))) % {n_folds} <=> 1"))
