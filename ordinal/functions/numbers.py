@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from ordinal.functions.sql import double, quote
 
-LONG_MAX = 2**63 - 1
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 WIDE_INTEGER = "decimal(38,0)"
 
 
@@ -38,6 +39,13 @@ def ceil_div(dividend: str, divisor: int | str) -> str:
     return f"(({dividend} + {divisor} - 1) div {divisor})"
 
 
+def rank_at_share(n: str, share: Fraction) -> str:
+    """The rank, from 1, that a share from 0 to 1 of `n` values reaches."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share must lie from 0 to 1, not {share}")
+    return f"greatest(1, {ceil_div(f'{n} * {share.numerator}', share.denominator)})"
+
+
 def exact_product(value: str, factor: int, largest: int) -> str:
     """`value * factor` for a value of at most `largest`, in decimals only if 64 bits are too few."""
     kind = "bigint" if largest * factor <= LONG_MAX else WIDE_INTEGER
@@ -47,7 +55,7 @@ def exact_product(value: str, factor: int, largest: int) -> str:
 def checked_bigint(value: str) -> str:
     """The value as a bigint. It is an error if it does not fit, with or without ANSI mode."""
     return (
-        f"if({value} NOT BETWEEN {-LONG_MAX - 1} AND {LONG_MAX},"
+        f"if({value} NOT BETWEEN {LONG_MIN} AND {LONG_MAX},"
         f" raise_error('integer overflow: a sum does not fit in 64 bits'), bigint({value}))"
     )
 

@@ -14,7 +14,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from ordinal.functions.numbers import LONG_MAX, WIDE_INTEGER, ceil_div, checked_bigint, unsigned_zero
+from ordinal.functions.numbers import LONG_MAX, WIDE_INTEGER, checked_bigint, rank_at_share, unsigned_zero
 from ordinal.functions.sql import constant_array, named, quoted
 from ordinal.operators.aggregates import Position, Sum, Total
 from ordinal.operators.scan import Scan, scan
@@ -149,7 +149,7 @@ def quantiles_by(seq: DataFrame, by: Sequence[str], **shares: Fraction) -> DataF
     ranked = scan(seq, ["val", "idx"], by, _before=Position(), _n=Total("int(val IS NOT NULL)"))
     picks = {}
     for name, share in shares.items():
-        k = f"greatest(1, {ceil_div(f'_n * {share.numerator}', share.denominator)})"
+        k = rank_at_share("_n", share)
         picks[name] = f"max(if(_before + 1 = {k}, {unsigned_zero(seq.schema['val'])}, NULL))"
     return ranked.groupBy(*quoted(by)).agg(*named(n="count(val)", **picks))
 

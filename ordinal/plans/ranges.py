@@ -151,10 +151,13 @@ class SampledRanges(Ranges):
         return " AND ".join(f"{quote(name)} <=> {split}.k{n}" for n, name in enumerate(self.by))
 
 
-def plan_ranges(df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least: int = 1) -> Ranges:
+def plan_ranges(
+    df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least: int = 1, has_repeats: bool = False
+) -> Ranges:
     """Measure `df` and choose its ranges: one per task, or `at_least` that many if the rows are worth it.
 
     Rows with equal keys always share a range, so a key that can be very common needs a tie-breaker.
+    Dense positions are cut by width, unless the table `has_repeats` of them, which could crowd anywhere.
     """
     by, order = tuple(by), sort_keys(order)
 
@@ -164,7 +167,7 @@ def plan_ranges(df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least
     def samples_for(n_rows: int) -> int:
         return max(_MIN_SAMPLES, _SAMPLES_PER_RANGE * count_for(n_rows))
 
-    if not by and _is_position(df, order):
+    if not by and not has_repeats and _is_position(df, order):
         measures = (f"{measure}({quote(order[0].name)})" for measure in ("count", "min", "max"))
         expected, n_known, low, high = df.selectExpr("count(1)", *measures).first()
         if 0 < n_known == expected and expected >= _DENSE_SHARE * (high - low):

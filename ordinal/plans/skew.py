@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegralType, StringType
 
 from ordinal.functions.sql import named, quote, quoted
-from ordinal.plans.sizing import rows_per_task
+from ordinal.plans.sizing import rows_per_task, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses the list has under 1/10,000 of the pairs.
 _MAX_HOT_KEYS = 10_000
@@ -47,6 +48,12 @@ class Salting:
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         return self.left(left).join(self.right(right), self.keys, how).drop(*SALTS)
 
+    def cogroup(self, left: DataFrame, right: DataFrame, n_tasks: int) -> PandasCogroupedOps:
+        """The same meetings as in a join, as pairs of groups for a function."""
+        n_tasks = max(n_tasks, shuffle_partitions(left.sparkSession))
+        left, right = (side.repartition(n_tasks, *self.keys) for side in (self.left(left), self.right(right)))
+        return left.groupBy(*self.keys).cogroup(right.groupBy(*self.keys))
+
     def _salt(self, df: DataFrame, own: str, other: str) -> DataFrame:
         if self.hot is None:
             return df
