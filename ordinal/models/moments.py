@@ -16,7 +16,6 @@ from ordinal.operators.sparse import complete_rows
 
 _PARTIAL = "col_a int, col_b int, n bigint, mean_a double, mean_b double, gram double, scatter double"
 _FAILURE_CHANCE = 1e-9
-_MAX_UNSAMPLED_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -62,20 +61,10 @@ def covariance_matrix(rows: DataFrame, width: int) -> DataFrame:
 def approx_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: int = 0) -> DataFrame:
     """The count `n` of complete rows, and each Gram cell G[a, b] within `error * sqrt(G[a, a] * G[b, b])`.
 
-    A repeatable sample takes two passes. A narrow row costs less to multiply out than to read again, so narrow
-    matrices are summed outright, in one pass and without error.
-    """
-    if width > _MAX_UNSAMPLED_WIDTH:
-        return sampled_gram_matrix(rows, width, error, seed)
-    return _gram(complete_rows(rows, width), width)
-
-
-def sampled_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed: int = 0) -> DataFrame:
-    """The result of `approx_gram_matrix`, from a sample of bounded size.
-
     A row is drawn in proportion to the largest share that it has in any column's sum of squares, and
     scaled up to make the estimate unbiased, so a few huge rows cannot be missed. Bernstein's inequality
     sets the sample size, which does not grow with the table. The draw is a hash of the row number `i`.
+    That takes two passes, so for a narrow matrix the exact `covariance_matrix` is cheaper.
     """
     complete = complete_rows(rows, width)
     n, *squares = complete.selectExpr("count(1)", *(f"sum(vals[{c}] * vals[{c}])" for c in range(width))).first()
@@ -85,11 +74,7 @@ def sampled_gram_matrix(rows: DataFrame, width: int, error: float = 0.05, seed:
     ticket = f"shiftrightunsigned(xxhash64({seed:d}L, i), 11) / {double(2**53)}"
     sample = complete.selectExpr("i", "vals", f"{evaluated_once(chance)} AS chance").where(f"{ticket} < chance")
     scaled = sample.selectExpr("transform(vals, x -> x / sqrt(chance)) AS vals")
-    return _gram(scaled, width).selectExpr("col_a", "col_b", f"{n}L AS n", "est_gram")
-
-
-def _gram(rows: DataFrame, width: int) -> DataFrame:
-    return _condensed(rows, width).groupBy("col_a", "col_b").agg(*named(n="sum(n)", est_gram="sum(gram)"))
+    return _condensed(scaled, width).groupBy("col_a", "col_b").agg(*named(n=f"{n}L", est_gram="sum(gram)"))
 
 
 def _condensed(rows: DataFrame, width: int) -> DataFrame:
