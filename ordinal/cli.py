@@ -8,15 +8,17 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
-from ordinal.jobs import exports, matrices, normalizing, prefix_sums, sorting, sparse, training
+from ordinal.jobs import exports, factors, indexes, matrices, normalizing, prefix_sums, sorting, sparse, training
 from ordinal.plans.staging import store
 from ordinal.session import get_session
 from ordinal.sources.sequence_text import audit_integer_files
 from ordinal.sources.tables import SCHEMAS
 from ordinal.streaming.job import StreamJob
 from ordinal.streaming.products import MatrixVectorProduct
-from ordinal.streaming.sequences import AppendSequence, SortedSequence, UpsertSequence
+from ordinal.streaming.sequences import AppendSequence, SortedSequence
+from ordinal.streaming.sessions import Sessions
 from ordinal.streaming.summaries import DailyPercentiles, HourlyMedian, RunningTotal
+from ordinal.streaming.upserts import UpsertSequence
 
 FEED_JOBS = {
     "append": AppendSequence,
@@ -24,6 +26,7 @@ FEED_JOBS = {
     "running-total": RunningTotal,
     "hourly-median": HourlyMedian,
     "daily-percentiles": DailyPercentiles,
+    "sessions": Sessions,
 }
 
 
@@ -58,6 +61,21 @@ def select(spark: SparkSession, args: Namespace) -> None:
     sorting.confirmed_kth(spark.read.parquet(args.input), args.k).show(truncate=False)
 
 
+def range_statistics(spark: SparkSession, args: Namespace) -> None:
+    """Store the least, median and greatest value of each lookup's range, and the rank of its probe."""
+    indexes.store_range_statistics(spark.read.parquet(args.input), spark.read.parquet(args.lookups), args.output)
+
+
+def suffix_array(spark: SparkSession, args: Namespace) -> None:
+    """Store the sorted suffixes of a sequence table with their shared lengths."""
+    indexes.store_suffix_array(spark.read.parquet(args.input), args.output)
+
+
+def autocorrelation(spark: SparkSession, args: Namespace) -> None:
+    """Store the correlation of a sequence table with itself at every lag."""
+    indexes.store_autocorrelation(spark.read.parquet(args.input), args.output)
+
+
 def export_sequence(spark: SparkSession, args: Namespace) -> None:
     """Write a sequence table as ordered text."""
     exports.export_sequence(spark.read.parquet(args.input), args.output)
@@ -88,6 +106,16 @@ def invert(spark: SparkSession, args: Namespace) -> None:
     matrices.invert_matrices(spark.read.parquet(args.input), args.output, args.max_condition)
 
 
+def qr(spark: SparkSession, args: Namespace) -> None:
+    """Store the checked QR factors of a tall matrix."""
+    factors.store_qr(spark.read.parquet(args.input), args.width, args.output)
+
+
+def svd(spark: SparkSession, args: Namespace) -> None:
+    """Store the checked leading singular values and vectors of a sparse matrix."""
+    factors.store_svd(spark.read.parquet(args.input), args.count, args.output)
+
+
 def ridge(spark: SparkSession, args: Namespace) -> None:
     """Fit a ridge model on a tall matrix, and score its rows."""
     training.train_ridge(spark.read.parquet(args.input), args.width, args.output, args.penalty)
@@ -153,8 +181,12 @@ def build_parser() -> ArgumentParser:
     command(invert, "input", "output").add_argument("--max-condition", type=float, default=1e5)
     command(similar_columns, "input", "output").add_argument("--count", type=int, default=10)
     command(smooth_labels, "input", "labels", "output")
+    command(range_statistics, "input", "lookups", "output")
+    command(suffix_array, "input", "output")
+    command(autocorrelation, "input", "output")
+    command(svd, "input", "output").add_argument("--count", type=int, default=10)
 
-    trainers = [command(run, "input", "output") for run in (ridge, components, normalize)]
+    trainers = [command(run, "input", "output") for run in (ridge, components, normalize, qr)]
     for trainer in trainers:
         trainer.add_argument("--width", type=int, required=True, help="the number of columns")
     trainers[0].add_argument("--penalty", type=float, default=1.0)

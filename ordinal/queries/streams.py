@@ -10,8 +10,10 @@ from ordinal.queries.totals import CHANGED_SEQUENCE_SQL
 from ordinal.sources.tables import load_table
 from ordinal.streaming.job import replay
 from ordinal.streaming.products import MatrixVectorProduct
-from ordinal.streaming.sequences import AppendSequence, SortedSequence, UpsertSequence
+from ordinal.streaming.sequences import AppendSequence, SortedSequence
+from ordinal.streaming.sessions import Sessions
 from ordinal.streaming.summaries import DailyPercentiles, HourlyMedian, RunningTotal
+from ordinal.streaming.upserts import UpsertSequence
 
 
 def stream_append_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,3 +90,23 @@ FROM sparse_entries e LEFT JOIN matrix_rows r ON r.i = e.j WHERE isfinite(v) GRO
 def stream_approx_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each event day's approximate median and its 90th and 99th percentile."""
     return replay(load_table(spark, sf_dir, "element_feed"), DailyPercentiles(spark, scratch_folder(spark, "stream")))
+
+
+def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each series' sessions, which end after 30 minutes of silence, of the elements that came within an hour."""
+    return replay(load_table(spark, sf_dir, "element_feed"), Sessions(spark, scratch_folder(spark, "stream")))
+
+
+STREAM_SESSIONS_SQL = """
+WITH marked AS (
+    SELECT *, coalesce(event_at >= lag(event_at) OVER w + INTERVAL 30 MINUTES, false) AS follows_gap
+    FROM (SELECT DISTINCT * FROM element_feed) WHERE arrived_at < event_at + INTERVAL 1 HOUR
+    WINDOW w AS (PARTITION BY series_id ORDER BY event_at)),
+sessions AS (
+    SELECT series_id, session_no, min(event_at) AS first_at, max(event_at) AS last_at, count(*) AS n,
+           coalesce(sum(val), 0)::BIGINT AS session_sum
+    FROM (SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY series_id ORDER BY event_at) AS session_no
+          FROM marked)
+    GROUP BY ALL)
+SELECT *, (sum(session_sum) OVER (PARTITION BY series_id ORDER BY session_no))::BIGINT AS running_sum FROM sessions
+"""

@@ -1,4 +1,4 @@
-"""Stored sequences that grow and change with a stream."""
+"""Stored sequences that grow with a stream."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ordinal.functions.numbers import WIDE_INTEGER, add_known, checked_bigint
 from ordinal.functions.sql import named
 from ordinal.operators.aggregates import Position, Sum
-from ordinal.operators.changes import latest_changes
 from ordinal.operators.scan import scan
 from ordinal.operators.sequence import to_sequence
 from ordinal.sources.batch_tables import AppendTable, TieredTable
-from ordinal.sources.range_table import PART, RangeTable
-from ordinal.streaming.job import FeedJob, StreamJob
+from ordinal.streaming.job import FeedJob
 
 
 class AppendSequence(FeedJob):
@@ -63,38 +61,5 @@ class SortedSequence(FeedJob):
         return self.runs.read()
 
 
-class UpsertSequence(StreamJob):
-    """Keep a sequence current from a stream of changes that may be late, repeated or deleting.
-
-    A batch is merged into the stored ranges of positions that it touches, and leaves the others as they are.
-    Each row keeps the version of its winning change, and a deleted position keeps a row, since an older change
-    that comes later must neither overwrite nor revive it. Starting rows have no version, so any change wins.
-    """
-
-    _SCHEMA = "idx bigint, series_id bigint, val bigint, is_deleted boolean, changed_at timestamp_ntz, change_id bigint"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = RangeTable(spark, f"{folder}/sequence", self._SCHEMA)
-
-    def load(self, seq: DataFrame) -> UpsertSequence:
-        """Store the starting sequence, unless an earlier run did."""
-        if not self.table.exists():
-            content = named(**{name: f"bigint({name})" for name in ("idx", "series_id", "val")})
-            version = named(is_deleted="false", changed_at="CAST(NULL AS timestamp_ntz)", change_id="bigint(NULL)")
-            self.table.create(seq.select(*content, *version))
-        return self
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        self.load(self.spark.createDataFrame([], self._SCHEMA))
-        return stream.select("idx", "series_id", "val", "is_deleted", "changed_at", "change_id")
-
-    def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.update(batch_id + 1, latest_changes(rows), lambda both: latest_changes(both, by=[PART]))
-
-    def result(self) -> DataFrame:
-        return self.table.read().where("NOT is_deleted").select("idx", "series_id", "val")
-
-
 def _ranked(elements: DataFrame) -> DataFrame:
     return to_sequence(elements, ["val", "element_id"]).select("element_id", "idx", "val")

@@ -16,7 +16,11 @@ from ordinal.sources.tables import load_table
         (["components {matrix_rows} {out} --width 24 --count 2"], "components"),
         (["normalize {matrix_rows} {out} --width 24"], "targets"),
         (["similar-columns {sparse_entries} {out} --count 2"], "neighbours"),
-        (["follow-changes {int_sequence} {sequence_changes} {out}"], "sequence/version-1"),
+        (["follow-changes {int_sequence} {sequence_changes} {out}"], "sequence/batch=1"),
+        (["range-statistics {float_sequence} {lookups} {out}"] * 2, "statistics"),
+        (["autocorrelation {int_sequence} {out}"], "correlations"),
+        (["qr {matrix_rows} {out} --width 24"], "q"),
+        (["svd {sparse_entries} {out} --count 1"], "left"),
         (["follow-entries {vector} {sparse_entries} {out}"], "product/batch-0"),
     ],
     ids=lambda value: value if isinstance(value, str) else value[0].split()[0],

@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordinal.cli import main
+from ordinal.plans.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from ordinal.queries import streams
 from ordinal.sources.batch_tables import SnapshotTable, TieredTable
 from ordinal.sources.tables import SCHEMAS
 from ordinal.streaming.products import MatrixVectorProduct
-from ordinal.streaming.sequences import AppendSequence, SortedSequence, UpsertSequence
+from ordinal.streaming.sequences import AppendSequence, SortedSequence
+from ordinal.streaming.sessions import Sessions
 from ordinal.streaming.summaries import DailyPercentiles, HourlyMedian, RunningTotal
+from ordinal.streaming.upserts import UpsertSequence
 from tests.event_log import EventLog
 from tests.support import NAN, assert_matches_sql, assert_rows, table
 
@@ -137,21 +140,63 @@ def test_an_older_change_never_wins_by_coming_later(spark, run):
     assert_rows(job.result(), [(1, None, 21), (2, None, 22), (3, 1, 10), (8, None, 48), (9, None, None)])
 
 
-def test_changes_are_merged_into_the_ranges_that_they_touch(spark, tiny_tasks, tmp_path):
-    base = table(spark, [(n, 1, n) for n in range(72)], SCHEMAS["int_sequence"])
-    job = UpsertSequence(spark, str(tmp_path)).load(base)
-    before = set(job.result().inputFiles())
-    changes = [(1, 3, 2, -1, False, START, START), (2, 500, 2, -2, False, START, START)]
-    job.absorb(table(spark, changes, SCHEMAS["sequence_changes"]).drop("arrived_at"), 0)
-    result = job.result()
-    assert len(before) >= 8 and len(before - set(result.inputFiles())) == 1
-    log = EventLog(spark)
-    assert_rows(result, [*((n, 1, n) for n in range(72) if n != 3), (3, 2, -1), (500, 2, -2)])
-    assert "Join" not in str(log.plans()) and "Exchange" not in str(log.plans())
+def changes_of(spark, *positions):
+    rows = [(idx, idx, 2, -idx, False, START, START) for idx in positions]
+    return table(spark, rows, SCHEMAS["sequence_changes"]).drop("arrived_at")
+
 
-    assert job.table.superseded() == []
-    job.absorb(table(spark, [], SCHEMAS["sequence_changes"]).drop("arrived_at"), 1)
-    assert job.table.superseded() == [f"{tmp_path}/sequence/{name}" for name in ("ranges/batch-0", "version-0/part=0")]
+def test_changes_are_merged_into_the_ranges_that_they_touch(spark, configure, tmp_path):
+    configure(ROWS_PER_TASK, 1_000)
+    job = UpsertSequence(spark, str(tmp_path)).load(spark.range(8_000).selectExpr("id idx", "1 series_id", "id val"))
+    configure(ROWS_PER_TASK, 77)
+    job.absorb(changes_of(spark, 3, 50_000), 0)
+    assert_rows(job.superseded(), [])
+
+    log = EventLog(spark)
+    job.absorb(changes_of(spark, 4), 1)
+    assert log.total("Input Metrics", "Records Read") < 1_100
+    assert log.total("Output Metrics", "Records Written") == 1_000
+    assert_rows(job.superseded(), [(0, 0)])
+
+    log, changed = EventLog(spark), (3, 4, 50_000)
+    assert_rows(job.result(), [*((n, 1, n) for n in range(8_000) if n not in changed), *((n, 2, -n) for n in changed)])
+    assert log.total("Input Metrics", "Records Read") < 8_100
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 100
+
+
+def test_one_far_position_leaves_every_stored_range_bounded(spark, tmp_path):
+    positions = spark.range(DEFAULT_ROWS_PER_TASK + 5).union(spark.range(10**12, 10**12 + 1))
+    UpsertSequence(spark, str(tmp_path)).load(positions.selectExpr("id idx", "1 series_id", "0 val"))
+    sizes = spark.read.parquet(f"{tmp_path}/sequence").groupBy("part").count()
+    assert_rows(sizes.select("count"), [(1,), (5,), (DEFAULT_ROWS_PER_TASK,)])
+
+
+def test_sessions_merge_close_in_silence_and_account_for_every_element(run, tmp_path):
+    def element(number, series_id, val, event, arrival):
+        return number, series_id, val, *(at and START + timedelta(minutes=at) for at in (event, arrival))
+
+    quiet, busy = 2**53 + 1, 1
+    aside = [element(1, busy, 7, None, 10), element(2, busy, 7, 2, 62), element(3, quiet, 7, 6, 700)]
+    first = [element(4, quiet, 3, 5, 5), element(5, busy, 2**62, 1, 5), element(6, busy, 2**62, 59, 60), aside[0]]
+    first += [element(7, None, None, 10, 20), element(8, None, 1, 40, 50), element(9, None, 2, 9_000, 55)]
+    second = [element(10, busy, -5, 30, 89), aside[1], *first[:4], element(11, busy, -1, 400, 400)]
+    job = run(Sessions, "element_feed", [first, second, [element(12, busy, -2, 371, 430), aside[2], *aside]])
+
+    assert_matches_sql(job.result(), streams.STREAM_SESSIONS_SQL, tmp_path)
+    assert_rows(job.set_aside.read(), aside)
+    assert_rows(job.overtaken.read(), [])
+    closed, still_open = (found.read().select("series_id", "session_no", "n") for found in (job.closed, job.open))
+    assert_rows(closed, [(quiet, 0, 1), (busy, 0, 3), (None, 0, 1), (None, 1, 1)])
+    assert_rows(still_open, [(busy, 1, 2), (None, 2, 1)])
+
+
+def test_sessions_lose_nothing_when_a_file_is_overtaken(run):
+    def element(number, series_id, at):
+        return number, series_id, number, minutes(at), minutes(at)
+
+    job = run(Sessions, "element_feed", [[element(1, 1, 0), element(2, 1, 700)], [element(3, 1, 7), element(4, 2, 7)]])
+    assert_rows(job.result().select("series_id", "session_no", "running_sum"), [(1, 0, 1), (1, 1, 3), (2, 0, 4)])
+    assert_rows(job.overtaken.read().select("series_id", "first_at", "n", "session_sum"), [(1, minutes(7), 1, 3)])
 
 
 def test_matrix_vector_product_counts_repeated_entries(spark, run):
