@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.numbers import is_finite
 from ordinal.functions.sql import double
-from ordinal.jobs import normalizing, training
+from ordinal.jobs import factors, normalizing, training
 from ordinal.models import factorization, isotonic, moments, thresholds
 from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
@@ -93,3 +93,8 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY j ORDER BY x) AS r FROM cel
 targeted AS (SELECT *, avg(x) OVER (PARTITION BY r) AS target FROM ranked)
 SELECT i, j, avg(target) OVER (PARTITION BY j, x) AS v FROM targeted
 """
+
+
+def tall_qr_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cells of the tall matrix's checked factors: orthonormal columns Q and a triangle R."""
+    return factors.store_qr(load_table(spark, sf_dir, "matrix_rows"), WIDTH, scratch_folder(spark, "qr"))

@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.jobs import sorting as jobs
-from ordinal.operators import inversions, nearest, ranking, sorting
+from ordinal.jobs.indexes import store_suffix_array
+from ordinal.operators import inversions, nearest, ranking, sets, sorting
 from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
 
@@ -137,3 +138,31 @@ def inversion_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_greater(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each measurement, where a greater one came last and where one comes next, however far away."""
     return nearest.nearest_greater(load_table(spark, sf_dir, "float_sequence"))
+
+
+def reconcile_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each pair of runs split into what both have and what only one has, repeats counted."""
+    return sets.reconcile_runs(load_table(spark, sf_dir, "sorted_runs"), by=["merge_id"])
+
+
+RECONCILE_RUNS_SQL = """
+WITH pairs AS (
+    SELECT merge_id, val + 0 AS val, max(idx) FILTER (side = 0) AS left_idx, max(idx) FILTER (side = 1) AS right_idx,
+           copy, if(left_idx IS NULL, 'right', if(right_idx IS NULL, 'left', 'both')) AS found_in
+    FROM (SELECT *, row_number() OVER (PARTITION BY merge_id, side, val ORDER BY idx) AS copy FROM sorted_runs)
+    GROUP BY merge_id, val, copy)
+SELECT merge_id, found_in, row_number() OVER (PARTITION BY merge_id, found_in ORDER BY val NULLS LAST, copy) - 1 AS idx,
+       val, left_idx, right_idx
+FROM pairs
+"""
+
+
+def series_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each series, about how many amounts its stored sequence (left) and the feed (right) share or have alone."""
+    tables = (load_table(spark, sf_dir, name) for name in ("int_sequence", "element_feed"))
+    return sets.sketch_overlap(*(sets.value_sketches(table, ["series_id"]) for table in tables), ["series_id"])
+
+
+def suffix_array_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All suffixes of the amounts in order, and how much each shares with the one before: an index of every repeat."""
+    return store_suffix_array(load_table(spark, sf_dir, "int_sequence"), scratch_folder(spark, "suffixes"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordinal.jobs.factors import store_svd
 from ordinal.jobs.sparse import smooth_labels, store_similar_columns
 from ordinal.operators import links, sparse, spectral
 from ordinal.operators.matrix import to_matrix
@@ -86,3 +87,8 @@ def sparse_solve_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tall matrix's numeric label, smoothed along the sparse weights, checked and stored."""
     labels = load_table(spark, sf_dir, "matrix_rows").selectExpr("i", "response AS y")
     return smooth_labels(load_table(spark, sf_dir, "sparse_entries"), labels, scratch_folder(spark, "solve"))
+
+
+def truncated_svd_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sparse matrix compressed to its ten leading singular values and vectors, each checked against it."""
+    return store_svd(load_table(spark, sf_dir, "sparse_entries"), 10, scratch_folder(spark, "svd"))

@@ -7,9 +7,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.functions.numbers import is_finite
+from ordinal.jobs.indexes import store_autocorrelation
 from ordinal.jobs.sorting import confirmed_kth
-from ordinal.operators import approximate, selection, statistics
+from ordinal.operators import approximate, rollup, selection, statistics
 from ordinal.operators.sequence import zip_sequences
+from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
 
 
@@ -175,3 +177,26 @@ def approx_rank_against(spark: SparkSession, sf_dir: str) -> DataFrame:
     probes = load_table(spark, sf_dir, "lookups").select("lookup_id", "probe")
     base = load_table(spark, sf_dir, "float_sequence")
     return approximate.approx_rank_against(probes, base, "probe", error=0.002).drop("probe")
+
+
+def feed_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's count, total and exact median in all, by series, by day and by hour. A repeat counts once."""
+    dated = load_table(spark, sf_dir, "element_feed").where("event_at IS NOT NULL")
+    times = ("date(event_at) AS event_day", "hour(event_at) AS event_hour")
+    elements = dated.selectExpr("element_id", "series_id", *times, "val").distinct()
+    return rollup.rollup_statistics(elements, ["series_id", "event_day", "event_hour"], median_val=Fraction(1, 2))
+
+
+FEED_ROLLUP_SQL = """
+SELECT (3 - bit_count(grouping(series_id, event_day, event_hour)))::INT AS level, series_id, event_day, event_hour,
+       count(*) AS n, coalesce(sum(val), 0)::BIGINT AS total,
+       (list(val ORDER BY val NULLS LAST))[(count(val) + 1) // 2] AS median_val
+FROM (SELECT DISTINCT *, event_at::DATE AS event_day, hour(event_at)::INT AS event_hour
+      FROM element_feed WHERE event_at IS NOT NULL)
+GROUP BY ROLLUP (series_id, event_day, event_hour) HAVING count(*) > 0
+"""
+
+
+def autocorrelation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The correlation of the amounts with themselves at every lag, which reveals cycles of any length."""
+    return store_autocorrelation(load_table(spark, sf_dir, "int_sequence"), scratch_folder(spark, "correlations"))

@@ -2,12 +2,12 @@
 
 import pytest
 
-from ordinal.queries import files, learning, matrices, ordering, sequences, sparse, statistics, streams, totals
+from ordinal.queries import files, learning, matrices, ordering, ranges, sequences, sparse, statistics, streams, totals
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (totals, sequences, ordering, statistics, matrices, sparse, learning, files, streams)
+    for module in (totals, sequences, ranges, ordering, statistics, matrices, sparse, learning, files, streams)
     for name, query in vars(module).items()
     if callable(query) and hasattr(module, f"{name.upper()}_SQL")
 ]
