@@ -1,324 +1,252 @@
 """Groups of near-duplicate vectors, by spherical k-means cells and blocked cosine products within them.
 
-Equal vectors are one node from the start. A node lives in its nearest cell, and neighbouring cells form a region.
-It visits every earlier region with a cell whose border lies within the threshold's angle, however many there are.
-So the ends of each link meet exactly once, and a node is copied for each region, not for each cell. The nodes within
-half that angle of a centroid are that cell's core: by the triangle inequality they are all linked with each other,
-so even a huge clump of near copies needs no products.
+Vectors are dealt into overlapping cells; see `cells`. A cell that is still crowded gets cells of its own, and so on,
+so the work for one vector hardly grows with the table. Vectors are compared only within a final cell.
 
-The centroids travel with the tasks, so their number is bounded. A region whose cells are still crowded gets centroids
-of its own, which stay in a table and meet only that region's nodes.
-
-Only pairs that cannot be links are skipped. Where vectors spread evenly over many dimensions, a large share of
-the pairs is left, and the work grows with the square of their number, spread over tiles of bounded size.
+Two vectors may share several cells, but must be counted once. So each copy of a vector carries *excuses*: the earlier
+cells that the vector entered too, and the core that it lies in. A pair with a common excuse is accounted for there.
+The members of a core are all linked with each other, so even a huge clump of copies needs no products.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
-from math import acos, ceil, cos, sin
+from functools import partial, reduce
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ordinal.functions.numbers import all_finite
 from ordinal.functions.sql import named
 from ordinal.llm.batches import add_columns
+from ordinal.llm.cells import ROUNDING, Cells, row_slices, unit
 from ordinal.llm.components import connected_components, merge_roots
 from ordinal.llm.joins import attach
-from ordinal.llm.text import as_matrix, bounds_of, list_array, matrix_rows
-from ordinal.llm.tiles import map_tiles, tile_groups
+from ordinal.llm.text import as_matrix, bounds_of, list_array, matrix_rows, mix
+from ordinal.llm.tiles import tile_groups
 from ordinal.plans.staging import materialize, materialize_with
 
-_VECTOR = ("vector_hash", "vector_check")
-_IS_USABLE = (
-    "coalesce(forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0), false)"
-)
-# Bounds the centroids, which travel with the tasks.
-MAX_CELLS = 16_384
-_NO_CELL = -1
-_KMEANS_ITERATIONS = 8
-_SAMPLES_PER_CENTROID = 16
-_VALUES_PER_TASK = 1 << 22
-_PRODUCTS_AT_ONCE = 1 << 21
-# More regions give more tasks something to do, but copy a node more often.
-_WANTED_REGIONS = 8
-# Regions differ in size. This much room lets most of them fit on one side of a tile.
-_HEADROOM = 1.25
-# Smaller cells are multiplied together with their neighbours.
-_MIN_RUN = 64
-# Cells and candidates are chosen in single precision. This covers its error, so that no link is false or lost.
-_ROUNDING = 1e-4
+_IS_USABLE = f"({all_finite('embedding')} AND (array_max(embedding) > 0 OR array_min(embedding) < 0)) IS TRUE"
+_PLACES = "cells array<bigint>, in_core boolean"
+_MAX_CELLS_PER_SPLIT = 4_096
+_SAMPLES_PER_CELL, _LEAST_SAMPLES_PER_CELL = 32, 8
+_LEAST_SAMPLES = 8_192
+_VALUES_PER_TASK = 1 << 23
+_MAX_TRAVELLING_VALUES = 1 << 23
 
 
 def find_similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
-    cell_size: int = 256,
+    cell_size: int = 512,
     *,
-    max_sample_values: int = 1 << 24,
-    block_size: int = 1_024,
+    recall: float = 0.92,
+    max_sample_values: int = 1 << 23,
+    block_size: int = 8_192,
 ) -> DataFrame:
     """Link the rows whose `embedding` has a cosine of `threshold` or more, computed in double precision.
 
     One row for each input row: `vec_id`, `n_links` (the other rows linked directly), `component_id` (the
-    smallest id that links reach) and `kept` (whether that is its own). No link lies below the threshold, and none
-    is missed. The centroids, about one for `cell_size` distinct vectors, are fitted on a sample of at most
-    `max_sample_values` numbers. A region has room for `block_size` vectors at least, and gets new cells if its own
-    are crowded. These settings decide the work, not the result.
+    smallest id that links reach) and `kept` (whether that is its own). No link lies below the threshold.
+
+    `recall` is the least share of the pairs right at the threshold that the cells are tuned to find. The first split
+    may use up half of the misses, the next a quarter, and so on, and nearer pairs are missed far more rarely.
+    A recall of 1 misses nothing, but on evenly spread vectors that takes nearly all products.
+
+    Each split makes about one cell for `cell_size` vectors, from a sample of about `max_sample_values` numbers at
+    most. A cell with more than `block_size` members is split again, or compared in blocks if that would not help.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and so do
     vectors of different lengths. Repeated rows link with each other. A null id links like any other, and names
     a component only if all its ids are null.
     An empty table gives no rows, and extra columns are ignored.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("threshold must lie between 0 and 1")
-    hashes = (f"if({_IS_USABLE}, xxhash64({seed}, embedding), NULL) AS {name}" for seed, name in enumerate(_VECTOR))
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", *hashes)
-    nodes, size = materialize_with(
-        rows.where("vector_hash IS NOT NULL")
-        .groupBy(*_VECTOR)
-        .agg(*named(first_id="min(vec_id)", n_copies="count(1)", embedding="any_value(embedding)"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        n_nodes="count(1)",
-    )
-    index = _fit_index(nodes, size["n_nodes"], threshold, cell_size, block_size, max_sample_values)
-    indexed = nodes.select("node", "n_copies", "embedding")
-    places = "cell int, core int, home int, regions array<int>"
-    indexed = materialize(add_columns(indexed, places, index.assign, "embedding"))
-    indexed = _split_crowded_cells(indexed, index, cell_size)
-    found = _find_links(indexed, threshold, ceil(_HEADROOM * index.region_size))
-
-    degrees = found.groupBy("node").agg(*named(n_others="sum(n_others)"))
+    if not (0 < threshold < 1 and 0 < recall <= 1):
+        raise ValueError("threshold must lie between 0 and 1, and recall above 0 and at most 1")
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    splitter = _Splitter(threshold, cell_size, block_size, recall, max_sample_values)
+    levels, members = splitter.deal(rows.where(_IS_USABLE))
+    found = materialize(_compared_links(members, threshold, block_size).union(_implied_links(levels)))
+
     placed = materialize(
-        nodes.join(degrees, "node", "left")
+        levels[0]
+        .join(found.groupBy("node").agg(*named(n_links="sum(n_links)")), "node", "left")
         .join(connected_components(found.where("node != root")), "node", "left")
-        .selectExpr(
-            *_VECTOR, "first_id", "n_copies - 1 + coalesce(n_others, 0) AS n_links", "coalesce(root, node) AS root"
-        )
-        .where("n_links > 0")
+        .selectExpr("vec_id", "n_links", "coalesce(root, node) AS root")
     )
-    components = placed.groupBy("root").agg(*named(component_id="min(first_id)"))
-    linked = attach(placed, components, ["root"]).select(*_VECTOR, "n_links", "component_id")
-    return attach(rows.drop("embedding"), linked, _VECTOR, "left").selectExpr(
-        "vec_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(component_id, vec_id) AS component_id",
-        "vec_id <=> coalesce(component_id, vec_id) AS kept",
+    components = placed.where("n_links > 0").groupBy("root").agg(*named(component_id="min(vec_id)"))
+    return (
+        attach(placed, components, ["root"], "left")
+        .unionByName(rows.where(f"NOT ({_IS_USABLE})").select("vec_id"), allowMissingColumns=True)
+        .select("vec_id", *named(n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, vec_id)"))
+        .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
 
-def spherical_kmeans(points: np.ndarray, n_cells: int, max_cosine: float) -> np.ndarray:
-    """Up to `n_cells` unit centroids of unit points that come in random order.
-
-    Of two centroids with a cosine above `max_cosine`, one is dropped, so that no clump of copies is cut up.
-    """
-    centroids = _thinned(points[:n_cells], max_cosine)
-    for _ in range(_KMEANS_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        for part in _row_slices(len(points), len(centroids)):
-            np.add.at(sums, (points[part] @ centroids.T).argmax(axis=1), points[part])
-        moved = _unit(sums[sums.any(axis=1)]).astype(np.float32)
-        centroids = _thinned(moved, max_cosine) if len(moved) else centroids
-    return centroids
-
-
 @dataclass(frozen=True)
-class _Index:
-    centroids: np.ndarray
+class _Splitter:
     threshold: float
-    region_size: int
-    cells_per_region: int
+    cell_size: int
+    block_size: int
+    recall: float
+    max_sample_values: int
 
-    def assign(self, embeddings: pa.Array):
-        """Each vector's cell, its core and its home region if it has them, and all regions that it enters.
+    def deal(self, vectors: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The vectors that each level placed, all of them on the first, and the members of the final cells.
 
-        A core's node has no home unless another core is within reach. It visits the later regions too instead.
+        A cell is a `group`. To begin with, there is one for each length of vector.
         """
-        angle = acos(self.threshold)
-        lengths, (n_cells, width) = pc.list_value_length(embeddings).to_numpy(), self.centroids.shape
-        first_cells = np.arange(0, n_cells, self.cells_per_region)
-        cells = np.zeros(len(lengths), np.int32)
-        in_core, between_cores = np.zeros((2, len(lengths)), bool)
-        enters = np.zeros((len(lengths), len(first_cells)), bool)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for rows in (alike[part] for part in _row_slices(len(alike), n_cells)):
-                # A vector of an unusual length is placed by the components that it has in common with the centroids.
-                points = _unit(as_matrix(embeddings.take(rows)))[:, :width].astype(np.float32)
-                cosines = points @ self.centroids[:, :length].T
-                cells[rows], best = cosines.argmax(axis=1), cosines.max(axis=1)
-                # The sine of the angle to a border is the gap between two cosines over the distance of the centroids.
-                apart = np.sqrt(2 + _ROUNDING - 2 * self.centroids[cells[rows]] @ self.centroids.T)
-                in_reach = best[:, None] - _ROUNDING - cosines <= sin(angle) * apart
-                enters[rows] = np.logical_or.reduceat(in_reach, first_cells, axis=1)
-                in_core[rows] = (best >= cos(angle / 2) + _ROUNDING) & (length == width)
-                between_cores[rows] = (cosines >= cos(1.5 * angle) - _ROUNDING).sum(axis=1) > 1
-        homes = np.where(in_core & ~between_cores, _NO_CELL, cells // self.cells_per_region)
-        enters &= (np.arange(len(first_cells)) <= homes[:, None]) | (homes[:, None] == _NO_CELL)
-        regions = list_array(np.nonzero(enters)[1].astype(np.int32), bounds_of(enters.sum(axis=1)))
-        return cells, np.where(in_core, cells, _NO_CELL), homes, regions
-
-
-def _fit_index(nodes: DataFrame, n_nodes: int, threshold: float, cell_size: int, block_size: int, max_values: int):
-    lengths = nodes.groupBy(F.size("embedding").alias("width")).count()
-    width, n_usual = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
-    if not n_usual:
-        return _Index(np.ones((1, 1), np.float32), threshold, block_size, 1)
-    limit = max(1, max_values // width)
-    sample = (
-        nodes.where(f"size(embedding) = {width} AND pmod(vector_check, {n_usual}) < {limit} + 32")
-        .orderBy(*_VECTOR)
-        .limit(limit)
-        .select("embedding")
-        .toArrow()
-    )
-    points = np.concatenate([_unit(as_matrix(part)).astype(np.float32) for part in sample["embedding"].chunks])
-    n_cells = min(ceil(n_nodes / cell_size), MAX_CELLS)
-    centroids = spherical_kmeans(points, n_cells, threshold)
-
-    region_size = max(block_size, min(ceil(n_nodes / _WANTED_REGIONS), _VALUES_PER_TASK // width // 2))
-    n_regions = min(ceil(n_nodes / region_size), len(centroids))
-    neighbours_together = np.argsort(_nearest(centroids, spherical_kmeans(centroids, n_regions, threshold)))
-    return _Index(centroids[neighbours_together], threshold, region_size, ceil(len(centroids) / n_regions))
-
-
-def _split_crowded_cells(indexed: DataFrame, index: _Index, cell_size: int) -> DataFrame:
-    """Give new cells to each region whose own hold twice `cell_size` nodes, since tighter cells rule out more pairs.
-
-    New cell n of region r is the cell r + (n + 1) * `MAX_CELLS`. A task gets about `_VALUES_PER_TASK` numbers at most,
-    be it the sample from which it fits one region's cells or a piece of the nodes that it assigns to them.
-    """
-    members = _members(indexed).where("NOT settled")
-    per_task = f"greatest({_VALUES_PER_TASK} div max(size(embedding)), 1)"
-    sizes = named(
-        n_open="count(1)",
-        n_samples=f"least(ceil(count(1) / {cell_size}) * {_SAMPLES_PER_CENTROID}, {per_task})",
-        n_pieces=f"ceil(count(1) / {per_task})",
-    )
-    is_crowded = f"n_open >= {2 * cell_size * index.cells_per_region}"
-    crowded, size = materialize_with(members.groupBy("group").agg(*sizes).where(is_crowded), n="count(1)")
-    if not size["n"]:
-        return indexed
-
-    def fit(sample: pa.Table) -> pa.Table:
-        points = _unit(as_matrix(sample.sort_by("draw")["embedding"])).astype(np.float32)
-        centroids = spherical_kmeans(points, min(ceil(len(points) / _SAMPLES_PER_CENTROID), MAX_CELLS), index.threshold)
-        cell = sample.select(["group", "n_pieces"])[:1]
-        return cell.append_column("centroids", matrix_rows(centroids.reshape(1, -1)))
-
-    def assign(piece: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not (piece.num_rows and fitted.num_rows):
-            return piece.select(["node", "cell"])
-        points = _unit(as_matrix(piece["embedding"])).astype(np.float32)
-        parts = _nearest(points, as_matrix(fitted["centroids"]).reshape(-1, points.shape[1]))
-        return pa.table({"node": piece["node"], "cell": piece["home"].to_numpy() + (parts + 1) * MAX_CELLS})
-
-    members = attach(members, crowded, ["group"]).withColumn("draw", F.xxhash64("node", "group"))
-    fitted = (
-        members.where("pmod(draw, n_open) < n_samples")
-        .select("group", "n_pieces", "draw", "embedding")
-        .groupBy("group")
-        .applyInArrow(fit, "group bigint, n_pieces bigint, centroids array<float>")
-    )
-    fitted = materialize(fitted).selectExpr("group", "explode(sequence(0, n_pieces - 1)) AS piece", "centroids")
-    assigned = (
-        members.selectExpr("group", "pmod(draw, n_pieces) AS piece", "node", "cell", "home", "embedding")
-        .groupBy("group", "piece")
-        .cogroup(fitted.groupBy("group", "piece"))
-        .applyInArrow(assign, "node bigint, cell int")
-        .withColumnRenamed("cell", "new_cell")
-    )
-    moved = indexed.join(assigned, "node", "left").withColumn("cell", F.coalesce("new_cell", "cell"))
-    return materialize(moved.drop("new_cell"))
-
-
-def _members(indexed: DataFrame) -> DataFrame:
-    """One row for each node and region. Visitors are `settled`, and different lengths are in different groups."""
-    return (
-        indexed.selectExpr("*", "explode(regions) AS region")
-        .withColumn("settled", F.expr("region != home"))
-        .withColumn("group", F.expr(f"bigint(size(embedding)) * {MAX_CELLS} + region"))
-        .drop("regions", "region")
-    )
-
-
-def _find_links(indexed: DataFrame, threshold: float, side: int) -> DataFrame:
-    """Rows that tell of a `node` that it reaches `root` and has `n_others` more linked rows."""
-    weight = f"greatest(1, bigint(size(embedding)) * {side} / {_VALUES_PER_TASK})"
-    tiles = tile_groups(_members(indexed).drop("home"), side, weight)
-    compared = map_tiles(tiles, "node bigint, root bigint, n_others bigint", partial(_compare_tile, threshold))
-
-    in_cores = indexed.where(f"core != {_NO_CELL}").select("core", "node", "n_copies")
-    cores = in_cores.groupBy("core").agg(*named(root="min(node)", size="sum(n_copies)"))
-    implied = attach(in_cores, cores, ["core"]).selectExpr("node", "root", "size - n_copies AS n_others")
-    return materialize(compared.union(implied))
+        start = named(group="bigint(size(embedding))", excuses="CAST(array() AS array<bigint>)")
+        members = self._measured(vectors.select("*", *start))
+        placed = self._place(members, *self._fit(members.where(f"n_open > {self.cell_size}"), level=1))
+        levels, final = [materialize(placed.withColumn("node", F.monotonically_increasing_id()))], []
+        for level in count(2):
+            members = self._measured(_copies(levels[-1]))
+            splits, n_values = self._fit(members.where(f"n_open > {self.block_size}"), level)
+            if not n_values:
+                return levels, reduce(DataFrame.unionByName, [*final, members])
+            members = attach(members, splits.selectExpr("group", "true AS is_split"), ["group"], "left")
+            final.append(members.where("is_split IS NULL").drop("is_split"))
+            levels.append(materialize(self._place(members.where("is_split").drop("is_split"), splits, n_values)))
+
+    def _measured(self, members: DataFrame) -> DataFrame:
+        """Add the cell's `n_members`. In a large cell, those with its commonest first excuse are `settled`."""
+        sizes = (
+            members.groupBy("group", *named(excuse="get(excuses, 0)"))
+            .agg(*named(n="count(1)", n_excused="count(get(excuses, 0))"))
+            .groupBy("group")
+            .agg(*named(n_members="sum(n)", n_open="sum(n) - max(n_excused)", main="max_by(excuse, n_excused)"))
+        )
+        is_settled = F.expr(f"n_members > {self.block_size} AND (get(excuses, 0) = main) IS TRUE")
+        return attach(members, sizes, ["group"]).withColumn("settled", is_settled).drop("main")
+
+    def _fit(self, members: DataFrame, level: int) -> tuple[DataFrame, int]:
+        """The cells into which each group is worth splitting, fitted in a task each, and the size of all centroids."""
+        settings = self.threshold, self.cell_size, (1 - self.recall) / 2**level
+
+        def fit(sample: pa.Table) -> pa.Table:
+            return _fit_split(sample, *settings)
+
+        wanted = f"greatest({_LEAST_SAMPLES}, n_open * {_SAMPLES_PER_CELL} / {self.cell_size})"
+        splits, size = materialize_with(
+            members.where("NOT settled")
+            .select("group", "n_members", "n_open", "embedding", F.rand(level).alias("draw"))
+            .where(f"draw * n_open < least({wanted}, {self.max_sample_values} / size(embedding))")
+            .groupBy("group")
+            .applyInArrow(fit, "group bigint, n_members bigint, centroids array<float>, reach array<float>")
+            .where("size(reach) > 0"),
+            n_values="coalesce(sum(size(centroids)), 0)",
+        )
+        return splits, size["n_values"]
+
+    def _place(self, members: DataFrame, splits: DataFrame, n_values: int) -> DataFrame:
+        """Add the `cells` that each member enters. Few centroids travel with the tasks, and many meet their members."""
+        threshold, working = self.threshold, ("group", "n_members", "n_open", "settled", "piece")
+        if n_values <= _MAX_TRAVELLING_VALUES:
+            enter = partial(_enter, _by_group(splits.toArrow(), threshold))
+            return add_columns(members, _PLACES, enter, "embedding", "group", "excuses").drop(*working)
+
+        def enter_piece(piece: pa.Table, split: pa.Table) -> pa.Table:
+            inputs = (piece[name].combine_chunks() for name in ("embedding", "group", "excuses"))
+            cells, in_core = _enter(_by_group(split, threshold), *inputs)
+            return piece.append_column("cells", cells).append_column("in_core", pa.array(in_core))
+
+        def n_pieces(width: str) -> str:
+            return f"ceil(n_members * ({width}) / {_VALUES_PER_TASK})"
+
+        piece = f"pmod(xxhash64(vec_id, spark_partition_id()), {n_pieces('size(embedding)')}) AS piece"
+        every_piece = f"explode(sequence(0, {n_pieces('size(centroids) div size(reach)')} - 1)) AS piece"
+        members, splits = members.selectExpr("*", piece), splits.selectExpr("*", every_piece)
+        schema = StructType([*members.schema, *StructType.fromDDL(_PLACES)])
+        paired = members.groupBy("group", "piece").cogroup(splits.groupBy("group", "piece"))
+        return paired.applyInArrow(enter_piece, schema).drop(*working)
+
+
+def _fit_split(sample: pa.Table, threshold: float, cell_size: int, miss_rate: float) -> pa.Table:
+    points = unit(as_matrix(sample.sort_by("draw")["embedding"])).astype(np.float32)
+    wanted = ceil(sample["n_open"][0].as_py() / cell_size)
+    n_cells = min(wanted, _MAX_CELLS_PER_SPLIT, ceil(len(points) / _LEAST_SAMPLES_PER_CELL))
+    cells, split = Cells.fit(points, n_cells, threshold, miss_rate), sample.select(["group", "n_members"])[:1]
+    for name in ("centroids", "reach"):
+        values = getattr(cells, name) if cells else np.empty(0, np.float32)
+        split = split.append_column(name, matrix_rows(values.reshape(1, -1)))
+    return split
+
+
+def _by_group(splits: pa.Table, threshold: float) -> dict[int, Cells]:
+    columns = ([row.values.to_numpy() for row in splits[name]] for name in ("centroids", "reach"))
+    found = (Cells(flat.reshape(len(reach), -1), reach, threshold) for flat, reach in zip(*columns))
+    return dict(zip(splits["group"].to_pylist(), found))
+
+
+def _enter(splits: dict[int, Cells], embeddings: pa.Array, groups: pa.Array, excuses: pa.Array):
+    """A member of a group that is not split stays there. Only the one copy of a vector without excuses joins a core."""
+    groups, in_core = groups.to_numpy(), np.zeros(len(groups), bool)
+    is_split = np.isin(groups, list(splits))
+    rows, cells = [np.flatnonzero(~is_split)], [groups[~is_split]]
+    for group in np.unique(groups[is_split]):
+        own = np.flatnonzero(groups == group)
+        numbers, counts, in_core[own] = splits[group].enter(unit(as_matrix(embeddings.take(own))).astype(np.float32))
+        rows.append(np.repeat(own, counts))
+        cells.append(mix(mix(groups[own[:1]].view(np.uint64)) + numbers.view(np.uint64)).view(np.int64))
+    rows, cells = np.concatenate(rows), np.concatenate(cells)
+    lists = list_array(cells[np.argsort(rows, kind="stable")], bounds_of(np.bincount(rows)))
+    return lists, in_core & (pc.list_value_length(excuses).to_numpy() == 0)
+
+
+def _copies(placed: DataFrame) -> DataFrame:
+    excuses = "concat(excuses, slice(cells, 1, greatest(n_earlier, int(in_core)))) AS excuses"
+    copies = placed.selectExpr("*", "posexplode(cells) AS (n_earlier, group)")
+    return copies.selectExpr("group", "node", "vec_id", "embedding", excuses)
+
+
+def _implied_links(levels: list[DataFrame]) -> DataFrame:
+    in_cores = reduce(DataFrame.union, (level.where("in_core").selectExpr("cells[0] core", "node") for level in levels))
+    cores = in_cores.groupBy("core").agg(*named(root="min(node)", n_links="count(1) - 1"))
+    return attach(in_cores, cores, ["core"]).select("node", "root", "n_links")
+
+
+def _compared_links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Rows that tell of a `node` that it reaches `root` and has `n_links` more links."""
+    weight = f"greatest(1, bigint(size(embedding)) * {block_size} / {_VALUES_PER_TASK})"
+    tiles = tile_groups(members.select("group", "node", "settled", "embedding", "excuses"), block_size, weight)
+    return tiles.map("node bigint, root bigint, n_links bigint", partial(_compare_tile, threshold))
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("cell")
-    nodes, copies, core, block = (tile[name].to_numpy() for name in ("node", "n_copies", "core", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    points = _unit(as_matrix(tile["embedding"]))
-    others = np.flatnonzero(block == high)
-    rough = points[others].astype(np.float32)
-
-    roots, n_others = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for left in _runs(np.flatnonzero(block == low), tile["cell"].to_numpy()):
-        start = np.searchsorted(others, left[0]) if low == high else 0
-        near = others[start + _candidates(points[left], rough[start:], threshold)]
-        for right in (near[part] for part in _row_slices(len(near), len(left))):
-            once = (left[:, None] < right) | (low != high)
-            is_implied = (core[left, None] == core[right]) & (core[right] != _NO_CELL)
-            at_left, at_right = np.nonzero((points[left] @ points[right].T >= threshold) & once & ~is_implied)
-            np.add.at(n_others, left[at_left], copies[right[at_right]])
-            np.add.at(n_others, right[at_right], copies[left[at_left]])
-            roots = merge_roots(roots, left[at_left], right[at_right])
-    return pa.table({"node": nodes, "root": nodes[roots], "n_others": n_others}).filter(n_others > 0)
-
-
-def _runs(rows: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
-    """Cut rows that are sorted by cell where the cell changes, but at most once in each `_MIN_RUN` rows."""
-    starts = np.unique(cells[rows], return_index=True)[1]
-    return np.split(rows, starts[np.unique(starts // _MIN_RUN, return_index=True)[1]])[1:]
-
-
-def _candidates(points: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
-    """The rows of `others` that may link with any of the unit `points`, judged in single precision."""
-    total = points.sum(axis=0, keepdims=True)
-    centre = _unit(total)[0] if total.any() else points[0]
-    reach = min(np.pi, acos(np.clip((points @ centre).min(), -1, 1)) + acos(threshold))
-    near = np.flatnonzero(others @ centre.astype(np.float32) >= cos(reach) - _ROUNDING)
-    rough, best = points.astype(np.float32), np.empty(len(near), np.float32)
-    for part in _row_slices(len(near), len(points)):
-        best[part] = (rough @ others[near[part]].T).max(axis=0)
-    return near[best >= threshold - _ROUNDING]
-
-
-def _unit(points: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1, by way of their largest component so that no square overflows."""
-    points = points.astype(np.float64)
-    points /= np.abs(points).max(axis=1, keepdims=True)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    parts = _row_slices(len(points), len(centroids))
-    return np.concatenate([(points[part] @ centroids.T).argmax(axis=1) for part in parts]).astype(np.int32)
-
-
-def _thinned(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
-    kept = np.ones(len(centroids), bool)
-    for part in _row_slices(len(centroids), len(centroids)):
-        for row, is_close in enumerate(centroids[part] @ centroids.T > max_cosine, part.start):
-            kept[row] = not (is_close[:row] & kept[:row]).any()
-    return centroids[kept]
-
-
-def _row_slices(n_rows: int, n_columns: int) -> list[slice]:
-    step = max(1, _PRODUCTS_AT_ONCE // n_columns)
-    return [slice(start, start + step) for start in range(0, n_rows, step)]
+    tile, low, high = tile.sort_by("block"), tile["low"][0].as_py(), tile["high"][0].as_py()
+    n_left = np.count_nonzero(tile["block"].to_numpy() == low)
+    points, excuses = unit(as_matrix(tile["embedding"])), tile["excuses"].combine_chunks()
+    rough = points.astype(np.float32)
+
+    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    for part in row_slices(n_left, len(tile)):
+        first = part.start if low == high else n_left
+        near = rough[:n_left][part] @ rough[first:].T >= threshold - ROUNDING
+        if low == high:
+            near[:, : len(near)] = np.triu(near[:, : len(near)], 1)
+        left, right = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        near, left, right = near[left][:, right], left + part.start, right + first
+        linked = near & (points[left] @ points[right].T >= threshold) & ~_meet(excuses.take(left), excuses.take(right))
+        n_links[left] += linked.sum(axis=1)
+        n_links[right] += linked.sum(axis=0)
+        at_left, at_right = np.nonzero(linked & (roots[left, None] != roots[right]))
+        roots = merge_roots(roots, left[at_left], right[at_right])
+    nodes = tile["node"].to_numpy()
+    return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+
+
+def _meet(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """For each list on the left and each on the right, whether they have an element in common."""
+    common, marks = pa.array(np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())), []
+    for lists in (left, right):
+        columns = pc.index_in(lists.flatten(), common).fill_null(len(common)).to_numpy()
+        marks.append(np.zeros((len(lists), len(common) + 1), np.float32))
+        marks[-1][pc.list_parent_indices(lists).to_numpy(), columns] = 1
+    return marks[0][:, :-1] @ marks[1][:, :-1].T > 0

@@ -2,17 +2,19 @@
 
 Documents with equal sets are one node from the start. Nodes that share a band bucket are candidates. Their
 odd sketches weed out most false ones before any text moves, and the rest are confirmed exactly. The pairs of
-a bucket are never listed. They are settled in two steps, which together miss none:
+a bucket are never listed. They are settled in three steps, which together miss none:
 
-1. Each node is compared with the first node of its buckets. That connects nearly every group of copies, in
+1. Each node is compared with the smallest node of its buckets. That connects nearly every group of copies, in
    work proportional to its size.
-2. In a bucket that still spans several components, all nodes outside the first one's are compared with all
-   others in bounded tiles. A tile returns no more links than it has nodes.
+2. A bucket in which many nodes are still apart, such as the pages of one template, is cut up by an exact filter on
+   their rarest shingles; see `prefix_filter`.
+3. In what still spans several components, all nodes outside the smallest one's are compared with all others in
+   bounded tiles, each pair only in the first band that it shares. A tile returns no more links than it has nodes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -22,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordinal.functions.sql import named
-from ordinal.llm.batches import map_slices, slices_of, unused_name
-from ordinal.llm.components import LINKS, connected_components
+from ordinal.llm.batches import map_slices, unused_name
+from ordinal.llm.components import LINKS, connected_components, stars
 from ordinal.llm.joins import DOCUMENT_KEY, attach
+from ordinal.llm.prefix_filter import neighbourhoods
 from ordinal.llm.sketches import ShingleSets, band_keys, band_shape, max_differing_bits, odd_sketches
-from ordinal.llm.text import as_matrix, bounds_of, matrix_rows, ranges, sum_lists
-from ordinal.llm.tiles import map_tiles, sides_of, tile_groups
+from ordinal.llm.text import as_matrix, matrix_rows
+from ordinal.llm.tiles import sides_of, tile_groups
 from ordinal.plans.skew import lookup_join, salt_lookups
 from ordinal.plans.staging import materialize, materialize_with
 
@@ -38,6 +41,8 @@ _SUMMARIES = (
 )
 # A node weighs one more for this many shingles, so that a tile of long texts has fewer of them.
 _SHINGLES_PER_WEIGHT = 1_000
+# A bucket is crowded if its unsettled nodes would fill this share of a block.
+_CROWDED_SHARE = 0.125
 
 
 def find_near_duplicates(
@@ -48,6 +53,7 @@ def find_near_duplicates(
     One row for each input row: `doc_id`, `n_shingles`, `component_id`, the smallest id that links reach, and
     `kept`, whether that is its own. A text that is null or has no word is linked with nothing. Rows with equal
     ids are separate documents. A null id links like any other, and names a component only if all its ids are null.
+    A text of any length is compared whole, at about 30 times its bytes in a task's memory.
     An empty table gives no rows, and extra columns are ignored.
     """
     return _grouped(docs, _Similarity(shingle_words, threshold), block_size).selectExpr(
@@ -102,12 +108,14 @@ def _grouped(docs: DataFrame, similarity: _Similarity, block_size: int) -> DataF
 
 def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_size: int) -> DataFrame:
     """The connected components of the confirmed links between nodes."""
-    banded = nodes.selectExpr("explode(bands) AS group", "node")
-    shared = banded.groupBy("group").agg(*named(leader="min(node)", size="count(1)")).where("size > 1")
-    members = materialize(attach(banded, shared.drop("size"), ["group"]))
+    banded = nodes.selectExpr("explode(bands) AS group", "node", "n_shingles")
+    # Of the pages of one template, the smallest is the most similar to every other.
+    smallest = "min_by(node, shiftleft(n_shingles, 32) + hash(node))"
+    shared = banded.groupBy("group").agg(*named(leader=smallest, size="count(1)")).where("size > 1")
+    members = materialize(attach(banded.drop("n_shingles"), shared.drop("size"), ["group"]))
 
     candidates = nodes.join(members.select("node").distinct(), "node", "semi")
-    candidates = materialize(candidates.selectExpr("node", "first.key AS key", "n_shingles", "sketch"))
+    candidates = materialize(candidates.selectExpr("node", "first.key AS key", "n_shingles", "sketch", "bands"))
     texts = attach(texts, candidates.select("key", "node"), ["key"])
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
     sketches = candidates.select("node", "sketch")
@@ -122,29 +130,49 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_si
     pairs = with_both(pairs, texts).select("text", "other", "node", "root")
     roots = connected_components(map_slices(pairs, LINKS, similarity.confirm_pairs))
 
-    unsettled, size = materialize_with(_unsettled(members, roots), n_rows="count(1)")
+    is_crowded = f"n_open > {_CROWDED_SHARE * block_size}"
+    unsettled, size = materialize_with(_unsettled(members, roots), n_rows="count(1)", crowds=f"count_if({is_crowded})")
     if not size["n_rows"]:
         return roots
-    weight = f"1 + n_shingles div {_SHINGLES_PER_WEIGHT}"
-    tiles = tile_groups(materialize(unsettled.join(candidates.drop("key"), "node")), block_size, weight)
-    suspects = materialize(map_tiles(tiles, tiles.schema, similarity.screen_tile))
-    links = map_tiles(lookup_join(suspects, texts, ["node"]), LINKS, similarity.confirm_tile)
+    if size["crowds"]:
+        described = candidates.select("node", "n_shingles").join(texts, "node")
+        parts = _cut_up(unsettled.where(is_crowded), described, similarity, block_size)
+        unsettled = unsettled.where(f"NOT {is_crowded}").unionByName(parts)
+
+    earlier = "slice(bands, 1, int(array_position(bands, band_key)) - 1) AS earlier_bands"
+    unsettled = unsettled.join(candidates, "node")
+    unsettled = materialize(unsettled.selectExpr("group", "node", "root", "settled", "n_shingles", "sketch", earlier))
+    tiles = tile_groups(unsettled, block_size, f"1 + n_shingles div {_SHINGLES_PER_WEIGHT}")
+    suspects = materialize(tiles.map(tiles.rows.schema, similarity.screen_tile))
+    links = replace(tiles, rows=lookup_join(suspects, texts, ["node"])).map(LINKS, similarity.confirm_tile)
     links, size = materialize_with(links.distinct(), n_rows="count(1)")
     return connected_components(roots.union(links)) if size["n_rows"] else roots
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components. Those in the first node's are `settled`."""
+    """The members of the buckets that span several components. Those in the leader's are `settled`, `n_open` not."""
     rooted = members.join(roots, "node", "left")
-    placed = materialize(rooted.selectExpr("group", "node", "coalesce(root, node) AS root"))
+    placed = materialize(rooted.selectExpr("group", "node", "coalesce(root, node) AS root", "node = leader AS leads"))
     # The two nodes of a bucket of two have been compared already.
     mixed = (
-        placed.groupBy("group")
-        .agg(*named(main="min_by(root, node)", is_open="min(root) != max(root) AND count(1) > 2"))
-        .where("is_open")
-        .drop("is_open")
+        placed.groupBy("group", "root")
+        .agg(*named(n="count(1)", leads="max(leads)"))
+        .groupBy("group")
+        .agg(*named(main="max_by(root, leads)", n_members="sum(n)", n_open="sum(if(leads, 0, n))"))
+        .where("n_open > 0 AND n_members > 2")
     )
-    return attach(placed, mixed, ["group"]).selectExpr("group", "node", "root", "root = main AS settled")
+    added = named(settled="root = main", band_key="group")
+    return attach(placed, mixed, ["group"]).select("*", *added).drop("leads", "main")
+
+
+def _cut_up(members: DataFrame, texts: DataFrame, similarity: _Similarity, block_size: int) -> DataFrame:
+    """Part each bucket by neighbourhood, and leave out the members that can link with no other component."""
+    homes = members.groupBy("node", "root").agg(*named(home="max(struct(n_members, group))"))
+    n_blocks = f"ceil(home.n_members * n_shingles / {block_size * _SHINGLES_PER_WEIGHT})"
+    block = f"xxhash64(home.group, pmod(xxhash64(node), {n_blocks})) AS block"
+    nodes = materialize(homes.join(texts, "node").selectExpr("node", "root", "text", block), compression="zstd")
+    parted = members.join(neighbourhoods(nodes, similarity.shingle_words, similarity.ratio), "node")
+    return parted.withColumn("group", F.xxhash64("group", "neighbourhood")).drop("neighbourhood")
 
 
 @dataclass(frozen=True)
@@ -159,6 +187,10 @@ class _Similarity:
             raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
         band_shape(self.threshold)
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def max_bits(self) -> int:
         return max_differing_bits(self.threshold)
@@ -182,37 +214,22 @@ class _Similarity:
         return tile.take(np.union1d(left[near.any(axis=1)], right[near.any(axis=0)]))
 
     def confirm_tile(self, tile: pa.Table) -> pa.Table:
-        """Links between the components of a tile. Pairs that earlier links have connected are skipped."""
+        """The fewest links that connect the components of a tile as its confirmed pairs do."""
         left, right, near = self._near(tile)
-        batches = tile.select(["text"]).to_batches()
-        parts = [ShingleSets.of(texts, self.shingle_words) for (texts,) in slices_of(batches)]
-        sizes = np.concatenate([part.sizes for part in parts])
-        coded = pa.array(np.concatenate([part.hashes for part in parts])).dictionary_encode()
-        sets = ShingleSets(coded.indices.to_numpy(), bounds_of(sizes))
-        is_own = np.zeros(len(coded.dictionary), bool)
-
-        before = tile["root"].to_numpy()
-        roots = before.copy()
-        for row, marks in zip(left, near):
-            partners = right[marks & (roots[right] != roots[row])]
-            if not len(partners):
-                continue
-            is_own[sets[row]] = True
-            hits = is_own[sets.hashes[ranges(sets.bounds[partners], sizes[partners])]]
-            is_own[sets[row]] = False
-            shared = sum_lists(hits, bounds_of(sizes[partners])).astype(np.int64)
-            merged = roots[np.append(partners[self._reaches(shared, sizes[row] + sizes[partners])], row)]
-            roots[np.isin(roots, merged)] = merged.min()
-        return pa.table({"node": before[before != roots], "root": roots[before != roots]})
+        sets, roots = ShingleSets.of(tile["text"].combine_chunks(), self.shingle_words), tile["root"].to_numpy()
+        linked = self._reaches(sets.intersection_sizes(left, right), sets.sizes[left, None] + sets.sizes[right])
+        at_left, at_right = np.nonzero(near & linked)
+        return pa.table(list(stars(roots[left[at_left]], roots[right[at_right]])), names=["node", "root"])
 
     def _near(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        left, right, once = sides_of(tile)
-        roots, differing = tile["root"].to_numpy(), np.zeros(once.shape, np.uint16)
-        for word in as_matrix(tile["sketch"]).view(np.uint64).T:
+        left, right, due = sides_of(tile)
+        for keys in [tile["root"].to_numpy(), *as_matrix(tile["earlier_bands"]).T]:
+            due &= keys[left, None] != keys[right]
+        differing = np.zeros(due.shape, np.uint16)
+        for word in as_matrix(tile["sketch"]).view(np.uint64).T if due.any() else ():
             differing += np.bitwise_count(word[left, None] ^ word[right])
-        return left, right, once & (differing <= self.max_bits) & (roots[left, None] != roots[right])
+        return left, right, due & (differing <= self.max_bits)
 
     def _reaches(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         """In whole numbers, so that a pair exactly at the threshold is linked."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return ratio.denominator * shared >= ratio.numerator * (both_sizes - shared)
+        return self.ratio.denominator * shared >= self.ratio.numerator * (both_sizes - shared)

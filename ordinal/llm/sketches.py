@@ -13,15 +13,16 @@ from math import ceil, exp, log, sqrt
 import numpy as np
 import pyarrow as pa
 
-from ordinal.llm.text import Texts, bounds_of, distinct_lists, mix, ranges
+from ordinal.llm.text import Texts, bounds_of, distinct_lists, mix, owners, ranges
 
-N_SAMPLES = 384
-SKETCH_BITS = 1_024
+N_SAMPLES = 768
+SKETCH_BITS = 2_048
 
 # A pair right at the threshold shares no band this rarely. A more similar pair is missed far more rarely still.
 _MISS_RATE = 1e-6
 _MAX_BANDS = 40
 _SKETCH_MARGIN_IN_STANDARD_ERRORS = 5.5
+_MARKS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,19 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def intersection_sizes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each of some sets and each of some others, by products of their marks for the shingles that recur."""
+        codes = pa.array(self.hashes).dictionary_encode().indices.to_numpy()
+        recurs = np.bincount(codes) > 1
+        rows, columns = owners(self.bounds)[recurs[codes]], (recurs.cumsum() - 1)[codes[recurs[codes]]]
+        width = max(1, min(np.count_nonzero(recurs), _MARKS_AT_ONCE // len(self)))
+        sizes = np.zeros((len(left), len(right)), np.int64)
+        for start in range(0, np.count_nonzero(recurs), width):
+            marks, inside = np.zeros((len(self), width), np.float32), (start <= columns) & (columns < start + width)
+            marks[rows[inside], columns[inside] - start] = 1
+            sizes += (marks[left] @ marks[right].T).astype(np.int64)
+        return sizes
+
     def min_hashes(self) -> np.ndarray:
         """`N_SAMPLES` samples for each text, each scrambled with its own number. Those of an empty set mean nothing."""
         filled = np.flatnonzero(self.sizes)

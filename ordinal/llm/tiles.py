@@ -7,6 +7,8 @@ tasks, and its pairs exist only as cells of a matrix inside a task, never as row
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,32 +17,43 @@ from pyspark.sql.types import StructType
 
 from ordinal.functions.sql import named
 from ordinal.llm.joins import attach
-from ordinal.plans.sizing import shuffle_partitions
+from ordinal.plans.sizing import MAX_TASKS, shuffle_partitions
+from ordinal.plans.staging import materialize_with
 
 _TILE = ("group", "low", "high")
+_BLOCKS_PER_TASK = 32
 
 
-def tile_groups(members: DataFrame, block_size: int, weight: str = "1") -> DataFrame:
+@dataclass(frozen=True)
+class Tiles:
+    """The number of tasks is fixed, since adaptive execution would go by the rows and not by their many more pairs."""
+
+    rows: DataFrame
+    n_tasks: int
+
+    def map(self, schema: str | StructType, kernel: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        spread = self.rows.repartition(self.n_tasks, *_TILE)
+        # Spark counts a function's parameters to see whether it wants the key, and miscounts those of a method.
+        return spread.groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile), schema)
+
+
+def tile_groups(members: DataFrame, block_size: int, weight: str = "1") -> Tiles:
     """Repeat each member for every tile that it takes part in, adding its `block` and the tile's `low` and `high`.
 
     Members have a `group`, a unique `node` and a flag `settled`. Settled members need not be compared with
     each other, so their blocks do not meet: a huge group of copies costs work in proportion to its size.
     The `weight` of the members of one block adds up to about `block_size`.
     """
-    blocks = (
+    loads = named(open_load=f"sum(if(settled, 0, {weight}))", settled_load=f"sum(if(settled, {weight}, 0))")
+    blocks, work = materialize_with(
         members.groupBy("group")
-        .agg(
-            *named(
-                n_members="count(1)",
-                n_open=f"ceil(sum(if(settled, 0, {weight})) / {block_size})",
-                n_settled=f"ceil(sum(if(settled, {weight}, 0)) / {block_size})",
-            )
-        )
-        .where("n_members > 1 AND n_open > 0")
-        .drop("n_members")
+        .agg(*named(n_members="count(1)"), *loads)
+        .where("n_members > 1 AND open_load > 0")
+        .select("*", *named(n_open=f"ceil(open_load / {block_size})", n_settled=f"ceil(settled_load / {block_size})")),
+        load="coalesce(sum(double(open_load) * (n_open + n_settled) + double(settled_load) * n_open), 0)",
     )
-    return (
-        attach(members, blocks, ["group"])
+    rows = (
+        attach(members, blocks.select("group", "n_open", "n_settled"), ["group"])
         .selectExpr(
             *members.columns,
             "if(settled, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open)) AS block",
@@ -48,13 +61,8 @@ def tile_groups(members: DataFrame, block_size: int, weight: str = "1") -> DataF
         )
         .selectExpr(*members.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
-
-
-def map_tiles(tiles: DataFrame, schema: str | StructType, kernel: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    # A fixed partition count: adaptive execution would size the tasks by their rows, not by their many more pairs.
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-    # Spark counts a function's parameters to see whether it wants the key, and miscounts those of a method.
-    return spread.groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile), schema)
+    n_tasks = min(MAX_TASKS, ceil(work["load"] / (block_size * _BLOCKS_PER_TASK)))
+    return Tiles(rows, max(n_tasks, shuffle_partitions(members.sparkSession)))
 
 
 def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

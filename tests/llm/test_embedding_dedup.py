@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 
 from ordinal.llm import embedding_dedup, queries
-from ordinal.llm.embedding_dedup import find_similar_vectors, spherical_kmeans
+from ordinal.llm.cells import Cells, spherical_kmeans
+from ordinal.llm.embedding_dedup import find_similar_vectors
 from ordinal.llm.tiles import tile_groups
 from ordinal.sources.tables import load_table
 from tests.llm.support import component_ids, with_clashing_columns
@@ -53,7 +55,7 @@ def test_clumps_chains_and_odd_rows(spark, tiny_tasks):
     ]
     rows = [*zip(chance.permutation(len(vectors)).tolist(), vectors), (None, vectors[0]), (None, None), (3, [5.0])]
     vectors = with_clashing_columns(table(spark, rows, VECTORS), "kept")
-    assert_rows(find_similar_vectors(vectors, cell_size=20, block_size=16), by_brute_force(rows))
+    assert_rows(find_similar_vectors(vectors, cell_size=20, recall=1, block_size=16), by_brute_force(rows))
 
 
 def test_two_cores_are_linked_where_they_touch(spark):
@@ -62,48 +64,75 @@ def test_two_cores_are_linked_where_they_touch(spark):
     rows = list(enumerate(turned(chance, centres[[0, 1] * 40], 0.998).tolist()))
     expected = by_brute_force(rows)
     assert sum(kept for *_, kept in expected) == 1
-    assert_rows(find_similar_vectors(table(spark, rows, VECTORS), cell_size=10), expected)
+    assert_rows(find_similar_vectors(table(spark, rows, VECTORS), cell_size=10, recall=1), expected)
 
 
-def test_recall_of_pairs_right_at_the_threshold(spark):
+def with_dense_topic(chance, n):
+    """Unit vectors, of which the first third lie in one topic of 16 dimensions, in pairs right at the threshold."""
+    points, directions = unit(chance.normal(size=(n, 64))), unit(chance.normal(size=(n // 6, 16)))
+    directions = np.concatenate([directions, turned(chance, directions, 0.8004)])
+    points[: n // 3] = np.column_stack([np.full(n // 3, np.sqrt(0.75)), directions / 2, np.zeros((n // 3, 47))])
+    return points
+
+
+def link_counts(*results):
+    return (np.array([row[1] for row in sorted(rows)]) for rows in results)
+
+
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """The number of members of each final cell that must be compared with each other."""
+    sizes = []
+
+    def measuring(members, *others):
+        sizes.extend(n for _, n in members.where("NOT settled").groupBy("group").count().collect())
+        return tile_groups(members, *others)
+
+    monkeypatch.setattr(embedding_dedup, "tile_groups", measuring)
+    return sizes
+
+
+@pytest.mark.parametrize(("settings", "least"), [({}, 0.92), ({"recall": 0.99}, 0.99), ({"recall": 1}, 1)])
+def test_recall_of_pairs_right_at_the_threshold(spark, settings, least):
     chance = np.random.default_rng(2)
-    points = unit(chance.normal(size=(1_500, 64)))
-    points = np.concatenate([points, turned(chance, points, 0.9501), turned(chance, points, 0.9499)])
+    points = with_dense_topic(chance, 3_000)
+    points = np.concatenate([points, *(turned(chance, points[1_000:], cosine) for cosine in (0.9501, 0.9499))])
     rows = list(enumerate(points.tolist()))
-    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=20, max_sample_values=64_000)
-    n_links, expected = (np.array([row[1] for row in sorted(side)]) for side in (found.collect(), by_brute_force(rows)))
-    assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum() > 0
+    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=40, **settings).collect()
+    n_links, expected = link_counts(found, by_brute_force(rows))
+    assert (n_links <= expected).all()
+    assert all(n_links[part].sum() >= least * expected[part].sum() > 0 for part in np.s_[:1_000, 1_000:])
 
 
-def test_no_link_is_lost_in_a_dense_topic_with_many_cells_in_reach(spark):
-    chance = np.random.default_rng(5)
-    points = unit(chance.normal(size=(3_000, 64)))
-    directions = unit(chance.normal(size=(500, 16)))
-    directions = np.concatenate([directions, turned(chance, directions, 0.8004)])
-    points[:1_000] = np.column_stack([np.full(1_000, np.sqrt(0.75)), directions / 2, np.zeros((1_000, 47))])
-    rows = list(enumerate(np.concatenate([points, turned(chance, points, 0.9501)]).tolist()))
-    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=8, max_sample_values=64_000, block_size=64)
+@pytest.mark.parametrize("travelling_values", [0, 1 << 23])
+def test_crowded_cells_are_split_without_losing_or_doubling_a_link(spark, monkeypatch, cell_sizes, travelling_values):
+    chance = np.random.default_rng(4)
+    points = unit(chance.normal(size=(2_000, 4)))
+    clumps = [turned(chance, points[[n] * 300], cosine) for n, cosine in enumerate((1, 0.999, 0.96))]
+    rows = list(enumerate([*np.concatenate([points, *clumps]).tolist(), [1, 2], [1, 2.01]]))
+    monkeypatch.setattr(embedding_dedup, "_MAX_CELLS_PER_SPLIT", 12)
+    monkeypatch.setattr(embedding_dedup, "_MAX_TRAVELLING_VALUES", travelling_values)
+    monkeypatch.setattr(embedding_dedup, "_VALUES_PER_TASK", 4 * 500)
+    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=32, recall=1, block_size=200)
     assert_rows(found, by_brute_force(rows))
+    assert len(cell_sizes) > 13
 
 
-def test_crowded_cells_are_split_without_losing_links(spark, monkeypatch):
-    chance = np.random.default_rng(4)
-    points = unit(chance.normal(size=(3_000, 64)))
-    clump = [turned(chance, points[[0] * 100], cosine) for cosine in (0.999, 0.96)]
-    rows = list(enumerate(np.concatenate([points, turned(chance, points, 0.9501), *clump]).tolist()))
-    groups = []
+def test_a_third_of_all_vectors_as_copies_needs_no_products(spark, scalable_plans, monkeypatch, cell_sizes):
+    chance = np.random.default_rng(6)
+    points = unit(chance.normal(size=(2_000, 64)))
+    rows = list(enumerate(np.concatenate([points[[0] * 1_998], points, turned(chance, points, 0.96)]).tolist()))
+    monkeypatch.setattr(embedding_dedup, "_MAX_CELLS_PER_SPLIT", 16)
+    (n_links,) = link_counts(find_similar_vectors(table(spark, rows, VECTORS), cell_size=32, block_size=300).collect())
+    assert (n_links[:1_999] == 1_999).all() and np.mean(n_links[1_999:] == 1) >= 0.92
+    assert len(cell_sizes) > 16 and max(cell_sizes) <= 300
 
-    def measuring(members, *sizes):
-        groups.extend(members.where("NOT settled").groupBy("cell").count().collect())
-        return tile_groups(members, *sizes)
 
-    monkeypatch.setattr(embedding_dedup, "tile_groups", measuring)
-    monkeypatch.setattr(embedding_dedup, "MAX_CELLS", 40)
-    monkeypatch.setattr(embedding_dedup, "_VALUES_PER_TASK", 64 * 600)
-    found = find_similar_vectors(table(spark, rows, VECTORS), cell_size=32, block_size=72)
-    n_links, expected = (np.array([row[1] for row in sorted(side)]) for side in (found.collect(), by_brute_force(rows)))
-    assert (n_links <= expected).all() and np.mean(n_links == expected) >= 0.99
-    assert len(groups) > 40 and max(size for _, size in groups) <= 8 * 72
+@pytest.mark.parametrize("width", [64, 768])
+def test_four_times_the_cells_copy_a_vector_only_a_little_more_often(width):
+    sample, fresh = np.split(unit(np.random.default_rng(width).normal(size=(9_000, width))).astype("f"), [8_000])
+    few, many = (Cells.fit(sample, n_cells, 0.95, 0.04).enter(fresh)[1].mean() for n_cells in (40, 160))
+    assert few < 2.5 and many < 1.25**2 * few
 
 
 def test_query(spark, dataset):

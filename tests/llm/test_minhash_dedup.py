@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordinal.llm import queries
+from ordinal.llm import minhash_dedup, queries, sketches
 from ordinal.llm.minhash_dedup import drop_near_duplicates, find_near_duplicates
 from ordinal.llm.sketches import (
     ShingleSets,
@@ -15,6 +15,8 @@ from ordinal.llm.sketches import (
     max_differing_bits,
     odd_sketches,
 )
+from ordinal.llm.tiles import tile_groups
+from tests.event_log import EventLog
 from tests.llm.support import (
     assert_clashing_columns_survive,
     component_ids,
@@ -50,11 +52,11 @@ def numbered(prefix, start, stop):
 def test_pairs_at_the_threshold_pass_bands_and_sketches():
     texts = [numbered(f"p{pair}w", 0, size) for size in (100, 85) for pair in range(500)]
     samples = ShingleSets.of(pa.array(texts), 1).min_hashes()
-    bands, sketches = band_keys(samples, *band_shape(0.85)), odd_sketches(samples).view(np.uint64)
-    differing = np.bitwise_count(sketches[:500] ^ sketches[500:]).sum(axis=1)
+    bands, bitmaps = band_keys(samples, *band_shape(0.85)), odd_sketches(samples).view(np.uint64)
+    differing = np.bitwise_count(bitmaps[:500] ^ bitmaps[500:]).sum(axis=1)
     estimates = estimate_similarity(differing)
-    assert abs(estimates.mean() - 0.85) < 0.004 and estimates.std() < 0.023
-    assert differing.max() <= max_differing_bits(0.85) < np.bitwise_count(sketches[0] ^ sketches[1]).sum()
+    assert abs(estimates.mean() - 0.85) < 0.004 and estimates.std() < 0.016
+    assert differing.max() <= max_differing_bits(0.85) < np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum()
     assert (bands[:500] == bands[500:]).any(axis=1).all()
 
 
@@ -83,6 +85,44 @@ def test_links_that_no_leader_sees_are_found_in_tiles(spark):
     assert_rows(find_near_duplicates(documents(spark, rows), 1, 0.85, block_size=30), expected)
 
 
+def test_templated_pages_cost_linear_work_and_lose_no_twin(spark, monkeypatch):
+    n_pairs, n_shuffled = [], []
+
+    def measuring(members, *others):
+        n_pairs.append(sum(n * (n - 1) // 2 for _, n in members.groupBy("group").count().collect()))
+        return tile_groups(members, *others)
+
+    monkeypatch.setattr(minhash_dedup, "tile_groups", measuring)
+    for n_pages in (2_000, 4_000, 8_000):
+        # Pages are 0.80 alike, but every hundredth differs in only one word from the page before it.
+        firsts = [n - (n % 100 == 99) for n in range(n_pages)]
+        template = numbered("shared", 0, 400)
+        rows = [(n, f"{template} {numbered(f'p{first}w', 0, 49)} end{n}") for n, first in enumerate(firsts)]
+        log = EventLog(spark)
+        found = find_near_duplicates(documents(spark, rows), 3, 0.85)
+        assert_rows(found.select("doc_id", "component_id"), enumerate(firsts))
+        n_shuffled.append(log.total("Shuffle Write Metrics", "Shuffle Bytes Written"))
+        assert n_pairs[-1] < n_pages
+    assert n_shuffled[1] < 2.2 * n_shuffled[0] and n_shuffled[2] < 2.2 * n_shuffled[1]
+
+
+def test_cutting_up_a_crowd_of_uneven_pages_loses_no_link(spark):
+    chance, rows = random.Random(2), []
+    for n in range(400):
+        template = [f"shared{k}" for k in range(100) if chance.random() > 0.02]
+        own = [f"site{n // 4}w{k}" for k in chance.sample(range(30), chance.randint(8, 25))]
+        rows.append((n, " ".join(template + own)))
+    expected = by_brute_force(rows, 1, 85)
+    assert 100 < sum(kept for *_, kept in expected) < 350
+    assert_rows(find_near_duplicates(documents(spark, rows), 1, 0.85, block_size=8), expected)
+
+
+def test_intersection_sizes_add_up_over_several_products(monkeypatch):
+    monkeypatch.setattr(sketches, "_MARKS_AT_ONCE", 30)
+    sets = ShingleSets.of(pa.array([numbered("w", 0, 40), numbered("w", 25, 60), None, numbered("w", 0, 99)]), 1)
+    assert sets.intersection_sizes(np.array([0, 2]), np.array([1, 3])).tolist() == [[15, 40], [0, 0]]
+
+
 def test_exactly_one_row_of_a_group_stays(spark):
     chance = random.Random(1)
     text, other = prose(chance, 200), prose(chance, 200)
