@@ -31,20 +31,17 @@ _REPEAT_WINDOW = 5
 _BUCKET_GROWTH = 1.02
 _LEAST_VALUE = 1e-4
 
-# The ratios of a text this short vary twice as much as those of a long one, so its limits are wider.
-_NOISY_WORDS = 20
-
 
 @dataclass(frozen=True)
 class Rule:
     """A signal that must not be unusually high, nor unusually low if it is `two_sided`.
 
-    `min_spread` stands in for the distance between the quartiles where most documents have the same value.
+    Its spread in a group is the distance between its quartiles. Only where these coincide is it `flat_spread`.
     """
 
     name: str
     signal: str
-    min_spread: float
+    flat_spread: float
     two_sided: bool = False
 
 
@@ -55,6 +52,8 @@ RULES = (
     Rule("duplicate_lines", "n_dup_lines / n_lines", 0.12),
     Rule("stutter", "n_stutters / n_words", 0.05),
 )
+# Sketched like the signals, but never judged.
+_LENGTH = Rule("", "n_words", 0)
 
 
 def apply_quality_rules(
@@ -68,6 +67,8 @@ def apply_quality_rules(
     """Add the counts of `measure_quality`, the names of the `broken_rules`, and the verdict `kept`.
 
     A rule is broken `reach` times the spread beyond a quartile of the document's group; see `quartiles_by`.
+    The ratios of a text that is shorter than its group's median vary more, by the root of how many times shorter
+    it is, and its margins widen by as much. A very long text is counted whole, at some dozen times its bytes in memory.
     A null or blank text fails the base rule and breaks no other. A null in `by` is a group of its own.
     Repeated rows all count and get the same verdict. Without `keep_text`, no text is staged or returned.
     An empty table gives no rows. An input column with the name of an added one is replaced.
@@ -78,15 +79,15 @@ def apply_quality_rules(
     def limit(rule: Rule, value: str) -> str:
         return f"max(if(rule = '{rule.name}', {value}, NULL))"
 
-    limits, verdicts = {}, []
+    limits, verdicts = {"usual_words": limit(_LENGTH, "median")}, []
     for n, rule in enumerate(rules):
-        spread = f"greatest(high - low, {double(rule.min_spread)})"
+        spread = f"if(high > low, high - low, {double(rule.flat_spread)})"
         limits |= {f"low{n}": limit(rule, "low"), f"high{n}": limit(rule, "high"), f"spread{n}": limit(rule, spread)}
-        margin = f"{double(reach)} * spread{n} * sqrt(1 + {_NOISY_WORDS} / greatest(doc.n_words, 1))"
+        margin = f"{double(reach)} * spread{n} * sqrt(greatest(1, usual_words / greatest(doc.n_words, 1)))"
         too_low = f" OR signals[{n}] < low{n} - {margin}" if rule.two_sided else ""
         verdicts.append(f"if(signals[{n}] > high{n} + {margin}{too_low}, '{rule.name}', NULL)")
 
-    thresholds = quartiles_by(measured, by, rules, min_docs).groupBy("group").agg(*named(**limits))
+    thresholds = quartiles_by(measured, by, [*rules, _LENGTH], min_docs).groupBy("group").agg(*named(**limits))
     facts = measured.drop("broken_rules", "kept").selectExpr(
         "struct(*) AS doc", f"{group_key(by)} AS group", f"if(n_words > 0, {_signals(rules)}, NULL) AS signals"
     )
@@ -137,7 +138,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
 
 def quartiles_by(measured: DataFrame, by: Sequence[str], rules: Sequence[Rule], min_docs: int) -> DataFrame:
-    """The quartiles `low` and `high`, within 1%, for each `group` and `rule`, over all documents with a word.
+    """The quartiles `low`, `median` and `high`, within 1%, for each `group` and `rule`, over all documents with a word.
 
     A group of fewer than `min_docs` documents takes them from the merged sketches of all groups that agree
     with it but for the last column of `by`, and so on up to the whole table.
@@ -158,6 +159,7 @@ def quartiles_by(measured: DataFrame, by: Sequence[str], rules: Sequence[Rule],
     def quantile(share: float) -> str:
         return f"pow({double(_BUCKET_GROWTH)}, min(if(so_far >= {share} * n_docs, bucket, NULL)) - 0.5D)"
 
+    found = f"named_struct('low', {quantile(0.25)}, 'median', {quantile(0.5)}, 'high', {quantile(0.75)})"
     quartiles = materialize(
         sketches.selectExpr(f"explode(array({', '.join(scopes)})) AS scope", "scope0", "rule", "bucket", "n")
         .groupBy("scope", "scope0", "rule", "bucket")
@@ -169,7 +171,7 @@ def quartiles_by(measured: DataFrame, by: Sequence[str], rules: Sequence[Rule],
         )
         .where(f"n_docs >= {min_docs} OR scope = scope0")
         .groupBy("scope", "rule")
-        .agg(*named(found=f"named_struct('low', {quantile(0.25)}, 'high', {quantile(0.75)})"))
+        .agg(*named(found=found))
     )
 
     def with_scope(groups: DataFrame, scope: str) -> DataFrame:

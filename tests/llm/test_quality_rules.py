@@ -6,7 +6,7 @@ import pytest
 
 from ordinal.llm import queries
 from ordinal.llm.joins import group_key
-from ordinal.llm.quality_rules import Rule, apply_quality_rules, quartiles_by
+from ordinal.llm.quality_rules import RULES, Rule, apply_quality_rules, quartiles_by
 from ordinal.sources.tables import load_table
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -31,6 +31,31 @@ def base_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_verdicts(rows):
+    """Whether each row of id, text, language and source is kept, from sorted lists of its group's bucketed signals."""
+
+    def signals(text):
+        words, (n, chars, symbols, n_dup_lines, *_) = words_of(text), base_counts(text)
+        n_lines, n_stutters = sum(map(bool, map(words_of, text.split("\n")))), sum(map(str.__eq__, words, words[1:]))
+        return chars / n, symbols / n, sum(map(str.isupper, text)) / chars, n_dup_lines / n_lines, n_stutters / n, n
+
+    worded = [row for row in rows if words_of(row[1])]
+    values = np.maximum([signals(row[1]) for row in worded], 1e-4)
+    bucketed = 1.02 ** (np.ceil(np.log(values) / np.log(1.02)) - 0.5)
+    for _, text, *group in rows:
+        if base_counts(text)[-1]:
+            yield False
+            continue
+        scopes = (bucketed[[[*row[2 : 2 + depth]] == group[:depth] for row in worded]] for depth in (2, 1))
+        peers = next((scope for scope in scopes if len(scope) >= 50), bucketed)
+        (low, median, high), own = np.quantile(peers, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf"), signals(text)
+        reach = 3 * max(1, median[-1] / own[-1]) ** 0.5
+        yield all(
+            max(own[n] - high[n], (low[n] - own[n]) * rule.two_sided) <= reach * (high[n] - low[n] or rule.flat_spread)
+            for n, rule in enumerate(RULES)
+        )
+
+
 def test_counts_of_odd_and_repetitive_texts(spark):
     chance = random.Random(0)
     pieces = ["a ", "b ", "a ", "b ", "C\n", "\n", " \n", "#É\t"]
@@ -71,6 +96,15 @@ def test_thresholds_follow_language_and_source(spark, tiny_tasks):
     ]
 
 
+def test_a_tight_group_rejects_what_a_wide_group_keeps(spark):
+    words = prose(random.Random(2), 1_000)
+    # Symbols in a thousand words. Both groups have the same upper quartile, and spreads far below `flat_spread`.
+    groups = {"tight": [8, 9, 10] * 20 + [25], "wide": [0, 5, 10] * 20 + [25]}
+    rows = [(n, words.replace(" ", "* ", n), "xa", source) for source, counts in groups.items() for n in counts]
+    rejected = apply_quality_rules(documents(spark, rows)).where("NOT kept").collect()
+    assert [(row.source, row.doc_id, *row.broken_rules) for row in rejected] == [("tight", 25, "symbols")]
+
+
 def test_sketched_quartiles_are_within_one_percent(spark):
     chance = np.random.default_rng(0)
     values = {"large": chance.lognormal(size=3_000), "other": 50 + chance.random(500), "small": np.ones(3)}
@@ -90,5 +124,6 @@ def test_query_keeps_clean_documents_and_rejects_junk(spark, dataset):
     rows = queries.quality_rules(spark, dataset).join(docs, "doc_id").join(labels, "doc_id", "left").collect()
     assert len(rows) == docs.count()
     assert all(tuple(row[name] for name in BASE) == base_counts(row.text) for row in rows)
+    assert [row.kept for row in rows] == [*plain_verdicts([(0, row.text, row.lang, row.source) for row in rows])]
     assert np.mean([row.kept for row in rows if row.quality == 1 and not row.base_failed]) > 0.99
     assert np.mean([row.kept for row in rows if row.quality == 0]) < 0.03
