@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -51,24 +52,24 @@ def train_language_id(
     docs: DataFrame,
     label: str = "lang",
     max_examples: int = 20_000,
-    example_bytes: int = 1_024,
     hidden: int = 16,
     n_steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a network on at most `max_examples` distinct texts, about equally many for each language.
 
-    From each, one excerpt of at most `example_bytes` is taken at a place given by its hash, so the sample has
-    a fixed bound. Rows without a label or a letter are ignored; with none left, the model knows no language.
+    The executors draw the stretches for all `n_steps` from anywhere in the whole texts, and only those are collected.
+    Rows without a label or a letter are ignored; with none left, the model knows no language.
     The result depends on the texts and labels alone, not on their order or partitioning.
     """
-    sample = _sample(docs, label, max_examples, example_bytes)
+    sample = _sample(docs, label, max_examples, n_steps * _STRETCHES_PER_STEP, seed)
     languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
     if not len(languages):
         return LanguageModel((), None)
     chance = np.random.default_rng(seed)
     network = BiGru.random(len(languages), hidden, chance)
-    batches = _training_batches(Texts.of(sample["excerpt"].combine_chunks()), labels, chance)
+    stretches = sample["stretches"].combine_chunks()
+    batches = _training_batches(Texts.of(stretches.flatten()), labels[stretches.value_parent_indices()], chance)
     network.train(batches, np.linspace(0.04, 0.001, n_steps, dtype=np.float32))
     return LanguageModel(tuple(languages), network)
 
@@ -78,6 +79,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, as are all texts if the model knows no language.
     A tie goes to the language that sorts first. Every row is judged by its text alone.
+    A text of any length is read whole, at a few times its bytes in a task's memory.
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED])
@@ -92,7 +94,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return add_columns(docs, "lang_pred string, score double", predict, "text", F.expr(_HAS_LETTER))
 
 
-def _sample(docs: DataFrame, label: str, max_examples: int, example_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, label: str, max_examples: int, n_stretches: int, seed: int) -> pa.Table:
     labelled = docs.where(f"{quote(label)} IS NOT NULL AND {_HAS_LETTER}").selectExpr(
         f"string({quote(label)}) AS label", "binary(text) AS bytes", "xxhash64(text) AS draw"
     )
@@ -103,11 +105,14 @@ def _sample(docs: DataFrame, label: str, max_examples: int, example_bytes: int)
     share = F.map_from_arrays(
         F.lit(list(shares)).cast("array<string>"), F.lit(list(shares.values())).cast("array<double>")
     )[F.col("label")]
-    start = f"pmod(xxhash64(draw), greatest(length(bytes) - {example_bytes}, 0) + 1)"
+    n_examples = sum(min(n, max_examples / len(counts)) for _, n in counts)
+    start = f"int(pmod(xxhash64(draw, k, {seed:d}L), greatest(length(bytes) - {_STRETCH}, 0) + 1))"
+    numbers = f"sequence(1, {ceil(n_stretches / max(n_examples, 1))})"
+    stretches = f"transform({numbers}, k -> substring(bytes, {start} + 1, {_STRETCH})) AS stretches"
     return (
         labelled.withColumn("priority", F.expr(f"shiftrightunsigned(draw, 11) / {2**53}D") / share)
         .where("priority < 1")
-        .selectExpr("priority", "label", f"substring(bytes, int({start}) + 1, {example_bytes}) AS excerpt")
+        .selectExpr("priority", "label", stretches)
         .distinct()
         .orderBy("priority", "label")
         .limit(max_examples)
@@ -116,16 +121,16 @@ def _sample(docs: DataFrame, label: str, max_examples: int, example_bytes: int)
 
 
 def _training_batches(
-    excerpts: Texts, labels: np.ndarray, chance: np.random.Generator
+    stretches: Texts, labels: np.ndarray, chance: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Random stretches without end. One in four is cut short, as the last stretch of a text is."""
     while True:
-        chosen = chance.integers(len(excerpts), size=_STRETCHES_PER_STEP)
-        first, end = excerpts.bounds[chosen], excerpts.bounds[chosen + 1]
+        chosen = chance.integers(len(stretches), size=_STRETCHES_PER_STEP)
+        first, end = stretches.bounds[chosen], stretches.bounds[chosen + 1]
         size = np.where(chance.random(len(chosen)) < 0.25, chance.integers(4, _STRETCH // 2, len(chosen)), _STRETCH)
         size = np.minimum(size, end - first)
         starts = chance.integers(first, end - size, endpoint=True)
-        yield _symbols(excerpts, starts, starts + size), labels[chosen]
+        yield _symbols(stretches, starts, starts + size), labels[chosen]
 
 
 def _symbols(texts: Texts, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

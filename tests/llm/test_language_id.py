@@ -48,6 +48,43 @@ def test_each_position_sees_both_sides_and_no_padding():
     np.testing.assert_allclose(padded[:, :, 0], [*labels[:, :, 0], [0, 0], [0, 0]], atol=1e-6)
 
 
+def plain_states(network, direction, stretch):
+    """One direction's state after each byte, one byte at a time."""
+    state = np.zeros(network.candidate_weights.shape[-1])
+    for symbol in (257 * direction + byte for byte in stretch):
+        sums = network.gate_inputs[:, symbol] + state @ network.gate_weights[:, direction]
+        update, reset = 1 / (1 + np.exp(-2 * sums))
+        candidate = np.tanh(network.candidate_inputs[symbol] + (reset * state) @ network.candidate_weights[direction])
+        state = (1 - update) * state + update * candidate
+        yield state
+
+
+def plain_probabilities(network, text):
+    data, found = text.encode(), []
+    for stretch in (data[start : start + 128] for start in range(0, len(data), 128)):
+        for states in zip(plain_states(network, 0, stretch), [*plain_states(network, 1, stretch[::-1])][::-1]):
+            odds = np.exp(sum(map(np.matmul, network.output_weights, states)) + network.output_bias[:, 0])
+            found.append(odds / odds.sum())
+    return np.mean(found, axis=0)
+
+
+def test_predictions_match_a_plain_network(spark, model):
+    chance = random.Random(3)
+    texts = [prose(chance, n_words, " ".join(SYLLABLES.values())) for n_words in (1, 5, 17, 18, 40, 300)]
+    for row in identify_language(documents(spark, enumerate([*texts, "k" * 128, "k" * 129])), model).collect():
+        expected = plain_probabilities(model.network, row.text)
+        assert (row.lang_pred, row.score) == (model.languages[expected.argmax()], pytest.approx(expected.max(), 1e-4))
+
+
+def test_training_sees_every_part_of_a_long_text(spark):
+    # Each made-up language has a single text, which changes its letters every 10,000 bytes.
+    parts = {"xa": ["ab ", "cd ", "ef ", "gh "], "xb": ["mn ", "op ", "qr ", "st "]}
+    texts = [(0, "".join(word * 3_333 for word in words), lang) for lang, words in parts.items()]
+    model = train_language_id(documents(spark, texts), n_steps=25)
+    pooled = model.probabilities(Texts.of(pa.array([word * 9 for words in parts.values() for word in words])))
+    assert (pooled[:4, 0] > 0.9).all() and (pooled[4:, 1] > 0.9).all()
+
+
 def test_the_whole_text_is_pooled(model):
     chance = random.Random(1)
     start, rest = prose(chance, 1_000, SYLLABLES["xa"]), prose(chance, 2_000, SYLLABLES["xb"])
