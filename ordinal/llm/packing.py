@@ -25,7 +25,7 @@ from ordinal.functions.sql import named
 from ordinal.llm.batches import map_slices, unused_name
 from ordinal.llm.text import binary_array, bounds_of, owners, ranges
 from ordinal.llm.word_cache import SLICE_BYTES, WordCache
-from ordinal.plans.staging import materialize
+from ordinal.plans.staging import materialize, materialize_with
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "item bigint, bin bigint, offset bigint, group bigint, residual bigint"
@@ -42,7 +42,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     One row per piece: `doc_id`, `piece` from 0, `start` (the document's ids before it), `length`, and `ids` as
     little-endian unsigned 32-bit numbers. All pieces but a document's first are full. A null or empty text is
     the end id alone, the spelling of a special token is ordinary text, and rows with a repeated or null id are
-    documents of their own.
+    documents of their own. A text of any length is encoded whole, at about 30 times its bytes in a task's memory.
     An empty table gives no rows, and extra columns are ignored.
     """
     tokenizer = _FileTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -79,8 +79,8 @@ def pack_best_fit(
 
     n_groups = max(1, ceil(items.where(fits).count() / group_size))
     group = f"pmod(xxhash64({item}), {n_groups}) AS group"
-    loads = items.where(fits).selectExpr(f"{item} AS item", "bigint(length) AS length", group)
-    places = _place(loads, n_groups, capacity, ceil(nearly_full * capacity), max(1, group_size // _FAN_IN))
+    loads = items.where(fits).selectExpr(f"{item} AS item", "bigint(length) AS length", group, "0L AS part")
+    places = _place(loads, n_groups, capacity, ceil(nearly_full * capacity), group_size)
     return items.join(places.toDF(item, "sequence_id", "offset"), item, "left").drop(item)
 
 
@@ -123,27 +123,28 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], l
     return bins, offsets, fills
 
 
-def _place(loads: DataFrame, n_groups: int, capacity: int, full: int, max_residuals: int) -> DataFrame:
+def _place(loads: DataFrame, n_groups: int, capacity: int, full: int, group_size: int) -> DataFrame:
     """Each item's final bin and offset. A bin has the number of its first item."""
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("item", "ascending")])
         bins, offsets, fills = map(np.array, best_fit(group["length"].to_numpy().tolist(), capacity))
         first_items = np.unique(bins, return_index=True)[1]
-        # Only the emptiest bins go up, so that no level's group outgrows those of the first.
-        emptiest = np.argsort(fills, kind="stable")[: min(max_residuals, np.count_nonzero(fills < full))]
         residual = np.zeros(len(bins), np.int64)
-        residual[first_items[emptiest]] = fills[emptiest]
+        residual[first_items] = fills * (fills < full)
         columns = [group["item"], group["item"].take(first_items[bins]), offsets, group["group"], residual]
         return pa.table(columns, names=["item", "bin", "offset", "group", "residual"])
 
-    placed = loads.groupBy("group").applyInArrow(pack, _PLACES)
+    placed = loads.groupBy("group", "part").applyInArrow(pack, _PLACES)
     if n_groups == 1:
         return placed.select("item", "bin", "offset")
 
-    placed = materialize(placed)
-    residuals = placed.where("residual > 0").selectExpr("item", "residual AS length", f"group div {_FAN_IN} AS group")
-    merged = _place(residuals, ceil(n_groups / _FAN_IN), capacity, full, max_residuals).toDF("bin", "parent", "shift")
+    placed, size = materialize_with(placed, n_residuals="count_if(residual > 0)")
+    # Every underfull bin goes up. Where that would outgrow a group, the parent packs them in several parts.
+    n_parts = max(1, ceil(size["n_residuals"] * min(1, _FAN_IN / n_groups) / group_size))
+    parent = named(group=f"group div {_FAN_IN}", part=f"pmod(xxhash64(item, {n_groups}), {n_parts})")
+    residuals = placed.where("residual > 0").select("item", *named(length="residual"), *parent)
+    merged = _place(residuals, ceil(n_groups / _FAN_IN), capacity, full, group_size).toDF("bin", "parent", "shift")
     return placed.join(merged, "bin", "left").selectExpr(
         "item", "coalesce(parent, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
     )

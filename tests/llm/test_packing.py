@@ -40,6 +40,33 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert best_fit([6, 7, 3, 4, 5, 0], 10) == ([0, 1, 1, 0, 2, 0], [0, 0, 7, 6, 0, 10], [10, 10, 5])
 
 
+def plain_best_fit(lengths, capacity):
+    """The lengths in each bin. Of equally full bins, the one that was filled last takes the item."""
+    bins = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [number for number, held in enumerate(bins) if sum(held) + length <= capacity]
+        chosen = bins.pop(max(fitting, key=lambda number: (sum(bins[number]), number))) if fitting else []
+        bins.append([*chosen, length])
+    return sorted(bins)
+
+
+def lengths_by_sequence(rows, capacity):
+    return sorted([row.length for row in parts] for parts in sequences_of(rows, capacity).values())
+
+
+def test_every_item_is_placed_as_by_plain_best_fit(spark):
+    lengths = random.Random(1).choices(range(1, 101), k=600)
+    rows = pack_best_fit(table(spark, zip(lengths), "length int"), 100).collect()
+    assert lengths_by_sequence(rows, 100) == plain_best_fit(lengths, 100)
+
+
+def test_a_tree_of_mostly_underfull_bins_stays_near_one_group(spark):
+    lengths = [70] * 600 + [20] * 300
+    rows = pack_best_fit(table(spark, zip(lengths), "length int"), 100, group_size=32).collect()
+    assert sorted(row.length for row in rows) == sorted(lengths)
+    assert len(sequences_of(rows, 100)) <= 1.02 * len(plain_best_fit(lengths, 100))
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark):
     path, rows = vocabulary_path(queries.PACKING_TOKENIZER), [*odd_rows(), (1, " a" * 63), (2, " a" * 64)]
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, rows), "ids", "length"), path, 2, 64)
