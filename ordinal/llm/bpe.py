@@ -29,6 +29,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, the tokens of each whole `text`, without special tokens.
 
     A null or empty text has no ids. Every row is encoded on its own, so repeated rows stay repeated.
+    A text of any length is encoded whole, at about 30 times its bytes in a task's memory.
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     cache = WordCache(vocabulary.encode)

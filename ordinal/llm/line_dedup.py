@@ -35,6 +35,7 @@ def remove_boilerplate(
 
     Every row is returned, repeated ones too. A null text stays null, and one that is all boilerplate becomes
     empty. All null sites count as one site, and a null id is never the first.
+    A text of any length is handled whole, at a few times its bytes in a task's memory.
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     lines = materialize(_lines(docs, site))

@@ -90,6 +90,7 @@ def score_texts(docs: DataFrame, models: Mapping[str, CountModel], max_common_un
 
     The code length of a text in bits is `-log_prob * log2(10)`. A null or empty text is its end alone. Every row
     is scored by its text alone, whatever its id. An untrained model spreads its probability evenly.
+    A text of any length is scored whole, at about 30 times its bytes in a task's memory.
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     commons = [(model.split, _common_units(model, max_common_units)) for model in models.values()]

@@ -101,7 +101,7 @@ def score_quality(
 
     A text without a word has null evidence and quality 0, and counts as bad for its site. A null host or
     path is one of its own. Repeated rows all count and get the same result. Without `keep_text`, no text is
-    staged or returned.
+    staged or returned. A text of any length is read whole, at about 30 times its bytes in a task's memory.
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
 

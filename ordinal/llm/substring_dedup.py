@@ -47,6 +47,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Every row is returned. A null text stays null and has no words. Rows with equal ids take nothing from each
     other, and a row with a null id is neither earlier nor later than any.
+    A text of any length is parsed whole, at about 30 times the bytes of it and its references in a task's memory.
     An empty table gives no rows. An input column with the name of an added one is replaced.
     """
     if min_words < 1:

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from math import log10
 
 import numpy as np
@@ -30,11 +31,11 @@ def events(text, order):
 
 def plain_ppm(training, order):
     followers = defaultdict(Counter)
-    for text in training:
-        for context, symbol in events(text, order):
-            for dropped in range(order + 1):
-                followers[context[dropped:]][symbol] += 1
+    for (context, symbol), n in Counter(event for text in training for event in events(text, order)).items():
+        for dropped in range(order + 1):
+            followers[context[dropped:]][symbol] += n
 
+    @cache
     def log_prob(context, symbol):
         total, excluded = 0, set()
         for dropped in range(order + 1):
@@ -95,10 +96,12 @@ def test_query(spark, dataset):
     texts = dict(load_table(spark, dataset, "documents").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     by_words, n_training = plain_unigrams(text for doc_id, text in texts.items() if doc_id not in held_out)
+    by_ppm = plain_ppm((text for doc_id, text in texts.items() if doc_id not in held_out), 4)
     rows = queries.lm_scoring(spark, dataset).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, n_training)
         assert (row.base_score, row.n_tokens, row.n_known) == pytest.approx(by_words(texts[row.doc_id]), rel=1e-9)
+        assert row.score == pytest.approx(by_ppm(texts[row.doc_id]), rel=1e-9)
     seen, unseen = (np.median([row.bits_per_byte for row in rows if row.held_out == side]) for side in (False, True))
     assert seen < unseen < 2.6

@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +12,26 @@ import corpus_pipeline
 from ordinal.llm import queries
 from ordinal.llm.word_cache import vocabulary_path
 from ordinal.plans.staging import materialize
-from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
+from ordinal.sources.tables import load_table
+from tests.llm import test_line_dedup, test_minhash_dedup, test_substring_dedup
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    documents,
+    long_text,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
+from tests.llm.test_packing import expected_pieces, lengths_by_sequence, plain_best_fit
+from tests.llm.test_quality_rules import plain_verdicts
+from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
 def empty_tables(dataset, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
+    for name in (f"{table}.parquet" for table in ("documents", "labels", "embeddings", "benchmark", "pages")):
         pq.write_table(pq.read_schema(Path(dataset, name)).empty_table(), folder / name)
     return str(folder)
 
@@ -52,6 +67,40 @@ def test_each_stage_takes_effect(spark):
     assert {row.doc_id: decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces} == texts
 
 
+def plain_pipeline(rows):
+    """The ids and texts that reach the last stage."""
+    rows = list(compress(rows, plain_verdicts(rows)))
+    rows = [(doc_id, text) for doc_id, text, _ in test_line_dedup.by_brute_force(rows, 10, True) if words_of(text)]
+    rows = list(compress(rows, (kept for *_, kept in test_minhash_dedup.by_brute_force(rows, 5, 80))))
+    for (doc_id, text), (_, _, removed, kept) in zip(rows, test_substring_dedup.by_brute_force(rows, 50)):
+        indent, *words = re.split(r"(?<!\S)(?=\S)", text, flags=re.ASCII)
+        if kept:
+            yield doc_id, indent + "".join(np.delete(np.array(words, object), removed))
+
+
+def assert_packed(packed, texts):
+    pieces = list(expected_pieces(texts, vocabulary_path(queries.PACKING_TOKENIZER), 1024))
+    assert_rows(packed.drop("sequence_id", "offset"), pieces)
+    assert lengths_by_sequence(packed.collect(), 1024) == plain_best_fit([piece[3] for piece in pieces], 1024)
+
+
+def test_a_whole_run_matches_five_plain_stages(spark, dataset):
+    folder = str(Path(dataset).with_name("sf0.001"))
+    rows = load_table(spark, folder, "documents").select("doc_id", "text", "lang", "source").collect()
+    assert_packed(corpus_pipeline.run(spark, folder), plain_pipeline(rows))
+
+
+def test_every_stage_works_to_the_end_of_a_very_long_text(spark, tmp_path):
+    chance = random.Random(1)
+    short = [f"{prose(chance, 200)}\nShare this page" for _ in range(12)]
+    passage = " ".join(short[1].split()[:60])
+    rows = [(n, text, "xa", f"site{n}") for n, text in enumerate(short)]
+    rows += [(20, f"{long_text()} {passage}\nShare this page", "xa", "a"), (21, f"{long_text()} ending", "xa", "a")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [(0, short[0]), *((n, short[n].split("\n")[0]) for n in range(1, 12)), (20, f"{long_text()} ")]
+    assert_packed(corpus_pipeline.run(spark, str(tmp_path)), texts)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -61,6 +110,13 @@ def test_each_stage_takes_effect(spark):
         queries.embedding_dedup,
         queries.bpe_round_trip,
         queries.lm_scoring,
+        queries.line_dedup,
+        queries.best_fit_packing,
+        queries.substring_dedup,
+        queries.quality_rules,
+        queries.minhash_dedup,
+        queries.lexical_search,
+        queries.warc_round_trip,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_tables, query):

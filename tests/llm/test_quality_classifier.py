@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from math import exp
 
 import numpy as np
@@ -25,6 +26,37 @@ def text_of(chance, is_good):
     return prose(chance, 60) if is_good else prose(chance, 60).replace(" ", "$$$ ")
 
 
+def plain_strength(families):
+    """By moments: the variance within groups of rates, over that between the groups of one family."""
+    groups = [np.array(group) for family in families for group in family]
+    within = sum(((group - group.mean()) ** 2).sum() for group in groups) / sum(len(group) - 1 for group in groups)
+    excess = weight = 0
+    for family in families:
+        pooled = np.concatenate(family)
+        excess += sum(len(group) * (np.mean(group) - pooled.mean()) ** 2 for group in family)
+        excess -= (len(family) - 1) * within
+        weight += len(pooled) - sum(len(group) ** 2 for group in family) / len(pooled)
+    return max(1, within * weight / excess)
+
+
+def plain_priors(rows, base_rate):
+    """Each row's host and path prior, from the rates of the other rows."""
+    rates = [1 / (1 + exp(-row.evidence) * (1 - base_rate) / base_rate) for row in rows]
+    hosts = defaultdict(lambda: defaultdict(list))
+    for row, rate in zip(rows, rates):
+        hosts[row.source][row.lang].append(rate)
+    host_strength = plain_strength([[sum(paths.values(), []) for paths in hosts.values()]])
+    path_strength = plain_strength([[*paths.values()] for paths in hosts.values()])
+    assert min(host_strength, path_strength) > 1
+
+    overall = (sum(rates) + 2 * base_rate) / (len(rates) + 2)
+    for row in rows:
+        others = [(rate, doc.lang) for doc, rate in zip(rows, rates) if doc is not row and doc.source == row.source]
+        host_prior = (sum(rate for rate, _ in others) + host_strength * overall) / (len(others) + host_strength)
+        nearby = [rate for rate, path in others if path == row.lang]
+        yield host_prior, (sum(nearby) + path_strength * host_prior) / (len(nearby) + path_strength)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -60,6 +92,17 @@ def test_sparse_sites_shrink_and_large_ones_speak_for_themselves(spark, model, t
         assert row.quality == pytest.approx(odds / (1 + odds)) and row.kept == (odds >= 1)
 
 
+def test_every_prior_matches_plain_empirical_bayes(spark, model):
+    chance, rows = random.Random(2), []
+    for host, path in np.ndindex(12, 3):
+        share = 0.1 + 0.04 * host + 0.18 * path
+        rows += [(text_of(chance, chance.random() < share), str(path), str(host)) for _ in range(1 + 7 * host % 23)]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(rows)])
+    scored = score_quality(docs, model, "source", "lang").collect()
+    for row, expected in zip(scored, plain_priors(scored, model.base_rate), strict=True):
+        assert (row.host_prior, row.path_prior) == pytest.approx(expected)
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()), "host", "path", "Quality", "kept", "evidence")
     rows = assert_clashing_columns_survive(score_quality(docs, model, "source", "lang"))
