@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns of the documents, so each result
-can be stored as Parquet and read back as the next stage's input.
+can be stored as Parquet and read back as the next stage's input. No rows give no rows, and a very long text is
+processed whole, at some dozens of times its bytes in a task's memory.
 """
 
 from __future__ import annotations
@@ -40,30 +41,45 @@ def _keeping_columns(stage: Stage) -> Stage:
 
 @_keeping_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and blank texts among them."""
+    """Drop the documents that the quality rules reject, null and blank texts among them.
+
+    A null language or source is a group of its own. Repeated rows all count, and stay or go together.
+    """
     return apply_quality_rules(docs).where("kept")
 
 
 @_keeping_columns
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that many sources share only in its first document. A document that loses all its words goes."""
+    """Leave a line that many sources share only in its first document. A document that loses all its words goes.
+
+    Null texts stay, and null sources count as one. All rows with the smallest id keep the line; a null id never does.
+    """
     return _after_cuts(remove_boilerplate(docs, keep_first=True), "n_lines_removed", docs.columns)
 
 
 @_keeping_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates and of repeated rows, keep the one with the smallest id. Texts without a word all stay."""
+    """Of near duplicates and of repeated rows, keep the one with the smallest id. Texts without a word all stay.
+
+    A null id comes last, and among equal ids a hash of the text decides.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 @_keeping_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a passage of 50 words or more only in its first document. A document that loses all its words goes."""
+    """Leave a passage of 50 words or more only in its first document. A document that loses all its words goes.
+
+    Null texts stay. Rows with equal ids take nothing from each other, and a null id neither takes nor loses anything.
+    """
     return _after_cuts(remove_repeated_passages(docs, min_words=50), "n_removed", docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its ids and its place in a sequence."""
+    """One row for each piece of a document, with its ids and its place in a sequence.
+
+    A null text is the end id alone, repeated rows are packed separately, and equally long pieces go by input order.
+    """
     return pack_best_fit(document_pieces(docs), SEQUENCE_TOKENS)
 
 
