@@ -4,11 +4,11 @@ Documents with equal sets are one node from the start. Nodes that share a band b
 odd sketches weed out most false ones before any text moves, and the rest are confirmed exactly. The pairs of
 a bucket are never listed. They are settled in three steps, which together miss none:
 
-1. Each node is compared with the smallest node of its buckets. That connects nearly every group of copies, in
-   work proportional to its size.
+1. Each node is compared with the first node of its buckets, and in a crowded one also with the smallest. That
+   connects nearly every group of copies, in work proportional to its size.
 2. A bucket in which many nodes are still apart, such as the pages of one template, is cut up by an exact filter on
    their rarest shingles; see `prefix_filter`.
-3. In what still spans several components, all nodes outside the smallest one's are compared with all others in
+3. In what still spans several components, all nodes outside the largest one are compared with all others in
    bounded tiles, each pair only in the first band that it shares. A tile returns no more links than it has nodes.
 """
 
@@ -111,22 +111,23 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_si
     banded = nodes.selectExpr("explode(bands) AS group", "node", "n_shingles")
     # Of the pages of one template, the smallest is the most similar to every other.
     smallest = "min_by(node, shiftleft(n_shingles, 32) + hash(node))"
-    shared = banded.groupBy("group").agg(*named(leader=smallest, size="count(1)")).where("size > 1")
+    leaders = named(first="min(node)", smallest=f"if(count(1) > {_CROWDED_SHARE * block_size}, {smallest}, NULL)")
+    shared = banded.groupBy("group").agg(*leaders, *named(size="count(1)")).where("size > 1")
     members = materialize(attach(banded.drop("n_shingles"), shared.drop("size"), ["group"]))
+    led = members.where("node != first").selectExpr("node", "stack(2, first, smallest) AS root").where("node != root")
 
     candidates = nodes.join(members.select("node").distinct(), "node", "semi")
     candidates = materialize(candidates.selectExpr("node", "first.key AS key", "n_shingles", "sketch", "bands"))
     texts = attach(texts, candidates.select("key", "node"), ["key"])
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
     sketches = candidates.select("node", "sketch")
-    hot_leaders = salt_lookups(members.selectExpr("leader AS root"), ["root"])
+    hot_leaders = salt_lookups(led, ["root"])
 
     def with_both(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
         return hot_leaders.join(pairs.join(lookup, "node"), lookup.toDF("root", "other"))
 
     differing = "aggregate(zip_with(sketch, other, (a, b) -> bit_count(a ^ b)), 0, (n, more) -> n + more)"
-    pairs = members.where("node != leader").selectExpr("node", "leader AS root").distinct()
-    pairs = with_both(pairs, sketches).where(f"{differing} <= {similarity.max_bits}").select("node", "root")
+    pairs = with_both(led.distinct(), sketches).where(f"{differing} <= {similarity.max_bits}").select("node", "root")
     pairs = with_both(pairs, texts).select("text", "other", "node", "root")
     roots = connected_components(map_slices(pairs, LINKS, similarity.confirm_pairs))
 
@@ -150,19 +151,19 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: _Similarity, block_si
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components. Those in the leader's are `settled`, `n_open` not."""
+    """The members of the buckets that span several components. Those in the largest are `settled`, `n_open` not."""
     rooted = members.join(roots, "node", "left")
-    placed = materialize(rooted.selectExpr("group", "node", "coalesce(root, node) AS root", "node = leader AS leads"))
+    placed = materialize(rooted.selectExpr("group", "node", "coalesce(root, node) AS root"))
     # The two nodes of a bucket of two have been compared already.
     mixed = (
         placed.groupBy("group", "root")
-        .agg(*named(n="count(1)", leads="max(leads)"))
+        .agg(*named(n="count(1)"))
         .groupBy("group")
-        .agg(*named(main="max_by(root, leads)", n_members="sum(n)", n_open="sum(if(leads, 0, n))"))
+        .agg(*named(main="max_by(root, n)", n_members="sum(n)", n_open="sum(n) - max(n)"))
         .where("n_open > 0 AND n_members > 2")
     )
     added = named(settled="root = main", band_key="group")
-    return attach(placed, mixed, ["group"]).select("*", *added).drop("leads", "main")
+    return attach(placed, mixed, ["group"]).select("*", *added).drop("main")
 
 
 def _cut_up(members: DataFrame, texts: DataFrame, similarity: _Similarity, block_size: int) -> DataFrame:

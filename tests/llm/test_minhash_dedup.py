@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ordinal.llm import minhash_dedup, queries, sketches
 from ordinal.llm.minhash_dedup import drop_near_duplicates, find_near_duplicates
@@ -85,14 +86,30 @@ def test_links_that_no_leader_sees_are_found_in_tiles(spark):
     assert_rows(find_near_duplicates(documents(spark, rows), 1, 0.85, block_size=30), expected)
 
 
-def test_templated_pages_cost_linear_work_and_lose_no_twin(spark, monkeypatch):
-    n_pairs, n_shuffled = [], []
+@pytest.fixture
+def n_pairs(monkeypatch):
+    """For each run that reaches the tiles, how many pairs are left for them."""
+    counts = []
 
     def measuring(members, *others):
-        n_pairs.append(sum(n * (n - 1) // 2 for _, n in members.groupBy("group").count().collect()))
+        sizes = members.groupBy("group").agg(F.expr("count_if(NOT settled)"), F.expr("count_if(settled)")).collect()
+        counts.append(sum(n_open * (n_open - 1) // 2 + n_open * n_settled for _, n_open, n_settled in sizes))
         return tile_groups(members, *others)
 
     monkeypatch.setattr(minhash_dedup, "tile_groups", measuring)
+    return counts
+
+
+def test_a_few_cut_copies_do_not_leave_a_large_group_to_the_tiles(spark, n_pairs):
+    rows = [(n, f"{numbered('w', 0, 200)} end{n}") for n in range(1_500)]
+    rows += [(2_000 + n, numbered("w", 4 * n, 4 * n + 164)) for n in range(10)]
+    found = find_near_duplicates(documents(spark, rows), 1, 0.85)
+    assert_rows(found.groupBy("component_id").count(), [(0, 1_500), (2_000, 10)])
+    assert sum(n_pairs) < 1_500**2 / 2
+
+
+def test_templated_pages_cost_linear_work_and_lose_no_twin(spark, n_pairs):
+    n_shuffled = []
     for n_pages in (2_000, 4_000, 8_000):
         # Pages are 0.80 alike, but every hundredth differs in only one word from the page before it.
         firsts = [n - (n % 100 == 99) for n in range(n_pages)]
