@@ -25,7 +25,7 @@ from ordinal.llm.text import list_array
 from ordinal.operators.aggregates import Position, Total
 from ordinal.operators.scan import scan
 from ordinal.plans.sizing import shuffle_partitions
-from ordinal.plans.staging import materialize, materialize_with, store
+from ordinal.plans.staging import materialize, materialize_with
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -66,12 +66,12 @@ class Manifest:
         return proven.select(*(f"entry.{name}" for name in quoted(kept)), *added.values()).toDF(*kept, *added)
 
     def write(self, output: str) -> None:
-        """Store the manifest as tables under `output`, in place of an earlier or unfinished one."""
+        """Store the manifest as tables under `output`, which must not hold one yet. `head` comes last."""
         for name in _TABLES:
-            store(getattr(self, name), output, name)
+            getattr(self, name).write.parquet(f"{output}/{name}")
         head = [(self.layout.arity, self.layout.block_levels, self.n_tiers, self.n_top_tiers, self.root)]
         schema = "arity int, block_levels int, n_tiers int, n_top_tiers int, root string"
-        store(self.leaves.sparkSession.createDataFrame(head, schema).coalesce(1), output, "head")
+        self.leaves.sparkSession.createDataFrame(head, schema).coalesce(1).write.parquet(f"{output}/head")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Manifest:

@@ -32,7 +32,7 @@ from ordinal.llm.batches import SLICE_BYTES, slices_of, unused_name
 from ordinal.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record, parse_record, split_members
 from ordinal.plans.sizing import shuffle_partitions
 from ordinal.plans.skew import lookup_join
-from ordinal.plans.staging import matching_paths, materialize, qualified_path, store
+from ordinal.plans.staging import matching_paths, materialize, qualified_path
 
 _HEAD = "record_id string, record_type string, page_id bigint, url string, payload_digest string, original_id string"
 INDEX = f"file string, offset bigint, length bigint, {_HEAD}"
@@ -53,7 +53,7 @@ def write_warc(
     times the bytes of its longest page. An empty table gives an empty index, and extra columns are ignored.
 
     A file gets its name, a digest of its content, only when it is whole, so a retried task leaves no second copy.
-    A rerun replaces the index; files that it no longer lists are left where they are.
+    An archive is never changed: an `output` that has an index already is refused.
     """
     if date.tzinfo is None:
         raise ValueError("the date needs a time zone")
@@ -61,7 +61,8 @@ def write_warc(
     payloads = pages.selectExpr("binary(coalesce(html, '')) AS payload", "bigint(page_id) AS page_id", "url")
     payloads = payloads.select("*", *named(payload_bytes="length(payload)", payload_digest="sha2(payload, 256)"))
     write = partial(_write_files, qualified_path(pages.sparkSession, f"{output}/records"), stamp, file_bytes)
-    return store(_map_rows(_planned_records(payloads, stamp, min_revisit_bytes), INDEX, write), output, "index")
+    _map_rows(_planned_records(payloads, stamp, min_revisit_bytes), INDEX, write).write.parquet(f"{output}/index")
+    return pages.sparkSession.read.schema(INDEX).parquet(f"{output}/index")
 
 
 def index_warc(spark: SparkSession, pattern: str) -> DataFrame:

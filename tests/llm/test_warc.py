@@ -93,9 +93,10 @@ def test_near_ranges_share_a_read_of_bounded_length():
 
 def test_a_rerun_writes_the_same_files_and_damage_fails_only_its_own_record(spark, pages, tmp_path):
     rows = table(spark, pages[:6], PAGES)
-    files = {entry.file for entry in write_warc(rows, str(tmp_path), DATE).collect()}
-    index = write_warc(rows, str(tmp_path), DATE)
-    assert {entry.file for entry in index.collect()} == files
+    earlier, index = (write_warc(rows, str(tmp_path / name), DATE) for name in ("first", "second"))
+    assert {Path(entry.file).name for entry in index.collect()} == {Path(old.file).name for old in earlier.collect()}
+    with pytest.raises(Exception, match="already exists"):
+        write_warc(rows, str(tmp_path / "first"), DATE)
 
     # Deliberately corrupted for the test.
     broken = index.where("page_id = 2").first()
