@@ -61,7 +61,8 @@ def _divided(triangles: list[np.ndarray], block: np.ndarray) -> np.ndarray:
 
 
 def _reduce_to_triangle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"vals": _as_lists(_triangle(width, batches))})
+    triangle = _triangle(width, batches)
+    yield pa.record_batch({"vals": _as_lists(triangle[triangle.any(axis=1)])})
 
 
 def _triangle(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -30,7 +30,7 @@ def test_commands(spark, dataset, tmp_path, commands, written):
         def __missing__(self, name):
             vector = spark.range(50).selectExpr("id AS i", "0.5D AS x")
             (vector if name == "vector" else load_table(spark, dataset, name)).write.parquet(f"{tmp_path}/{name}")
-            return tmp_path / name
+            return self.setdefault(name, tmp_path / name)
 
     folders = Folders(out=tmp_path / "out")
     for command in commands:
