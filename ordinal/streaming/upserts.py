@@ -12,7 +12,6 @@ from ordinal.plans.staging import matching_paths, store
 from ordinal.streaming.job import StreamJob
 
 _COLUMNS = "idx bigint, series_id bigint, val bigint, is_deleted boolean, changed_at timestamp_ntz, change_id bigint"
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _PARTITIONS = "batch bigint, part bigint"
 _MAX_BROADCAST_PARTS = 1 << 21
 
@@ -73,9 +72,11 @@ class UpsertSequence(StreamJob):
         return max((int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers), default=-1)
 
     def _copies(self, last_batch: int) -> DataFrame:
-        """The `part` and `batch` of each file, none of which is opened."""
-        files = self.spark.read.format("binaryFile").schema(f"{_FILES}, {_PARTITIONS}").load(self._path)
-        return files.where(f"batch <= {last_batch}").select("part", "batch")
+        """The `part` and `batch` of each file, none of which is opened. A table without rows has no files."""
+        files = self.spark.read.format("binaryFile").load(self._path)
+        if "part" not in files.columns:
+            files = self.spark.createDataFrame([], _PARTITIONS)
+        return files.where(f"batch <= {last_batch}").select(*named(part="bigint(part)", batch="bigint(batch)"))
 
     def _newest(self, last_batch: int) -> DataFrame:
         return self._copies(last_batch).groupBy("part").agg(*named(batch="max(batch)"))

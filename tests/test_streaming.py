@@ -164,6 +164,14 @@ def test_changes_are_merged_into_the_ranges_that_they_touch(spark, configure, tm
     assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 100
 
 
+def test_a_sequence_can_start_empty(spark, tmp_path):
+    job = UpsertSequence(spark, str(tmp_path)).load(table(spark, [], SCHEMAS["int_sequence"]))
+    job.absorb(changes_of(spark), 0)
+    assert_rows(job.result(), [])
+    job.absorb(changes_of(spark, 1, 2**62), 1)
+    assert_rows(job.result(), [(1, 2, -1), (2**62, 2, -(2**62))])
+
+
 def test_one_far_position_leaves_every_stored_range_bounded(spark, tmp_path):
     positions = spark.range(DEFAULT_ROWS_PER_TASK + 5).union(spark.range(10**12, 10**12 + 1))
     UpsertSequence(spark, str(tmp_path)).load(positions.selectExpr("id idx", "1 series_id", "0 val"))
