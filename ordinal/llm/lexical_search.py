@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from ordinal.functions.numbers import WIDE_INTEGER
 from ordinal.functions.sql import named
 from ordinal.llm.batches import map_slices, slices_of
-from ordinal.llm.text import Texts, binary_array, bounds_of, owners, ranges
+from ordinal.llm.text import Texts, binary_array, owners, ranges
 from ordinal.operators.scan import prefix_sum
 from ordinal.plans.sizing import shuffle_partitions
 from ordinal.plans.staging import LoopStages, materialize, materialize_with, temporary_stages
