@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from ordinal.plans.ordering import Order, sort_keys
 from ordinal.plans.ranges import RANGE, Ranges, plan_ranges
 from ordinal.plans.staging import materialize
 
+# The lower 33 bits of this id count the rows of a partition.
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 class Scan:
     """Aggregates summarised over the ranges of a table, ready to be run along its rows.
@@ -33,10 +37,11 @@ class Scan:
     def __init__(self, df: DataFrame, ranges: Ranges, /, **aggregates: Aggregate) -> None:
         self.ranges = ranges
         self.aggregates = aggregates
-        at_risk = self._summarise(df)
+        self._source, self._labelled = df, ranges.label(df)
+        at_risk = self._summarise(self._labelled)
         if at_risk:
             self.aggregates |= {name: replace(aggregates[name], widened=True) for name in at_risk}
-            self._summarise(df)
+            self._summarise(self._labelled)
 
     def running(self, name: str) -> list[Any]:
         """An aggregate over all rows before each slot and, last, over the whole table. None if there are none."""
@@ -51,7 +56,7 @@ class Scan:
         `df` is the summarised table, or any table with the same summaries, such as one in which rows
         with equal keys were added up. Rows that come from `Ranges.distribute` are not shuffled again.
         """
-        rows = df if RANGE in df.columns else self.ranges.distribute(df)
+        rows = df if RANGE in df.columns else self.ranges.distribute(self._labelled if df is self._source else df)
         return self.add_carries(_within_ranges(rows, self.ranges, self.aggregates), df.columns)
 
     def add_carries(self, partial: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,6 +107,24 @@ def scan(df: DataFrame, order: Order = "idx", by: Sequence[str] = (), **aggregat
     return Scan(df, plan_ranges(df, order, by), **aggregates).apply(df)
 
 
+def number_rows(df: DataFrame, order: Order, into: str) -> DataFrame:
+    """Add each row's position in a unique `order`. The result is in order within and across its partitions.
+
+    This is the scan of a `Position` alone, which needs no window: the rows of a range are counted as they
+    leave its sort, in the same generated code and without being buffered again.
+    """
+    ranges = plan_ranges(df, order)
+    labelled = ranges.label(df)
+    sizes = dict(labelled.groupBy(RANGE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(ranges.count)), initial=0)
+    position = f"{constant_array(starts, 'bigint')}[{RANGE}] + {_PLACE_IN_PARTITION}"
+    return (
+        labelled.repartitionById(ranges.count, RANGE)
+        .sortWithinPartitions(*(key.column for key in ranges.order))
+        .selectExpr(*quoted(name for name in df.columns if name != into), f"{position} AS {quote(into)}")
+    )
+
+
 def scan_further(rows: DataFrame, ranges: Ranges, /, **aggregates: Aggregate) -> DataFrame:
     """Add aggregates over the output of an earlier scan, whose rows still lie in their `ranges`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordinal.functions.numbers import never_wrapping
 from ordinal.functions.sql import as_column, named, quote, quoted
 from ordinal.operators.aggregates import Count, Position, Sum
-from ordinal.operators.scan import scan
+from ordinal.operators.scan import number_rows, scan
 from ordinal.plans.ordering import Order
 from ordinal.plans.skew import lookup_join
 from ordinal.plans.staging import materialize
@@ -19,7 +19,7 @@ from ordinal.plans.staging import materialize
 
 def to_sequence(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Give each row its position `idx` in a unique `order`, from 0 without gaps."""
-    return scan(df, order, by, idx=Position())
+    return scan(df, order, by, idx=Position()) if by else number_rows(df, order, "idx")
 
 
 def length(seq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
