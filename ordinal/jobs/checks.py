@@ -1,25 +1,68 @@
-"""Check each row of a stored sequence against the one before it, without sorting or shuffling the sequence.
+"""Check each row of a sequence against the one before it, without sorting or shuffling the sequence.
 
-A table that was written in order is read in runs of consecutive positions. Rows are checked inside their
-run, and only the two ends of each run are shuffled, to meet their neighbours. In any other row order the
-runs are short and more rows are shuffled, but the verdict is the same.
+Rows are checked inside runs of consecutive positions, and only the two ends of each run travel to meet their
+neighbours. `StepCheck` does this on the way from a scan to storage, and `first_fault` for a table that is stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import MAX_PREC, localcontext
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from ordinal.functions.sql import named, quote, quoted
+from ordinal.operators.aggregates import Frames
+from ordinal.plans.ranges import Ranges
+
+
+class StepCheck:
+    """Checks, in the pass that writes them, that each `running_sum` is that at the `idx` before plus its `val`."""
+
+    _MARKS = ("_opens", "_closes", "_is_right")
+
+    def __init__(self, ranges: Ranges) -> None:
+        self._window = Frames(ranges).ordered
+        self._observation = Observation()
+
+    def mark(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Some `columns` of rows that still lie in their ranges, with marks that tell how each follows its neighbour."""
+        over = self._window
+        return rows.selectExpr(
+            *quoted(columns),
+            f"lag(false, 1, true) {over} AS _opens",
+            f"lead(false, 1, true) {over} AS _closes",
+            f"idx = lag(idx) {over} + 1 AND running_sum = lag(running_sum) {over} + val AS _is_right",
+        )
+
+    def watch(self, marked: DataFrame) -> DataFrame:
+        """The rows without their marks. The first action on them gathers the findings, two rows for each range."""
+        findings = named(
+            n_rows="count(1)",
+            first_wrong="min(if(_opens OR _is_right, NULL, idx))",
+            firsts="collect_list(if(_opens, struct(idx, val, running_sum), NULL))",
+            lasts="collect_list(if(_closes, struct(idx, running_sum), NULL))",
+        )
+        return marked.observe(self._observation, *findings).drop(*self._MARKS)
+
+    def result(self) -> tuple[int, int | None]:
+        """After that action: the number of rows, and the least position at which a step is wrong, or None."""
+        found = self._observation.get
+        faults = [] if found["first_wrong"] is None else [found["first_wrong"]]
+        with localcontext(prec=MAX_PREC):
+            for first, (idx, total) in zip(sorted(found["firsts"]), [(-1, 0), *sorted(found["lasts"])]):
+                if (first.idx, first.running_sum) != (idx + 1, total + first.val):
+                    faults.append(first.idx)
+        return found["n_rows"], min(faults, default=None)
 
 
 def first_fault(seq: DataFrame, column: str, is_right: str) -> int | None:
     """The least position that is repeated, follows a gap or breaks a rule, or None. Positions must start at 0.
 
     `is_right` is an SQL condition over a row and `before`, the value of `column` one position earlier.
+    Unless the table was written in order, its runs are short and more rows are shuffled, but the answer is the same.
     """
 
     def mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

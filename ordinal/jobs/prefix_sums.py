@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordinal.jobs.checks import first_fault
+from ordinal.jobs.checks import StepCheck, first_fault
 from ordinal.jobs.errors import CheckFailed
 from ordinal.operators.aggregates import Position, Sum
 from ordinal.operators.changes import running_totals, update_running_totals
@@ -29,22 +29,28 @@ def prefix_sum_files(spark: SparkSession, source: str, output: str) -> DataFrame
     store(lines.where("val IS NULL").drop("val"), output, "quarantine")
 
     numbers = lines.where("val IS NOT NULL")
-    summing = Scan(numbers, plan_ranges(numbers, ["file_id", "line_no"]), idx=Position(), running_sum=Sum("val"))
+    n_numbers = numbers.count()
+    ranges = plan_ranges(numbers, ["file_id", "line_no"], known_rows=n_numbers)
+    summed = Scan(numbers, ranges, idx=Position(), running_sum=Sum("val")).apply(ranges.distribute(numbers))
+    check = StepCheck(ranges)
     # Both outputs come from the one shuffle, whose rows are kept in their order meanwhile.
-    with cached(summing.apply(numbers).select("idx", "file_id", "val", "running_sum")) as in_order:
-        sums = store(in_order, output, "sums")
-        check_running_sums(sums, summing.total("idx") or 0)
+    with cached(check.mark(summed, "idx", "file_id", "val", "running_sum")) as in_order:
+        sums = store(check.watch(in_order), output, "sums")
+        _require_right_sums(n_numbers, *check.result())
         write_parts(in_order, "string(running_sum)", "idx", f"{output}/text", mode="overwrite")
     return sums
 
 
 def check_running_sums(sums: DataFrame, n_expected: int) -> None:
-    """Raise CheckFailed unless there are so many sums without a gap, each the one before it plus its value."""
-    n_sums = sums.count()
-    if n_sums != n_expected:
-        raise CheckFailed(f"{n_expected} numbers gave {n_sums} running sums")
+    """Raise CheckFailed unless a stored table has so many sums without a gap, each the one before it plus its value."""
     steps = sums.select("idx", "val", "running_sum")
     fault = first_fault(steps, "running_sum", "running_sum = coalesce(before, 0) + val")
+    _require_right_sums(n_expected, sums.count(), fault)
+
+
+def _require_right_sums(n_expected: int, n_sums: int, fault: int | None) -> None:
+    if n_sums != n_expected:
+        raise CheckFailed(f"{n_expected} numbers gave {n_sums} running sums")
     if fault is not None:
         raise CheckFailed(f"wrong running sum at position {fault}")
 

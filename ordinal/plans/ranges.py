@@ -152,12 +152,19 @@ class SampledRanges(Ranges):
 
 
 def plan_ranges(
-    df: DataFrame, order: Order, by: Sequence[str] = (), *, at_least: int = 1, has_repeats: bool = False
+    df: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    *,
+    at_least: int = 1,
+    has_repeats: bool = False,
+    known_rows: int | None = None,
 ) -> Ranges:
     """Measure `df` and choose its ranges: one per task, or `at_least` that many if the rows are worth it.
 
     Rows with equal keys always share a range, so a key that can be very common needs a tie-breaker.
     Dense positions are cut by width, unless the table `has_repeats` of them, which could crowd anywhere.
+    A count of the rows that is at hand, `known_rows`, saves the passes that find the right size for the sample.
     """
     by, order = tuple(by), sort_keys(order)
 
@@ -167,6 +174,8 @@ def plan_ranges(
     def samples_for(n_rows: int) -> int:
         return max(_MIN_SAMPLES, _SAMPLES_PER_RANGE * count_for(n_rows))
 
+    if known_rows is not None and count_for(known_rows) == 1:
+        return SampledRanges(by, order, known_rows, 1, ())
     if not by and not has_repeats and _is_position(df, order):
         measures = (f"{measure}({quote(order[0].name)})" for measure in ("count", "min", "max"))
         expected, n_known, low, high = df.selectExpr("count(1)", *measures).first()
@@ -174,7 +183,7 @@ def plan_ranges(
             width = (high - low) // count_for(expected) + 1
             return EvenRanges(by, order, expected, (high - low) // width + 1, low, width)
     else:
-        expected = estimated_rows(df)
+        expected = estimated_rows(df) if known_rows is None else known_rows
 
     # The sample also tells how many rows there are. They are counted only if the expected size was far off.
     keys, share = sort_keys(by) + order, samples_for(expected) / max(expected, 1)

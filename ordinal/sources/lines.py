@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordinal.functions.sql import named, quote, quoted
-from ordinal.operators.aggregates import Frames
-from ordinal.operators.scan import prefix_sum
+from ordinal.operators.aggregates import Frames, Sum
+from ordinal.operators.scan import Scan
 from ordinal.plans.ordering import Order, sort_keys
 from ordinal.plans.ranges import plan_ranges
-from ordinal.plans.staging import cached, materialize, materialize_with
+from ordinal.plans.staging import materialize, materialize_with
 
 _BYTE_ORDER_MARK = "decode(X'EFBBBF', 'UTF-8')"
 
@@ -73,11 +73,10 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
     lines = materialize(located.select("path", "_start", "_id", *_SPLIT, *named(**parsed)))
 
     splits = lines.groupBy(*_SPLIT, "path", "_start").agg(*named(_first_id="min(_id)", _size="count(1)"))
-    with cached(splits.select("*", *named(**keys))) as keyed:
-        ends = prefix_sum(keyed, "_size", ["path", "_start"], list(keys), into="_end")
-        shifts, found = materialize_with(
-            ends.selectExpr(*_SPLIT, *quoted(keys), "_end - _size - _first_id AS _shift"), n_splits="count(1)"
-        )
+    splits, found = materialize_with(splits.select("*", *named(**keys)), n_splits="count(1)")
+    ranges = plan_ranges(splits, ["path", "_start"], list(keys), known_rows=found["n_splits"])
+    ends = Scan(splits, ranges, _end=Sum("_size")).apply(splits)
+    shifts = materialize(ends.selectExpr(*_SPLIT, *quoted(keys), "_end - _size - _first_id AS _shift"))
 
     columns = [*quoted(keys), "_id + _shift AS line_no", *quoted(parsed)]
     if found["n_splits"] <= _MAX_BROADCAST_SPLITS:

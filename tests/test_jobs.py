@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordinal.cli import main
+from ordinal.jobs.checks import StepCheck
 from ordinal.jobs.errors import CheckFailed
-from ordinal.jobs.prefix_sums import StoredTotals, check_running_sums
+from ordinal.jobs.prefix_sums import StoredTotals, check_running_sums, prefix_sum_files
 from ordinal.jobs.sorting import check_distinct_sort, store_buckets
 from ordinal.jobs.sparse import smooth_labels
 from ordinal.operators.aggregates import Sum
+from ordinal.plans.ordering import sort_keys
+from ordinal.plans.ranges import EvenRanges
 from tests.event_log import EventLog
 from tests.support import CELLS, assert_rows, odd_floats, rank_of, sequence, table, text_of
 
@@ -54,6 +57,33 @@ def test_a_wrong_sum_is_found_inside_a_part_and_between_parts(spark, wrong):
             check_running_sums(rows, 30)
 
 
+@pytest.mark.parametrize("spoiled", ["idx", "running_sum"])
+@pytest.mark.parametrize("wrong", [0, 4, 9, 10, 29, None])
+def test_a_wrong_step_is_found_while_writing_inside_and_between_ranges(spark, spoiled, wrong):
+    # Deliberately corrupted for the test: one column is too large by 1 from some row on.
+    big = f"CAST({10**30} AS decimal(38, 0))"
+    rows = spark.range(30).selectExpr("id", "id AS idx", f"{big} AS val", f"{big} * int(id + 1) AS running_sum")
+    if wrong is not None:
+        rows = rows.withColumn(spoiled, rows[spoiled] + (rows.id >= wrong).cast("int"))
+    ranges = EvenRanges((), sort_keys("id"), 30, count=3, low=0, width=10)
+    check, log = StepCheck(ranges), EventLog(spark)
+    check.watch(check.mark(ranges.distribute(rows), *rows.columns)).write.format("noop").mode("append").save()
+    assert check.result() == (30, wrong if wrong is None or spoiled != "idx" else wrong + 1)
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") == 30
+
+
+def test_wrong_carries_fail_the_job_before_its_text_is_written(spark, tmp_path, monkeypatch):
+    class Forgetful(Sum):
+        def combine(self, local, carry):
+            return local
+
+    monkeypatch.setattr("ordinal.jobs.prefix_sums.Sum", Forgetful)
+    write_files(tmp_path / "in", {"0.txt": "1\n" * 30})
+    with pytest.raises(CheckFailed, match="wrong running sum"):
+        prefix_sum_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out/text").exists()
+
+
 def test_checking_sums_in_order_shuffles_only_the_ends_of_parts(spark):
     sums = spark.range(0, 3_000, numPartitions=3).selectExpr("id AS idx", "1L AS val", "id + 1 AS running_sum")
     log = EventLog(spark)
