@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, groupby, product
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,16 @@ class Block(NamedTuple):
     stored: np.ndarray
 
 
+class _Factor(NamedTuple):
+    """A tile in a panel. Its `outer_no` is its row of tiles on the left side, and its column on the right."""
+
+    panel: tuple
+    inner_no: int
+    is_left: bool
+    outer_no: int
+    block: Block
+
+
 Multiply = Callable[[Block, Block], Block]
 
 
@@ -51,10 +61,49 @@ def sum_of_products(batches: Iterator[pa.RecordBatch], multiply: Multiply | None
     n_keys = first.schema.get_field_index("offsets")
     schema = first.select(range(n_keys + 2)).schema
     terms = (term for batch in chain([first], batches) for term in _terms(batch, n_keys, multiply))
+    sums = ((key, reduce(_add, map(itemgetter(1), group))) for key, group in groupby(terms, key=itemgetter(0)))
+    yield from _packed(sums, schema)
+
 
+def panel_products(batches: Iterator[pa.RecordBatch], multiply: Multiply) -> Iterator[pa.RecordBatch]:
+    """Within each panel, multiply the left and right tiles that share an `inner_no`, and add up by result tile.
+
+    Rows have some keys, `panel_i`, `panel_j` and `inner_no`, by which they are sorted, then `is_left`, `outer_no`
+    and the tile. Results have the same keys, `tile_i`, `tile_j` and the tile.
+    """
+    first = next(batches, None)
+    if first is None:
+        return
+    n_keys, fields = first.schema.get_field_index("panel_i"), list(first.schema)
+    schema = pa.schema([*fields[:n_keys], ("tile_i", pa.int64()), ("tile_j", pa.int64()), *fields[-2:]])
+    factors = (
+        _Factor(place[:-3], *place[-3:], block)
+        for batch in chain([first], batches)
+        for place, block in _terms(batch, len(fields) - 2, None)
+    )
+    sums = (
+        ((*panel[:n_keys], *place), total)
+        for panel, group in groupby(factors, key=attrgetter("panel"))
+        for place, total in _panel_sums(group, multiply).items()
+    )
+    yield from _packed(sums, schema)
+
+
+def _panel_sums(factors: Iterable[_Factor], multiply: Multiply) -> dict[tuple[int, int], Block]:
+    sums = {}
+    for _, group in groupby(factors, key=attrgetter("inner_no")):
+        lefts, rights = [], []
+        for factor in group:
+            (lefts if factor.is_left else rights).append(factor)
+        for left, right in product(lefts, rights):
+            place, term = (left.outer_no, right.outer_no), multiply(left.block, right.block)
+            sums[place] = _add(sums[place], term) if place in sums else term
+    return sums
+
+
+def _packed(tiles: Iterable[tuple[tuple, Block]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     finished, n_values = [], 0
-    for key, group in groupby(terms, key=itemgetter(0)):
-        values, stored = reduce(_add, map(itemgetter(1), group))
+    for key, (values, stored) in tiles:
         rows, columns = stored.nonzero()
         if len(rows) == 0:
             continue

@@ -3,6 +3,9 @@
 A tile is one row, holding the `offsets` of its stored cells and their `values`. Spark pairs, shuffles
 and groups the tiles, and NumPy multiplies each pair inside a task. A dense product therefore moves
 tiles, where a join of cells would make one row for every single multiplication.
+
+A large product is cut into *panels* of several result tiles. A tile is sent once to each panel that needs it,
+and takes part there in a whole row or column of products.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ from functools import partial, reduce
 from math import ceil, isqrt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordinal.functions.numbers import ceil_div
 from ordinal.functions.sql import named, quoted
-from ordinal.operators.blocks import ROW_STRIDE, Multiply, classical_product, sum_of_products
+from ordinal.operators.blocks import ROW_STRIDE, Multiply, classical_product, panel_products, sum_of_products
 from ordinal.plans.fanout import repeat_rows
 from ordinal.plans.sizing import rows_per_task, shuffle_partitions
-from ordinal.plans.skew import Salting, salt_pairs
-from ordinal.plans.staging import materialize
+from ordinal.plans.skew import salt_pairs
+from ordinal.plans.staging import materialize, materialize_with
 
 Extent = tuple[int, int]
 
@@ -28,6 +32,9 @@ _MIN_SIZE, _FILL_SIZE, _MAX_SIZE = 64, 128, ROW_STRIDE
 _TILES_PER_SIDE = 4
 _PAIRS_PER_TASK = 64
 
+# A task holds the sums of one panel: about 150 MB with the largest tiles.
+_PANEL_SIDE = 4
+
 # At most this many partial results are added up in one group; more go through a tree of sums.
 _FAN_IN = 32
 
@@ -119,20 +126,52 @@ class Tiles:
 
     def times(self, other: Tiles, multiply: Multiply = classical_product) -> Tiles:
         """The products, in doubles: for each result tile, the sum of `multiply` over its pairs of tiles."""
-        keys, on = quoted(self.by), (*self.by, "tile_k")
-        doubles = "CAST(values AS array<double>)"
-        left = self.rows.selectExpr(*keys, "tile_i", "tile_j AS tile_k", "offsets", f"{doubles} AS values")
-        right = other.rows.selectExpr(
-            *keys, "tile_i AS tile_k", "tile_j", "offsets AS right_offsets", f"{doubles} AS right_values"
-        )
+        keys, content = quoted(self.by), ("offsets", "CAST(values AS array<double>) AS values")
+        left = self.rows.selectExpr(*keys, "tile_i", "tile_j AS tile_k", *content)
+        right = other.rows.selectExpr(*keys, "tile_i AS tile_k", "tile_j", *content)
         down, inner, across = ((side - 1) // self.size + 1 for side in (*self.extent, other.extent[1]))
-        salting = salt_pairs(left, right, on, _PAIRS_PER_TASK) if down * across > _PAIRS_PER_TASK else Salting(on)
 
-        partial_sums = self._add_up(salting.join(left, right), multiply)
+        if down * across > _PAIRS_PER_TASK:
+            partial_sums = self._multiply_in_panels(left, right, multiply)
+        else:
+            right = right.withColumnsRenamed({"offsets": "right_offsets", "values": "right_values"})
+            partial_sums = self._add_up(left.join(right, [*self.by, "tile_k"]), multiply)
         while (inner := ceil(inner / _FAN_IN)) > 1:
             partial_sums = self._add_up(partial_sums)
         return Tiles(partial_sums.drop("tile_k"), self.by, self.size, (self.extent[0], other.extent[1]))
 
+    def _multiply_in_panels(self, left: DataFrame, right: DataFrame, multiply: Multiply) -> DataFrame:
+        """The sums of neighbouring terms of each result tile.
+
+        Each tile reports its coordinates to the other side as a *route*, so no tile goes where it has no partner.
+        Routes are counted, and broadcast if they fit in a task: the tiles are then shuffled just once.
+        """
+        keys, on = quoted(self.by), [*self.by, "inner_no", "is_left"]
+        left = left.selectExpr("*", "true AS is_left").withColumnRenamed("tile_i", "outer_no")
+        right = right.selectExpr("*", "false AS is_left").withColumnRenamed("tile_j", "outer_no")
+        tiles = left.unionByName(right).withColumnRenamed("tile_k", "inner_no")
+        own_panel = f"outer_no div {_PANEL_SIDE}"
+        routes = tiles.selectExpr(*keys, "inner_no", "NOT is_left AS is_left", f"{own_panel} AS other_panel").distinct()
+        routes, found = materialize_with(routes, n_routes="count(1)")
+        if found["n_routes"] <= rows_per_task(tiles.sparkSession):
+            copies = tiles.join(F.broadcast(routes), on)
+        else:
+            copies = salt_pairs(tiles, routes, on, _PAIRS_PER_TASK).join(tiles, routes)
+
+        panel = named(
+            tile_k=f"inner_no div {_FAN_IN}",
+            panel_i=f"if(is_left, {own_panel}, other_panel)",
+            panel_j=f"if(is_left, other_panel, {own_panel})",
+        )
+        group = [*keys, "tile_k", "panel_i", "panel_j"]
+        grouped = (
+            copies.select(*keys, *panel, "inner_no", "is_left", "outer_no", "offsets", "values")
+            .repartition(*group)
+            .sortWithinPartitions(*group, "inner_no")
+        )
+        sums = grouped.selectExpr(*keys, "tile_k", "outer_no AS tile_i", "outer_no AS tile_j", "offsets", "values")
+        return grouped.mapInArrow(partial(panel_products, multiply=multiply), sums.schema)
+
     def _add_up(self, terms: DataFrame, multiply: Multiply | None = None) -> DataFrame:
         """Add neighbouring terms of each result tile. A term is a tile, or a pair of tiles to `multiply`."""
         place = [*quoted(self.by), "tile_i", "tile_j"]

@@ -7,7 +7,10 @@ from ordinal.operators import matrix as ops
 from ordinal.operators import sparse
 from ordinal.operators.products import matmul, matrix_power
 from ordinal.operators.strassen import strassen_matmul, strassen_products
+from ordinal.operators.tiles import Tiles
+from ordinal.plans.sizing import ROWS_PER_TASK
 from tests.brute_force import seven_products
+from tests.event_log import EventLog
 from tests.support import CELLS, INF, NAN, assert_rows, cells_of, matrix, table
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -98,6 +101,28 @@ def test_a_product_cell_needs_a_shared_inner_index(spark, multiply):
     assert_rows(multiply(table(spark, a, CELLS), table(spark, b, CELLS)), [(0, 0, 0.0), (1, 1, 8.0), (far, 1, 6.0)])
 
 
+@pytest.mark.parametrize("multiply", [matmul, strassen_matmul])
+def test_panels_with_absent_tiles_and_broadcast_routes(spark, configure, scalable_plans, multiply):
+    configure(ROWS_PER_TASK, 900)
+    a, b = whole_numbers(280, 70), whole_numbers(70, 250, seed=1)
+    a[:150, :30] = b[30:60, 100:] = 0
+    left, right = (table(spark, [cell for cell in cells_of(array) if cell[2]], CELLS) for array in (a, b))
+    assert_rows(multiply(left, right), cells_of(a @ b))
+
+
+def test_a_tile_is_shuffled_once_for_each_panel_that_needs_it(spark, configure):
+    configure(ROWS_PER_TASK, 10_000)
+    array = whole_numbers(32, 32)
+    tiles = Tiles.pack(matrix(spark, array), (), 2, array.shape).materialized()
+    log = EventLog(spark)
+    product = tiles.times(tiles)
+    n_routes = log.total("Shuffle Write Metrics", "Shuffle Records Written")
+    assert_rows(product.cells(), cells_of(array @ array))
+    n_tiles, n_panels_in_reach = 2 * 16 * 16, 4
+    assert n_routes <= n_tiles
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") - n_routes == n_tiles * n_panels_in_reach
+
+
 @pytest.mark.parametrize("multiply", [matmul, strassen_matmul])
 def test_declared_shapes_must_fit(spark, multiply):
     with pytest.raises(ValueError, match="cannot be multiplied"):
