@@ -55,14 +55,16 @@ def pseudoinverse(m: DataFrame, by: Sequence[str], max_condition: float = 1e5) -
     """Invert each of the matrices that the non-null keys `by` tell apart. Null, NaN and infinite cells count as 0.
 
     A matrix is accepted if its Frobenius norm times that of its inverse is at most `max_condition` times its
-    shorter side, and at most 1e10. That takes in all whose greatest singular value is at most `max_condition`
-    times the least, up to a shorter side of 1e10 / `max_condition`, and none for which that ratio exceeds 1e10.
+    shorter side, and if that product or the one of `_tighter_norms` is at most 1e10. That takes in all whose
+    greatest singular value is at most `max_condition` times the least, up to a shorter side of
+    (1e10 / `max_condition`) ** 2, and none for which that ratio exceeds 1e10.
     """
     if not by or max_condition < 1:
         raise ValueError("by must name at least one column, and max_condition must be at least 1")
     keys, cells = quoted(by), _finite(m, by)
     fits = f"double(long_side) * short_side <= {rows_per_task(m.sparkSession)}"
     may_have_full_rank = "n_nonzero >= short_side"
+    limit = f"{double(max_condition)} * short_side"
     shapes, counts = materialize_with(
         cells.groupBy(*keys).agg(
             *named(
@@ -74,6 +76,7 @@ def pseudoinverse(m: DataFrame, by: Sequence[str], max_condition: float = 1e5) -
             )
         ),
         n_large=f"count_if({may_have_full_rank} AND NOT {fits})",
+        n_in_doubt=f"count_if({may_have_full_rank} AND {limit} > {double(_HOPELESS_CONDITION)})",
     )
     # Scaling and turning a matrix's inverse in the same way undoes both.
     turned = (*keys, "if(is_wide, j, i) AS i", "if(is_wide, i, j) AS j", "v / scale AS v")
@@ -88,13 +91,18 @@ def pseudoinverse(m: DataFrame, by: Sequence[str], max_condition: float = 1e5) -
     found = materialize(found)
 
     sizes = found.groupBy(*keys).agg(*named(inverse_squares="sum(v * v)", largest="max(abs(v))"))
-    limit = f"least({double(max_condition)} * short_side, {double(_HOPELESS_CONDITION)})"
+    report = shapes.join(norms, list(by), "left").join(sizes, list(by), "left")
+    frobenius = bound = "sqrt(squares * inverse_squares)"
+    if counts["n_in_doubt"]:
+        for name, each in (("norm", tall), ("inverse_norm", _transposed(found, by))):
+            report = report.join(_tighter_norms(each, by, name), list(by), "left")
+        bound = "norm * inverse_norm"
+    is_regular = f"{frobenius} <= {limit} AND {bound} <= {double(_HOPELESS_CONDITION)}"
     reason = f"""CASE
         WHEN n_nonzero = 0 THEN 'all cells are zero'
-        WHEN (sqrt(squares * inverse_squares) <= {limit}) IS NOT TRUE THEN 'singular or nearly singular'
+        WHEN ({is_regular}) IS NOT TRUE THEN 'singular or nearly singular'
         WHEN largest / scale = double('inf') THEN 'the inverse is too large for doubles'
     END AS reason"""
-    report = shapes.join(norms, list(by), "left").join(sizes, list(by), "left")
     report = materialize(report.selectExpr(*quoted(shapes.columns), reason))
     return Inverses(lookup_join(found, report.where("reason IS NULL"), by).selectExpr(*turned), report, tuple(by))
 
@@ -103,6 +111,20 @@ def _finite(m: DataFrame, by: Sequence[str]) -> DataFrame:
     return m.selectExpr(*quoted(by), "bigint(i) AS i", "bigint(j) AS j", f"if({is_finite('v')}, double(v), 0D) AS v")
 
 
+def _tighter_norms(tall: DataFrame, by: Sequence[str], into: str) -> DataFrame:
+    """Each matrix's Schatten 4-norm: the root of the Frobenius norm of its Gram matrix.
+
+    Like the Frobenius norm it is at least the greatest singular value. But it exceeds that by the fourth root of
+    the rank at most, not the square root, which is worth one more product where the rank is very large.
+    """
+    gram = matmul(_transposed(tall, by), tall, by)
+    return gram.groupBy(*quoted(by)).agg(*named(**{into: "sqrt(sqrt(sum(v * v)))"}))
+
+
+def _transposed(m: DataFrame, by: Sequence[str]) -> DataFrame:
+    return m.selectExpr(*quoted(by), "j AS i", "i AS j", "v")
+
+
 def _decompose(cells: pa.Table) -> pa.Table:
     """The cells of one matrix's inverse, by its singular values. A singular matrix gives none."""
     dense = np.zeros((cells["long_side"][0].as_py(), cells["short_side"][0].as_py()))

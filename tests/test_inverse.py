@@ -71,6 +71,17 @@ def test_the_same_matrices_are_inverted_at_any_task_size(spark, configure, scala
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected").drop("side"), enumerate(reasons, len(good)))
 
 
+def test_a_large_rank_does_not_count_against_a_matrix(spark):
+    """The Frobenius bound passes 1e10 in all three. The condition does so only in the last."""
+    spectra = [[1.0] * 32 + [1e-9] * 32, [1.0] * 63 + [5e-10], [1.0] * 63 + [5e-11]]
+    cells = operands(spark, [[(n, 63 - n, value) for n, value in enumerate(values)] for values in spectra])
+    found = pseudoinverse(cells, ["pair_id", "side"], max_condition=2e9)
+    assert_rows(found.report.select("pair_id", "reason"), [(0, None), (1, None), (2, "singular or nearly singular")])
+    arrays = arrays_of(cells)
+    for key, inverse in arrays_of(found.cells).items():
+        np.testing.assert_allclose(inverse @ arrays[key], np.eye(64), rtol=0, atol=1e-6)
+
+
 def test_a_wrong_inverse_fails_the_job(spark, tmp_path, monkeypatch):
     def without_a_row(*arguments):
         found = pseudoinverse(*arguments)
