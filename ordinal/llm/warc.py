@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from hashlib import sha256
+from io import BufferedReader
 from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from ordinal.functions.sql import named, quoted
 from ordinal.llm.batches import SLICE_BYTES, slices_of, unused_name
-from ordinal.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record, parse_record, split_members
+from ordinal.llm.warc_records import DAMAGED, RESPONSE, REVISIT, decode_record, encode_record, scan_records
 from ordinal.plans.sizing import shuffle_partitions
 from ordinal.plans.skew import lookup_join
 from ordinal.plans.staging import matching_paths, materialize, qualified_path
@@ -65,11 +66,17 @@ def write_warc(
     return pages.sparkSession.read.schema(INDEX).parquet(f"{output}/index")
 
 
-def index_warc(spark: SparkSession, pattern: str) -> DataFrame:
-    """Make the index of the `.warc.gz` files that match a glob pattern, by reading each of them once."""
+def index_warc(spark: SparkSession, pattern: str, allow_damage: bool = False) -> DataFrame:
+    """Make the index of the `.warc.gz` files that match a glob pattern, by reading each of them once.
+
+    Bytes that hold no readable record fail the job and are named. With `allow_damage`, each stretch of them is
+    a row of the `record_type` "damaged" instead, and the records around it stay readable. The index is staged,
+    so selecting from it never reads the files again.
+    """
     paths = matching_paths(spark, pattern)
     files = spark.createDataFrame(list(enumerate(paths)), "number int, file string")
-    return _map_rows(files.repartitionById(max(1, len(paths)), "number").select("file"), INDEX, _index_files)
+    files = files.repartitionById(max(1, len(paths)), "number").select("file")
+    return materialize(_map_rows(files, INDEX, partial(_index_files, allow_damage)))
 
 
 def read_records(selected: DataFrame, max_gap: int = 1 << 16, max_read: int = 1 << 22) -> DataFrame:
@@ -166,12 +173,14 @@ def _write_files(folder: str, date: str, file_bytes: int, pages: Iterator[dict])
         yield from (entry | {"file": f"{folder}/{name}"} for entry in entries)
 
 
-def _index_files(files: Iterator[dict]) -> Iterator[dict]:
+def _index_files(allow_damage: bool, files: Iterator[dict]) -> Iterator[dict]:
     for file in files:
         file_system, path = _open(file["file"])
-        with file_system.open_input_stream(path, compression=None) as stream:
-            for offset, length, record in split_members(stream):
-                yield parse_record(record) | file | {"offset": offset, "length": length}
+        with file_system.open_input_file(path) as source, BufferedReader(source, SLICE_BYTES) as buffered:
+            for entry in scan_records(buffered, source.size()):
+                if entry["record_type"] == DAMAGED and not allow_damage:
+                    raise ValueError(f"{entry['length']} damaged bytes at byte {entry['offset']} of {file['file']}")
+                yield entry | file
 
 
 def _read_ranges(max_gap: int, max_read: int, entries: Iterator[dict]) -> Iterator[dict]:

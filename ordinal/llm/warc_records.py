@@ -11,12 +11,15 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
+# Not a type of the standard: it marks bytes that hold no readable record.
+DAMAGED = "damaged"
 
 # The profile by which the standard marks a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_HEADER = b"\x1f\x8b\x08"
 _CHUNK_BYTES = 1 << 16
 
 
@@ -85,19 +88,51 @@ def parse_record(record: bytes) -> dict[str, Any]:
     }
 
 
-def split_members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, compressed length and content of each gzip member of a file."""
-    offset, pending = 0, b""
-    while pending := pending or stream.read(_CHUNK_BYTES):
+def scan_records(file: BinaryIO, size: int) -> Iterator[dict[str, Any]]:
+    """The fields, `offset` and `length` of each record of a file. Together the entries cover every byte.
+
+    After damage the search goes on at the next gzip header, and what lay between is one entry of the type DAMAGED.
+    """
+    offset = sound_until = 0
+    while offset < size:
+        file.seek(offset)
+        try:
+            for length, record in _members(file):
+                fields = parse_record(record)
+                yield from _damage(sound_until, offset)
+                yield fields | {"offset": offset, "length": length}
+                offset = sound_until = offset + length
+            break
+        except (ValueError, zlib.error):
+            offset = _next_header(file, offset + 1, size)
+    yield from _damage(sound_until, size)
+
+
+def _members(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """The compressed length and the content of each gzip member from the present position on."""
+    pending = b""
+    while pending := pending or file.read(_CHUNK_BYTES):
         inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
         while not inflater.eof:
-            if not (chunk := pending or stream.read(_CHUNK_BYTES)):
-                raise ValueError(f"the file ends inside the record at byte {offset}")
+            if not (chunk := pending or file.read(_CHUNK_BYTES)):
+                raise ValueError("the file ends inside a record")
             parts.append(inflater.decompress(chunk))
             pending = inflater.unused_data
             length += len(chunk) - len(pending)
-        yield offset, length, b"".join(parts)
-        offset += length
+        yield length, b"".join(parts)
+
+
+def _next_header(file: BinaryIO, offset: int, size: int) -> int:
+    for start in range(offset, size, _CHUNK_BYTES):
+        file.seek(start)
+        if (found := file.read(_CHUNK_BYTES + len(_GZIP_HEADER) - 1).find(_GZIP_HEADER)) >= 0:
+            return start + found
+    return size
+
+
+def _damage(start: int, stop: int) -> Iterator[dict[str, Any]]:
+    if start < stop:
+        yield {"record_type": DAMAGED, "offset": start, "length": stop - start, "payload": None}
 
 
 def _target(url: str | None) -> str:

@@ -4,6 +4,8 @@ import uuid
 from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha256
+from io import BytesIO
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordinal.llm import queries
 from ordinal.llm.warc import coalesce_ranges, index_warc, read_pages, read_records, write_warc
+from ordinal.llm.warc_records import encode_record, scan_records
 from tests.llm.support import ODD_TEXTS, long_text, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, table
 
@@ -85,6 +88,46 @@ def test_the_files_alone_give_the_same_index(spark, archive):
     assert_rows(index_warc(spark, f"{folder}/records/*.warc.gz"), index.collect())
 
 
+def test_scanning_finds_every_sound_record_around_any_damage():
+    chance = random.Random(1)
+    for _ in range(60):
+        content, sound = b"", []
+        for number in range(8):
+            payload = b"\x1f\x8b\x08" + chance.randbytes(chance.choice([0, 500, 70_000]))
+            page = {"page_id": number, "url": "u", "record_id": f"<{number}>", "original": None, "payload": payload}
+            member = encode_record(page | {"payload_bytes": len(payload), "payload_digest": ""}, "2024")
+            cut = chance.randrange(10, len(member) - 20)
+            # Deliberately corrupted for the test: cut at either end, overwritten, or a member that is no record.
+            spoiled = [member[:cut], member[cut:], member[:cut] + b"damage" + member[cut + 6 :], gzip.compress(b"x")]
+            if chance.random() < 0.6:
+                sound.append((number, len(content), payload))
+                content += member
+            else:
+                content += chance.choice(spoiled)
+        entries = [*scan_records(BytesIO(content), len(content))]
+        records = (entry for entry in entries if entry["record_type"] != "damaged")
+        assert [(entry["page_id"], entry["offset"], entry["payload"]) for entry in records] == sound
+        ends = [*accumulate((entry["length"] for entry in entries), initial=0)]
+        assert ends == [*(entry["offset"] for entry in entries), len(content)]
+
+
+def test_a_damaged_file_is_named_or_else_salvaged(spark, pages, archive, tmp_path):
+    entries = archive[1].where("page_id < 4").orderBy("page_id").collect()
+    members = [Path(entry.file.removeprefix("file:")).read_bytes()[entry.offset :][: entry.length] for entry in entries]
+    # Deliberately corrupted for the test.
+    members[1], members[3] = members[1][:50], members[3][:-1]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    starts = [*accumulate(map(len, members), initial=0)]
+
+    with pytest.raises(Exception, match=f"50 damaged bytes at byte {starts[1]} of .*cut.warc.gz"):
+        index_warc(spark, f"{tmp_path}/*.warc.gz")
+    index = index_warc(spark, f"{tmp_path}/*.warc.gz", allow_damage=True)
+    damaged = index.where("record_type = 'damaged'").select("offset", "length")
+    assert_rows(damaged, [(starts[n], len(members[n])) for n in (1, 3)])
+    assert full_pages(read_pages(index)) == Counter([pages[0], pages[2]])
+
+
 def test_near_ranges_share_a_read_of_bounded_length():
     spans = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 200), (240, 30), (270, 20), (290, 1)]
     runs = coalesce_ranges(({"offset": offset, "length": length} for offset, length in spans), max_gap=5, max_read=50)
