@@ -3,13 +3,15 @@
 The feed's own clock, the latest arrival so far, is the watermark. Once it has passed a session's end by the gap and
 the grace, no element that is on time can join that session, and a timeout closes it even if its series stays silent.
 Elements are condensed into stretches before they are shuffled by series, so a very busy series costs little.
+A *cohort* of neighbouring series ids shares one state and one call of Python, so very many quiet series do too.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial
 
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ordinal.functions.numbers import LONG_MIN, WIDE_INTEGER, checked_bigint
+from ordinal.functions.numbers import LONG_MAX, LONG_MIN, WIDE_INTEGER, checked_bigint
 from ordinal.functions.sql import named
 from ordinal.plans.pieces import pieces
 from ordinal.plans.sizing import rows_per_task
@@ -30,8 +32,14 @@ from ordinal.streaming.job import FeedJob
 # Times are counted in microseconds. A cast would pass through the session's time zone.
 _EPOCH, _TICK = "timestamp_ntz '1970-01-01'", "INTERVAL '0.000001' SECOND"
 
+# A cohort has at most 2 ** _COHORT_BITS series.
+_COHORT_BITS = 6
+
 _STRETCHES = f"series string, first_at bigint, last_at bigint, n bigint, total {WIDE_INTEGER}, arrival bigint"
-_REPORTS = "status string, session_no bigint, first_at bigint, last_at bigint, n bigint, own string, running string"
+_REPORTS = (
+    "series string, status string, session_no bigint, first_at bigint, last_at bigint, n bigint,"
+    " own string, running string"
+)
 _SESSIONS = (
     "series_id bigint, session_no bigint, first_at timestamp_ntz, last_at timestamp_ntz, n bigint,"
     f" session_sum {WIDE_INTEGER}, running_sum {WIDE_INTEGER}"
@@ -79,13 +87,15 @@ class Sessions(FeedJob):
         stretches = elements.mapInArrow(partial(_condense, rows_per_task(self.spark)), _STRETCHES)
         # Spark drops rows behind the watermark without a trace. So copies move the clock, and the rows have none.
         clocked = stretches.selectExpr("*", "explode(array(timestamp_micros(arrival), NULL)) AS clock")
-        by_series = clocked.withWatermark("clock", "0 seconds").where("clock IS NULL").groupBy("series")
+        clocked = clocked.withWatermark("clock", "0 seconds").where("clock IS NULL")
+        cohort = f"coalesce(shiftright(try_cast(series AS bigint), {_COHORT_BITS}), {LONG_MAX}) AS cohort"
+        by_cohort = clocked.selectExpr("*", cohort).groupBy("cohort")
 
         def advance(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            yield _advance(gap, grace, parts, state).assign(series=key[0])
+            yield _advance(gap, grace, parts, state)
 
-        reports = by_series.applyInPandasWithState(
-            advance, f"{_REPORTS}, series string", "json string", "append", GroupStateTimeout.EventTimeTimeout
+        reports = by_cohort.applyInPandasWithState(
+            advance, _REPORTS, "json string", "append", GroupStateTimeout.EventTimeTimeout
         )
         session = named(
             series_id="try_cast(series AS bigint)",
@@ -151,18 +161,26 @@ class _Series:
 
 
 def _advance(gap: int, grace: int, parts: Iterator[pd.DataFrame], state: GroupState) -> pd.DataFrame:
-    series = _Series(**json.loads(state.get[0])) if state.exists else _Series()
-    reports = []
+    """Bring one cohort up to date, and report on its series that got elements or have a session to close."""
+    stored = json.loads(state.get[0]) if state.exists else {}
+    cohort = defaultdict(_Series, {name: _Series(**fields) for name, fields in stored.items()})
+    reports, active = [], set()
     for part in filter(len, parts):
-        stretches = zip(*(part[name].tolist() for name in ("first_at", "last_at", "n", "total")))
-        reports += series.merge(([*map(int, stretch)] for stretch in stretches), gap)
+        stretches = defaultdict(list)
+        for name, *stretch in zip(*(part[name].tolist() for name in ("series", "first_at", "last_at", "n", "total"))):
+            stretches[name].append([*map(int, stretch)])
+        reports += ((name, *report) for name in stretches for report in cohort[name].merge(stretches[name], gap))
+        active.update(stretches)
 
     # A watermark of 0 means that the clock has not started.
     clock_ms = state.getCurrentWatermarkMs()
-    reports += series.close(1_000 * clock_ms - grace - gap if clock_ms else LONG_MIN, gap)
-    state.update((json.dumps(asdict(series)),))
-    if series.open:
-        state.setTimeoutTimestamp(max((series.open[0][1] + gap + grace) // 1_000, clock_ms + 1))
+    silent_since = 1_000 * clock_ms - grace - gap if clock_ms else LONG_MIN
+    for name, series in cohort.items():
+        if name in active or (series.open and series.open[0][1] <= silent_since):
+            reports += ((name, *report) for report in series.close(silent_since, gap))
+    state.update((json.dumps({name: vars(series) for name, series in cohort.items()}),))
+    if ends := [series.open[0][1] for series in cohort.values() if series.open]:
+        state.setTimeoutTimestamp(max((min(ends) + gap + grace) // 1_000, clock_ms + 1))
     return pd.DataFrame(reports, columns=[column.split()[0] for column in _REPORTS.split(",")], dtype=object)
 
 

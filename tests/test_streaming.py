@@ -198,6 +198,21 @@ def test_sessions_merge_close_in_silence_and_account_for_every_element(run, tmp_
     assert_rows(still_open, [(busy, 1, 2), (None, 2, 1)])
 
 
+def test_each_series_of_a_cohort_closes_in_its_own_time(run, tmp_path):
+    def element(number, series_id, event, arrival):
+        return number, series_id, number, minutes(event), minutes(arrival)
+
+    silent, busy, ahead, extremes = 0, 1, 2, [-(2**63), -1, 2**63 - 1, None]
+    first = [element(n, series_id, 0, 0) for n, series_id in enumerate([silent, busy, *extremes])]
+    batches = [[*first, element(10, ahead, 2_100, 0)], [element(11, busy, 700, 700)], [element(12, busy, 721, 721)]]
+    job = run(Sessions, "element_feed", batches)
+
+    assert_matches_sql(job.result(), streams.STREAM_SESSIONS_SQL, tmp_path)
+    closed, still_open = (found.read().select("series_id", "session_no", "n") for found in (job.closed, job.open))
+    assert_rows(closed, [(series_id, 0, 1) for series_id in [silent, busy, *extremes]])
+    assert_rows(still_open, [(busy, 1, 2), (ahead, 0, 1)])
+
+
 def test_sessions_lose_nothing_when_a_file_is_overtaken(run):
     def element(number, series_id, at):
         return number, series_id, number, minutes(at), minutes(at)
