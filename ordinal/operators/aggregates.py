@@ -201,10 +201,15 @@ class Min(_Extreme):
 
 @dataclass(frozen=True)
 class Previous(Aggregate):
-    """The value in the row before, or null in the first row. The order must be one ascending, non-null column."""
+    """The value in the row before, or null in the first row. The order must be one ascending, non-null column.
+
+    Any other order needs a `position`: a non-null expression that ascends with it.
+    """
+
+    position: str | None = None
 
     def summary(self, ranges: Ranges) -> str:
-        return f"array(max_by({self.term}, {_position(ranges)}))"
+        return f"array(max_by({self.term}, {self.position or _position(ranges)}))"
 
     def portable(self, summary: str) -> str:
         return to_json(summary)
@@ -224,7 +229,7 @@ class Next(Previous):
     """The value in the row after, or null in the last row. The order must be one ascending, non-null column."""
 
     def summary(self, ranges: Ranges) -> str:
-        return f"array(min_by({self.term}, {_position(ranges)}))"
+        return f"array(min_by({self.term}, {self.position or _position(ranges)}))"
 
     def carries(self, summaries: Sequence[Any]) -> list[Any]:
         return super().carries(summaries[::-1])[::-1]
@@ -238,7 +243,7 @@ class Latest(Previous):
     """The last non-null value so far. The order must be one ascending, non-null column."""
 
     def summary(self, ranges: Ranges) -> str:
-        position = f"if({self.term} IS NULL, NULL, {_position(ranges)})"
+        position = f"if({self.term} IS NULL, NULL, {self.position or _position(ranges)})"
         return f"if(count({self.term}) = 0, NULL, array(max_by({self.term}, {position})))"
 
     def local(self, frames: Frames) -> str:

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ordinal.operators.aggregates import Position
+from ordinal.operators.aggregates import Max, Next, Position, Previous
 from ordinal.operators.range_extremes import range_extremes
-from ordinal.operators.scan import cumulative_weights, scan
-from ordinal.plans.skew import lookup_join
-from ordinal.plans.staging import LoopStages, materialize, materialize_with, temporary_stages
+from ordinal.operators.scan import Scan, number_rows, scan_further
+from ordinal.plans.ranges import RANGE, plan_ranges
+from ordinal.plans.staging import LoopStages, materialize, temporary_stages
 
 # The first step has all suffixes to sort and parts most of them, so it takes narrower keys.
 _FIRST_FACTOR, _FACTOR = 8, 16
@@ -32,15 +32,16 @@ def suffix_array(seq: DataFrame) -> DataFrame:
     spark, stages = seq.sparkSession, LoopStages()
     with temporary_stages(spark):
         key = "array(bigint(val IS NULL), coalesce(val, 0)) AS key"
-        keyed = materialize(scan(seq.selectExpr("idx AS src_idx", "0L AS rank", key), "src_idx", place=Position()))
-        groups, suffixes, has_ties = _split(keyed, stages)
-        borders = LoopStages().materialize(groups.selectExpr("first AS idx", "0L AS val"))
+        keyed = materialize(number_rows(seq.selectExpr("idx AS src_idx", "0L AS rank", key), "src_idx", "place"))
+        opened, suffixes, has_ties = _split(keyed, stages)
+        firsts = opened.select("first").union(keyed.where("place = 0").select("place"))
+        borders = LoopStages().materialize(firsts.selectExpr("first AS idx", "0L AS val"))
 
     length, factor = 1, _FIRST_FACTOR
     while has_ties:
         with temporary_stages(spark):
-            groups, suffixes, has_ties = _split(materialize(_with_later_ranks(suffixes, length, factor)), stages)
-            borders = borders.union(LoopStages().materialize(_new_borders(groups, borders, length)))
+            opened, suffixes, has_ties = _split(materialize(_with_later_ranks(suffixes, length, factor)), stages)
+            borders = borders.union(LoopStages().materialize(_new_borders(opened, borders, length)))
         length, factor = length * factor, _FACTOR
     placed = suffixes.selectExpr("rank AS idx", "src_idx")
     return placed.join(borders.withColumnRenamed("val", "n_shared"), "idx")
@@ -61,22 +62,37 @@ def _with_later_ranks(suffixes: DataFrame, length: int, factor: int) -> DataFram
 
 
 def _split(keyed: DataFrame, stages: LoopStages) -> tuple[DataFrame, DataFrame, bool]:
-    """The new groups with their `first` position and size `n`, all suffixes ranked anew, and whether any still tie."""
+    """The borders that open, each with the keys on its two sides, all suffixes ranked anew, and whether any still tie.
+
+    The wide keys are shuffled once: in their order, a suffix learns all it needs from its two neighbours.
+    """
     tied = keyed.where("key IS NOT NULL")
-    groups = cumulative_weights(tied, "key", by=["rank"], n="1")
-    groups = groups.selectExpr("rank", "key", "n", "rank + n_through - n AS first")
-    groups, found = materialize_with(groups, has_ties="count_if(n > 1) > 0")
+    ranges = plan_ranges(tied, ["rank", "key", "place"])
+    own, position = "struct(rank, key)", "struct(rank, key, place)"
+    neighbours = Scan(tied, ranges, number=Position(), earlier=Previous(own, position), later=Next(own, position))
+    marked = neighbours.apply(ranges.distribute(tied)).selectExpr(
+        RANGE,
+        *tied.columns,
+        "number",
+        "earlier.key AS before",
+        "earlier.rank <=> rank AS shared_group",
+        f"earlier <=> {own} AS ties_back",
+        f"later <=> {own} AS ties_on",
+    )
+    starts = {"old_start": Max("if(shared_group, NULL, number)"), "new_start": Max("if(ties_back, NULL, number)")}
+    moved = scan_further(marked, ranges, **starts).selectExpr("*", "rank + new_start - old_start AS first")
+
     settled = keyed.where("key IS NULL").selectExpr("src_idx", "place", "rank", "false AS is_tied")
-    moved = lookup_join(tied, groups, ["rank", "key"]).selectExpr("src_idx", "place", "first", "n > 1")
-    return groups, stages.materialize(settled.union(moved)), found["has_ties"]
+    suffixes = settled.union(moved.selectExpr("src_idx", "place", "first", "ties_back OR ties_on"))
+    opened = moved.where("shared_group AND NOT ties_back").select("first", "before", "key")
+    return opened, stages.materialize(suffixes), not moved.where("ties_back").isEmpty()
 
 
-def _new_borders(groups: DataFrame, borders: DataFrame, length: int) -> DataFrame:
-    n_equal = "int(array_position(zip_with(before, key, (a, b) -> a = b), false)) - 1 AS n_equal"
-    opened = materialize(
-        groups.join(groups.selectExpr("rank", "first + n AS first", "key AS before"), ["rank", "first"])
-        .selectExpr("*", n_equal)
-        .selectExpr("first", "n_equal", "before[n_equal] + 1 AS start_idx", "key[n_equal] + 1 AS stop_idx")
-    )
+def _new_borders(opened: DataFrame, borders: DataFrame, length: int) -> DataFrame:
+    opened = opened.selectExpr("*", "int(array_position(zip_with(before, key, (a, b) -> a = b), false)) - 1 AS n_equal")
+    if length == 1:
+        return opened.selectExpr("first AS idx", "n_equal + 1L AS val")
+    bounds = ("before[n_equal] + 1 AS start_idx", "key[n_equal] + 1 AS stop_idx")
+    opened = materialize(opened.selectExpr("first", "n_equal", *bounds))
     rests = range_extremes(borders, opened, key="first")
     return opened.join(rests, "first").selectExpr("first AS idx", f"(n_equal + 1) * {length}L + min_val AS val")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from ordinal import Count, Latest, Max, Min, Next, Position, Previous, Sum, Total, prefix_count, prefix_sum, scan
 from ordinal.operators import allocation, running
+from ordinal.plans.ordering import desc
 from ordinal.plans.sizing import ROWS_PER_TASK
 from tests.support import INF, NAN, assert_rows, assert_sequence, odd_floats, odd_integers, rank_of, sequence, table
 
@@ -99,6 +100,13 @@ def test_prefix_count_takes_text_or_a_column(spark):
         assert_sequence(prefix_count(seq, condition), [1, 2, 2, 2, 3, 3], "running_count")
 
 
+def test_neighbours_in_any_order_that_a_position_follows(spark):
+    seq, position = sequence(spark, [n % 4 for n in range(30)], "int"), "struct(-val, idx)"
+    found = scan(seq, [desc("val"), "idx"], before=Previous("idx", position)).select("idx", "before")
+    order = sorted(range(30), key=lambda idx: (-(idx % 4), idx))
+    assert_rows(found, zip(order, [None, *order]))
+
+
 def test_neighbours_need_a_single_ascending_order(spark):
     with pytest.raises(ValueError, match="one ascending column"):
         scan(sequence(spark, [1.0]), ["val", "idx"], before=Previous("val"))
