@@ -28,7 +28,7 @@ class StepCheck:
         self._observation = Observation()
 
     def mark(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Some `columns` of rows that still lie in their ranges, with marks that tell how each follows its neighbour."""
+        """Some `columns` of rows that still lie in their ranges, marked with how each follows its neighbour."""
         over = self._window
         return rows.selectExpr(
             *quoted(columns),
