@@ -2,7 +2,7 @@
 
 A value enters a sliding span where its last occurrence is too far back, and leaves it where its next one is too far
 ahead. So the count is a difference of two running counts, no set of values is ever held, and the cost does not grow
-with the width.
+with the width. A range of any length holds as many values as it has elements whose link leads back out of it.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from ordinal.functions.sql import constant_array, named
+from ordinal.functions.sql import constant_array, named, quote
 from ordinal.operators.aggregates import Count, Next, Position, Previous, Sum
 from ordinal.operators.scan import scan
+from ordinal.operators.wavelet import range_statistics
 from ordinal.plans.lookback import IS_OWN, TASK, distribute_with_lookback, fine_ranges
 from ordinal.plans.ranges import RANGE
 from ordinal.plans.sizing import rows_per_task
+from ordinal.plans.spans import BOUNDS
 from ordinal.plans.staging import materialize
 
 
@@ -31,6 +33,17 @@ def moving_distinct(seq: DataFrame, width: int) -> DataFrame:
     return count(seq.select("idx", "val"), width)
 
 
+def range_distinct(seq: DataFrame, lookups: DataFrame, key: str = "lookup_id") -> DataFrame:
+    """Per unique `key`, the `n` non-null values from `start_idx` up to `stop_idx`, and how many differ: `n_distinct`.
+
+    Values may be of any type that sorts. An empty or reversed range gives zeros, and a null bound gives nulls.
+    """
+    linked = scan(seq.select("idx", "val").where("val IS NOT NULL"), by=["val"], before=Previous("idx"))
+    links = materialize(linked.selectExpr("idx", "coalesce(before, -1L) AS val"))
+    questions = lookups.selectExpr(quote(key), *BOUNDS, "greatest(start_idx, 0L) AS probe")
+    return range_statistics(links, questions, key).withColumnRenamed("n_below", "n_distinct")
+
+
 def _short_spans(seq: DataFrame, width: int) -> DataFrame:
     """One shuffle, after which every link that matters lies within a task. A marker stands at each first occurrence."""
     firsts = materialize(seq.where("val IS NOT NULL").groupBy("val").agg(*named(idx="min(idx)")).select("idx"))

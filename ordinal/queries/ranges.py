@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordinal.jobs.indexes import store_range_statistics
-from ordinal.operators import distinct, range_join
+from ordinal.operators import distinct, overlaps, range_join
+from ordinal.operators import moving_extremes as sliding
 from ordinal.operators import range_extremes as extremes
 from ordinal.plans.staging import scratch_folder
 from ordinal.sources.tables import load_table
@@ -62,3 +63,45 @@ SELECT idx, count(DISTINCT val) OVER (ORDER BY idx ROWS 999 PRECEDING) AS n_dist
        count(DISTINCT val) OVER (ORDER BY idx ROWS UNBOUNDED PRECEDING) AS n_distinct_so_far
 FROM int_sequence
 """
+
+
+def range_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many amounts each lookup's range holds, and exactly how many different ones."""
+    amounts, lookups = (load_table(spark, sf_dir, name) for name in ("int_sequence", "lookups"))
+    return distinct.range_distinct(amounts, lookups)
+
+
+RANGE_DISTINCT_SQL = """
+SELECT lookup_id, if(is_bounded, count(val), NULL) AS n, if(is_bounded, count(DISTINCT val), NULL) AS n_distinct
+FROM (SELECT *, start_idx IS NOT NULL AND stop_idx IS NOT NULL AS is_bounded FROM lookups)
+LEFT JOIN int_sequence ON start_idx <= idx AND idx < stop_idx GROUP BY lookup_id, is_bounded
+"""
+
+
+def range_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each lookup, how many others of its series overlap its range, lie inside it, or make it redundant."""
+    return overlaps.range_overlaps(load_table(spark, sf_dir, "lookups"), by=["series_id"])
+
+
+RANGE_OVERLAPS_SQL = """
+WITH ranges AS (SELECT * FROM lookups WHERE start_idx < stop_idx),
+counts AS (
+    SELECT a.lookup_id, count(*) - 1 AS n_overlapping,
+           count(*) FILTER (a.start_idx <= b.start_idx AND b.stop_idx <= a.stop_idx) - 1 AS n_inside,
+           count(*) FILTER (b.start_idx <= a.start_idx AND a.stop_idx <= b.stop_idx) - 1 AS n_around
+    FROM ranges a JOIN ranges b
+      ON a.series_id IS NOT DISTINCT FROM b.series_id AND a.start_idx < b.stop_idx AND b.start_idx < a.stop_idx
+    GROUP BY a.lookup_id)
+SELECT lookup_id, n_overlapping, n_inside, n_around FROM lookups LEFT JOIN counts USING (lookup_id)
+"""
+
+
+def moving_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The envelope of the measurements: the least and the greatest of the last 1,000 at every position."""
+    return sliding.moving_extremes(load_table(spark, sf_dir, "float_sequence"), width=1_000)
+
+
+MOVING_EXTREMES_SQL = """
+SELECT idx, min(val) OVER span + 0 AS min_val, max(val) OVER span + 0 AS max_val
+FROM float_sequence WINDOW span AS (ORDER BY idx ROWS 999 PRECEDING)
+"""

@@ -6,7 +6,9 @@ from math import ceil
 
 import pytest
 
-from ordinal.operators.distinct import moving_distinct
+from ordinal.operators.distinct import moving_distinct, range_distinct
+from ordinal.operators.moving_extremes import moving_extremes
+from ordinal.operators.overlaps import range_overlaps
 from ordinal.operators.range_extremes import range_extremes
 from ordinal.operators.range_join import narrowest_covering_range
 from ordinal.operators.wavelet import range_statistics
@@ -92,6 +94,52 @@ def test_moving_distinct_counts(spark, tiny_tasks, scalable_plans, width):
     assert_rows(moving_distinct(sequence(spark, values, step=5), width), expected)
 
 
+@pytest.mark.parametrize(("kind", "values"), [("double", odd_floats(120)), ("string", [*"mississippi", "", None] * 4)])
+def test_distinct_counts_of_ranges(spark, tiny_tasks, scalable_plans, kind, values):
+    lookups, expected = [*odd_lookups(40, 3 * len(values)), (-4, -(2**63), 2**63 - 1, None)], []
+    for number, start, stop, _ in lookups:
+        found = values_within(values, 3, start, stop)
+        counts = (None, None) if None in (start, stop) else (len(found), len({*map(rank_of, found)}))
+        expected.append((number, *counts))
+    assert_rows(range_distinct(sequence(spark, values, kind, step=3), table(spark, lookups, LOOKUPS)), expected)
+
+
+@pytest.mark.parametrize("width", [1, 2, 9, 30, 1_000])
+def test_moving_extremes(spark, tiny_tasks, scalable_plans, width):
+    values = [None, *odd_floats(60), *[None] * 12, *map(float, range(20)), *map(float, range(20, 0, -1))]
+    spans = (values_within(values, 1, n + 1 - width, n + 1) or [None] for n in range(len(values)))
+    expected = [(5 * n, span[0], span[-1]) for n, span in enumerate(spans)]
+    assert_rows(moving_extremes(sequence(spark, values, step=5), width), expected)
+
+
+def test_moving_extremes_shuffle_the_sequence_once(spark):
+    seq, log = spark.range(100_000).selectExpr("id AS idx", "id % 977 AS val"), EventLog(spark)
+    moving_extremes(seq, 100).write.format("noop").mode("append").save()
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 2 * 100_000
+
+
+@pytest.mark.parametrize("by", [[], ["event"]])
+def test_overlapping_and_nested_ranges(spark, tiny_tasks, scalable_plans, by):
+    chance = random.Random(0)
+    bounds = [row[1:3] for row in odd_lookups(60, 30)] + [(4, 9)] * 12 + [(-(2**63), 2**63 - 1)]
+    rows = [(f"r{n}", chance.choice([None, 1, 1, 2]), *pair) for n, pair in enumerate(bounds)]
+    usable = [row for row in rows if None not in row[2:] and row[2] < row[3]]
+    expected = [(row[0], None, None, None) for row in rows if row not in usable]
+    for name, group, start, stop in usable:
+        others = [(a, b) for other, its_group, a, b in usable if other != name and (not by or its_group == group)]
+        relations = [(a < stop and start < b, start <= a and b <= stop, a <= start and stop <= b) for a, b in others]
+        expected.append((name, *(sum(relation[n] for relation in relations) for n in range(3))))
+    intervals = table(spark, rows, "name string, event int, start_idx bigint, stop_idx bigint")
+    assert_rows(range_overlaps(intervals, by, key="name"), expected)
+
+
+def test_ranges_that_all_nest_shuffle_a_few_rows_each(spark):
+    n, log = 20_000, EventLog(spark)
+    nested = spark.range(n).selectExpr("id AS lookup_id", "id AS start_idx", f"{2 * n} - id AS stop_idx")
+    assert_rows(range_overlaps(nested), [(k, n - 1, n - 1 - k, k) for k in range(n)])
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 30 * n
+
+
 def test_an_empty_sequence_or_no_lookups(spark):
     nothing, lookups = sequence(spark, []), table(spark, [(1, 0, 9, 0.5)], LOOKUPS)
     assert_rows(range_statistics(nothing, lookups, **SHARES), [(1, 0, None, None, None, 0)])
@@ -99,3 +147,7 @@ def test_an_empty_sequence_or_no_lookups(spark):
     assert_rows(narrowest_covering_range(nothing, lookups), [])
     assert_rows(narrowest_covering_range(sequence(spark, [2.0]), lookups.limit(0)), [(0, 2.0, None, None)])
     assert_rows(moving_distinct(nothing, 3), [])
+    assert_rows(moving_extremes(nothing, 3), [])
+    assert_rows(range_distinct(nothing, lookups), [(1, 0, 0)])
+    assert_rows(range_overlaps(lookups), [(1, 0, 0, 0)])
+    assert_rows(range_overlaps(lookups.limit(0)), [])
