@@ -31,14 +31,18 @@ from pyspark.sql.types import StructType
 from ordinal.functions.sql import named, quoted
 from ordinal.llm.batches import SLICE_BYTES, slices_of, unused_name
 from ordinal.llm.warc_records import DAMAGED, RESPONSE, REVISIT, decode_record, encode_record, scan_records
-from ordinal.plans.sizing import shuffle_partitions
+from ordinal.operators.aggregates import Max, Previous
+from ordinal.operators.scan import Scan, scan_further
+from ordinal.plans.ranges import plan_ranges
+from ordinal.plans.sizing import MAX_TASKS, shuffle_partitions
 from ordinal.plans.skew import lookup_join
-from ordinal.plans.staging import matching_paths, materialize, qualified_path
+from ordinal.plans.staging import matching_paths, materialize, materialize_with, qualified_path
 
 _HEAD = "record_id string, record_type string, page_id bigint, url string, payload_digest string, original_id string"
 INDEX = f"file string, offset bigint, length bigint, {_HEAD}"
 RECORDS = f"{_HEAD}, refers_to bigint, date string, payload binary"
 
+_SPLITS = "file string, start bigint, stop bigint, size bigint"
 _BYTES_PER_TASK = 1 << 27
 _ROW_BYTES = 512
 
@@ -66,17 +70,28 @@ def write_warc(
     return pages.sparkSession.read.schema(INDEX).parquet(f"{output}/index")
 
 
-def index_warc(spark: SparkSession, pattern: str, allow_damage: bool = False) -> DataFrame:
+def index_warc(
+    spark: SparkSession, pattern: str, allow_damage: bool = False, split_bytes: int = _BYTES_PER_TASK
+) -> DataFrame:
     """Make the index of the `.warc.gz` files that match a glob pattern, by reading each of them once.
 
+    A task finds the records that begin in `split_bytes` of a file, so one file may hold any share of the archive.
+    That decides the work, not the result. A record that lies within another, as its payload, is not listed.
+
     Bytes that hold no readable record fail the job and are named. With `allow_damage`, each stretch of them is
     a row of the `record_type` "damaged" instead, and the records around it stay readable. The index is staged,
-    so selecting from it never reads the files again.
+    so selecting from it never reads the files again. No files, or empty ones, give an empty index.
     """
-    paths = matching_paths(spark, pattern)
-    files = spark.createDataFrame(list(enumerate(paths)), "number int, file string")
-    files = files.repartitionById(max(1, len(paths)), "number").select("file")
-    return materialize(_map_rows(files, INDEX, partial(_index_files, allow_damage)))
+    if split_bytes < 1:
+        raise ValueError(f"split_bytes must be at least 1, not {split_bytes}")
+    files = spark.createDataFrame([(path,) for path in matching_paths(spark, pattern)], "file string")
+    splits = _map_rows(files, _SPLITS, partial(_cut_files, split_bytes))
+    splits, total = materialize_with(splits, n_bytes="coalesce(sum(stop - start), 0)")
+    n_tasks = max(shuffle_partitions(spark), min(MAX_TASKS, ceil(total["n_bytes"] / _BYTES_PER_TASK)))
+    index = materialize(_stitched(materialize(_map_rows(splits.repartition(n_tasks), INDEX, _index_splits))))
+    if not allow_damage and (gap := index.where(f"record_type = '{DAMAGED}'").orderBy("file", "offset").first()):
+        raise ValueError(f"{gap.length} damaged bytes at byte {gap.offset} of {gap.file}")
+    return index
 
 
 def read_records(selected: DataFrame, max_gap: int = 1 << 16, max_read: int = 1 << 22) -> DataFrame:
@@ -173,14 +188,32 @@ def _write_files(folder: str, date: str, file_bytes: int, pages: Iterator[dict])
         yield from (entry | {"file": f"{folder}/{name}"} for entry in entries)
 
 
-def _index_files(allow_damage: bool, files: Iterator[dict]) -> Iterator[dict]:
+def _cut_files(split_bytes: int, files: Iterator[dict]) -> Iterator[dict]:
     for file in files:
         file_system, path = _open(file["file"])
+        size = file_system.get_file_info(path).size
+        for start in range(0, size, split_bytes):
+            yield file | {"start": start, "stop": min(start + split_bytes, size), "size": size}
+
+
+def _index_splits(splits: Iterator[dict]) -> Iterator[dict]:
+    """The records that begin in each split, and an entry without length at the end of each file."""
+    for split in splits:
+        file_system, path = _open(split["file"])
         with file_system.open_input_file(path) as source, BufferedReader(source, SLICE_BYTES) as buffered:
-            for entry in scan_records(buffered, source.size()):
-                if entry["record_type"] == DAMAGED and not allow_damage:
-                    raise ValueError(f"{entry['length']} damaged bytes at byte {entry['offset']} of {file['file']}")
-                yield entry | file
+            yield from (entry | split for entry in scan_records(buffered, split["start"], split["stop"]))
+        if split["stop"] == split["size"]:
+            yield split | {"offset": split["size"], "length": 0}
+
+
+def _stitched(found: DataFrame) -> DataFrame:
+    """Hold each entry against how far the earlier ones reach: short of that it is nested, and beyond lies damage."""
+    ranges = plan_ranges(found, "offset", ["file"])
+    reaching = Scan(found, ranges, reach=Max("offset + length")).apply(ranges.distribute(found))
+    placed = scan_further(reaching, ranges, covered=Previous("reach")).fillna({"covered": 0})
+    gaps = named(offset="covered", length="offset - covered", record_type=f"'{DAMAGED}'")
+    records = placed.where("offset >= covered AND length > 0").select(found.columns)
+    return records.unionByName(placed.where("offset > covered").select("file", *gaps), allowMissingColumns=True)
 
 
 def _read_ranges(max_gap: int, max_read: int, entries: Iterator[dict]) -> Iterator[dict]:
@@ -211,7 +244,7 @@ def _map_rows(df: DataFrame, schema: str, transform: Callable[[Iterator[dict]],
         held, size = [], 0
         for row in transform(row for part in slices_of(batches) for row in pa.record_batch(part, names).to_pylist()):
             held.append(row)
-            size += _ROW_BYTES + len(row["payload"] or b"")
+            size += _ROW_BYTES + len(row.get("payload") or b"")
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(held, fields)
                 held, size = [], 0

@@ -88,24 +88,23 @@ def parse_record(record: bytes) -> dict[str, Any]:
     }
 
 
-def scan_records(file: BinaryIO, size: int) -> Iterator[dict[str, Any]]:
-    """The fields, `offset` and `length` of each record of a file. Together the entries cover every byte.
+def scan_records(file: BinaryIO, start: int, stop: int) -> Iterator[dict[str, Any]]:
+    """The fields, `offset` and `length` of each readable record that begins at a byte from `start` up to `stop`.
 
-    After damage the search goes on at the next gzip header, and what lay between is one entry of the type DAMAGED.
+    `start` may lie anywhere. From there, and after damage, the search goes on at the next gzip header.
     """
-    offset = sound_until = 0
-    while offset < size:
+    offset = _next_header(file, start, stop)
+    while offset < stop:
         file.seek(offset)
         try:
             for length, record in _members(file):
-                fields = parse_record(record)
-                yield from _damage(sound_until, offset)
-                yield fields | {"offset": offset, "length": length}
-                offset = sound_until = offset + length
-            break
+                yield parse_record(record) | {"offset": offset, "length": length}
+                offset += length
+                if offset >= stop:
+                    break
+            return
         except (ValueError, zlib.error):
-            offset = _next_header(file, offset + 1, size)
-    yield from _damage(sound_until, size)
+            offset = _next_header(file, offset + 1, stop)
 
 
 def _members(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
@@ -122,17 +121,12 @@ def _members(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
         yield length, b"".join(parts)
 
 
-def _next_header(file: BinaryIO, offset: int, size: int) -> int:
-    for start in range(offset, size, _CHUNK_BYTES):
+def _next_header(file: BinaryIO, offset: int, stop: int) -> int:
+    for start in range(offset, stop, _CHUNK_BYTES):
         file.seek(start)
         if (found := file.read(_CHUNK_BYTES + len(_GZIP_HEADER) - 1).find(_GZIP_HEADER)) >= 0:
             return start + found
-    return size
-
-
-def _damage(start: int, stop: int) -> Iterator[dict[str, Any]]:
-    if start < stop:
-        yield {"record_type": DAMAGED, "offset": start, "length": stop - start, "payload": None}
+    return stop
 
 
 def _target(url: str | None) -> str:

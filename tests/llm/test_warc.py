@@ -4,7 +4,6 @@ import uuid
 from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha256
-from io import BytesIO
 from itertools import accumulate
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordinal.llm import queries
 from ordinal.llm.warc import coalesce_ranges, index_warc, read_pages, read_records, write_warc
-from ordinal.llm.warc_records import encode_record, scan_records
+from ordinal.llm.warc_records import encode_record
 from tests.llm.support import ODD_TEXTS, long_text, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, table
 
@@ -45,6 +44,11 @@ def full_pages(records):
     return Counter((row.page_id, row.url, bytes(row.payload).decode()) for row in records.collect())
 
 
+def member_of(number, payload):
+    page = {"page_id": number, "url": "u", "record_id": f"<{number}>", "original": None, "payload": payload}
+    return encode_record(page | {"payload_bytes": len(payload), "payload_digest": ""}, "2024")
+
+
 def test_every_page_comes_back_as_it_was(pages, archive, scalable_plans):
     assert full_pages(read_pages(archive[1])) == Counter((n, url, html or "") for n, url, html in pages)
 
@@ -83,32 +87,51 @@ def test_the_index_tiles_the_files_with_standard_records(archive):
         assert end == len(content)
 
 
-def test_the_files_alone_give_the_same_index(spark, archive):
+@pytest.mark.parametrize("split_bytes", [1 << 27, 333])
+def test_the_files_alone_give_the_same_index(spark, archive, scalable_plans, split_bytes):
     folder, index = archive
-    assert_rows(index_warc(spark, f"{folder}/records/*.warc.gz"), index.collect())
+    assert_rows(index_warc(spark, f"{folder}/records/*.warc.gz", split_bytes=split_bytes), index.collect())
 
 
-def test_scanning_finds_every_sound_record_around_any_damage():
-    chance = random.Random(1)
-    for _ in range(60):
+@pytest.mark.parametrize("split_bytes", [1 << 27, 9_001])
+def test_scanning_finds_every_sound_record_around_any_damage(spark, tmp_path, split_bytes):
+    chance, files = random.Random(1), {}
+    for name in range(60):
         content, sound = b"", []
         for number in range(8):
             payload = b"\x1f\x8b\x08" + chance.randbytes(chance.choice([0, 500, 70_000]))
-            page = {"page_id": number, "url": "u", "record_id": f"<{number}>", "original": None, "payload": payload}
-            member = encode_record(page | {"payload_bytes": len(payload), "payload_digest": ""}, "2024")
+            member = member_of(number, payload)
             cut = chance.randrange(10, len(member) - 20)
             # Deliberately corrupted for the test: cut at either end, overwritten, or a member that is no record.
             spoiled = [member[:cut], member[cut:], member[:cut] + b"damage" + member[cut + 6 :], gzip.compress(b"x")]
             if chance.random() < 0.6:
-                sound.append((number, len(content), payload))
+                sound.append((number, len(content), sha256(payload).hexdigest()))
                 content += member
             else:
                 content += chance.choice(spoiled)
-        entries = [*scan_records(BytesIO(content), len(content))]
-        records = (entry for entry in entries if entry["record_type"] != "damaged")
-        assert [(entry["page_id"], entry["offset"], entry["payload"]) for entry in records] == sound
-        ends = [*accumulate((entry["length"] for entry in entries), initial=0)]
-        assert ends == [*(entry["offset"] for entry in entries), len(content)]
+        files[f"/{name}.warc.gz"] = sound, (tmp_path / f"{name}.warc.gz").write_bytes(content)
+
+    index = index_warc(spark, f"{tmp_path}/*.warc.gz", True, split_bytes).orderBy("offset").collect()
+    for name, (sound, size) in files.items():
+        entries = [entry for entry in index if entry.file.endswith(name)]
+        records = (entry for entry in entries if entry.record_type != "damaged")
+        assert [(entry.page_id, entry.offset, entry.payload_digest) for entry in records] == sound
+        ends = [*accumulate((entry.length for entry in entries), initial=0)]
+        assert ends == [*(entry.offset for entry in entries), size]
+
+
+def test_a_split_may_begin_at_any_byte_even_inside_an_archived_archive(spark, tiny_tasks, tmp_path):
+    inner = b"".join(member_of(100 + n, b"inner") for n in range(25))
+    stored = gzip.compress(gzip.decompress(member_of(1, inner)), compresslevel=0)
+    assert inner in stored
+    members = [member_of(0, b"first"), stored, member_of(2, b"last")]
+    (tmp_path / "nested.warc.gz").write_bytes(b"".join(members))
+    index = index_warc(spark, f"{tmp_path}/*.warc.gz", split_bytes=1).select("page_id", "offset", "length")
+    assert_rows(index, zip(range(3), accumulate(map(len, members), initial=0), map(len, members)))
+
+
+def test_no_files_give_an_empty_index(spark, tmp_path):
+    assert index_warc(spark, f"{tmp_path}/*.warc.gz").collect() == []
 
 
 def test_a_damaged_file_is_named_or_else_salvaged(spark, pages, archive, tmp_path):
