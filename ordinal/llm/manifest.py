@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal.functions.sql import named, quote, quoted
+from ordinal.functions.sql import constant_array, named, quote, quoted
 from ordinal.llm.postorder import TreeLayout
 from ordinal.llm.text import list_array
 from ordinal.operators.aggregates import Position, Total
 from ordinal.operators.scan import scan
 from ordinal.plans.sizing import shuffle_partitions
+from ordinal.plans.skew import lookup_join
 from ordinal.plans.staging import materialize, materialize_with
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -130,18 +131,43 @@ def build_manifest(
     A null field differs from an empty one, and a text of any length is hashed whole, at about three times its bytes
     in memory. An empty table has no root and no proofs. Extra columns are ignored unless they are kept.
     """
-    entry = F.struct(*quoted(dict.fromkeys([key, *keep])))
-    hashed = docs.select(F.col(quote(shard)).cast("string"), quote(key), leaf_digest(fields), entry)
-    hashed = hashed.toDF("shard", "key", "digest", "entry").withColumn("row", F.monotonically_increasing_id())
-    leaves, n_tiers = _numbered(materialize(hashed), ["key", "digest", "row"], layout)
-    shard_log = _build_log(leaves, n_tiers, layout)
+    leaves, n_tiers = _in_key_order(_hashed(docs, fields, shard, key, keep), layout)
+    return _with_top_tree(layout, n_tiers, leaves, _build_log(leaves, n_tiers, layout))
 
-    columns = named(entry="struct(shard, n_leaves, digest AS subroot)", is_named="shard IS NOT NULL", name="shard")
-    subroots = shard_log.where("is_root").select("digest", *columns)
-    subroots, n_top_tiers = _numbered(subroots.withColumn("shard", F.lit("")), ["is_named", "name"], layout)
-    top_log = _build_log(subroots, n_top_tiers, layout)
-    root = top_log.where("is_root").first()
-    return Manifest(layout, n_tiers, n_top_tiers, root and root.digest, leaves, subroots, shard_log, top_log)
+
+def extend_manifest(
+    manifest: Manifest, docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, shard: str = "lang"
+) -> Manifest:
+    """What `build_manifest` gives for the earlier rows and `docs` together, without reading the earlier rows.
+
+    `fields` and `shard` must be those that the manifest was built with. A whole subtree keeps its place in a postorder
+    log whatever follows it, so each shard is rebuilt only from the block of its least new key on. With ascending keys
+    that is one old block in each tier. Any other keys, null and repeated ones too, give the right tree at more cost.
+    Either side may be empty. The result refers to the earlier manifest's tables until it is written to a new folder.
+    """
+    layout, (key, *keep) = manifest.layout, manifest.leaves.schema["entry"].dataType.names
+    added = materialize(_hashed(docs, fields, shard, key, keep))
+    rows = manifest.leaves.withColumn("key", F.col("entry")[key]).unionByName(added, allowMissingColumns=True)
+
+    # The block of the last old leaf is always opened, since the way up from it leads to the old subroot.
+    n_before = "count_if(number IS NOT NULL AND coalesce(key < least_key, key IS NOT NULL))"
+    n_kept = f"greatest(0, least({n_before}, count(number) - 1)) div {layout.block_size} * {layout.block_size}"
+    touched = _beside_shard(rows, added.groupBy("shard").agg(*named(least_key="min(key)")), "inner")
+    edges = materialize(touched.groupBy("shard").agg(*named(n_kept=n_kept, n_grown="count(1)")))
+    rows, log = (
+        _beside_shard(table, edges, "left").withColumn("n_leaves", F.coalesce("n_grown", "n_leaves"))
+        for table in (rows, manifest.shard_log)
+    )
+
+    is_kept = "(n_kept IS NULL OR number < n_kept) IS TRUE"
+    reopened = rows.where(f"NOT ({is_kept})").select(*added.columns, "n_kept")
+    new_leaves, n_tiers = _in_key_order(reopened, layout, first="n_kept")
+    leaves = rows.where(is_kept).select(new_leaves.columns).union(new_leaves)
+
+    kept_log, settled = _cut_log(log, manifest.n_tiers, layout)
+    new_log = _build_log(new_leaves, n_tiers, layout, settled)
+    shard_log = kept_log.select(new_log.columns).union(new_log)
+    return _with_top_tree(layout, max(n_tiers, manifest.n_tiers), leaves, shard_log)
 
 
 def verify_proofs(proven: DataFrame, leaf: str | Column = "leaf") -> DataFrame:
@@ -153,17 +179,31 @@ def verify_proofs(proven: DataFrame, leaf: str | Column = "leaf") -> DataFrame:
     return proven.withColumn("folded_root", folded).withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
 
-def _numbered(rows: DataFrame, order: Sequence[str], layout: TreeLayout) -> tuple[DataFrame, int]:
-    """Rows as the leaves of their shards' trees, and the number of tiers of the tallest."""
-    leaves = scan(rows, order, by=["shard"], number=Position(), n_leaves=Total("1"))
-    leaves = leaves.select("shard", "n_leaves", "number", "digest", "entry")
+def _hashed(docs: DataFrame, fields: Sequence[str], shard: str, key: str, keep: Sequence[str]) -> DataFrame:
+    entry = F.struct(*quoted(dict.fromkeys([key, *keep])))
+    hashed = docs.select(F.col(quote(shard)).cast("string"), quote(key), leaf_digest(fields), entry)
+    return hashed.toDF("shard", "key", "digest", "entry")
+
+
+def _in_key_order(hashed: DataFrame, layout: TreeLayout, first: str = "0") -> tuple[DataFrame, int]:
+    rows = materialize(hashed.withColumn("row", F.monotonically_increasing_id()))
+    return _numbered(rows, ["key", "digest", "row"], layout, first)
+
+
+def _numbered(rows: DataFrame, order: Sequence[str], layout: TreeLayout, first: str = "0") -> tuple[DataFrame, int]:
+    """Rows as the leaves of their shards' trees from the number `first` on, and the number of tiers of the tallest."""
+    leaves = scan(rows, order, by=["shard"], place=Position(), n_rows=Total("1"))
+    leaves = leaves.select("shard", *named(n_leaves=f"{first} + n_rows", number=f"{first} + place"), "digest", "entry")
     leaves, largest = materialize_with(leaves, n_leaves="coalesce(max(n_leaves), 0)")
     return leaves, layout.n_tiers(largest["n_leaves"])
 
 
-def _build_log(leaves: DataFrame, n_tiers: int, layout: TreeLayout) -> DataFrame:
+def _build_log(leaves: DataFrame, n_tiers: int, layout: TreeLayout, settled: DataFrame | None = None) -> DataFrame:
+    """`settled` has, by `tier`, the roots of earlier subtrees that share a block with the new nodes."""
     nodes, written = leaves.drop("entry"), []
     for tier in range(n_tiers):
+        if settled is not None:
+            nodes = nodes.union(settled.where(f"tier = {tier}").select(nodes.columns))
         blocks = _by_block(nodes.selectExpr("*", f"{tier} AS tier", f"number div {layout.block_size} AS block"))
         built = materialize(blocks.applyInArrow(lambda block: _build_block(layout, block), _LOG))
         rises = f"level = {(tier + 1) * layout.block_levels} AND NOT is_root"
@@ -172,6 +212,35 @@ def _build_log(leaves: DataFrame, n_tiers: int, layout: TreeLayout) -> DataFrame
     return reduce(DataFrame.union, written)
 
 
+def _with_top_tree(layout: TreeLayout, n_tiers: int, leaves: DataFrame, shard_log: DataFrame) -> Manifest:
+    columns = named(entry="struct(shard, n_leaves, digest AS subroot)", is_named="shard IS NOT NULL", name="shard")
+    subroots = materialize(shard_log.where("is_root").select("digest", *columns))
+    subroots, n_top_tiers = _numbered(subroots.withColumn("shard", F.lit("")), ["is_named", "name"], layout)
+    top_log = _build_log(subroots, n_top_tiers, layout)
+    root = top_log.where("is_root").first()
+    return Manifest(layout, n_tiers, n_top_tiers, root and root.digest, leaves, subroots, shard_log, top_log)
+
+
+def _beside_shard(rows: DataFrame, shards: DataFrame, how: str) -> DataFrame:
+    """Join with a table of one row for each shard, the null one included."""
+    rows, shards = (side.withColumn("tree", F.expr("coalesce('=' || shard, '')")) for side in (rows, shards))
+    return lookup_join(rows, shards.drop("shard"), ["tree"], how).drop("tree")
+
+
+def _cut_log(log: DataFrame, n_tiers: int, layout: TreeLayout) -> tuple[DataFrame, DataFrame]:
+    """The blocks over the first `n_kept` leaves alone, and the lowest nodes over them in each tier's next block."""
+    leaves_per_node = constant_array((layout.block_size**tier for tier in range(n_tiers)), "bigint")
+    log = log.selectExpr("*", f"n_kept div {leaves_per_node}[tier] AS n_whole")
+    edge = f"n_whole div {layout.block_size}"
+    place = "row_number() OVER (PARTITION BY shard, tier ORDER BY position) - 1"
+    settled = (
+        log.where(f"tier > 0 AND block = {edge} AND level = tier * {layout.block_levels}")
+        .selectExpr("*", f"block * {layout.block_size} + {place} AS number")
+        .where("number < n_whole")
+    )
+    return log.where(f"n_kept IS NULL OR block < {edge}"), materialize(settled)
+
+
 def _by_block(nodes: DataFrame):
     # A fixed partition count: adaptive execution would size the tasks by their digests, not by the far longer proofs.
     return nodes.repartition(shuffle_partitions(nodes.sparkSession), "shard", "block").groupBy("shard", "block")

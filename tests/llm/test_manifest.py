@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordinal.llm.manifest import Manifest, build_manifest, leaf_digest, verify_proofs
+from ordinal.llm.manifest import Manifest, build_manifest, extend_manifest, leaf_digest, verify_proofs
 from ordinal.llm.postorder import TreeLayout
+from tests.event_log import EventLog
 from tests.llm.support import documents, hex_digest, long_text, odd_rows, plain_manifest, with_clashing_columns
+from tests.support import assert_rows
 
 SMALL_BLOCKS = TreeLayout(arity=2, block_levels=2)
 
@@ -87,3 +89,37 @@ def test_a_lone_very_long_document_is_its_own_root(spark):
 def test_an_empty_table_has_no_root(spark):
     manifest = build_manifest(documents(spark, []))
     assert manifest.root is None and manifest.proofs().collect() == []
+
+
+def assert_same_manifest(extended, rebuilt):
+    assert (extended.root, extended.n_tiers) == (rebuilt.root, rebuilt.n_tiers)
+    assert_rows(extended.shard_log, rebuilt.shard_log.collect())
+
+
+def test_extending_shards_of_every_size_gives_the_rebuilt_logs_and_proofs(spark, scalable_plans, tmp_path):
+    earlier, later = odd_rows()[::2], odd_rows()
+    for n_old in (0, 1, 3, 4, 5, 16, 17, 20, 37):
+        # Nothing new, appended rows, and rows that fall before, among or upon the old ones.
+        for case, ids in enumerate([[], [100], range(100, 130), [-1], [n_old, 101], [2 * n_old - 2], [None]]):
+            earlier += [(2 * n, f"Old {n}", f"{n_old} {case}", "web") for n in range(n_old)]
+            later += [(n, f"New {n}", f"{n_old} {case}", "web") for n in ids]
+    build_manifest(documents(spark, earlier), layout=SMALL_BLOCKS).write(str(tmp_path))
+    extended = extend_manifest(Manifest.read(spark, str(tmp_path)), documents(spark, later))
+    together = documents(spark, earlier + later)
+    assert_same_manifest(extended, build_manifest(together, layout=SMALL_BLOCKS))
+    assert proven_rows(extended.proofs()) == expected_rows(together, 2)
+
+
+def test_a_manifest_may_start_empty_and_grow_by_nothing(spark, docs, manifest):
+    nothing = documents(spark, [])
+    grown = extend_manifest(build_manifest(nothing, layout=SMALL_BLOCKS), docs)
+    assert_same_manifest(extend_manifest(grown, nothing), manifest)
+
+
+def test_appending_shuffles_only_the_edge_of_a_tree(spark):
+    docs = spark.range(50_100).selectExpr("id AS doc_id", "'en' AS lang")
+    earlier = build_manifest(docs.where("doc_id < 50000"), ["doc_id"])
+    log = EventLog(spark)
+    extended = extend_manifest(earlier, docs.where("doc_id >= 50000"), ["doc_id"])
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 2_000
+    assert extended.root == build_manifest(docs, ["doc_id"]).root
