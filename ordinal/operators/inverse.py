@@ -1,14 +1,15 @@
 """Inverses and Moore-Penrose pseudoinverses of matrices of full rank.
 
 Each matrix is scaled to a largest magnitude of 1 and turned so that it is at least as tall as wide. One that
-fits in a task is then decomposed there. A larger one stays in tiles and is inverted by Newton-Schulz steps,
-which are nothing but products. One rule accepts or rejects the results of both.
+fits in a task is then decomposed there. A larger one stays in tiles: a Cholesky factorization gives nearly its
+inverse, and Newton-Schulz steps add the missing digits. One rule accepts or rejects the results of both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ordinal.functions.numbers import is_finite
 from ordinal.functions.sql import double, named, quoted
-from ordinal.operators.blocks import ROW_STRIDE
+from ordinal.operators.blocks import ROW_STRIDE, Block, classical_product
 from ordinal.operators.products import matmul
 from ordinal.operators.tiles import Tiles
+from ordinal.plans.fanout import repeat_rows
 from ordinal.plans.sizing import rows_per_task
 from ordinal.plans.skew import lookup_join
 from ordinal.plans.staging import LoopStages, materialize, materialize_with
@@ -28,6 +30,10 @@ from ordinal.plans.staging import LoopStages, materialize, materialize_with
 _HOPELESS_CONDITION = 1e10
 # A boost of 2 would send the largest singular value to 0, and its digits with it.
 _MAX_BOOST = 1.9
+# This share of its trace on the diagonal keeps a Gram matrix positive definite, whatever its rank and rounding.
+_SHIFT = 1e-12
+# A plain step squares the distance from the identity, so from here a single one leaves nine right digits.
+_ONE_STEP_GAP = 3e-5
 
 
 @dataclass(frozen=True)
@@ -141,21 +147,30 @@ def _decompose(cells: pa.Table) -> pa.Table:
 def _iterate(tall: DataFrame, shapes: DataFrame, by: Sequence[str], max_condition: float) -> DataFrame:
     """The cells of the inverses X of large matrices M. Those for which X M falls short of the identity give none.
 
-    X starts as the transpose, scaled so that the eigenvalues of X M lie between 0 and 1. Each step multiplies X by
-    b (2 I - b X M) for a boost b, which drives them to 1 (Pan and Schreiber 1991).
+    X starts as (MᵀM + s I)⁻¹ Mᵀ for a tiny shift s. The eigenvalues of X M then lie between 0 and 1, and very near 1
+    unless M is nearly singular. Each step multiplies X by b (2 I - b X M) for a boost b, which drives them to 1 (Pan
+    and Schreiber 1991). How far the first X M is from the identity sets the number of steps.
     """
-    keys = quoted(by)
-    start = lookup_join(tall, shapes.select(*keys, "squares"), by)
-    matrix, inverse = Tiles.of(tall, start.selectExpr(*keys, "j AS i", "i AS j", "v / squares AS v"), by=by)
-    matrix, stages = matrix.materialized(), LoopStages(keep=2)
+    keys, stages = quoted(by), LoopStages(keep=2)
+    size = min(ROW_STRIDE, isqrt(rows_per_task(tall.sparkSession)))
+    matrix = Tiles.pack(tall, by, size, tuple(shapes.selectExpr("max(long_side)", "max(short_side)").first()))
+    matrix = matrix.materialized()
 
     def staged(tiles: Tiles) -> Tiles:
         return replace(tiles, rows=stages.materialize(tiles.rows))
 
+    root = _inverse_cholesky_factor(matrix, shapes)
+    inverse = staged(root.transposed().times(staged(root.times(matrix.transposed()))))
+    product = staged(inverse.times(matrix))
+    gaps = product.cells().groupBy(*keys).agg(*named(gap="sqrt(sum(pow(v - int(i = j), 2)))"))
+    (gap,) = gaps.selectExpr("max(gap)").first()
+    least_accepted = 1 / (1 + _SHIFT * min(max_condition * matrix.extent[1], _HOPELESS_CONDITION) ** 2)
+    boosts = [1.0] if gap <= _ONE_STEP_GAP else _boosts(max(least_accepted, 1 - gap))
+
     on_diagonal = f"tile_i = tile_j AND place div {ROW_STRIDE} = place % {ROW_STRIDE}"
-    inverse = staged(inverse)
-    for boost in map(double, _boosts(min(max_condition * matrix.extent[1], _HOPELESS_CONDITION) ** -2)):
-        product = staged(inverse.times(matrix))
+    for step, boost in enumerate(map(double, boosts)):
+        if step:
+            product = staged(inverse.times(matrix))
         factor = f"zip_with(offsets, values, (place, v) -> {boost} * (if({on_diagonal}, 2, 0) - {boost} * v))"
         inverse = staged(replace(product, rows=product.rows.withColumn("values", F.expr(factor))).times(inverse))
 
@@ -164,6 +179,42 @@ def _iterate(tall: DataFrame, shapes: DataFrame, by: Sequence[str], max_conditio
     return inverse.dense_cells(of_full_rank.selectExpr(*keys, "short_side AS n_rows", "long_side AS n_cols"))
 
 
+def _inverse_cholesky_factor(matrix: Tiles, shapes: DataFrame) -> Tiles:
+    """L⁻¹ for the lower triangle L with L Lᵀ = MᵀM + s I.
+
+    Elimination turns that sum into Lᵀ, and an identity beside it into L⁻¹. Both share one grid, with Lᵀ above the
+    diagonal. Each row of tiles follows from the rows above it, and is written once.
+    """
+    by, size, side = matrix.by, matrix.size, matrix.extent[1]
+    diagonal = repeat_rows(shapes.select(*quoted(by), "short_side", "squares"), "short_side", "i")
+    identity, shift = (
+        Tiles.pack(diagonal.selectExpr(*quoted(by), "i", "i AS j", f"{value} AS v"), by, size, (side, side))
+        for value in ("1D", f"{double(_SHIFT)} * squares")
+    )
+    grid = None
+    for k in range((side - 1) // size + 1):
+        own_row, own_column = f"tile_i = {k}", f"tile_j = {k}"
+        terms = [matrix.where(own_column).transposed().times(matrix.where(f"tile_j >= {k}"))]
+        if grid:
+            above = grid.where(f"tile_j <= tile_i OR tile_j >= {k}")
+            terms.append(grid.where(own_column).transposed().times(above, _negated_product))
+        row = shift.where(own_row).plus(*terms).materialized()
+        beside = row.where(f"NOT {own_column}").union(identity.where(own_row))
+        row = row.where(own_column).times(beside, _divided_by_cholesky_factor).materialized()
+        grid = grid.union(row) if grid else row
+    return grid.where("tile_j <= tile_i")
+
+
+def _negated_product(a: Block, b: Block) -> Block:
+    return classical_product(Block(-a.values, a.stored), b)
+
+
+def _divided_by_cholesky_factor(pivot: Block, other: Block) -> Block:
+    triangle = np.linalg.cholesky(pivot.values[0])
+    values = np.linalg.solve(triangle, np.pad(other.values[0], [(0, len(triangle) - len(other.stored)), (0, 0)]))
+    return Block(values[np.newaxis], values != 0)
+
+
 def _boosts(least: float) -> Iterator[float]:
     """The boosts of the steps that take every eigenvalue between `least` and 1 to 1, within rounding."""
     while 1 - least > 1e-8:

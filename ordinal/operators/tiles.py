@@ -101,6 +101,24 @@ class Tiles:
     def materialized(self) -> Tiles:
         return replace(self, rows=materialize(self.rows))
 
+    def where(self, condition: str) -> Tiles:
+        """The tiles that meet a condition on their keys, `tile_i` and `tile_j`."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def union(self, other: Tiles) -> Tiles:
+        """The tiles of both, which must not have one in the same place."""
+        return replace(self, rows=self.rows.unionByName(other.rows))
+
+    def plus(self, *others: Tiles) -> Tiles:
+        """The sums of some matrices of doubles."""
+        terms = reduce(Tiles.union, others, self).rows.selectExpr("*", "0L AS tile_k")
+        return replace(self, rows=self._add_up(terms).drop("tile_k"))
+
+    def transposed(self) -> Tiles:
+        offsets = f"transform(offsets, place -> int(place % {ROW_STRIDE} * {ROW_STRIDE} + place div {ROW_STRIDE}))"
+        rows = self.rows.select(*quoted(self.by), *named(tile_i="tile_j", tile_j="tile_i", offsets=offsets), "values")
+        return replace(self, rows=rows, extent=self.extent and self.extent[::-1])
+
     def cells(self) -> DataFrame:
         """The stored cells."""
         return self._unpack(self.rows, "offsets").select(*quoted(self.by), "i", "j", *self.columns)

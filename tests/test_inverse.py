@@ -13,6 +13,7 @@ from ordinal.operators.inverse import pseudoinverse
 from ordinal.plans.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from ordinal.queries.matrices import matrix_inverse_job
 from ordinal.sources.tables import load_table
+from tests.event_log import EventLog
 from tests.support import CELLS, INF, NAN, assert_rows, cells_of, table
 
 OPERANDS = f"pair_id bigint, side int, {CELLS}"
@@ -71,6 +72,16 @@ def test_the_same_matrices_are_inverted_at_any_task_size(spark, configure, scala
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected").drop("side"), enumerate(reasons, len(good)))
 
 
+def test_a_tiled_matrix_is_not_written_over_and_over(spark, configure):
+    configure(ROWS_PER_TASK, 50**2)
+    matrix = conditioned(120, 100, 100)
+    cells, log = operands(spark, [cells_of(matrix)]), EventLog(spark)
+    found = pseudoinverse(cells, ["pair_id", "side"])
+    assert log.total("Output Metrics", "Bytes Written") < 25 * matrix.nbytes
+    assert found.cells.count() == matrix.size
+    assert_inverts(found.cells, cells)
+
+
 def test_a_large_rank_does_not_count_against_a_matrix(spark):
     """The Frobenius bound passes 1e10 in all three. The condition does so only in the last."""
     spectra = [[1.0] * 32 + [1e-9] * 32, [1.0] * 63 + [5e-10], [1.0] * 63 + [5e-11]]
