@@ -1,27 +1,39 @@
 """The leading singular values and vectors of a sparse matrix that is large in both dimensions.
 
-The right vectors are the leading eigenvectors of SᵀS, which is never formed. They are found by locally optimal block
-conjugate gradients (Knyazev, 2001): each step takes the best block within the span of the present block, its residuals
-and the step before. A step costs two sparse products. All vectors stay in tables, and only triangles as small as these
-are wide reach the driver.
+The right vectors are the leading eigenvectors of SᵀS, which is never formed. They are found by a block Davidson method
+with locally optimal restarts (Stathopoulos, 2007): each step takes the best vectors within all directions so far, and
+adds the residuals of those that have not converged. Only the new columns are multiplied, shuffled and written. All
+vectors stay in tables, and only triangles as small as these are wide reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordinal.functions.sql import double, named
-from ordinal.operators.sparse import ResidentMatrix, resident, sparse_dense_product, sum_entries, weighted_row_sum
-from ordinal.operators.tall import map_rows, tall_qr, triangular_factor
-from ordinal.plans.staging import LoopStages, materialize, materialize_with
+from ordinal.operators.sparse import sparse_dense_product, sum_entries
+from ordinal.operators.strips import StripMatrix, Vectors, aligned, block_of, in_strips, map_pieces
+from ordinal.operators.tall import as_lists, tall_qr, triangular_factor
+from ordinal.plans.packed import unpacked_rows
+from ordinal.plans.sessions import in_session
+from ordinal.plans.staging import cached, materialize, materialize_with
 
 # Vectors beyond those asked for. They keep close singular values from slowing each other down.
 _EXTRA_VECTORS = 14
+# So many of them get directions of their own. The others are the next best within the search space.
+_EXTRA_DIRECTIONS = 2
+# The search space is cut back when it has this many columns for each vector.
+_COLUMNS_PER_VECTOR = 6
 # Directions that the search space holds only this weakly are mostly rounding errors.
 _LEAST_INDEPENDENCE = 1e-6
+# A column that the others explain but for this share needs no room of its own.
+_ROUNDING = 1e-13
 # A trace of noise gives a direction to the left vectors of singular values that are zero.
 _NOISE = 1e-9
 
@@ -57,85 +69,138 @@ def truncated_svd(
         raise ValueError(f"there must be at least one component, not {n_components}")
     cells, found = materialize_with(sum_entries(entries.selectExpr("i", "j", "double(v) AS v")), scale="max(abs(v))")
     indices, size = materialize_with(cells.selectExpr("stack(2, i, j) AS i").distinct(), n="count(1)")
-    n, width = (min(wanted, size["n"]) for wanted in (n_components, n_components + _EXTRA_VECTORS))
+    n, width = (min(wanted, size["n"]) for wanted in (n_components, n_components + _EXTRA_DIRECTIONS))
     if not n:
-        return TruncatedSvd(np.empty(0), *[_noise(indices, 1, seed)] * 2)
+        return TruncatedSvd(np.empty(0), *[_with_noise(indices, 1, seed)] * 2)
 
     # With cells of at most 1, no square overflows.
     cells = cells.selectExpr("i", "j", f"v / {double(found['scale'] or 1.0)} AS v")
-    with resident(cells) as matrix, resident(_transposed(cells)) as transpose:
-        start = _noise(indices, width, seed)
-        right = _leading_eigenvectors([matrix, transpose], start, width, n, tolerance, max_iterations)
-        images = _noise(indices, n, seed + 1).join(matrix.times(right, image=weighted_row_sum(n)), "i", "left")
-        measures = {f"length{c}": f"sqrt(sum(pow(image[{c}], 2)))" for c in range(n)}
+    with in_strips(cells, indices, n + _EXTRA_VECTORS) as matrix:
+        # Single precision halves what is moved. It gives up if the values are too far apart to reach the tolerance.
+        for dtype in (np.float32, np.float64):
+            start = matrix.pack(_with_noise(indices, width, seed), dtype)
+            vectors = _leading_eigenvectors(matrix, start, _Search(n, width, tolerance, dtype), max_iterations)
+            if vectors is not None:
+                break
+        else:
+            raise RuntimeError(f"the singular vectors have not converged: doubles cannot reach {tolerance}")
+        right = materialize(in_session(entries.sparkSession, matrix.unpack(vectors)))
+        images = in_session(entries.sparkSession, matrix.unpack(aligned(matrix.times(vectors, np.asarray))))
+        measures = {f"length{c}": f"sqrt(sum(pow(vals[{c}], 2)))" for c in range(n)}
         images, lengths = materialize_with(images, **measures)
     values = np.minimum.accumulate([lengths[name] for name in measures])
     trace = double(_NOISE * (values[0] or 1.0) / np.sqrt(size["n"]))
-    left, _ = tall_qr(images.selectExpr("i", f"transform(vals, (x, c) -> {trace} * x + nvl(image[c], 0)) AS vals"), n)
+    noisy = f"array({', '.join(f'{trace} * vals[{c}] + image[{c}]' for c in range(n))}) AS vals"
+    left, _ = tall_qr(_with_noise(images.toDF("i", "image"), n, seed + 1).selectExpr("i", noisy), n)
     return TruncatedSvd(values * found["scale"], left, right)
 
 
-def _leading_eigenvectors(
-    factors: list[ResidentMatrix], start: DataFrame, width: int, n: int, tolerance: float, n_steps: int
-) -> DataFrame:
-    """A row of `state` holds the newest directions, then those kept from the last step, then the latter's images."""
-    stages, state = LoopStages(), start
-    for _ in range(n_steps):
-        images = state.selectExpr("i", f"slice(vals, 1, {width}) AS vals")
-        for factor in factors:
-            images = factor.times(images, vals=weighted_row_sum(width))
-        extended = f"concat(vals, coalesce(image, array_repeat(0D, {width}))) AS vals"
-        space = state.join(images.toDF("i", "image"), "i", "left").selectExpr("i", extended)
-        space, size = stages.materialize_with(space, n_columns="max(size(vals))")
-
-        step = _Step.best_within(triangular_factor(space, size["n_columns"]), width)
-        if step.has_converged(n, tolerance):
-            return materialize(_combined(space, step.vectors[:, :n]))
-        state = stages.materialize(_combined(space, step.next_state))
+def _leading_eigenvectors(matrix: StripMatrix, start: DataFrame, search: _Search, n_steps: int) -> DataFrame | None:
+    """The eigenvectors as pieces of doubles, or None if the precision of the search is too low for them."""
+    with Vectors() as columns:
+        columns.add(start)
+        for _ in range(n_steps):
+            images = matrix.gram_times(columns.table, partial(_combined, search.newest, search.dtype))
+            with cached(aligned(images)) as images:
+                space = columns.beside(images)
+                search.take_in(_triangle(space, sum(search.newest.shape)))
+                if search.has_converged:
+                    return aligned(materialize(map_pieces(space, partial(_combined, search.wanted, np.float64))))
+                if search.has_stalled:
+                    return None
+                restart = columns.is_full or search.is_full
+                if (weights := search.further_columns(restart)).size:
+                    columns.add(map_pieces(space, partial(_combined, weights, search.dtype)), replace=restart)
     raise RuntimeError(f"the singular vectors have not converged in {n_steps} steps")
 
 
-@dataclass(frozen=True)
-class _Step:
-    """The best vectors of a search space and the state that follows, both as weights for the space's columns."""
-
-    eigenvalues: np.ndarray
-    residuals: np.ndarray
-    vectors: np.ndarray
-    next_state: np.ndarray
-
-    @classmethod
-    def best_within(cls, triangle: np.ndarray, width: int) -> _Step:
-        """The triangle's columns have the same inner products as those of the space, so they can stand in for them."""
-        columns, n_directions = np.eye(len(triangle)), len(triangle) // 2
-        directions, images = columns[:, :n_directions], np.roll(columns[:, n_directions:], width, axis=1)
-        lengths = np.linalg.norm(triangle @ directions, axis=0)
-        lengths[lengths == 0] = 1
-        basis, sizes, mixes = np.linalg.svd(triangle @ directions / lengths, full_matrices=False)
-        kept = sizes > _LEAST_INDEPENDENCE * sizes[0]
-        to_basis = mixes[kept].T / sizes[kept] / lengths[:, None]
-
-        projected = basis[:, kept].T @ triangle @ images @ to_basis
-        eigenvalues, eigenvectors = np.linalg.eigh((projected + projected.T) / 2)
-        eigenvalues, best = eigenvalues[::-1][:width], to_basis @ eigenvectors[:, ::-1][:, :width]
-        moves = best.copy()
-        moves[width : 2 * width] = 0
-        residuals, carried = images @ best - directions @ best * eigenvalues, np.hstack([best, moves])
-        next_state = np.hstack([residuals, directions @ carried, images @ carried])
-        return cls(eigenvalues, np.linalg.norm(triangle @ residuals, axis=0), directions @ best, next_state)
-
-    def has_converged(self, n: int, tolerance: float) -> bool:
-        """A residual of SᵀS is that of the singular triple times its singular value."""
-        values = np.sqrt(np.maximum(self.eigenvalues[:n], 0))
-        return bool((self.residuals[:n] <= tolerance * values[0] * np.maximum(values, tolerance * values[0])).all())
-
-
-def _combined(rows: DataFrame, weights: np.ndarray) -> DataFrame:
-    return map_rows(rows, lambda block: block @ weights)
-
-
-def _noise(indices: DataFrame, width: int, seed: int) -> DataFrame:
-    return indices.select("i", *named(vals=f"transform(sequence(1, {width}), c -> xxhash64(i, c, {seed:d}L) / 1e19D)"))
+class _Search:
+    """The `directions` so far, their `images`, the `best` vectors and the `newest` directions, yet to be multiplied.
+
+    All are weights for the columns of a table. The columns of its triangle have the same inner products, so they can
+    stand in for them.
+    """
+
+    def __init__(self, n: int, width: int, tolerance: float, dtype: type) -> None:
+        self.n, self.width, self.tolerance, self.dtype = n, width, tolerance, dtype
+        self.directions = self.images = self.best = np.empty((width, 0))
+        self.newest = np.eye(width)
+
+    @property
+    def wanted(self) -> np.ndarray:
+        return self.best[:, : self.n]
+
+    @property
+    def is_full(self) -> bool:
+        return len(self.triangle) > _COLUMNS_PER_VECTOR * (self.n + _EXTRA_VECTORS)
+
+    def take_in(self, triangle: np.ndarray) -> None:
+        """Go on from the triangle of the columns followed by the images of the newest directions."""
+        self.n_stored = len(self.newest)
+        old, new = np.hsplit(np.eye(len(triangle)), [self.n_stored])
+        directions, images = old @ np.hstack([self.directions, self.newest]), np.hstack([old @ self.images, new])
+        basis, lengths = np.linalg.qr(triangle @ directions)
+        self.directions, self.images = (np.linalg.solve(lengths.T, each.T).T for each in (directions, images))
+
+        projected = basis.T @ triangle @ self.images
+        eigenvalues, mixes = (each[..., ::-1] for each in np.linalg.eigh((projected + projected.T) / 2))
+        earlier = basis.T @ triangle @ old @ self.best
+        self.triangle, self.kept = triangle, np.linalg.qr(np.hstack([mixes[:, : self.n + _EXTRA_VECTORS], earlier]))[0]
+        eigenvalues, mixes = eigenvalues[: self.width], mixes[:, : self.width]
+        self.best = self.directions @ mixes
+        residuals = self.images @ mixes - self.best * eigenvalues
+
+        # A residual of SᵀS is that of the singular triple times its singular value.
+        values, gaps = np.sqrt(np.maximum(eigenvalues, 0)), np.linalg.norm(triangle @ residuals, axis=0)
+        allowed = self.tolerance * values[0] * np.maximum(values, self.tolerance * values[0])
+        rounding = 2 * float(np.finfo(self.dtype).eps) * values[0] ** 2
+        is_open = gaps > np.maximum(allowed, rounding)
+        residuals = residuals[:, is_open] / gaps[is_open]
+        residuals -= self.directions @ (basis.T @ triangle @ residuals)
+        self.newest = self._orthonormal(residuals, _LEAST_INDEPENDENCE)
+        self.has_converged = (np.maximum(gaps, rounding) <= allowed)[: self.n].all()
+        self.has_stalled = not (is_open[: self.n].any() and self.newest.size)
+
+    def further_columns(self, restart: bool) -> np.ndarray:
+        """Weights for orthonormal columns that take the place of the images or, in a restart, of all columns."""
+        columns, n_staying = np.eye(len(self.triangle)), 0 if restart else self.n_stored
+        staying, needed = np.hsplit(columns, [n_staying])
+        if restart:
+            self.directions, self.images = self.directions @ self.kept, self.images @ self.kept
+            needed = np.hstack([self.directions, self.images])
+        lengths = np.linalg.norm(self.triangle @ needed, axis=0)
+        needed = needed[:, lengths > 0] / lengths[lengths > 0]
+        further = self._orthonormal(needed - staying @ self._in_terms_of(staying, needed), _ROUNDING)
+        self.directions, self.images, self.best, self.newest = (
+            self._in_terms_of(np.hstack([staying, further]), each)
+            for each in (self.directions, self.images, self.best, self.newest)
+        )
+        return further
+
+    def _orthonormal(self, weights: np.ndarray, least_size: float) -> np.ndarray:
+        _, sizes, mixes = np.linalg.svd(self.triangle @ weights, full_matrices=False)
+        return weights @ mixes[sizes > least_size].T / sizes[sizes > least_size]
+
+    def _in_terms_of(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.linalg.lstsq(self.triangle @ columns, self.triangle @ weights)[0]
+
+
+def _triangle(vectors: DataFrame, width: int) -> np.ndarray:
+    def reduce_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in unpacked_rows(batch):
+                yield pa.record_batch({"vals": as_lists(np.linalg.qr(block_of(piece).astype(np.float64), mode="r"))})
+
+    return triangular_factor(vectors.mapInArrow(reduce_pieces, "vals array<double>"), width)
+
+
+def _combined(weights: np.ndarray, dtype: type, block: np.ndarray) -> np.ndarray:
+    return (block @ weights).astype(dtype)
+
+
+def _with_noise(rows: DataFrame, width: int, seed: int) -> DataFrame:
+    noise = (f"xxhash64(i, {c + 1}, {seed:d}L) / 1e19D" for c in range(width))
+    return rows.select("*", *named(vals=f"array({', '.join(noise)})"))
 
 
 def _transposed(cells: DataFrame) -> DataFrame:

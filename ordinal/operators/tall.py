@@ -19,7 +19,7 @@ def map_rows(rows: DataFrame, transform: Callable[[np.ndarray], np.ndarray]) ->
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield pa.record_batch({"i": batch["i"], "vals": _as_lists(transform(_as_block(batch["vals"])))})
+            yield pa.record_batch({"i": batch["i"], "vals": as_lists(transform(as_block(batch["vals"])))})
 
     return rows.selectExpr("bigint(i) AS i", "vals").mapInArrow(compute, "i bigint, vals array<double>")
 
@@ -62,19 +62,19 @@ def _divided(triangles: list[np.ndarray], block: np.ndarray) -> np.ndarray:
 
 def _reduce_to_triangle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     triangle = _triangle(width, batches)
-    yield pa.record_batch({"vals": _as_lists(triangle[triangle.any(axis=1)])})
+    yield pa.record_batch({"vals": as_lists(triangle[triangle.any(axis=1)])})
 
 
 def _triangle(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     triangle = np.zeros((width, width))
     for batch in filter(len, batches):
-        triangle = np.linalg.qr(np.vstack([triangle, _as_block(batch["vals"])]), mode="r")
+        triangle = np.linalg.qr(np.vstack([triangle, as_block(batch["vals"])]), mode="r")
     return triangle * np.where(triangle.diagonal() < 0, -1, 1)[:, None]
 
 
-def _as_block(lists: pa.Array) -> np.ndarray:
+def as_block(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _as_lists(block: np.ndarray) -> pa.Array:
+def as_lists(block: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * block.shape[1], block.ravel())

@@ -6,9 +6,11 @@ import pytest
 from ordinal.jobs.errors import CheckFailed
 from ordinal.jobs.factors import check_qr, check_svd, store_qr, store_svd
 from ordinal.models.svd import TruncatedSvd
+from ordinal.plans.sizing import ROWS_PER_TASK
 from ordinal.queries import learning, sparse
 from ordinal.sources.tables import load_table
 from tests import brute_force
+from tests.event_log import EventLog
 from tests.support import CELLS, NAN, cells_of, rows_of, table
 
 
@@ -76,6 +78,18 @@ def test_svd_of_degenerate_matrices(spark, tmp_path, matrix):
     assert_is_svd(store_svd(entries, 4, str(tmp_path)), matrix, min(4, len(matrix)))
 
 
+def test_an_svd_writes_only_the_new_columns_of_each_step(spark, configure, scalable_plans, tmp_path):
+    """A full row is split between tasks, and half of the indices have no row at all."""
+    configure(ROWS_PER_TASK, 100)
+    chance = np.random.default_rng(0)
+    matrix = chance.normal(size=(600, 600))
+    matrix[1:] *= chance.random((599, 600)) < 0.005
+    matrix[300:] = 0
+    entries, log = table(spark, [cell for cell in cells_of(matrix) if cell[2]], CELLS), EventLog(spark)
+    assert_is_svd(store_svd(entries, 4, str(tmp_path)), matrix, 4)
+    assert log.total("Output Metrics", "Bytes Written") < 400 * matrix[0].nbytes
+
+
 def test_an_svd_that_has_not_converged_fails(spark, tmp_path):
     entries = table(spark, cells_of(np.random.default_rng(0).normal(size=(60, 60))), CELLS)
     with pytest.raises(RuntimeError, match="not converged"):
