@@ -3,19 +3,31 @@
 The solver is conjugate gradients with the diagonal as preconditioner, arranged so that an iteration is one
 product and one set of sums (Chronopoulos and Gear, "s-Step Iterative Methods for Symmetric Linear Systems",
 1989). The rows of the system's inverse add up to 1, so no element is further off than the largest residual.
+
+An iteration stages only its product. Tasks work out the other vectors from the last few products.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ordinal.functions.numbers import is_finite
-from ordinal.functions.sql import double, named
-from ordinal.operators.sparse import matrix_vector_product, resident, sum_entries
+from ordinal.functions.sql import double
+from ordinal.operators.sparse import matrix_vector_product, sum_entries
+from ordinal.operators.strips import Vectors, block_of, in_strips, map_pieces
+from ordinal.plans.packed import map_packed
 from ordinal.plans.sessions import in_session
-from ordinal.plans.staging import LoopStages, materialize, materialize_with
+from ordinal.plans.staging import materialize, materialize_with
+
+# The five of the state, and the products that are kept beside them.
+_MAX_COLUMNS = 16
+
+_Moves = tuple[tuple[float, float], ...]
 
 
 @dataclass(frozen=True)
@@ -40,28 +52,51 @@ class SmoothingSystem:
 
     def solve(self, tolerance: float, max_iterations: int) -> DataFrame:
         """Rows `i, x` whose residuals are all within the relative `tolerance`. Raises RuntimeError otherwise."""
-        state = self.equations.select("i", "diagonal", *named(x="0D", r=f"y / {double(self.scale)}", p="0D", q="0D"))
-        stages, step, earlier_energy = LoopStages(), 1.0, float("inf")
-        with resident(self.cells) as matrix:
+        spark, scale = self.cells.sparkSession, double(self.scale)
+        if self.equations.isEmpty():
+            return self.equations.selectExpr("i", "y AS x")
+        start = self.equations.selectExpr("i", f"array(diagonal, 0D, y / {scale}, 0D, 0D) AS vals")
+        moves, step, earlier_energy = (), 1.0, float("inf")
+        with in_strips(self.cells, self.equations, _MAX_COLUMNS) as matrix, Vectors() as columns:
+            columns.add(matrix.pack(start))
             for _ in range(max_iterations):
-                product = matrix.times(state.selectExpr("i", "r / diagonal AS u"), w="sum(v * u)")
-                state, found = stages.materialize_with(
-                    product.join(state, "i"),
-                    worst="coalesce(max(abs(r)), 0)",
-                    energy="sum(r * r / diagonal)",
-                    curvature="sum(w * r / diagonal)",
-                )
-                if found["worst"] <= tolerance:
-                    return in_session(self.cells.sparkSession, state.selectExpr("i", f"x * {double(self.scale)} AS x"))
-                turn, earlier_energy = found["energy"] / earlier_energy, found["energy"]
-                step = found["energy"] / (found["curvature"] - turn * found["energy"] / step)
-                # p is the direction of search, and q the system's matrix times p.
-                p, q = f"(r / diagonal + {double(turn)} * p)", f"(w + {double(turn)} * q)"
-                moved = named(x=f"x + {double(step)} * {p}", r=f"r - {double(step)} * {q}", p=p, q=q)
-                state = state.select("i", "diagonal", *moved)
+                if columns.is_full:
+                    columns.add(map_pieces(columns.table, partial(_state, moves)), replace=True)
+                    moves = ()
+                columns.add(matrix.times(columns.table, partial(_preconditioned, moves)))
+                sums = map_packed(columns.table, partial(_sums, moves), "worst double, energy double, curvature double")
+                worst, energy, curvature = sums.selectExpr("max(worst)", "sum(energy)", "sum(curvature)").first()
+                if worst <= tolerance:
+                    solution = matrix.unpack(columns.table, partial(_state, moves))
+                    index = f"CAST(i AS {self.equations.schema['i'].dataType.simpleString()}) AS i"
+                    return materialize(in_session(spark, solution.selectExpr(index, f"vals[1] * {scale} AS x")))
+                turn, earlier_energy = energy / earlier_energy, energy
+                step = energy / (curvature - turn * energy / step)
+                moves += ((turn, step),)
         raise RuntimeError(f"the solver did not converge in {max_iterations} iterations")
 
     def worst_residual(self, solution: DataFrame) -> float:
         """The largest relative amount by which a solution misses any equation."""
         sides = matrix_vector_product(self.cells, solution).selectExpr("i", "y AS reached").join(self.equations, "i")
         return sides.selectExpr("coalesce(max(abs(reached - y)), 0)").first()[0] / self.scale
+
+
+def _state(moves: _Moves, block: np.ndarray) -> np.ndarray:
+    """The columns `diagonal, x, r, p, q` after some moves. The block has them as before, then each move's product."""
+    diagonal, x, r, p, q, *products = np.ascontiguousarray(block.T)
+    for (turn, step), w in zip(moves, products):
+        # p is the direction of search, and q the system's matrix times p.
+        p, q = r / diagonal + turn * p, w + turn * q
+        x, r = x + step * p, r - step * q
+    return np.column_stack([diagonal, x, r, p, q])
+
+
+def _preconditioned(moves: _Moves, block: np.ndarray) -> np.ndarray:
+    diagonal, _, r, _, _ = _state(moves, block).T
+    return (r / diagonal)[:, None]
+
+
+def _sums(moves: _Moves, piece: dict[str, Any]) -> list[tuple[float, float, float]]:
+    block = block_of(piece)
+    diagonal, _, r, _, _ = _state(moves, block).T
+    return [(abs(r).max(), (r * r / diagonal).sum(), (block[:, -1] * r / diagonal).sum())]
