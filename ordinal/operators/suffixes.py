@@ -1,8 +1,9 @@
 """The suffix array of one whole sequence with its shared lengths, by prefix multiplying (Manber and Myers, 1993).
 
-Suffixes that agree in their first `length` values form a group, whose `rank` is its first position in the array. The
-ranks at the next few multiples of `length` split each group, which multiplies that length by 16 in one step. So a
-repeat of half a million values takes five steps, and only suffixes that still tie are sorted again.
+Suffixes that agree in their first `length` values form a group, whose `rank` is its first position in the array. One
+sort by their first 16 values makes the first groups. The ranks at the next few multiples of `length` then split each
+group, which multiplies that length by 16 in one step. So a repeat of half a million values takes four such steps, and
+they shuffle only the suffixes that still tie and the rows near those that these ask about.
 
 Each split opens a border between two groups. They share as many whole stretches as their ranks agree, and then what
 the first two differing stretches share, which is the least shared length at the known borders between those.
@@ -11,16 +12,20 @@ the first two differing stretches share, which is the least shared length at the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ordinal.functions.sql import named
 from ordinal.operators.aggregates import Max, Next, Position, Previous
 from ordinal.operators.range_extremes import range_extremes
-from ordinal.operators.scan import Scan, number_rows, scan_further
+from ordinal.operators.scan import Scan, scan_further
+from ordinal.operators.suffix_heads import HEAD_LENGTH, rank_by_heads
 from ordinal.plans.ranges import RANGE, plan_ranges
+from ordinal.plans.sizing import rows_per_task
 from ordinal.plans.staging import LoopStages, materialize, temporary_stages
 
-# The first step has all suffixes to sort and parts most of them, so it takes narrower keys.
-_FIRST_FACTOR, _FACTOR = 8, 16
+_FACTOR = 16
 _CHAIN_LENGTH = 4_096
+_MIN_BLOCK = 32
 
 
 def suffix_array(seq: DataFrame) -> DataFrame:
@@ -29,45 +34,61 @@ def suffix_array(seq: DataFrame) -> DataFrame:
     That is how many leading values it has in common with the suffix before it. Null ranks last and equals null,
     a suffix comes before a longer one that begins with it, and gaps in the positions take no room.
     """
-    spark, stages = seq.sparkSession, LoopStages()
+    spark = seq.sparkSession
     with temporary_stages(spark):
-        key = "array(bigint(val IS NULL), coalesce(val, 0)) AS key"
-        keyed = materialize(number_rows(seq.selectExpr("idx AS src_idx", "0L AS rank", key), "src_idx", "place"))
-        opened, suffixes, has_ties = _split(keyed, stages)
-        firsts = opened.select("first").union(keyed.where("place = 0").select("place"))
-        borders = LoopStages().materialize(firsts.selectExpr("first AS idx", "0L AS val"))
+        ranked, found = LoopStages().materialize_with(rank_by_heads(seq), n="count(1)", has_ties="any(is_tied)")
+    early, late = ranked.where("NOT is_tied"), ranked.where("is_tied")
+    early_borders, late_borders = (
+        each.where("n_shared IS NOT NULL").selectExpr("rank AS idx", "n_shared AS val") for each in (early, late)
+    )
+    tied, settled = late.drop("n_shared"), late.drop("n_shared").limit(0)
 
-    length, factor = 1, _FIRST_FACTOR
+    # Blocks of this width are few enough to be broadcast.
+    width = max(_MIN_BLOCK, found["n"] // rows_per_task(spark) + 1)
+    length, has_ties = HEAD_LENGTH, found["has_ties"]
     while has_ties:
         with temporary_stages(spark):
-            opened, suffixes, has_ties = _split(materialize(_with_later_ranks(suffixes, length, factor)), stages)
-            borders = borders.union(LoopStages().materialize(_new_borders(opened, borders, length)))
-        length, factor = length * factor, _FACTOR
-    placed = suffixes.selectExpr("rank AS idx", "src_idx")
-    return placed.join(borders.withColumnRenamed("val", "n_shared"), "idx")
+            wanted = tied.selectExpr(f"place + {length}L AS place")
+            nearby = _in_blocks(early.drop("n_shared").union(settled), "place", wanted, width, "left_semi")
+            keyed = _with_later_ranks(tied.unionByName(nearby.join(wanted, "place", "left_semi")), length)
+            opened, suffixes, has_ties = _split(materialize(keyed))
+            opened = _new_borders(opened, early_borders.union(late_borders), length, width)
+            late_borders = late_borders.union(LoopStages().materialize(opened))
+        tied, settled = suffixes.where("is_tied"), settled.union(suffixes.where("NOT is_tied"))
+        length *= _FACTOR
+    placed = settled.selectExpr("rank AS idx", "src_idx").join(late_borders, "idx")
+    return early.selectExpr("rank AS idx", "src_idx", "n_shared").union(placed)
+
+
+def _in_blocks(rows: DataFrame, column: str, positions: DataFrame, width: int, how: str) -> DataFrame:
+    """Keep or drop the rows whose `column` shares a block with one of some `positions`, without shuffling them."""
+    blocks = positions.toDF("position").selectExpr(f"position div {width} AS block").distinct()
+    return rows.join(F.broadcast(blocks), F.expr(f"{column} div {width} = block"), how)
 
 
-def _with_later_ranks(suffixes: DataFrame, length: int, factor: int) -> DataFrame:
-    """Give each tied suffix the `key` of its next ranks, -1 beyond the end. Chains of places `length` apart overlap."""
+def _with_later_ranks(suffixes: DataFrame, length: int) -> DataFrame:
+    """Give each tied suffix the `key` of its next ranks, -1 beyond the end. Chains of places `length` apart overlap.
+
+    No comparison of keys gets past the rank of a settled suffix, so the places after such a one may be missing.
+    """
     link = f"place div {length}"
-    is_needed_before = f"{link} >= {_CHAIN_LENGTH} AND {link} % {_CHAIN_LENGTH} < {factor}"
+    is_needed_before = f"{link} >= {_CHAIN_LENGTH} AND {link} % {_CHAIN_LENGTH} < {_FACTOR}"
     window = f"OVER (PARTITION BY place % {length}, {link} div {_CHAIN_LENGTH} - copy ORDER BY place)"
-    later = ", ".join(f"lead(rank, {step}, -1L) {window}" for step in range(1, factor))
+    later = ", ".join(f"lead(rank, {step}, -1L) {window}" for step in range(1, _FACTOR))
     return (
         suffixes.selectExpr("*", f"explode(sequence(0, int({is_needed_before}))) AS copy")
-        .selectExpr("*", f"if(is_tied, array({later}), NULL) AS key")
-        .where("copy = 0")
+        .selectExpr("*", f"array({later}) AS key")
+        .where("copy = 0 AND is_tied")
         .drop("copy", "is_tied")
     )
 
 
-def _split(keyed: DataFrame, stages: LoopStages) -> tuple[DataFrame, DataFrame, bool]:
-    """The borders that open, each with the keys on its two sides, all suffixes ranked anew, and whether any still tie.
+def _split(tied: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """The borders that open, each with the keys on its two sides, the suffixes ranked anew, and whether any still tie.
 
     The wide keys are shuffled once: in their order, a suffix learns all it needs from its two neighbours.
     """
-    tied = keyed.where("key IS NOT NULL")
-    ranges = plan_ranges(tied, ["rank", "key", "place"])
+    ranges = plan_ranges(tied, ["rank", "key", "place"], known_rows=tied.count())
     own, position = "struct(rank, key)", "struct(rank, key, place)"
     neighbours = Scan(tied, ranges, number=Position(), earlier=Previous(own, position), later=Next(own, position))
     marked = neighbours.apply(ranges.distribute(tied)).selectExpr(
@@ -82,17 +103,19 @@ def _split(keyed: DataFrame, stages: LoopStages) -> tuple[DataFrame, DataFrame,
     starts = {"old_start": Max("if(shared_group, NULL, number)"), "new_start": Max("if(ties_back, NULL, number)")}
     moved = scan_further(marked, ranges, **starts).selectExpr("*", "rank + new_start - old_start AS first")
 
-    settled = keyed.where("key IS NULL").selectExpr("src_idx", "place", "rank", "false AS is_tied")
-    suffixes = settled.union(moved.selectExpr("src_idx", "place", "first", "ties_back OR ties_on"))
+    suffixes = moved.selectExpr("src_idx", "place", "first AS rank", "ties_back OR ties_on AS is_tied")
+    suffixes, found = LoopStages().materialize_with(suffixes, has_ties="any(is_tied)")
     opened = moved.where("shared_group AND NOT ties_back").select("first", "before", "key")
-    return opened, stages.materialize(suffixes), not moved.where("ties_back").isEmpty()
+    return opened, suffixes, found["has_ties"]
 
 
-def _new_borders(opened: DataFrame, borders: DataFrame, length: int) -> DataFrame:
+def _new_borders(opened: DataFrame, borders: DataFrame, length: int, width: int) -> DataFrame:
     opened = opened.selectExpr("*", "int(array_position(zip_with(before, key, (a, b) -> a = b), false)) - 1 AS n_equal")
-    if length == 1:
-        return opened.selectExpr("first AS idx", "n_equal + 1L AS val")
     bounds = ("before[n_equal] + 1 AS start_idx", "key[n_equal] + 1 AS stop_idx")
     opened = materialize(opened.selectExpr("first", "n_equal", *bounds))
-    rests = range_extremes(borders, opened, key="first")
+    # A block in which no range starts or stops is covered whole or not at all, so its least border stands for it.
+    ends = opened.selectExpr("stack(2, start_idx, stop_idx)")
+    near, far = (_in_blocks(borders, "idx", ends, width, how) for how in ("left_semi", "left_anti"))
+    least = far.groupBy(*named(idx=f"idx - idx % {width}")).agg(*named(val="min(val)"))
+    rests = range_extremes(materialize(near.union(least)), opened, key="first")
     return opened.join(rests, "first").selectExpr("first AS idx", f"(n_equal + 1) * {length}L + min_val AS val")

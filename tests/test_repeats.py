@@ -12,6 +12,7 @@ from ordinal.operators.autocorrelation import autocorrelation
 from ordinal.plans.sizing import ROWS_PER_TASK
 from ordinal.queries import ordering, statistics
 from ordinal.sources.tables import load_table
+from tests.event_log import EventLog
 from tests.support import assert_rows, odd_integers, rank_of, rows_of, sequence
 
 
@@ -51,6 +52,25 @@ def test_suffixes_of_long_runs_and_repeats_are_stored_in_order(spark, configure,
     assert sum(stored, []) == plain_suffix_array(range(0, 3 * len(values), 3), values)
 
 
+def test_one_repeat_does_not_shuffle_all_suffixes_again(spark):
+    values = np.random.default_rng(0).integers(-200, 200, 20_000).tolist()
+    values += values[5_000:5_040]
+    log = EventLog(spark)
+    found = rows_of(suffixes.suffix_array(sequence(spark, values, "bigint")))
+    assert log.total("Shuffle Write Metrics", "Shuffle Records Written") < 4 * len(values)
+    assert found == plain_suffix_array(range(len(values)), values)
+
+
+EVERY_SIZE = [None, *range(-130, 130), *(n for bits in range(64) for n in (2**bits - 1, -(2**bits), 2**bits // 2))]
+
+
+@pytest.mark.parametrize("values", [[], [None], EVERY_SIZE + EVERY_SIZE[::-1] + EVERY_SIZE[-9:]])
+def test_suffixes_of_values_of_every_size(spark, configure, values):
+    configure(ROWS_PER_TASK, 200)
+    found = suffixes.suffix_array(sequence(spark, values, "bigint"))
+    assert_rows(found, plain_suffix_array(range(len(values)), values))
+
+
 def test_the_suffix_array_query(spark, dataset, amounts):
     assert_rows(ordering.suffix_array_job(spark, dataset), plain_suffix_array(*amounts))
 
