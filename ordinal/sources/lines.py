Read many small text files per task in matrix_product_file_job

Symptom: Multiplying thousands of small matrix files spent much of its CPU on starting tasks and opening tiny staged files.
Evidence: Spark charges 4 MB for opening a file, so 18 MB of text in 2,928 matrices took 1,480 tasks to list, 733 to parse and 184 for each of five later scans.
Fix: Text is read in a session of its own that charges 64 KB a file and lists with one task per core. Tasks stay bounded by the split size, and settings that the caller gave still win.
Effect: at 1 GB of input CPU 1219 -> 849 s, shuffle 0.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.50 GB, longest task 74 -> 68 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5118 -> 3752 s, shuffle 3.01 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.53 GB, longest task 512 -> 386 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1170 -> 851 s, shuffle 0.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.50 GB, longest task 82 -> 71 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -16,6 +16,7 @@ from ordinal.operators.aggregates import Frames, Sum
 from ordinal.operators.scan import Scan
 from ordinal.plans.ordering import Order, sort_keys
 from ordinal.plans.ranges import plan_ranges
+from ordinal.plans.sessions import in_session, session_sized_for
 from ordinal.plans.staging import materialize, materialize_with
 
 _BYTE_ORDER_MARK = "decode(X'EFBBBF', 'UTF-8')"
@@ -25,6 +26,10 @@ _SPLIT = ["_task", "_split"]
 # At a few numbers per split this is about 100 MB, and covers 250 TB of text in splits of 128 MB.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
+# Opening a file takes about as long as parsing this much text. Spark's own 4 MB suit formats that are far quicker
+# to read, and would give every few small files a task and a staged file of their own.
+_OPEN_COST_BYTES = 64 * 1_024
+
 
 def write_lines(df: DataFrame, path: str, text: str, order: Order, by: Sequence[str] = ()) -> None:
     """Write the column `text` in a unique `order`, as one file per group under `path/<key>=<value>/`."""
@@ -70,7 +75,7 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
         "spark_partition_id() AS _task",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
     )
-    lines = materialize(located.select("path", "_start", "_id", *_SPLIT, *named(**parsed)))
+    lines = materialize(in_session(spark, located).select("path", "_start", "_id", *_SPLIT, *named(**parsed)))
 
     splits = lines.groupBy(*_SPLIT, "path", "_start").agg(*named(_first_id="min(_id)", _size="count(1)"))
     splits, found = materialize_with(splits.select("*", *named(**keys)), n_splits="count(1)")
@@ -85,4 +90,12 @@ def read_lines(spark: SparkSession, path: str, keys: Mapping[str, str] | None =
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).text(path)
+    """The text under `path`, in a session that lists and scans many small files per task, and shuffles nothing."""
+    session = session_sized_for(spark, n_rows=0)
+    defaults = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    for key, default in defaults.items():
+        session.conf.set(key, spark.conf.get(key, str(default)))
+    return session.read.option("recursiveFileLookup", True).text(path)

@@ -30,6 +30,9 @@ class EventLog:
         """A metric added up over all tasks, such as the `Records Read` of the `Input Metrics`."""
         return sum(event["Task Metrics"][group][metric] for event in self._events(b'"Task Metrics"'))
 
+    def n_tasks(self) -> int:
+        return sum(1 for _ in self._events(b'"SparkListenerTaskEnd"'))
+
     def assert_plans_scale(self) -> None:
         """No plan pairs all rows, calls Python row by row, or brings a whole table to one window or function."""
         plans = self.plans()

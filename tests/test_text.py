@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from ordinal import read_matrix, read_sequence, write_matrix, write_sequence
 from ordinal.functions.parsing import parse_integer, parse_row
+from ordinal.jobs.matrices import multiply_files
 from ordinal.plans.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from ordinal.sources.lines import read_lines, write_lines
 from ordinal.sources.sequence_text import audit_integer_files, read_integer_files
@@ -48,6 +49,39 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, monkeypatc
     assert_sequence(read_sequence(spark, str(tmp_path), "bigint"), range(1_500))
 
 
+def test_many_small_files_share_tasks(spark, configure, tmp_path):
+    configure(ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK)
+    configure("spark.sql.files.maxPartitionBytes", "8m")
+    for key in range(600):
+        (tmp_path / f"key={key}").mkdir()
+        (tmp_path / f"key={key}/part.txt").write_text(f"{key}\n\n")
+    settings, log = spark.conf.getAll, EventLog(spark)
+    lines = read_lines(spark, str(tmp_path), {"key": r"int(regexp_extract(path, r'key=(\d+)'))"}, text="line")
+    assert_rows(lines, [(key, n, text) for key in range(600) for n, text in enumerate([str(key), ""])])
+    assert log.n_tasks() < 30 + 5 * spark.sparkContext.defaultParallelism
+    assert lines.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_odd_files_that_share_a_task_are_judged_apart(spark, configure, tmp_path):
+    configure(ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK)
+    configure("spark.sql.files.minPartitionNum", 1)
+    # The malformed files are made up for this test.
+    pairs = [("1 2\n1 2", "3\n4\n"), ("", "1\n"), ("1\n\n", "1\n"), ("1\n", "x\n"), (f"{BYTE_ORDER_MARK}2", "3")]
+    for pair_id, texts in enumerate(pairs):
+        (tmp_path / f"in/{pair_id}").mkdir(parents=True)
+        for side, text in enumerate(texts):
+            (tmp_path / f"in/{pair_id}/{side}.txt").write_text(text)
+    (tmp_path / "in/stray.txt").write_text("1\n")
+    products = multiply_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_rows(products, [(0, 0, 0, 11.0), (0, 1, 0, 11.0), (4, 0, 0, 6.0)])
+    assert dict(spark.read.parquet(f"{tmp_path}/out/rejected").collect()) == {
+        1: "missing left file",
+        2: "left file: blank line 1",
+        3: "right file: bad token in line 0",
+        None: "unrecognised file name",
+    }
+
+
 def test_a_line_that_is_no_number_is_an_error(spark, tmp_path):
     (tmp_path / "values.txt").write_text("1\ntwo\n")
     with pytest.raises(Exception, match='not a number: "two"'):
