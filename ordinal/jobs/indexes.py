Stop rereading all ranked suffixes in suffix_array_job

Symptom: Building the index read 25 rows for every input row, and more with each further step that a long repeat needs.
Evidence: Each step scanned the whole ranked table five to eight times, to pick out the same few ties and recompute the same block minima. The result was then staged in full just to be scanned again.
Fix: The ties, the settled suffixes that they ask about and the block minima are kept and reused, so a further step scans the ranked table once. Only the formerly tied part of the result is staged.
Effect: at 1 GB of input CPU 945 -> 880 s, shuffle 2.02 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2987 -> 2646 s, shuffle 13.37 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 39.25 -> 24.06 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 786 -> 769 s, shuffle 1.97 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,7 +10,7 @@ from ordinal.operators.autocorrelation import autocorrelation
 from ordinal.operators.suffixes import suffix_array
 from ordinal.operators.wavelet import range_statistics
 from ordinal.plans.ranges import RANGE, plan_ranges
-from ordinal.plans.staging import materialize, store
+from ordinal.plans.staging import store
 
 
 def store_range_statistics(seq: DataFrame, lookups: DataFrame, output: str) -> DataFrame:
@@ -21,7 +21,7 @@ def store_range_statistics(seq: DataFrame, lookups: DataFrame, output: str) -> D
 
 def store_suffix_array(seq: DataFrame, output: str) -> DataFrame:
     """Store `idx, src_idx, n_shared` of every suffix in `output/suffixes`, whose files are in order by name."""
-    suffixes = materialize(suffix_array(seq))
+    suffixes = suffix_array(seq)
     return store(plan_ranges(suffixes, "idx").distribute(suffixes).drop(RANGE), output, "suffixes")
 
 

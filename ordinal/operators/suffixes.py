@@ -21,7 +21,7 @@ from ordinal.operators.scan import Scan, scan_further
 from ordinal.operators.suffix_heads import HEAD_LENGTH, rank_by_heads
 from ordinal.plans.ranges import RANGE, plan_ranges
 from ordinal.plans.sizing import rows_per_task
-from ordinal.plans.staging import LoopStages, materialize, temporary_stages
+from ordinal.plans.staging import LoopStages, materialize, materialize_with, temporary_stages
 
 _FACTOR = 16
 _CHAIN_LENGTH = 4_096
@@ -33,31 +33,45 @@ def suffix_array(seq: DataFrame) -> DataFrame:
 
     That is how many leading values it has in common with the suffix before it. Null ranks last and equals null,
     a suffix comes before a longer one that begins with it, and gaps in the positions take no room.
+    The result only scans staged tables, so it need not be staged again.
     """
     spark = seq.sparkSession
     with temporary_stages(spark):
         ranked, found = LoopStages().materialize_with(rank_by_heads(seq), n="count(1)", has_ties="any(is_tied)")
-    early, late = ranked.where("NOT is_tied"), ranked.where("is_tied")
-    early_borders, late_borders = (
-        each.where("n_shared IS NOT NULL").selectExpr("rank AS idx", "n_shared AS val") for each in (early, late)
-    )
-    tied, settled = late.drop("n_shared"), late.drop("n_shared").limit(0)
+    early = ranked.where("NOT is_tied")
+    placed_early = early.selectExpr("rank AS idx", "src_idx", "n_shared")
+    if not found["has_ties"]:
+        return placed_early
 
     # Blocks of this width are few enough to be broadcast.
     width = max(_MIN_BLOCK, found["n"] // rows_per_task(spark) + 1)
-    length, has_ties = HEAD_LENGTH, found["has_ties"]
+    late, head_borders = materialize(ranked.where("is_tied")), _borders(ranked)
+    head_minima, added = materialize(_block_minima(head_borders, width)), head_borders.limit(0)
+    tied, settled = late.drop("n_shared"), late.drop("n_shared").limit(0)
+    candidates, stages = early.drop("n_shared"), LoopStages()
+    length, has_ties = HEAD_LENGTH, True
     while has_ties:
         with temporary_stages(spark):
             wanted = tied.selectExpr(f"place + {length}L AS place")
-            nearby = _in_blocks(early.drop("n_shared").union(settled), "place", wanted, width, "left_semi")
-            keyed = _with_later_ranks(tied.unionByName(nearby.join(wanted, "place", "left_semi")), length)
-            opened, suffixes, has_ties = _split(materialize(keyed))
-            opened = _new_borders(opened, early_borders.union(late_borders), length, width)
-            late_borders = late_borders.union(LoopStages().materialize(opened))
-        tied, settled = suffixes.where("is_tied"), settled.union(suffixes.where("NOT is_tied"))
+            nearby = _in_blocks(candidates, "place", wanted, width, "left_semi")
+            asked = stages.materialize(nearby.join(wanted, "place", "left_semi"))
+            opened, suffixes, has_ties = _split(_with_later_ranks(tied.unionByName(asked), length))
+            borders, minima = head_borders.union(added), head_minima.union(_block_minima(added, width))
+            added = added.union(LoopStages().materialize(_new_borders(opened, borders, minima, length, width)))
+        tied, parted = suffixes.where("is_tied"), suffixes.where("NOT is_tied")
+        # A longer tie ends in a shorter one, so a place that no suffix asked about is never asked about later.
+        candidates, settled = asked.unionByName(parted), settled.union(parted)
         length *= _FACTOR
-    placed = settled.selectExpr("rank AS idx", "src_idx").join(late_borders, "idx")
-    return early.selectExpr("rank AS idx", "src_idx", "n_shared").union(placed)
+    placed_late = settled.selectExpr("rank AS idx", "src_idx").join(_borders(late).union(added), "idx")
+    return placed_early.union(materialize(placed_late))
+
+
+def _borders(ranked: DataFrame) -> DataFrame:
+    return ranked.where("n_shared IS NOT NULL").selectExpr("rank AS idx", "n_shared AS val")
+
+
+def _block_minima(borders: DataFrame, width: int) -> DataFrame:
+    return borders.groupBy(*named(idx=f"idx - idx % {width}")).agg(*named(val="min(val)"))
 
 
 def _in_blocks(rows: DataFrame, column: str, positions: DataFrame, width: int, how: str) -> DataFrame:
@@ -88,7 +102,8 @@ def _split(tied: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
 
     The wide keys are shuffled once: in their order, a suffix learns all it needs from its two neighbours.
     """
-    ranges = plan_ranges(tied, ["rank", "key", "place"], known_rows=tied.count())
+    tied, found = materialize_with(tied, n="count(1)")
+    ranges = plan_ranges(tied, ["rank", "key", "place"], known_rows=found["n"])
     own, position = "struct(rank, key)", "struct(rank, key, place)"
     neighbours = Scan(tied, ranges, number=Position(), earlier=Previous(own, position), later=Next(own, position))
     marked = neighbours.apply(ranges.distribute(tied)).selectExpr(
@@ -109,13 +124,13 @@ def _split(tied: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     return opened, suffixes, found["has_ties"]
 
 
-def _new_borders(opened: DataFrame, borders: DataFrame, length: int, width: int) -> DataFrame:
+def _new_borders(opened: DataFrame, borders: DataFrame, minima: DataFrame, length: int, width: int) -> DataFrame:
     opened = opened.selectExpr("*", "int(array_position(zip_with(before, key, (a, b) -> a = b), false)) - 1 AS n_equal")
     bounds = ("before[n_equal] + 1 AS start_idx", "key[n_equal] + 1 AS stop_idx")
     opened = materialize(opened.selectExpr("first", "n_equal", *bounds))
     # A block in which no range starts or stops is covered whole or not at all, so its least border stands for it.
     ends = opened.selectExpr("stack(2, start_idx, stop_idx)")
-    near, far = (_in_blocks(borders, "idx", ends, width, how) for how in ("left_semi", "left_anti"))
-    least = far.groupBy(*named(idx=f"idx - idx % {width}")).agg(*named(val="min(val)"))
-    rests = range_extremes(materialize(near.union(least)), opened, key="first")
+    near = _in_blocks(borders, "idx", ends, width, "left_semi")
+    far = _in_blocks(minima, "idx", ends, width, "left_anti")
+    rests = range_extremes(materialize(near.union(far)), opened, key="first")
     return opened.join(rests, "first").selectExpr("first AS idx", f"(n_equal + 1) * {length}L + min_val AS val")

@@ -13,7 +13,7 @@ from ordinal.plans.sizing import ROWS_PER_TASK
 from ordinal.queries import ordering, statistics
 from ordinal.sources.tables import load_table
 from tests.event_log import EventLog
-from tests.support import assert_rows, odd_integers, rank_of, rows_of, sequence
+from tests.support import assert_rows, odd_integers, rank_of, rows_of, sequence, table
 
 
 def plain_suffix_array(positions, values):
@@ -61,6 +61,21 @@ def test_one_repeat_does_not_shuffle_all_suffixes_again(spark):
     assert found == plain_suffix_array(range(len(values)), values)
 
 
+def test_a_long_repeat_does_not_read_all_suffixes_over_and_over(spark, tmp_path):
+    values = np.random.default_rng(1).integers(-200, 200, 12_000).tolist()
+    values[9_000:9_270] = values[5_000:5_270]
+    log = EventLog(spark)
+    stored = store_suffix_array(sequence(spark, values, "bigint"), str(tmp_path))
+    assert log.total("Input Metrics", "Records Read") < 18 * len(values)
+    assert rows_of(stored) == plain_suffix_array(range(len(values)), values)
+
+
+def test_suffixes_with_repeated_rows_a_null_position_and_a_run_of_nulls(spark):
+    rows = [row for row in enumerate([3, *[None] * 20, 1, 3, *[None] * 12]) for _ in range(2)] + [(None, 5)]
+    found = suffixes.suffix_array(table(spark, rows, "idx bigint, val bigint"))
+    assert_rows(found, plain_suffix_array(*zip(*rows)))
+
+
 EVERY_SIZE = [None, *range(-130, 130), *(n for bits in range(64) for n in (2**bits - 1, -(2**bits), 2**bits // 2))]
 
 
