@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from ordinal import read_matrix, read_sequence, write_matrix, write_sequence
 from ordinal.functions.parsing import parse_integer, parse_row
+from ordinal.jobs.exports import export_matrices
 from ordinal.jobs.matrices import multiply_files
 from ordinal.plans.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from ordinal.sources.lines import read_lines, write_lines
@@ -125,6 +126,25 @@ def test_a_matrix_survives_the_trip_in_several_parts(spark, tmp_path):
     assert_rows(read_matrix(spark, f"{tmp_path}/text"), cells_of(array))
 
 
+def test_an_export_of_many_small_matrices_takes_few_tasks(spark, configure, tmp_path):
+    configure(ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK)
+    configure("spark.sql.files.maxPartitionBytes", "8m")
+    operands = [(pair_id, side) for pair_id in range(120) for side in (0, 1)]
+    stored = [(*key, *cell) for key in operands for cell in [(0, 0, key[0] / 7), (0, 1, NAN), (1, 1, None)]]
+    log = EventLog(spark)
+    exported = export_matrices(table(spark, stored, f"pair_id bigint, side int, {CELLS}"), str(tmp_path))
+    assert_rows(exported, [(*key, *cell) for key in operands for cell in cells_of(np.diag([key[0] / 7, 0]))])
+    assert log.n_tasks() < 80 + 10 * spark.sparkContext.defaultParallelism
+
+
+def test_an_export_refuses_a_repeated_cell_and_an_empty_rerun_replaces_it(spark, tmp_path):
+    stored = [(7, 0, 0, 0, 1.0), (7, 0, 1, 0, 2.0), (7, 0, 1, 0, 2.0)]
+    cells = table(spark, stored, f"pair_id bigint, side int, {CELLS}")
+    with pytest.raises(ValueError, match="unequal length"):
+        export_matrices(cells, str(tmp_path))
+    assert_rows(export_matrices(cells.where("v < 0"), str(tmp_path)), [])
+
+
 def test_a_malformed_matrix_is_refused(spark, tmp_path):
     (tmp_path / "ragged.txt").write_text("1 2\n3\n")
     with pytest.raises(ValueError, match="unequal length"):
